@@ -78,7 +78,7 @@ def yearly_densities(cohort: DataFrame, short_stay: int = 20, max_days: int = 40
     return kernel_density(histogram(stays, keys, "days"), keys, "days").drop("rows")
 
 
-def read_cohort(spark: SparkSession, data_dir: str, procedure_code: int, years: Sequence[int] | None) -> DataFrame:
+def _read_cohort(spark: SparkSession, data_dir: str, procedure_code: int, years: Sequence[int] | None) -> DataFrame:
     """The stays with the given main procedure."""
     return read_discharges(spark, data_dir, years).where(F.col("ccs_procedure_code") == procedure_code)
 
@@ -94,7 +94,7 @@ def transplant_cohort_profile(
 
     Saves its stays as CSV under ``cohort``, a folder per year.
     """
-    cohort = read_cohort(spark, data_dir, procedure_code, years)
+    cohort = _read_cohort(spark, data_dir, procedure_code, years)
     with new_run(spark, output_dir) as folder:
         write_csv(cohort.withColumn("year", F.col("discharge_year")), f"{folder}/cohort", ["year"])
     return describe_cohort(cohort)
@@ -111,7 +111,7 @@ def transplant_cohort_trend(
 
     Saves the stays of all years as one CSV table, ``cohort``.
     """
-    cohort = read_cohort(spark, data_dir, procedure_code, years)
+    cohort = _read_cohort(spark, data_dir, procedure_code, years)
     with new_run(spark, output_dir) as folder:
         write_csv(cohort, f"{folder}/cohort")
     return facility_year_cells(cohort)
@@ -124,7 +124,7 @@ def transplant_year_crosstab(
     year_columns: Sequence[int] = PUBLISHED_YEARS,
 ) -> DataFrame:
     """Tabulate the cohort's volume, mean and median stay with a column per year and a total row and column."""
-    return tabulate_years(read_cohort(spark, data_dir, procedure_code, None), year_columns)
+    return tabulate_years(_read_cohort(spark, data_dir, procedure_code, None), year_columns)
 
 
 def mask_long_stays(
@@ -135,18 +135,18 @@ def mask_long_stays(
     max_days: int = 40,
 ) -> DataFrame:
     """Blank out the cohort's long stays while keeping its row count."""
-    return blank_long_stays(read_cohort(spark, data_dir, procedure_code, years), max_days)
+    return blank_long_stays(_read_cohort(spark, data_dir, procedure_code, years), max_days)
 
 
 def transplant_stay_boxes(
     spark: SparkSession, data_dir: str, procedure_code: int = KIDNEY_TRANSPLANT, years: Sequence[int] | None = None
 ) -> DataFrame:
     """Give box-plot numbers of the cohort's stay per year, for all stays and for those up to 20 days."""
-    return yearly_boxes(read_cohort(spark, data_dir, procedure_code, years))
+    return yearly_boxes(_read_cohort(spark, data_dir, procedure_code, years))
 
 
 def transplant_stay_densities(
     spark: SparkSession, data_dir: str, procedure_code: int = KIDNEY_TRANSPLANT, years: Sequence[int] | None = None
 ) -> DataFrame:
     """Give violin-plot curves of the cohort's stay by age and gender, by facility and by year."""
-    return yearly_densities(read_cohort(spark, data_dir, procedure_code, years))
+    return yearly_densities(_read_cohort(spark, data_dir, procedure_code, years))
