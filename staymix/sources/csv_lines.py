@@ -16,7 +16,7 @@ from staymix.functions.parsing import matches
 from staymix.operators.joins import lookup_join
 from staymix.operators.projections import evaluate_once
 from staymix.sources.fields import portal_name, typed_field
-from staymix.sources.files import deal_by
+from staymix.sources.files import deal_by, read_whole_files
 from staymix.sources.schemas import FACILITY_YEAR
 
 _FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
@@ -86,6 +86,5 @@ def write_small_files(lines: DataFrame, path: str, file_keys: Sequence[str]) ->
 
 def read_small_files(spark: SparkSession, path: str, file_keys: StructType) -> DataFrame:
     """Read what :func:`write_small_files` wrote. A line break within quotes does not end a line."""
-    files = spark.read.schema(StructType(list(file_keys)).add("value", "string")).text(path, wholetext=True)
     lines = F.posexplode(F.regexp_extract_all("value", F.lit(_LINE), 1))
-    return files.select(*file_keys.names, lines.alias("line_no", "csv_line"))
+    return read_whole_files(spark, path, file_keys).select(*file_keys.names, lines.alias("line_no", "csv_line"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from staymix.session import task_count
+from staymix.sources.filesystem import list_names
 
 # Standard CSV: quotes are doubled, outer spaces are kept, null is an empty field and empty text is "".
 _CSV_DIALECT = {
@@ -56,6 +57,14 @@ def save_json(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).json(path, mode="FAILFAST")
 
 
+def read_whole_files(spark: SparkSession, path: str, folder_keys: StructType) -> DataFrame:
+    """One row per file of a partitioned text table: the keys of its folder, and its text as ``value``."""
+    schema = StructType(list(folder_keys)).add("value", "string")
+    if not any("=" in name for name in list_names(spark, path)):
+        return empty_table(spark, schema)
+    return spark.read.schema(schema).text(path, wholetext=True)
+
+
 def write_csv(rows: DataFrame, path: str, folder_keys: Sequence[str] = ()) -> None:
     """Write a new CSV table, with a header in every file."""
     rows.write.options(**_CSV_DIALECT).partitionBy(*folder_keys).csv(path)

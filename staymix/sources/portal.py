@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from staymix.operators.bounded import collect_bounded
 from staymix.operators.joins import lookup_join
 from staymix.sources.fields import portal_name, typed_field
+from staymix.sources.files import read_whole_files
 from staymix.sources.json_pages import parse_text_pages
 from staymix.sources.workspace import materialize
 
@@ -139,8 +140,8 @@ class PortalMirror:
         return found
 
     def fetch(self, requests: DataFrame) -> DataFrame:
-        reader = requests.sparkSession.read.schema(f"{_REQUEST_SCHEMA}, value string")
-        pages = lookup_join(reader.text(f"{self.root}/pages", wholetext=True), requests, REQUEST, "left_semi")
+        files = read_whole_files(requests.sparkSession, f"{self.root}/pages", requests.select(*REQUEST).schema)
+        pages = lookup_join(files, requests, REQUEST, "left_semi")
         return pages.select(*REQUEST, F.lit(200).alias("http_status"), F.col("value").alias("body"))
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import math
 import os
 from collections.abc import Iterable, Mapping
@@ -78,3 +79,12 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> int:
 def files_under(folder: str | Path) -> dict[Path, int]:
     """Every file under a folder with the time of its last change."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
+def csv_rows(folder: str | Path) -> list[dict[str, str]]:
+    """The rows of the CSV files under a folder, in file order, as Python's own reader sees them."""
+    rows = []
+    for path in sorted(Path(folder).rglob("part-*.csv")):
+        with path.open(newline="", encoding="utf-8") as file:
+            rows += csv.DictReader(file)
+    return rows
