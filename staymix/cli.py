@@ -45,10 +45,11 @@ def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:
 
 
 def _arguments(function: Callable, given: argparse.Namespace) -> dict:
-    return {
-        parameter.name: kind(**_arguments(kind, given)) if dataclasses.is_dataclass(kind) else vars(given)[parameter.name]
-        for parameter, kind in _options(function)
-    }
+    arguments = {}
+    for parameter, kind in _options(function):
+        is_group = dataclasses.is_dataclass(kind)
+        arguments[parameter.name] = kind(**_arguments(kind, given)) if is_group else getattr(given, parameter.name)
+    return arguments
 
 
 def build_parser() -> argparse.ArgumentParser:

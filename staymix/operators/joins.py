@@ -40,10 +40,10 @@ def lookup_join(
 ) -> DataFrame:
     """Join a large table to one with few rows per key; null keys match.
 
-    ``lookup`` is computed and measured first. If it fits in ``broadcast_bytes``, the facts are not shuffled at all.
-    Otherwise only its rows for the most frequent keys are broadcast. ``how`` is as for :func:`null_safe_join`.
+    ``lookup`` is measured first, so it should be a stored table. If it fits in ``broadcast_bytes``, the facts are not
+    shuffled at all. Otherwise only its rows for the most frequent keys are broadcast. ``how`` is as for
+    :func:`null_safe_join`.
     """
-    lookup = materialize(lookup)
     if _bytes_in_memory(lookup) <= broadcast_bytes:
         return null_safe_join(facts, F.broadcast(lookup), keys, how)
     return _split_join(facts, lookup, keys, how, broadcast_bytes)

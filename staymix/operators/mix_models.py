@@ -72,7 +72,10 @@ def fit_clusters(mixes: DataFrame, tolerance: float = 0.01) -> Clustering:
         count = len(labels if seeds is None else seeds)
 
         def tally(batch: pa.RecordBatch, shares: np.ndarray) -> np.ndarray:
-            cluster = [labels[name] for name in batch["label"].to_pylist()] if seeds is None else _nearest(shares, seeds)
+            if seeds is None:
+                cluster = np.array([labels[name] for name in batch["label"].to_pylist()])
+            else:
+                cluster = _nearest(shares, seeds)
             ones = np.ones(len(shares))
             moved = ones if earlier is None else cluster != _nearest(shares, earlier)
             return (np.arange(count)[:, None] == cluster) @ np.column_stack([ones, moved, shares])

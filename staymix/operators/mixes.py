@@ -47,9 +47,9 @@ def build_mixes(
         weight.alias("weight"),
     )
     vectors = (
-        rows.groupBy("scope", "id", "feature")
+        rows.groupBy("id", "scope", "feature")
         .agg(F.sum("weight").alias("weight"))
-        .groupBy("scope", "id")
+        .groupBy("id", "scope")
         .agg(
             F.sum("weight").alias("total"),
             F.sum(F.col("weight").cast("double") * F.col("weight")).alias("squares"),
@@ -57,8 +57,8 @@ def build_mixes(
         )
     )
     # Taking the minimum of text makes Spark sort its input, so that is done on the few distinct rows only.
-    labels = rows.select("scope", "id", "label").distinct().groupBy("scope", "id").agg(F.min("label").alias("label"))
-    labelled = vectors.join(labels, ["scope", "id"]) if label else vectors.withColumn("label", F.lit(None))
+    labels = rows.select("scope", "id", "label").distinct().groupBy("id", "scope").agg(F.min("label").alias("label"))
+    labelled = vectors.join(labels, ["id", "scope"]) if label else vectors.withColumn("label", F.lit(None))
     return materialize(
         labelled.select(
             "scope",
@@ -102,7 +102,7 @@ def nearest_anchors(mixes: DataFrame, anchors: DataFrame) -> DataFrame:
     shortest = norms.where(F.col("anchor_norm") <= F.col("least") + _TIE_MARGIN).drop("least")
     return (
         _distances(mixes, anchors, shortest, ["scope"])
-        .groupBy("scope", "id", "label")
+        .groupBy("id", "scope", "label")
         .agg(F.min(F.struct("distance", "anchor")).alias("nearest"))
         .select("scope", "id", "label", "nearest.anchor", "nearest.distance")
     )
@@ -118,7 +118,8 @@ def _distances(mixes: DataFrame, anchors: DataFrame, always: DataFrame, matching
     The latter meet every mix through a null feature, which both sides are given and which adds nothing to the sum.
     """
     weights = anchors.join(_anchor_norms(anchors, matching), [*matching, "anchor"])
-    weights = weights.unionByName(always, allowMissingColumns=True).withColumnRenamed("share", "anchor_share")
+    weights = weights.withColumnRenamed("share", "anchor_share")
+    weights = materialize(weights.unionByName(always, allowMissingColumns=True))
     padded = mixes.withColumn("features", F.concat("features", F.array(F.lit(None).cast("string"))))
     met = lookup_join(mix_entries(padded, "scope", "id", "label", "squared_norm"), weights, [*matching, "feature"])
     dot = F.sum(F.coalesce(F.col("share") * F.col("anchor_share"), F.lit(0.0)))

@@ -47,7 +47,9 @@ _VECTOR = ["scope", "id", "label", "position", "features", "shares", "squared_no
 Kernel = Callable[[pa.Table, pa.Table], Iterator[pa.RecordBatch]]
 
 
-def nearest_neighbours(mixes: DataFrame, k: int, recall: float | None = None, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def nearest_neighbours(
+    mixes: DataFrame, k: int, recall: float | None = None, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
     """The ``k`` nearest mixes of the same scope for every mix, itself included.
 
     Gives ``scope``, ``id``, ``rank``, ``neighbour``, ``neighbour_label`` and ``distance``. Ties go by label, null
@@ -88,7 +90,10 @@ def nearest_others(mixes: DataFrame, k: int, block_rows: int = BLOCK_ROWS) -> Da
 
 
 def pairs_within(mixes: DataFrame, radius: float = math.inf, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """Every pair of one scope at most ``radius`` apart: ``scope``, ``id_a`` below ``id_b``, and ``distance``."""
+    """Every pair of one scope that is at most ``radius`` apart.
+
+    Gives ``scope``, ``id_a`` below ``id_b``, ``distance`` and the number of ``shared`` features.
+    """
     return _Blocks(mixes, block_rows).meet_once(radius, tiles.pairs, tiles.PAIRS)
 
 
@@ -101,13 +106,13 @@ def linked_groups(mixes: DataFrame, radius: float, block_rows: int = BLOCK_ROWS)
     same_mix = ["scope", "features", "shares"]
     repeated = mixes.groupBy(*same_mix).agg(F.min("id").alias("node"), F.count("*").alias("copies"))
     members = materialize(
-        lookup_join(mixes, repeated.where(F.col("copies") > 1), same_mix, "left").withColumns(
+        lookup_join(mixes, materialize(repeated.where(F.col("copies") > 1)), same_mix, "left").withColumns(
             {"node": F.coalesce("node", "id"), "copies": F.coalesce("copies", F.lit(1))}
         )
     )
     blocks = _Blocks(members.where(F.col("id") == F.col("node")), block_rows, carried=["copies"])
     forest = materialize(blocks.meet_once(radius, tiles.links, tiles.LINKS))
-    nodes = (
+    nodes = materialize(
         forest.groupBy("scope", F.col("id").alias("node"))
         .agg(F.sum("links").alias("links"))
         .join(connected_components(forest, "id", "linked_to", ["scope"]), ["scope", "node"], "left")
@@ -122,7 +127,8 @@ def linked_groups(mixes: DataFrame, radius: float, block_rows: int = BLOCK_ROWS)
 
 def mean_label_distances(mixes: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """The number of ``pairs`` and their exact ``mean_distance``, for ``label_a`` not after ``label_b``."""
-    return _label_means(_Blocks(having(mixes, "label"), block_rows).meet_once(math.inf, tiles.label_sums, tiles.LABEL_SUMS))
+    blocks = _Blocks(having(mixes, "label"), block_rows)
+    return _label_means(blocks.meet_once(math.inf, tiles.label_sums, tiles.LABEL_SUMS))
 
 
 def estimate_label_distances(mixes: DataFrame, panel_rows: int = _PANEL_ROWS) -> DataFrame:
@@ -214,7 +220,7 @@ class _Blocks:
         return _run_tiles(_face(visitors, hosts), ["scope", "block", "batch"], kernel, schema)
 
     def _route(self, queries: DataFrame, max_reach: float) -> DataFrame:
-        extents = self.members.groupBy("scope").agg(F.max("block").alias("last_block"))
+        extents = materialize(self.members.groupBy("scope").agg(F.max("block").alias("last_block")))
         every_page = F.explode(F.sequence(F.lit(0), F.expr(f"last_block div {_BLOCKS_PER_PAGE}")))
         every_batch = F.explode(F.sequence(F.lit(0), F.expr(f"last_block div {_VISITING_BLOCKS}")))
         queries = lookup_join(queries.drop("id", "label"), extents, ["scope"]).withColumn("page", every_page)

@@ -44,11 +44,11 @@ def number_rows(
         .withColumns({"_table": F.lit(0), "_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
     )
     group = Window.partitionBy("_table", *within)
-    before = F.sum("_rows").over(group.orderBy("_slice")) - F.col("_rows")
-    slices = (
+    shift = F.sum("_rows").over(group.orderBy("_slice")) - F.col("_rows") - F.col("_first")
+    slices = materialize(
         sliced.groupBy("_table", *within, "_slice")
         .agg(F.count("*").alias("_rows"), F.min("_row").alias("_first"))
-        .select(*within, "_slice", (before - F.col("_first")).alias("_shift"), F.sum("_rows").over(group).alias("_size"))
+        .select(*within, "_slice", shift.alias("_shift"), F.sum("_rows").over(group).alias("_size"))
     )
     added = [(F.col("_row") + F.col("_shift")).alias(position)]
     if group_size:

@@ -33,7 +33,9 @@ NEAREST = pa.schema(
         "reach": pa.float64(),
     }
 )
-PAIRS = pa.schema({"scope": pa.string(), "id_a": pa.int64(), "id_b": pa.int64(), "distance": pa.float64()})
+PAIRS = pa.schema(
+    {"scope": pa.string(), "id_a": pa.int64(), "id_b": pa.int64(), "distance": pa.float64(), "shared": pa.int64()}
+)
 LINKS = pa.schema({"scope": pa.string(), "id": pa.int64(), "linked_to": pa.int64(), "links": pa.int64()})
 LABEL_SUMS = pa.schema({"label_a": pa.string(), "label_b": pa.string(), "pairs": pa.int64(), "total": pa.float64()})
 VISITS = pa.schema({"scope": pa.string(), "position": pa.int64(), "block": pa.int64(), "reach": pa.float64()})
@@ -59,6 +61,13 @@ def _squared_distances(queries: pa.Table, targets: pa.Table) -> Iterator[tuple[p
         yield queries[span], squared
 
 
+def _shared_features(queries: pa.Table, targets: pa.Table) -> np.ndarray:
+    vocabulary = features_of(targets)
+    sides = (SparseRows.of(table, vocabulary) for table in (queries, targets))
+    marks = (side._replace(values=np.ones_like(side.values)) for side in sides)
+    return np.vstack([counts for _, counts in dot_products(*marks)]).astype(np.int64)
+
+
 def _in_units(squared: np.ndarray) -> np.ndarray:
     return np.floor(np.sqrt(np.maximum(squared, 0)) * _UNITS + 0.5)
 
@@ -71,7 +80,8 @@ def _close_pairs(queries: pa.Table, targets: pa.Table) -> Iterator[tuple[pa.Tabl
         query, target = np.nonzero(later & (squared <= (radius[:, None] + _SLACK) ** 2))
         distance = _in_units(squared[query, target]) / _UNITS
         close = distance <= radius[query]
-        yield part, query[close], target[close], distance[close]
+        if close.any():
+            yield part, query[close], target[close], distance[close]
 
 
 def nearest(queries: pa.Table, targets: pa.Table, k: int) -> Batches:
@@ -92,10 +102,12 @@ def nearest(queries: pa.Table, targets: pa.Table, k: int) -> Batches:
 
 
 def pairs(queries: pa.Table, targets: pa.Table) -> Batches:
-    """The pairs within the radius, lower id first."""
+    """The pairs within the radius, lower id first, with the number of features that they share."""
     for part, query, target, distance in _close_pairs(queries, targets):
-        one, other = part["id"].to_numpy()[query], targets["id"].to_numpy()[target]
-        yield _batch(PAIRS, part["scope"].take(query), np.minimum(one, other), np.maximum(one, other), distance)
+        ids = np.sort([part["id"].to_numpy()[query], targets["id"].to_numpy()[target]], axis=0)
+        (left, left_row), (right, right_row) = (np.unique(side, return_inverse=True) for side in (query, target))
+        shared = _shared_features(part.take(left), targets.take(right))[left_row, right_row]
+        yield _batch(PAIRS, part["scope"].take(query), *ids, distance, shared)
 
 
 def links(queries: pa.Table, targets: pa.Table) -> Batches:

@@ -12,7 +12,7 @@ from staymix.operators.ranking import first_per_key
 from staymix.plans.batch.landing import facility_years, of_facility_years, stay_store, store_stays
 from staymix.plans.hospitals.measures import count_stays
 from staymix.sources.csv_lines import extract_records
-from staymix.sources.files import save_parquet
+from staymix.sources.files import save_parquet, spread_by
 from staymix.sources.schemas import DISCHARGES, FACILITY_YEAR
 from staymix.sources.store import PartitionStore
 from staymix.sources.tables import read_discharges, read_table
@@ -56,17 +56,17 @@ def refresh_extracts(discharges: DataFrame, lines: DataFrame, store: PartitionSt
     """
     files = materialize(facility_years(lines))
     saved = _good_lines(store.missing(lines), _LINE_COLUMNS)
-    store.replace(first_per_key(saved, [*FACILITY_YEAR, "row_id"], [F.desc("line_no")]))
+    store.replace(spread_by(first_per_key(saved, ["row_id", *FACILITY_YEAR], [F.desc("line_no")]), FACILITY_YEAR))
 
     def snapshot(name: str) -> DataFrame:
         values = F.struct(*(F.coalesce(column, F.lit("")).alias(column) for column in _COMPARED_COLUMNS))
         return store.read().select(*FACILITY_YEAR, "row_id", values.alias(name))
 
     earlier = snapshot("before")
-    written = store.replace(of_facility_years(discharges, files))
+    written = store.replace(spread_by(of_facility_years(discharges, files), FACILITY_YEAR))
     before, after = F.col("before"), F.col("after")
     changes = (
-        earlier.join(snapshot("after"), [*FACILITY_YEAR, "row_id"], "full")
+        earlier.join(snapshot("after"), ["row_id", *FACILITY_YEAR], "full")
         .groupBy(*FACILITY_YEAR)
         .agg(
             F.count(before).alias("stays_before"),

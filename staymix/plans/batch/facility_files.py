@@ -54,7 +54,8 @@ def write_facility_files(discharges: DataFrame, folder: str) -> DataFrame:
 def payer_summary_lines(discharges: DataFrame) -> DataFrame:
     """The lines of each facility-year's DRG by payer table, which has columns only for its own payers."""
     stays = having(discharges, "facility_id", "apr_drg_code", "source_of_payment_1")
-    counts = materialize(stays.groupBy(*FACILITY_YEAR, "apr_drg_code", F.col("source_of_payment_1").alias("payer")).count())
+    keys = [*FACILITY_YEAR, "apr_drg_code", F.col("source_of_payment_1").alias("payer")]
+    counts = materialize(stays.groupBy(*keys).count())
     files = counts.groupBy(*FACILITY_YEAR).agg(F.sort_array(F.collect_set("payer")).alias("payers"))
     by_payer = F.map_from_entries(F.collect_list(F.struct("payer", "count"))).alias("by_payer")
     rows = counts.groupBy(*FACILITY_YEAR, "apr_drg_code").agg(by_payer).join(files, FACILITY_YEAR)
@@ -70,7 +71,8 @@ def payer_summary_lines(discharges: DataFrame) -> DataFrame:
 def align_payer_summaries(lines: DataFrame) -> DataFrame:
     """Stack DRG by payer tables by column name. A payer that a file has no column for is null, not 0."""
     payers, cells = (F.slice(column, 2, F.col("width")) for column in ("header", "fields"))
-    rows = with_headers(lines, FACILITY_YEAR).withColumn("by_payer", F.map_from_arrays(payers, cells.cast("array<long>")))
+    by_payer = F.map_from_arrays(payers, cells.cast("array<long>"))
+    rows = with_headers(lines, FACILITY_YEAR).withColumn("by_payer", by_payer)
     others = F.map_values(F.map_filter("by_payer", lambda payer, _: ~payer.isin(list(PAYER_COLUMNS.values()))))
     unlisted = F.aggregate(others, F.lit(None).cast("long"), lambda total, count: F.coalesce(total + count, count))
     return rows.select(

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from staymix.operators.bounded import distinct_values
 from staymix.operators.joins import lookup_join
 from staymix.operators.projections import having
 from staymix.plans.hospitals.measures import count_stays
-from staymix.sources.files import save_parquet
+from staymix.sources.files import save_parquet, spread_by
 from staymix.sources.schemas import DISCHARGES, FACILITY_YEAR
 from staymix.sources.store import PartitionStore
 from staymix.sources.tables import only, read_discharges
@@ -30,7 +30,7 @@ log = logging.getLogger(__name__)
 
 def stay_store(spark: SparkSession, root: str, schema: StructType = DISCHARGES) -> PartitionStore:
     """The stays kept under a job's folder, with a folder per facility-year."""
-    return PartitionStore(spark, f"{root}/stays", schema, FACILITY_YEAR, gather=True)
+    return PartitionStore(spark, f"{root}/stays", schema, FACILITY_YEAR)
 
 
 def facility_years(stays: DataFrame) -> DataFrame:
@@ -54,13 +54,18 @@ def store_stays(
     wanted: DataFrame,
     refresh: bool = False,
     years_per_commit: int = YEARS_PER_COMMIT,
+    prepare: Callable[[DataFrame], DataFrame] = lambda stays: stays,
 ) -> DataFrame:
-    """Copy the ``wanted`` facility-years that the store lacks, or with ``refresh`` all of them, and list these."""
+    """Copy the ``wanted`` facility-years that the store lacks, or with ``refresh`` all of them, and list these.
+
+    ``prepare`` may add columns. It is applied after the shuffle, so that these need not travel.
+    """
     pending = materialize(wanted if refresh else store.missing(wanted))
     years = distinct_values(pending, "discharge_year")
     for start in range(0, len(years), years_per_commit):
         step = years[start : start + years_per_commit]
-        store.replace(of_facility_years(only(stays, "discharge_year", step), pending))
+        fetched = of_facility_years(only(stays, "discharge_year", step), pending)
+        store.replace(prepare(spread_by(fetched, FACILITY_YEAR)))
         log.info("Stored the stays of %s.", step)
     return pending
 

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from staymix.operators.crosstab import widen_counts
 from staymix.operators.distributions import percentile_of, total_of
+from staymix.operators.joins import lookup_join
 from staymix.plans.batch.landing import facility_years, manifest_key, of_facility_years, stay_store, store_stays
 from staymix.plans.hospitals.preparation import prepare_stays, rejected_facility_years
 from staymix.sources.files import deal_by, partition_path, save_json, save_parquet, write_csv
 from staymix.sources.schemas import FACILITY_YEAR
-from staymix.sources.tables import read_discharges
+from staymix.sources.tables import only, read_discharges
 from staymix.sources.versions import new_run, output_root
 from staymix.sources.workspace import materialize
 
@@ -77,14 +78,13 @@ def run_profiles(discharges: DataFrame, root: str, refresh: bool = False) -> Dat
     ``combined``   all profiles as one CSV table, with a column per category
     """
     spark = discharges.sparkSession
-    prepared = prepare_stays(discharges)
-    store = stay_store(spark, root, prepared.schema)
+    store = stay_store(spark, root, prepare_stays(discharges).schema)
     with new_run(spark, f"{root}/runs") as folder:
         rejected = save_json(rejected_facility_years(discharges), f"{folder}/rejected")
         if left_out := rejected.count():
             log.info("Left out %d facility-years; see %s/rejected.", left_out, folder)
         accepted = materialize(facility_years(discharges).join(rejected, FACILITY_YEAR, "left_anti"))
-        store_stays(store, prepared, accepted, refresh)
+        store_stays(store, discharges, accepted, refresh, prepare=prepare_stays)
 
         profiles = profile_by_drg(of_facility_years(store.read(), accepted))
         summaries = save_parquet(deal_by(profiles, FACILITY_YEAR), f"{folder}/summaries", FACILITY_YEAR)
@@ -100,6 +100,16 @@ def run_profiles(discharges: DataFrame, root: str, refresh: bool = False) -> Dat
     return combined
 
 
+def facility_drg_profile_table(
+    spark: SparkSession, data_dir: str, facility_ids: Sequence[int] | None = None, years: Sequence[int] | None = None
+) -> DataFrame:
+    """Give the profiles of some or all facilities as one wide table, a column per category, without storing stays."""
+    discharges = only(read_discharges(spark, data_dir, years), "facility_id", facility_ids)
+    rejected = materialize(rejected_facility_years(discharges).select(*FACILITY_YEAR))
+    accepted = lookup_join(discharges, rejected, FACILITY_YEAR, "left_anti")
+    return widen_counts(materialize(profile_by_drg(prepare_stays(accepted))), "breakdown")
+
+
 def profile_all_facilities(
     spark: SparkSession,
     data_dir: str,

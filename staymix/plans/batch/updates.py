@@ -42,7 +42,8 @@ def _reported(newest: DataFrame) -> DataFrame:
 
 def yearly_store(spark: SparkSession, root: str) -> PartitionStore:
     """Stays by year, each with its ``origin``: ``unchanged``, ``replaced`` or ``added`` since the first load."""
-    return PartitionStore(spark, f"{root}/stays", StructType(list(DISCHARGES)).add("origin", "string"), ["discharge_year"])
+    schema = StructType(list(DISCHARGES)).add("origin", "string")
+    return PartitionStore(spark, f"{root}/stays", schema, ["discharge_year"])
 
 
 def merge_updates(store: PartitionStore, updates: DataFrame) -> None:
@@ -93,7 +94,7 @@ def refresh_changed_profiles(spark: SparkSession, data_dir: str, output_dir: str
     discharges = read_discharges(spark, data_dir)
     first = summarise_by_drg(discharges, recomputed=False)
     root = f"{output_root(spark, output_dir)}/summaries"
-    store = PartitionStore(spark, root, first.schema, FACILITY_YEAR, folder_keys=["discharge_year"], gather=True)
+    store = PartitionStore(spark, root, first.schema, FACILITY_YEAR, folder_keys=["discharge_year"])
     if not store.exists():
         store.replace(first)
     refresh_summaries(store, discharges, read_table(spark, data_dir, "discharge_updates"))

@@ -88,7 +88,9 @@ def _fit(
     return Pipeline(stages=[encoder, regression]).fit(training)
 
 
-def _split_at_latest_year(stays: DataFrame, inputs: Sequence[str], outcome: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _split_at_latest_year(
+    stays: DataFrame, inputs: Sequence[str], outcome: str
+) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Histograms of the outcome in the earlier years and in the latest, and the stays of the latest."""
     is_latest = F.col("discharge_year") == F.lit(stays.agg(F.max("discharge_year")).first()[0])
     cells = materialize(histogram(stays, [is_latest.alias("is_latest"), *inputs], outcome))
@@ -115,8 +117,8 @@ def mortality_risk_model(spark: SparkSession, data_dir: str, output_dir: str | N
     with new_run(spark, output_dir) as folder:
         fit_risk_model(earlier).save(f"{folder}/model")
         risks = materialize(predict_risk(PipelineModel.load(f"{folder}/model"), latest))
-        compared = null_safe_join(null_safe_join(latest, risks, RISK_INPUTS), baseline, ["apr_risk_of_mortality"], "left")
-        compared.agg(
+        compared = null_safe_join(latest, baseline, ["apr_risk_of_mortality"], "left")
+        null_safe_join(compared, risks, RISK_INPUTS).agg(
             F.sum("rows").alias("stays"),
             log_loss(F.col("predicted_risk")).alias("log_loss"),
             log_loss(F.coalesce("class_rate", F.lit(0.5))).alias("baseline_log_loss"),

@@ -40,7 +40,7 @@ def compare_with_cohorts(discharges: DataFrame) -> DataFrame:
         .join(counts.groupBy(*cohort).agg(F.count_distinct("facility_id").alias("cohort_facilities")), cohort)
     )
     share = (F.col("stays") / F.col("cohort_stays")).alias("cohort_share")
-    compared = lookup_join(facilities, cohorts, cohort)
+    compared = lookup_join(facilities, materialize(cohorts), cohort)
     return compared.select(*facilities.columns, share, "cohort_facilities", "cohort_median_days")
 
 
@@ -89,9 +89,10 @@ def kruskal_wallis_by_procedure(discharges: DataFrame) -> DataFrame:
     shorter = F.sum(weight).over(procedure.orderBy("days")) - weight
     from_middle = shorter + (weight - F.sum(weight).over(procedure)) / 2
     lengths = counts.groupBy(_PROCEDURE, "days").agg(F.sum(weight).alias("rows"))
+    ranks = materialize(lengths.select(_PROCEDURE, "days", from_middle.alias("rank")))
     statistic = (F.sum("stays") - 1) * F.try_divide(F.sum("between"), F.sum("total"))
     return (
-        lookup_join(counts, lengths.select(_PROCEDURE, "days", from_middle.alias("rank")), [_PROCEDURE, "days"])
+        lookup_join(counts, ranks, [_PROCEDURE, "days"])
         .groupBy(_PROCEDURE, "facility_id")
         .agg(
             F.sum(weight).alias("stays"),

@@ -26,7 +26,7 @@ def stays_beyond_fence(discharges: DataFrame) -> DataFrame:
     stays = _classified_stays(discharges).select("row_id", "discharge_year", "facility_id", *_STRATUM, "days")
     fences = box_stats(histogram(stays, _STRATUM, "days"), _STRATUM, "days").select(*_STRATUM, "upper_fence")
     excess = F.col("days") - F.col("upper_fence")
-    return lookup_join(stays, fences, _STRATUM).withColumn("excess_days", excess).where(excess > 0)
+    return lookup_join(stays, materialize(fences), _STRATUM).withColumn("excess_days", excess).where(excess > 0)
 
 
 def stratum_densities(discharges: DataFrame) -> DataFrame:
@@ -49,17 +49,16 @@ def fit_facility_effects(discharges: DataFrame, sweeps: int = 10) -> DataFrame:
 
     def with_bases(weighted: DataFrame) -> DataFrame:
         base = F.sum("days") / F.sum(F.col("stays") * F.col("factor"))
-        return lookup_join(cells, weighted.groupBy(*_STRATUM).agg(base.alias("base")), _STRATUM)
+        return lookup_join(cells, materialize(weighted.groupBy(*_STRATUM).agg(base.alias("base"))), _STRATUM)
 
-    def factors(based: DataFrame, name: str) -> DataFrame:
-        factor = (F.sum("days") / F.sum(F.col("stays") * F.col("base"))).alias(name)
-        return based.groupBy("facility_id").agg(F.sum("stays").alias("stays"), F.sum("days").alias("total_days"), factor)
-
-    first = latest = with_bases(cells.withColumn("factor", F.lit(1.0)))
+    days, expected_days = F.sum("days"), F.sum(F.col("stays") * F.col("base"))
+    based = with_bases(cells.withColumn("factor", F.lit(1.0)))
+    first = based.groupBy("facility_id").agg(
+        F.sum("stays").alias("stays"), days.alias("total_days"), (days / expected_days).alias("first_factor")
+    )
     for _ in range(sweeps - 1):
-        factor = F.sum("days").over(facility) / F.sum(F.col("stays") * F.col("base")).over(facility)
-        latest = with_bases(latest.withColumn("factor", factor))
-    return factors(first, "first_factor").join(factors(latest, "stay_factor").drop("stays", "total_days"), "facility_id")
+        based = with_bases(based.withColumn("factor", days.over(facility) / expected_days.over(facility)))
+    return first.join(based.groupBy("facility_id").agg((days / expected_days).alias("stay_factor")), "facility_id")
 
 
 def long_stay_outliers(spark: SparkSession, data_dir: str, years: Sequence[int] | None = None) -> DataFrame:

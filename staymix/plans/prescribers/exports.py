@@ -8,19 +8,27 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staymix.functions.arithmetic import sum_or_zero
 from staymix.functions.labels import folder_name
 from staymix.functions.vectors import dense_counts
 from staymix.operators.bounded import distinct_values, numbered_table
 from staymix.operators.joins import lookup_join
+from staymix.operators.mixes import mix_entries
 from staymix.operators.neighbours import pairs_within
 from staymix.operators.projections import evaluate_once, having
 from staymix.operators.ranking import number_rows
-from staymix.plans.prescribers.claims import DEFAULT_STATE, MIX_NAMES, STATE, in_matrix_order, pooled_mixes
-from staymix.plans.prescribers.profiles import generic_shares
+from staymix.plans.prescribers.claims import (
+    DEFAULT_STATE,
+    MIX_NAMES,
+    STATE,
+    generic_claims,
+    in_matrix_order,
+    pooled_mixes,
+)
+from staymix.session import run_together
 from staymix.sources.files import read_csv, save_parquet, write_csv
 from staymix.sources.tables import read_prescriptions
 from staymix.sources.versions import new_run
-from staymix.sources.workspace import materialize
 
 _EXPORT_ORDER = ["specialty_desc", "npi", "drug_name", "generic_name", "total_claim_count"]
 
@@ -35,37 +43,37 @@ def write_sorted_states(prescriptions: DataFrame, path: str) -> DataFrame:
     numbered = number_rows(rows, [*map(F.asc_nulls_last, _EXPORT_ORDER), "copy"], "row_position", [STATE])
     table = numbered.select(STATE, "row_position", *(name for name in prescriptions.columns if name != STATE))
     filed = table.withColumn("state", folder_name(F.col(STATE), "[A-Z]{2}"))
-    write_csv(filed.repartitionByRange("state", "row_position").sortWithinPartitions("state", "row_position"), path, ["state"])
+    write_csv(filed.orderBy("state", "row_position"), path, ["state"])
     return read_csv(prescriptions.sparkSession, path, filed.schema).drop("state")
 
 
-def write_drug_pivot(prescriptions: DataFrame, folder: str) -> None:
+def write_drug_pivot(prescriptions: DataFrame, folder: str, name_column: str = "drug_name") -> None:
     """Write the zero-filled prescriber by drug ``table``, and ``columns``, which gives each column's exact drug name.
 
     Drug names cannot be column names as they stand, since some differ only by case. Columns are named like
-    ``d0012_abilify`` instead, by position.
+    ``d0012_abilify`` instead, by position. The table is ORC, which Spark writes faster than Parquet at this width.
     """
-    rows = having(prescriptions, "npi", "drug_name")
-    drugs = distinct_values(rows, "drug_name")
+    rows = having(prescriptions, "npi", name_column)
+    drugs = distinct_values(rows, name_column)
     names = [f"d{index:04d}_{re.sub('[^a-z0-9]+', '_', drug.lower())[:40]}" for index, drug in enumerate(drugs)]
-    columns = numbered_table(rows.sparkSession, "column_position", column_name=names, drug_name=drugs)
+    columns = numbered_table(rows.sparkSession, "column_position", column_name=names, **{name_column: drugs})
     columns.write.parquet(f"{folder}/columns")
 
     sparse = (
-        lookup_join(rows, columns.drop("column_name"), ["drug_name"])
+        lookup_join(rows, columns.drop("column_name"), [name_column])
         .groupBy("npi", "column_position")
-        .agg(F.coalesce(F.sum("total_claim_count"), F.lit(0)).alias("claims"))
+        .agg(sum_or_zero("total_claim_count").alias("claims"))
         .groupBy("npi")
         .agg(F.sort_array(F.collect_list(F.struct("column_position", "claims"))).alias("entries"))
     )
     cells = dense_counts(F.col("entries.column_position"), F.col("entries.claims"), F.lit(len(drugs)))
-    wide = evaluate_once(sparse, "cells", cells)
-    wide.selectExpr("npi", *(f"cells[{index}] AS {name}" for index, name in enumerate(names))).write.parquet(f"{folder}/table")
+    spread = [f"get(cells, {index}) AS {name}" for index, name in enumerate(names)]
+    evaluate_once(sparse, "cells", cells).selectExpr("npi", *spread).write.orc(f"{folder}/table")
 
 
 def total_pivot_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Total each drug column of the table that :func:`write_drug_pivot` wrote."""
-    table, columns = spark.read.parquet(f"{folder}/table"), spark.read.parquet(f"{folder}/columns")
+    table, columns = spark.read.orc(f"{folder}/table"), spark.read.parquet(f"{folder}/columns")
     cells = F.expr(f"array({', '.join(table.columns[1:])})").cast("array<long>")
     totals = (
         table.select(F.posexplode(cells).alias("column_position", "cell"))
@@ -77,7 +85,7 @@ def total_pivot_columns(spark: SparkSession, folder: str) -> DataFrame:
             F.max("cell").alias("largest_cell"),
         )
     )
-    return totals.join(columns, "column_position").select("drug_name", *totals.columns)
+    return totals.join(columns, "column_position").select(columns.columns[-1], *totals.columns)
 
 
 def write_matrix_bundle(prescriptions: DataFrame, folder: str) -> None:
@@ -86,17 +94,31 @@ def write_matrix_bundle(prescriptions: DataFrame, folder: str) -> None:
     The two matrices list their non-zero cells. Every cell carries both its positions and its labels, so they cannot
     fall out of line. ``distances`` has a row for each pair of prescribers, so this is meant for one state.
     """
-    mixes, cells = pooled_mixes(prescriptions), materialize(generic_shares(prescriptions))
+    spark, mixes = prescriptions.sparkSession, pooled_mixes(prescriptions)
+    cells = mix_entries(mixes, F.col("id").alias("npi")).withColumnRenamed("feature", "generic_name")
     prescribers = mixes.withColumnsRenamed(MIX_NAMES).select("npi", "specialty_desc")
-    identifiers = save_parquet(in_matrix_order(prescribers), f"{folder}/identifiers")
-    generics = number_rows(cells.select("generic_name").distinct(), ["generic_name"], "generic_position")
-    generics = save_parquet(generics, f"{folder}/generic_names")
+    names = cells.select("generic_name").distinct()
+    pair_names = {"id_a": "npi_a", "id_b": "npi_b"}
 
-    placed = lookup_join(cells.join(identifiers, "npi"), generics, ["generic_name"])
-    place = ["matrix_position", "generic_position", "npi", "generic_name"]
-    placed.select(*place, "claims").write.parquet(f"{folder}/raw_counts")
-    placed.select(*place, "share").write.parquet(f"{folder}/shares")
-    pairs_within(mixes).drop("scope").toDF("npi_a", "npi_b", "distance").write.parquet(f"{folder}/distances")
+    def save(rows: DataFrame, name: str) -> DataFrame:
+        return save_parquet(rows, f"{folder}/{name}")
+
+    identifiers, generics, _ = run_together(
+        spark,
+        lambda: save(in_matrix_order(prescribers), "identifiers"),
+        lambda: save(number_rows(names, ["generic_name"], "generic_position"), "generic_names"),
+        lambda: save(pairs_within(mixes).drop("scope", "shared").withColumnsRenamed(pair_names), "distances"),
+    )
+
+    def matrix(values: DataFrame, value: str) -> DataFrame:
+        placed = lookup_join(values.join(identifiers, "npi"), generics, ["generic_name"])
+        return placed.select("matrix_position", "generic_position", "npi", "generic_name", value)
+
+    run_together(
+        spark,
+        lambda: save(matrix(generic_claims(prescriptions), "claims"), "raw_counts"),
+        lambda: save(matrix(cells, "share"), "shares"),
+    )
 
 
 def read_bundle_distances(spark: SparkSession, folder: str) -> DataFrame:
@@ -125,6 +147,15 @@ def prescriber_drug_wide_table(
     return total_pivot_columns(spark, folder)
 
 
+def prescriber_generic_wide_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, states: Sequence[str] | None = None
+) -> DataFrame:
+    """Write the prescriber by generic pivot table, in which a generic's products count together, and total it."""
+    with new_run(spark, output_dir) as folder:
+        write_drug_pivot(read_prescriptions(spark, data_dir, states), folder, "generic_name")
+    return total_pivot_columns(spark, folder)
+
+
 def prescriber_matrix_bundle(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, state: str = DEFAULT_STATE
 ) -> DataFrame:

@@ -123,6 +123,11 @@ def prescriber_generic_vectors(
     return count_vectors(prescriptions, vocabularies)
 
 
+def state_generic_vocabulary(spark: SparkSession, data_dir: str, states: Sequence[str] | None = None) -> DataFrame:
+    """List the generics that make up the columns of each state's matrix, with their positions."""
+    return state_vocabularies(read_prescriptions(spark, data_dir, states))
+
+
 def prescriber_positions(spark: SparkSession, data_dir: str, states: Sequence[str] | None = None) -> DataFrame:
     """Number all prescribers in specialty and id order, the row order of the distance matrix."""
     totals = claim_totals(read_prescriptions(spark, data_dir, states), ["npi", "specialty_desc"])
@@ -131,4 +136,5 @@ def prescriber_positions(spark: SparkSession, data_dir: str, states: Sequence[st
 
 def prescriber_registry_lookup(spark: SparkSession, data_dir: str, states: Sequence[str] | None = None) -> DataFrame:
     """Attach each prescriber's current registry record: name, credential, practice place and main specialty."""
-    return attach_registry(read_prescriptions(spark, data_dir, states), read_table(spark, data_dir, "provider_registry"))
+    registry = read_table(spark, data_dir, "provider_registry")
+    return attach_registry(read_prescriptions(spark, data_dir, states), registry)

@@ -11,6 +11,7 @@ from staymix.plans.prescribers.claims import STATE
 from staymix.sources.files import save_parquet
 from staymix.sources.tables import read_prescriptions
 from staymix.sources.versions import new_run
+from staymix.sources.workspace import materialize
 
 # To protect patients, a drug is published only with more claims than this.
 SUPPRESSED_CLAIMS = 11
@@ -24,7 +25,7 @@ _FLAGS = ["bad_npi", "bad_count", "missing_text", "repeated_key"]
 def flag_rule_breaks(prescriptions: DataFrame) -> DataFrame:
     """Add ``bad_npi``, ``bad_count``, ``missing_text`` and ``repeated_key`` to every row; none is ever null."""
     key = ["npi", "drug_name"]
-    repeated = having(prescriptions, *key).groupBy(*key).count().where(F.col("count") > 1)
+    repeated = materialize(having(prescriptions, *key).groupBy(*key).count().where(F.col("count") > 1))
     blanks = (F.coalesce(name, F.lit("")) == "" for name in (STATE, "specialty_desc", "drug_name", "generic_name"))
     return lookup_join(prescriptions, repeated, key, "left").select(
         *prescriptions.columns,

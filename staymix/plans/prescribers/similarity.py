@@ -26,6 +26,7 @@ from staymix.plans.prescribers.claims import (
     state_mixes,
 )
 from staymix.plans.prescribers.profiles import leading_generics
+from staymix.session import run_together
 from staymix.sources.files import write_csv
 from staymix.sources.tables import only, read_prescriptions
 from staymix.sources.versions import new_run
@@ -37,12 +38,30 @@ CLOSE_DISTANCE = 0.1
 # With fewer generics than this, two mixes are often equal by chance.
 MIN_GENERICS = 5
 
+_PROBE = [STATE, "npi"]
+
 
 def busiest(mixes: DataFrame, specialty: str) -> DataFrame:
     """The mix of the specialty's prescriber with the most claims, in each scope that has one."""
     return first_per_key(mixes.where(F.col("label") == specialty), ["scope"], [F.desc("total"), "id"])
 
 
+def choose_probes(mixes: DataFrame, npis: Sequence[int] | None) -> DataFrame:
+    """The mixes of the given prescribers, or else of each scope's busiest psychiatrist."""
+    return materialize(busiest(mixes, PSYCHIATRY) if npis is None else only(mixes, "id", npis))
+
+
+def rows_of_probes(prescriptions: DataFrame, probes: DataFrame) -> DataFrame:
+    """All rows that the probes have in their states."""
+    return lookup_join(prescriptions, probes.withColumnsRenamed(MIX_NAMES).select(*_PROBE), _PROBE, "left_semi")
+
+
+def largest_first(rows: DataFrame) -> DataFrame:
+    """Each probe's rows in falling order of claims. The last sort key spreads identical rows over tasks."""
+    order = [*_PROBE, F.desc_nulls_last("total_claim_count"), "drug_name", "copy"]
+    return rows.withColumn("copy", F.monotonically_increasing_id()).orderBy(*order).drop("copy")
+
+
 def distances_from_probes(mixes: DataFrame, probes: DataFrame) -> DataFrame:
     """The distance of every prescriber from each probe of the same scope, the probe itself included."""
     distances = distances_to_anchors(mixes, mix_entries(probes, "scope", F.col("id").alias("anchor")))
@@ -66,13 +85,8 @@ def distance_profile(mixes: DataFrame, probe: DataFrame) -> DataFrame:
 
 def close_pairs(mixes: DataFrame, max_distance: float = CLOSE_DISTANCE, min_generics: int = MIN_GENERICS) -> DataFrame:
     """All pairs of one state within ``max_distance``, with the number of generics that both claim."""
-    varied = mixes.where(F.size("features") >= min_generics)
-    pairs = pairs_within(varied, max_distance)
-    for side in "ab":
-        generics = varied.select("scope", F.col("id").alias(f"id_{side}"), F.col("features").alias(f"generics_{side}"))
-        pairs = pairs.join(generics, ["scope", f"id_{side}"])
-    shared = F.size(F.array_intersect("generics_a", "generics_b")).cast("long")
-    return pairs.select("scope", "id_a", "id_b", "distance", shared).toDF(STATE, "npi_a", "npi_b", "distance", "shared_generics")
+    pairs = pairs_within(mixes.where(F.size("features") >= min_generics), max_distance)
+    return pairs.toDF(STATE, "npi_a", "npi_b", "distance", "shared_generics")
 
 
 def peer_groups(mixes: DataFrame, max_distance: float = CLOSE_DISTANCE, min_generics: int = MIN_GENERICS) -> DataFrame:
@@ -80,7 +94,7 @@ def peer_groups(mixes: DataFrame, max_distance: float = CLOSE_DISTANCE, min_gene
     is_varied = F.size("features") >= min_generics
     alone = mixes.where(~is_varied).select("scope", "id", F.col("id").alias("group"), F.lit(0).alias("links"))
     members = materialize(linked_groups(mixes.where(is_varied), max_distance).unionByName(alone))
-    sizes = members.groupBy("scope", "group").count().where(F.col("count") > 1)
+    sizes = materialize(members.groupBy("scope", "group").count().where(F.col("count") > 1))
     sized = lookup_join(members, sizes, ["scope", "group"], "left").fillna({"count": 1})
     return sized.select("scope", "id", "group", "count", "links").toDF(STATE, "npi", "group_npi", "group_size", "links")
 
@@ -100,13 +114,33 @@ def similar_prescribers(
     """
     prescriptions = read_prescriptions(spark, data_dir, states)
     mixes = state_mixes(prescriptions)
-    probes = materialize(busiest(mixes, PSYCHIATRY) if probe_npis is None else only(mixes, "id", probe_npis))
-    who = [STATE, "npi"]
-    rows = materialize(lookup_join(prescriptions, probes.withColumnsRenamed(MIX_NAMES).select(*who), who, "left_semi"))
+    probes = choose_probes(mixes, probe_npis)
+    rows = materialize(rows_of_probes(prescriptions, probes))
     with new_run(spark, output_dir) as folder:
-        write_csv(leading_generics(rows, who), f"{folder}/probe_generics")
-        write_csv(rows.orderBy(*who, F.desc_nulls_last("total_claim_count"), "drug_name"), f"{folder}/probe_rows")
-    return probe_neighbours(mixes, probes, neighbours)
+        nearest, *_ = run_together(
+            spark,
+            lambda: probe_neighbours(mixes, probes, neighbours),
+            lambda: write_csv(leading_generics(rows, _PROBE), f"{folder}/probe_generics"),
+            lambda: write_csv(largest_first(rows), f"{folder}/probe_rows"),
+        )
+    return nearest
+
+
+def probe_top_generics(
+    spark: SparkSession, data_dir: str, states: Sequence[str] | None = None, probe_npis: Sequence[int] | None = None
+) -> DataFrame:
+    """List the most-claimed generics of each probe, which show what its neighbours have in common with it."""
+    prescriptions = read_prescriptions(spark, data_dir, states)
+    probes = choose_probes(state_mixes(prescriptions), probe_npis)
+    return leading_generics(rows_of_probes(prescriptions, probes), _PROBE)
+
+
+def probe_claim_rows(
+    spark: SparkSession, data_dir: str, states: Sequence[str] | None = None, probe_npis: Sequence[int] | None = None
+) -> DataFrame:
+    """List each probe's own rows, largest claim count first, to see the products behind its generics."""
+    prescriptions = read_prescriptions(spark, data_dir, states)
+    return largest_first(rows_of_probes(prescriptions, choose_probes(state_mixes(prescriptions), probe_npis)))
 
 
 def probe_distance_profile(
@@ -115,8 +149,8 @@ def probe_distance_profile(
     """Give the distances from one probe, by default a state's busiest psychiatrist, to every prescriber anywhere."""
     mixes = pooled_mixes(read_prescriptions(spark, data_dir))
     local = counted_claims(read_prescriptions(spark, data_dir, [state])).select(F.col("npi").alias("id")).distinct()
-    probe = busiest(mixes.join(local, "id"), PSYCHIATRY) if probe_npi is None else only(mixes, "id", [probe_npi])
-    return distance_profile(mixes, materialize(probe))
+    probe = choose_probes(mixes.join(local, "id"), None) if probe_npi is None else choose_probes(mixes, [probe_npi])
+    return distance_profile(mixes, probe)
 
 
 def nearest_prescribers_in_state(

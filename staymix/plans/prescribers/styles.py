@@ -54,7 +54,8 @@ def claim_vectors(mixes: DataFrame, vocabulary: list[str]) -> DataFrame:
 
 def _split() -> Column:
     """A prescriber's part in the evaluation, which stays the same from one run to the next."""
-    return F.when(F.col("label").isNull(), "unlabelled").when(F.col("id") % _TEST_ONE_IN == 0, "test").otherwise("train")
+    is_held_out = F.col("id") % _TEST_ONE_IN == 0
+    return F.when(F.col("label").isNull(), "unlabelled").when(is_held_out, "test").otherwise("train")
 
 
 def cluster_mixes(mixes: DataFrame, folder: str) -> DataFrame:
@@ -62,7 +63,8 @@ def cluster_mixes(mixes: DataFrame, folder: str) -> DataFrame:
     model = fit_clusters(mixes)
     members = materialize(assign_clusters(mixes, model))
     names = materialize(members.groupBy("cluster").agg(F.min("id").alias("cluster_npi")))
-    centres = weights_table(mixes.sparkSession, model.centres, model.vocabulary).toDF("cluster", "generic_name", "share")
+    centres = weights_table(mixes.sparkSession, model.centres, model.vocabulary)
+    centres = centres.toDF("cluster", "generic_name", "share")
     names.join(centres, "cluster").drop("cluster").write.parquet(f"{folder}/centres")
     named = lookup_join(members, names, ["cluster"]).withColumnsRenamed({**MIX_NAMES, "distance": "centre_distance"})
     return named.select("npi", "specialty_desc", "cluster_npi", "centre_distance")
@@ -105,7 +107,8 @@ def classify_specialties(mixes: DataFrame, folder: str) -> DataFrame:
         F.avg(F.col("label").eqNullSafe(F.col("predicted")).cast("int")).alias("accuracy"),
         F.avg(F.col("label").eqNullSafe(F.col("anchor")).cast("int")).alias("baseline_accuracy"),
     ).write.json(f"{folder}/report")
-    return predicted.select("id", _split(), "label", "predicted").toDF("npi", "split", "specialty_desc", "predicted_specialty")
+    named = predicted.withColumn("split", _split()).withColumnsRenamed(MIX_NAMES)
+    return named.select("npi", "split", "specialty_desc", F.col("predicted").alias("predicted_specialty"))
 
 
 def discover_themes(mixes: DataFrame, folder: str, themes: int = 12, seed: int = 0) -> DataFrame:
@@ -127,7 +130,8 @@ def discover_themes(mixes: DataFrame, folder: str, themes: int = 12, seed: int =
     weights_table(spark, weights, vocabulary).toDF("theme", "generic_name", "share").write.parquet(f"{folder}/themes")
     names = [" / ".join(vocabulary[i] for i in np.argsort(-row)[:_GENERICS_NAMING_A_THEME]) for row in weights]
 
-    blends = materialize(model.transform(vectors).select("id", "label", vector_to_array("topicDistribution").alias("blend")))
+    blend = vector_to_array("topicDistribution").alias("blend")
+    blends = materialize(model.transform(vectors).select("id", "label", blend))
     is_main = F.col("theme") + 1 == F.array_position("blend", F.array_max("blend"))
     return (
         blends.select("*", F.posexplode("blend").alias("theme", "weight"))
@@ -155,7 +159,9 @@ def specialty_classifier(spark: SparkSession, data_dir: str, output_dir: str | N
         return classify_specialties(pooled_mixes(read_prescriptions(spark, data_dir)), folder)
 
 
-def prescribing_themes(spark: SparkSession, data_dir: str, output_dir: str | None = None, themes: int = 12) -> DataFrame:
+def prescribing_themes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, themes: int = 12
+) -> DataFrame:
     """Discover themes of generics that are prescribed together, and describe each prescriber as a blend of them."""
     with new_run(spark, output_dir) as folder:
         return discover_themes(pooled_mixes(read_prescriptions(spark, data_dir)), folder, themes)

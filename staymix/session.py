@@ -1,9 +1,11 @@
-"""Creating a Spark session, and reading how much parallelism it offers."""
+"""Creating a Spark session, and making use of its cores."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _SETTINGS = {
@@ -28,3 +30,10 @@ def task_count(spark: SparkSession) -> int:
     """
     cores = spark.sparkContext.defaultParallelism
     return max(cores, min(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * cores))
+
+
+def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run independent Spark actions side by side, so that none leaves the cluster idle, and return their results."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in started]

@@ -121,6 +121,10 @@ mix AS (
         sum(share * share) AS square
     FROM mix_share GROUP BY state, npi
 ),
+state_probe AS (
+    SELECT state, first(npi ORDER BY claims DESC, npi) AS npi
+    FROM mix WHERE specialty = 'Psychiatry & Neurology' GROUP BY state
+),
 state_pair AS NOT MATERIALIZED (
     SELECT a.state, a.npi AS npi_a, b.npi AS npi_b, a.specialty AS specialty_a, b.specialty AS specialty_b,
         least(a.generics, b.generics) AS fewest_generics, coalesce(shared, 0) AS shared_generics,

@@ -18,6 +18,7 @@ from staymix.operators.projections import evaluate_once
 from staymix.sources.fields import portal_name, typed_field
 from staymix.sources.files import deal_by, read_whole_files
 from staymix.sources.schemas import FACILITY_YEAR
+from staymix.sources.workspace import materialize
 
 _FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
 _LINE = r'\G((?:[^"\n]++|"[^"]*+")*+)\n'
@@ -55,7 +56,7 @@ def with_headers(lines: DataFrame, file_keys: Sequence[str], wanted: Sequence[st
     if wanted is not None:
         places = F.array(*((F.array_position("header", name) - 1).cast("int") for name in wanted))
         headers = headers.withColumn("places", places).drop("header")
-    data = lookup_join(lines.where(F.col("line_no") != 0), headers, file_keys, "left")
+    data = lookup_join(lines.where(F.col("line_no") != 0), materialize(headers), file_keys, "left")
     problem = (
         F.when(F.col("width").isNull(), "no_header")
         .when(F.col("fields").isNull(), "bad_quoting")

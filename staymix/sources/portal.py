@@ -109,7 +109,9 @@ class HttpPortal:
         return dealt.mapInArrow(download, f"{_REQUEST_SCHEMA}, http_status int, body string")
 
     def _request(self, dataset: str, row_filter: str, parameters: dict) -> tuple[int | None, str | None]:
-        query = urllib.parse.urlencode(parameters, safe="$:*()") + ("" if row_filter == _NO_FILTER else f"&{row_filter}")
+        query = urllib.parse.urlencode(parameters, safe="$:*()")
+        if row_filter != _NO_FILTER:
+            query += f"&{row_filter}"
         url = f"{self.base_url.rstrip('/')}/{urllib.parse.quote(dataset)}.json?{query}"
         status, body = self.get(url)
         for retry in range(self.attempts - 1):

@@ -4,26 +4,27 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from posixpath import basename
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from staymix.operators.bounded import distinct_values
+from staymix.operators.bounded import collect_bounded
 from staymix.operators.joins import lookup_join
-from staymix.sources.files import empty_table, partition_path, spread_by
+from staymix.sources.files import empty_table, partition_path
 from staymix.sources.versions import Versions
 
 
 class PartitionStore:
-    """Rows grouped into partitions by ``keys``, which must not be null.
+    """Rows grouped into partitions by non-null ``keys``, the first of which has few values, such as a year.
 
     Each change is a new version holding only the partitions it writes, plus an index saying which version holds
     each partition of the table. Files of other partitions are left untouched, and a half-written change is never
     read. Spark's dynamic partition overwrite cannot promise that, and cannot remove a partition either.
 
     ``folder_keys`` are the keys that get folders, by default all. Name fewer when partitions are small, so that
-    many share a file. ``gather`` shuffles the rows of each folder together first, which pays when folders are many.
+    many share a file.
     """
 
     def __init__(
@@ -33,13 +34,11 @@ class PartitionStore:
         schema: StructType,
         keys: Sequence[str],
         folder_keys: Sequence[str] | None = None,
-        gather: bool = False,
     ):
         self.spark = spark
         self.schema = schema
         self.keys = list(keys)
         self._folder_keys = self.keys if folder_keys is None else list(folder_keys)
-        self._gather = gather
         self._versions = Versions(spark, root)
         self._index_schema = StructType([schema[key] for key in keys]).add("rows", "long").add("version", "string")
         self._scans: dict[str, DataFrame] = {}
@@ -55,16 +54,25 @@ class PartitionStore:
 
     def read(self) -> DataFrame:
         """The current rows. The result keeps showing them after later changes."""
-        names = [folder.rpartition("/")[2] for folder in self._versions.complete().values()]
-        if not names:
+        folders = list(self._versions.complete().values())
+        if not folders:
             return empty_table(self.spark, self.schema)
-        newest = self._scan(names[-1])
-        kept = self._index().where(F.col("version") != names[-1]).drop("rows")
-        versions = distinct_values(kept, "version") if len(names) > 1 else []
-        if not versions:
-            return newest
-        older = reduce(DataFrame.union, (self._scan(name).withColumn("version", F.lit(name)) for name in versions))
-        return newest.unionByName(lookup_join(older, kept, [*self.keys, "version"], "left_semi").drop("version"))
+        newest = basename(folders[-1])
+        current = self._scan(newest)
+        if len(folders) == 1:
+            return current
+
+        # Filtering on the first key keeps the scan of an older version out of folders that are wholly superseded.
+        kept = self._index(folders[-1]).where(F.col("version") != newest).drop("rows")
+        in_use = kept.groupBy("version").agg(F.collect_set(self.keys[0]))
+        older = [
+            self._scan(name).where(F.col(self.keys[0]).isin(values)).withColumn("version", F.lit(name))
+            for name, values in collect_bounded(in_use, len(folders), "versions")
+        ]
+        if not older:
+            return current
+        live = lookup_join(reduce(DataFrame.union, older), kept, [*self.keys, "version"], "left_semi")
+        return current.unionByName(live.drop("version"))
 
     def missing(self, rows: DataFrame) -> DataFrame:
         """Those of ``rows`` whose partition is not stored yet."""
@@ -79,14 +87,12 @@ class PartitionStore:
     def stage(self, rows: DataFrame) -> str:
         """First half of :meth:`replace`: write the files, which nobody reads yet, and return their folder."""
         folder = self._versions.begin()
-        rows = rows.select(*self.schema.names)
-        rows = spread_by(rows, self._folder_keys) if self._gather else rows
-        rows.write.partitionBy(*self._folder_keys).parquet(f"{folder}/data")
+        rows.select(*self.schema.names).write.partitionBy(*self._folder_keys).parquet(f"{folder}/data")
         return folder
 
     def commit(self, folder: str, cleared: DataFrame | None = None) -> DataFrame:
         """Second half of :meth:`replace`: point the index at the staged partitions."""
-        name = folder.rpartition("/")[2]
+        name = basename(folder)
         index = self._scan(name).groupBy(*self.keys).agg(F.count("*").alias("rows")).withColumn("version", F.lit(name))
         if self.exists():
             kept = self._index().join(index, self.keys, "left_anti")
@@ -95,11 +101,11 @@ class PartitionStore:
         self._versions.commit(folder)
         return self.partitions().where(F.col("version") == name)
 
-    def _index(self) -> DataFrame:
-        latest = self._versions.latest()
-        if latest is None:
+    def _index(self, folder: str | None = None) -> DataFrame:
+        folder = folder or self._versions.latest()
+        if folder is None:
             return empty_table(self.spark, self._index_schema)
-        return self.spark.read.schema(self._index_schema).parquet(f"{latest}/index")
+        return self.spark.read.schema(self._index_schema).parquet(f"{folder}/index")
 
     def _scan(self, version: str) -> DataFrame:
         # A version never changes, so its folders need listing only once.

@@ -18,6 +18,7 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
+from posixpath import basename
 
 from pyspark.sql import SparkSession
 
@@ -51,7 +52,7 @@ class Versions:
 
     def commit(self, folder: str) -> None:
         """Make a folder from :meth:`begin` visible."""
-        create_marker(self.spark, f"{self.root}/_complete/{folder.rpartition('/')[2]}")
+        create_marker(self.spark, f"{self.root}/_complete/{basename(folder)}")
 
     @contextmanager
     def publish(self, number: int | None = None) -> Iterator[str]:

@@ -5,8 +5,10 @@ None has a watermark. Corrections arrive weeks late and must still count, so no
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,20 @@ _MICROS_PER_SECOND = 1_000_000
 _MICROS_PER_DAY = 86_400 * _MICROS_PER_SECOND
 
 
+def _each_update_once(updates: DataFrame) -> DataFrame:
+    """Drop repeated deliveries, however far apart.
+
+    A streaming ``dropDuplicates`` sends every copy to the one task that knows its key. Copies that lie close together
+    are dropped where they are read, so that a sender stuck in a retry loop cannot flood that task.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["update_id"], return_index=True)[1])
+
+    return updates.mapInArrow(thin, updates.schema).dropDuplicates(["update_id"])
+
+
 def running_mortality(discharges: DataFrame) -> DataFrame:
     """Discharges, deaths and their quotient per facility-year."""
     counts = count_stays(discharges, FACILITY_YEAR).withColumn("expired_rate_per_discharge", death_rate())
@@ -31,8 +47,7 @@ def current_versions(updates: DataFrame) -> DataFrame:
     values = ["withdrawn", "discharge_year", "facility_id", "length_of_stay", "patient_disposition"]
     newest = (f"newest.{name}" for name in ["update_id", "updated_at", *values])
     return (
-        updates.select("row_id", "update_id", "updated_at", *values)
-        .dropDuplicates(["update_id"])
+        _each_update_once(updates.select("row_id", "update_id", "updated_at", *values))
         .groupBy("row_id")
         .agg(
             F.max(F.struct("updated_at", "update_id", *values)).alias("newest"),
@@ -47,9 +62,9 @@ def daily_activity(updates: DataFrame) -> DataFrame:
     """Updates per UTC day on which they were made and year that they concern. Late means over 24 hours on the way."""
     made = F.unix_micros("updated_at")
     day = F.date_from_unix_date(F.floor(made / _MICROS_PER_DAY).cast("int")).alias("update_day")
+    delay = (F.unix_micros("received_at") - made).alias("delay")
     return (
-        updates.select("update_id", day, "discharge_year", "withdrawn", (F.unix_micros("received_at") - made).alias("delay"))
-        .dropDuplicates(["update_id"])
+        _each_update_once(updates.select("update_id", day, "discharge_year", "withdrawn", delay))
         .groupBy("update_day", "discharge_year")
         .agg(
             F.count("*").alias("updates"),

@@ -43,12 +43,12 @@ def new_entries(updates: DataFrame, ledger: UpsertTable) -> DataFrame:
     """
     known = ledger.read(matching=updates.select("row_id").distinct())
     known = known.select("row_id", F.col("version").alias("known_version"), F.col("counted").alias("taken_back"))
-    version = F.struct("updated_at", "update_id")
+    version, counted = F.struct("updated_at", "update_id"), F.when(~F.col("withdrawn"), _contribution())
     return (
         newest_updates(updates)
         .join(known, "row_id", "left")
         .where(F.col("known_version").isNull() | (version > F.col("known_version")))
-        .select("row_id", version.alias("version"), F.when(~F.col("withdrawn"), _contribution()).alias("counted"), "taken_back")
+        .select("row_id", version.alias("version"), counted.alias("counted"), "taken_back")
     )
 
 

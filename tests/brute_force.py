@@ -20,7 +20,8 @@ class DenseMixes:
     def read(cls, data_dir: str, condition: str = "true") -> DenseMixes:
         """The mixes over the usable rows that meet ``condition``, in id order."""
         usable = "npi IS NOT NULL AND generic_name IS NOT NULL AND total_claim_count > 0"
-        rows = run_sql(f"FROM prescriptions WHERE {usable} AND {condition} ORDER BY specialty_desc", data_dir).to_pydict()
+        sql = f"FROM prescriptions WHERE {usable} AND {condition} ORDER BY specialty_desc"
+        rows = run_sql(sql, data_dir).to_pydict()
         ids, first, row = np.unique(rows["npi"], return_index=True, return_inverse=True)
         generics, column = np.unique(np.array(rows["generic_name"], object), return_inverse=True)
         counts = np.zeros((len(ids), len(generics)))

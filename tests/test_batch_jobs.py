@@ -5,17 +5,18 @@ from pathlib import Path
 
 import pytest
 
+from staymix.definitions import sql_definitions
 from staymix.plans.batch.extracts import load_saved_extracts, profile_from_saved_extracts, refresh_saved_extracts
 from staymix.plans.batch.facility_files import combine_facility_summaries, facility_year_manifest
 from staymix.plans.batch.landing import stay_store, store_facility_years
-from staymix.plans.batch.profiles import profile_all_facilities
+from staymix.plans.batch.profiles import facility_drg_profile_table, profile_all_facilities
 from staymix.plans.batch.updates import merge_discharge_updates, refresh_changed_profiles, yearly_store
 from staymix.plans.hospitals.preparation import quarantine_facility_years
 from staymix.sources.store import PartitionStore
 from staymix.sources.tables import read_discharges, read_table
 from staymix.sources.versions import Versions
 from tests.odd_tables import stay, update
-from tests.support import csv_rows, rows_of, run_sql, write_tables
+from tests.support import assert_same_rows, csv_rows, rows_of, run_sql, write_tables
 
 
 def latest(spark, folder):
@@ -51,6 +52,16 @@ def test_profile_run_leaves_a_report_a_manifest_and_a_combined_table(spark, tmp_
     assert combined == [["1", "1", "1", "1"], ["2", "0", "0", "1"]]
 
 
+def test_the_wide_profile_has_a_column_for_every_category(spark, odd_dir):
+    profiles = rows_of(run_sql(sql_definitions()["profile_all_facilities"], odd_dir))
+    counts = [{entry["name"]: entry["stays"] for entry in row[-1]} for row in profiles]
+    names = sorted(set().union(*counts))
+    expected = [(*row[:-1], *(found.get(name, 0) for name in names)) for row, found in zip(profiles, counts)]
+    wide = facility_drg_profile_table(spark, odd_dir)
+    assert all(column.startswith(name) for column, name in zip(wide.columns[-len(names) :], names))
+    assert_same_rows(rows_of(wide), expected)
+
+
 def test_a_stopped_batch_resumes_where_it_left_off(spark, odd_dir, tmp_path, monkeypatch):
     commit, committed = PartitionStore.commit, []
 
@@ -85,7 +96,8 @@ def test_each_place_in_the_manifest_holds_its_own_facility_year(spark, odd_dir):
     manifest = facility_year_manifest(spark, odd_dir)
     expected = """SELECT facility_id || '_' || discharge_year, count(*), count(DISTINCT [apr_drg_code])
                   FROM discharges WHERE facility_id IS NOT NULL GROUP BY ALL"""
-    assert rows_of(manifest.select("manifest_key", "detail_rows", "summary_rows")) == rows_of(run_sql(expected, odd_dir))
+    counts = manifest.select("manifest_key", "detail_rows", "summary_rows")
+    assert rows_of(counts) == rows_of(run_sql(expected, odd_dir))
     for entry in manifest.collect():
         details, summary = csv_rows(entry.facility_csv), csv_rows(entry.apr_drg_facility_csv)
         assert {f"{row['facility_id']}_{row['discharge_year']}" for row in details + summary} == {entry.manifest_key}
@@ -114,7 +126,8 @@ def test_every_data_line_is_loaded_or_quarantined(spark, odd_dir, tmp_path):
 def test_only_facility_years_without_a_file_are_fetched(spark, odd_dir, tmp_path):
     profile_from_saved_extracts(spark, odd_dir, str(tmp_path))
     expected = """SELECT discharge_year, facility_id, count(*) FROM discharges
-                  ANTI JOIN saved_extracts USING (discharge_year, facility_id) WHERE facility_id NOT NULL GROUP BY ALL"""
+                  ANTI JOIN saved_extracts USING (discharge_year, facility_id)
+                  WHERE facility_id IS NOT NULL GROUP BY ALL"""
     stored = stay_store(spark, str(tmp_path)).partitions().select("discharge_year", "facility_id", "rows")
     assert rows_of(stored) == rows_of(run_sql(expected, odd_dir))
 

@@ -89,7 +89,8 @@ def test_shrinkage_recovers_true_rates_better_than_crude_ones(spark, tmp_path):
     for site, rate in enumerate(true_rates):
         outcomes = chance.choices(["Expired", "Home"], [rate, 1 - rate], k=chance.choice([8, 40, 900]))
         stays += [stay("x", facility=site, patient_disposition=outcome) for outcome in outcomes]
-    result = facility_mortality_shrinkage(spark, write_tables(tmp_path, discharges=stays)).orderBy("facility_id").toPandas()
+    data_dir = write_tables(tmp_path, discharges=stays)
+    result = facility_mortality_shrinkage(spark, data_dir).orderBy("facility_id").toPandas()
     known, unlucky = result[:-1], result.iloc[-1]
 
     assert np.abs(known.standardised_rate - true_rates).mean() < 0.6 * np.abs(known.crude_rate - true_rates).mean()
@@ -126,7 +127,8 @@ def test_models_score_every_odd_stay_of_the_latest_year(spark, odd_dir):
     assert rows_of(lengths.drop("predicted_days")) == rows_of(latest.select("row_id", "facility_id", stay_days()))
     assert all(0 < row.predicted_risk < 1 for row in risks.collect())
     assert all(0 <= row.predicted_days <= 120 for row in lengths.collect())
-    per_input = risks.join(latest, "row_id").groupBy(*RISK_INPUTS).agg(F.count_distinct("predicted_risk").alias("risks"))
+    by_input = risks.join(latest, "row_id").groupBy(*RISK_INPUTS)
+    per_input = by_input.agg(F.count_distinct("predicted_risk").alias("risks"))
     assert per_input.where("risks > 1").isEmpty()
 
 

@@ -46,14 +46,16 @@ def test_lookup_join_gives_the_same_rows_whatever_fits(spark, how, broadcast_byt
 
 @pytest.mark.usefixtures("no_automatic_broadcast")
 def test_lookup_join_spreads_a_hot_key_when_the_lookup_is_large(spark):
-    facts = spark.range(40_000, numPartitions=8).select(F.when(F.col("id") % 5 > 0, 0).otherwise(F.col("id")).alias("id"))
+    key = F.when(F.col("id") % 5 > 0, 0).otherwise(F.col("id"))
+    facts = spark.range(40_000, numPartitions=8).select(key.alias("id"))
     joined = lookup_join(facts, spark.range(40_000), ["id"], broadcast_bytes=1000)
     assert largest_partition_share(joined) < 0.2
 
 
 def test_number_rows_across_partitions(spark):
     values = [(random.Random(n).choice(["big", "big", "big", "small", None]), n * 7919 % 1000) for n in range(1000)]
-    numbered = number_rows(spark.createDataFrame(values, "name string, value int"), [F.desc("value")], "place", ["name"])
+    rows = spark.createDataFrame(values, "name string, value int")
+    numbered = number_rows(rows, [F.desc("value")], "place", ["name"])
     seen, expected = Counter(), set()
     for name, value in sorted(values, key=lambda row: -row[1]):
         expected.add((name, value, seen[name]))
@@ -86,7 +88,8 @@ def test_density_integrates_to_about_one_and_needs_two_values(spark):
 
 
 def test_margins_come_from_the_rows(spark):
-    stays = spark.createDataFrame([("All", 1, 1), ("All", 1, 2), ("All", 1, 3), ("All", 2, 10)], ["name", "year", "days"])
+    values = [("All", 1, 1), ("All", 1, 2), ("All", 1, 3), ("All", 2, 10)]
+    stays = spark.createDataFrame(values, ["name", "year", "days"])
     cells = with_margins(histogram(stays, ["name", "year"], "days"), "name", "year", mean_of("days"), median_of("days"))
     assert rows_of(cells.where("all_columns")) == [("All", None, False, True, 4, 2.5), (None, None, True, True, 4, 2.5)]
 

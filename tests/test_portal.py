@@ -55,8 +55,12 @@ def test_a_scan_that_does_not_add_up_fails(spark, fault):
 def test_a_download_from_a_mirror_feeds_the_analyses(spark, tmp_path):
     data_dir = write_tables(tmp_path / "data", dataset_catalog=[{"dataset_tag": "set-a", "discharge_year": 2013}])
     mirror, output = str(tmp_path / "mirror"), str(tmp_path / "output")
-    body = json.dumps([{":id": name, "discharge_year": "1999", "patient_disposition": "Home"} for name in "ab"], indent=1)
-    pages = [("set-a", "facility_id=4", 2, 0, body), ("set-a", "facility_id=4", 2, 2, "[]"), ("set-a", "all", 2, 0, "[]")]
+    records = [{":id": name, "discharge_year": "1999", "patient_disposition": "Home"} for name in "ab"]
+    pages = [
+        ("set-a", "facility_id=4", 2, 0, json.dumps(records, indent=1)),
+        ("set-a", "facility_id=4", 2, 2, "[]"),
+        ("set-a", "all", 2, 0, "[]"),
+    ]
     counts = spark.createDataFrame([("set-a", "facility_id=4", 2)], ["dataset_tag", "row_filter", "rows"])
     PortalMirror(mirror).record(spark.createDataFrame(pages, [*REQUEST, "body"]), counts)
 

@@ -38,7 +38,8 @@ def test_named_probes_and_what_explains_them(spark, three_dir, tmp_path, saved):
     found = rows_of(nearest.select("probe_npi", "neighbour_rank", "npi", "distance"))
     assert found == [(2, 1, 1, 0), (2, 2, 2, 0), (3, 1, 3, 0), (3, 2, 1, 1.274755)]
     assert [row["total_claim_count"] for row in csv_rows(saved("probe_rows"))] == ["180", "60", "15"]
-    leading = sorted((row["npi"], row["generic_rank"], row["generic_name"]) for row in csv_rows(saved("probe_generics")))
+    generics = csv_rows(saved("probe_generics"))
+    leading = sorted((row["npi"], row["generic_rank"], row["generic_name"]) for row in generics)
     assert leading == [("2", "1", "B"), ("2", "2", "A"), ("3", "1", "C")]
 
 
@@ -46,7 +47,7 @@ def test_bundle_matrices_line_up_and_a_rerun_replaces_them(spark, odd_dir, three
     exports.prescriber_matrix_bundle(spark, odd_dir, str(tmp_path))
     dense = DenseMixes.read(odd_dir, "nppes_provider_state = 'DC'")
     npis = [row.npi for row in spark.read.parquet(saved("identifiers")).orderBy("matrix_position").collect()]
-    names = [row.generic_name for row in spark.read.parquet(saved("generic_names")).orderBy("generic_position").collect()]
+    names = [name for name, _ in spark.read.parquet(saved("generic_names")).orderBy("generic_position").collect()]
     assert names == dense.generics
     for matrix_name, value in [("shares", "share"), ("raw_counts", "claims")]:
         matrix = np.zeros(dense.shares.shape)
@@ -61,14 +62,15 @@ def test_bundle_matrices_line_up_and_a_rerun_replaces_them(spark, odd_dir, three
 def test_a_states_files_are_in_order(spark, data_dir, tmp_path, saved):
     exports.export_state_prescriptions(spark, data_dir, str(tmp_path))
     rows = csv_rows(saved("states/state=DC"))
-    assert [int(row["row_position"]) for row in rows] == list(range(read_prescriptions(spark, data_dir, ["DC"]).count()))
+    size = read_prescriptions(spark, data_dir, ["DC"]).count()
+    assert [int(row["row_position"]) for row in rows] == list(range(size))
 
 
 def test_pivot_columns_lead_back_to_their_drugs(spark, tmp_path, saved):
     rows = [claim(1, "A.B", 12), claim(1, "a.b", 13), claim(2, "A, B", 14)]
     exports.prescriber_drug_wide_table(spark, write_tables(tmp_path / "data", prescriptions=rows), str(tmp_path))
     drug_of = dict(spark.read.parquet(saved("columns")).select("column_name", "drug_name").collect())
-    wide = spark.read.parquet(saved("table"))
+    wide = spark.read.orc(saved("table"))
     assert [drug_of[name] for name in wide.columns[1:]] == ["A, B", "A.B", "a.b"]
     assert rows_of(wide) == [(1, 0, 12, 13), (2, 14, 0, 0)]
 
@@ -143,7 +145,8 @@ def test_components_of_many_partitions_and_a_large_vocabulary(spark):
     mixes = pooled_mixes(read_prescriptions(spark, sample_dir("sf0.001")))
     at_once = fit_components(mixes, 2)
     assert fit_components(mixes.repartition(20), 2).axes == pytest.approx(at_once.axes, abs=1e-9)
-    assert fit_components(mixes, 2, max_cells=40 * len(at_once.vocabulary)).axes == pytest.approx(at_once.axes, abs=1e-6)
+    iterated = fit_components(mixes, 2, max_cells=40 * len(at_once.vocabulary))
+    assert iterated.axes == pytest.approx(at_once.axes, abs=1e-6)
 
 
 def test_components_without_variance_are_zero(spark, three_dir, tmp_path):
@@ -154,7 +157,8 @@ def test_components_without_variance_are_zero(spark, three_dir, tmp_path):
 
 def test_classifier_keeps_up_with_the_nearest_mean(spark, tmp_path, saved):
     dense = DenseMixes.read(sample_dir("sf0.01"))
-    _, split, labels, predicted = map(np.array, zip(*rows_of(styles.specialty_classifier(spark, sample_dir("sf0.01"), str(tmp_path)))))
+    result = styles.specialty_classifier(spark, sample_dir("sf0.01"), str(tmp_path))
+    _, split, labels, predicted = map(np.array, zip(*rows_of(result)))
     known, is_test = sorted(set(labels[split == "train"])), split == "test"
     means = [dense.shares[(split == "train") & (labels == label)].mean(axis=0) for label in known]
     nearest = np.array(known)[np.argmin([np.linalg.norm(dense.shares - mean, axis=1) for mean in means], axis=0)]

@@ -45,7 +45,8 @@ def test_csv_files_lose_nothing(spark, tmp_path_factory, lines):
 def test_bad_extract_lines_get_a_reason(table):
     # Damaged lines made up for the test.
     expected = {'0,a,"7.0"': None, "1,b": "wrong_field_count", '2,c,"7': "bad_quoting", '3,"",7': "missing_id"}
-    lines = [{"facility_id": 1, "line_no": n, "csv_line": text} for n, text in enumerate([",:id,apr_drg_code", *expected])]
+    texts = [",:id,apr_drg_code", *expected]
+    lines = [{"facility_id": 1, "line_no": line_no, "csv_line": text} for line_no, text in enumerate(texts)]
     lines.append({"facility_id": 2, "line_no": 1, "csv_line": "0,e,7"})
     records = extract_records(table("saved_extracts", lines), ["apr_drg_code", "gender"])
     assert dict(records.select("csv_line", "problem").collect()) == expected | {"0,e,7": "no_header"}
@@ -55,7 +56,8 @@ def test_bad_extract_lines_get_a_reason(table):
 def test_only_a_whole_array_of_objects_is_usable(table):
     # Damaged bodies made up for the test.
     good = '{":id": "a"}'
-    bodies = [None, "", "null", good, f"[{good}", f"[{good},]", f"[{good}]]", f"[{good}]}}", f"[{good}] x", f"[{good}][]"]
+    bodies = [None, "", "null", good, f"[{good}", f"[{good},]"]
+    bodies += [f"[{good}]]", f"[{good}]}}", f"[{good}] x", f"[{good}][]", f"[{good}],[]"]
     bodies += [f"[{good}, 1]", f"[{good}, null]", f"[[{good}]]", "[{':id': 'a'}]", '[{":id": NaN}]', '[{1.5: "a"}]']
     bodies += ['[{":id": 01.5}]', f'[{good}], "more": 1']
     records = page_records(table("portal_pages", [page(n, body) for n, body in enumerate(bodies)]), [])
