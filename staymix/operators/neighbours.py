@@ -32,7 +32,7 @@ from staymix.sources.workspace import materialize
 
 BLOCK_ROWS = 2048
 
-# A tile takes its visitors from this many blocks, and a routing task holds the zones of this many.
+# A tile has about as many visitors as this many blocks have members, and a page holds the zones of this many blocks.
 _VISITING_BLOCKS = 8
 _BLOCKS_PER_PAGE = 4096
 
@@ -42,6 +42,7 @@ _FOCUSED_SHARE = 0.25
 _CALIBRATION_QUERIES = 1000
 _PANEL_ROWS = 64
 
+_BLOCK = ["block", "scope"]
 _VECTOR = ["scope", "id", "label", "position", "features", "shares", "squared_norm"]
 
 Kernel = Callable[[pa.Table, pa.Table], Iterator[pa.RecordBatch]]
@@ -62,18 +63,18 @@ def nearest_neighbours(
     kernel = partial(tiles.nearest, k=k)
     members = blocks.members.select(*_VECTOR, "block")
     at_home = members.withColumns({"radius": F.lit(math.inf), "reach": F.lit(0.0)})
-    found = _run_tiles(_cast_roles(at_home, query=True, target=True), ["scope", "block"], kernel, tiles.NEAREST)
+    found = _run_tiles(_cast_roles(at_home, query=True, target=True), _BLOCK, kernel, tiles.NEAREST)
     if not blocks.is_split:
         return found.drop("reach")
 
     found = materialize(found)
     radii = found.where(F.col("rank") == k).select("scope", "id", F.col("distance").alias("radius"))
-    queries = members.join(radii, ["scope", "id"], "left").fillna({"radius": math.inf})
+    queries = members.join(radii, ["id", "scope"], "left").fillna({"radius": math.inf})
 
     def search(chosen: Column, max_reach: float) -> DataFrame:
         away = blocks.visit(queries.where(chosen), kernel, tiles.NEAREST, F.col("block") != F.col("home"), max_reach)
         order = ["distance", F.asc_nulls_last("neighbour_label"), "neighbour"]
-        return top_k(found.where(chosen).unionByName(away), ["scope", "id"], order, k, "rank")
+        return top_k(found.where(chosen).unionByName(away), ["id", "scope"], order, k, "rank")
 
     reach = 1.0
     if recall is not None:
@@ -86,7 +87,7 @@ def nearest_neighbours(
 def nearest_others(mixes: DataFrame, k: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """As the exact :func:`nearest_neighbours`, but no mix is its own neighbour."""
     others = nearest_neighbours(mixes, k + 1, block_rows=block_rows).where(F.col("id") != F.col("neighbour"))
-    return top_k(others, ["scope", "id"], ["rank"], k, "rank")
+    return top_k(others, ["id", "scope"], ["rank"], k, "rank")
 
 
 def pairs_within(mixes: DataFrame, radius: float = math.inf, block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -193,7 +194,7 @@ class _Blocks:
         self.members = number_rows(described, order, "position", ["scope"]).withColumn("block", self._home())
         zones = _zones(self.members)
         if skip_repeats:
-            zones = zones.join(_repeated_blocks(self.members), ["scope", "block"], "left_anti")
+            zones = zones.join(_repeated_blocks(self.members), _BLOCK, "left_anti")
         self._zones = materialize(zones)
 
     def _home(self, blocks: int = 1) -> Column:
@@ -210,23 +211,38 @@ class _Blocks:
         self, queries: DataFrame, kernel: Kernel, schema: pa.Schema, allowed: Column, max_reach: float = 1.0
     ) -> DataFrame:
         """Send each query to the blocks within its ``radius`` that are ``allowed`` for its ``home`` block."""
-        batch = self._home(_VISITING_BLOCKS).alias("batch")
-        queries = queries.select(*self._columns, "radius", batch)
+        queries = queries.select(*self._columns, "radius")
         routes = self._route(queries, max_reach).withColumn("home", self._home()).where(allowed).drop("home")
         routes = materialize(routes)
-        visitors = queries.join(routes.hint("merge"), ["scope", "position"])
-        wanted = routes.select("scope", "block", batch).distinct()
-        hosts = self.members.select(*self._columns, "block").join(wanted, ["scope", "block"])
-        return _run_tiles(_face(visitors, hosts), ["scope", "block", "batch"], kernel, schema)
+
+        # A block that many visit is copied to as many tiles as it takes to keep each one small.
+        batches = F.ceil(F.count("*") / (self._block_rows * _VISITING_BLOCKS)).alias("batches")
+        demand = materialize(routes.groupBy(*_BLOCK).agg(batches))
+        routes = lookup_join(routes, demand, _BLOCK).withColumn("batch", F.pmod(F.xxhash64("position"), "batches"))
+        visitors = queries.join(routes.drop("batches").hint("merge"), ["position", "scope"])
+        hosts = lookup_join(self.members.select(*self._columns, "block"), demand, _BLOCK)
+        hosts = hosts.withColumn("batch", _each_up_to(F.col("batches") - 1)).drop("batches")
+        return _run_tiles(_face(visitors, hosts), [*_BLOCK, "batch"], kernel, schema)
 
     def _route(self, queries: DataFrame, max_reach: float) -> DataFrame:
+        """Hold every batch of queries against every page of its scope's zones."""
         extents = materialize(self.members.groupBy("scope").agg(F.max("block").alias("last_block")))
-        every_page = F.explode(F.sequence(F.lit(0), F.expr(f"last_block div {_BLOCKS_PER_PAGE}")))
-        every_batch = F.explode(F.sequence(F.lit(0), F.expr(f"last_block div {_VISITING_BLOCKS}")))
-        queries = lookup_join(queries.drop("id", "label"), extents, ["scope"]).withColumn("page", every_page)
-        zones = self._zones.join(extents, "scope").withColumn("page", F.expr(f"block div {_BLOCKS_PER_PAGE}"))
-        rows = _face(queries, zones.withColumn("batch", every_batch)).drop("last_block")
-        return _run_tiles(rows, ["scope", "batch", "page"], partial(tiles.visits, max_reach=max_reach), tiles.VISITS)
+        queries = (
+            lookup_join(queries.drop("id", "label"), extents, ["scope"])
+            .withColumns({"lead_share": F.array_max("shares"), "batch": self._home(_VISITING_BLOCKS)})
+            .withColumn("page", _each_up_to(F.expr(f"last_block div {_BLOCKS_PER_PAGE}")))
+        )
+        zones = (
+            self._zones.join(extents, "scope")
+            .withColumn("page", F.expr(f"block div {_BLOCKS_PER_PAGE}"))
+            .withColumn("batch", _each_up_to(F.expr(f"last_block div {_VISITING_BLOCKS}")))
+        )
+        rows = _face(queries, zones).drop("last_block")
+        return _run_tiles(rows, ["batch", "scope", "page"], partial(tiles.visits, max_reach=max_reach), tiles.VISITS)
+
+
+def _each_up_to(last: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), last))
 
 
 def _zones(members: DataFrame) -> DataFrame:

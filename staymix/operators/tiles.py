@@ -22,6 +22,9 @@ DISTANCE_DECIMALS = 6
 _UNITS = 10.0**DISTANCE_DECIMALS
 _SLACK = 1 / _UNITS
 
+# The number of query by zone matrices alive at once while bounds are computed.
+_BOUND_ARRAYS = 8
+
 NEAREST = pa.schema(
     {
         "scope": pa.string(),
@@ -146,21 +149,31 @@ def label_sums(queries: pa.Table, targets: pa.Table) -> Batches:
 def visits(queries: pa.Table, zones: pa.Table, max_reach: float) -> Batches:
     """The blocks that can hold something within ``max_reach`` times each query's radius.
 
-    Split any mix into its share of a zone's leading feature and the length of the rest. Two mixes are at least as far
-    apart as these two numbers are in the plane, and a zone is a box around those of its members. ``reach`` is the
-    distance to a block's nearest box as a fraction of the radius.
+    ``reach`` is the least distance that any zone of the block allows, as a fraction of the radius.
     """
     zones = zones.sort_by("block")
     blocks, starts = np.unique(zones["block"].to_numpy(), return_index=True)
     leads = pc.unique(zones["lead"])
     lead_of_zone = np.asarray(pc.index_in(zones["lead"], leads))
-    min_share, max_share, min_rest, max_rest = _numbers(zones, "min_share", "max_share", "min_rest", "max_rest")
-    for span, rows in SparseRows.of(queries, leads).steps(zones.num_rows):
+    for span, rows in SparseRows.of(queries, leads).steps(_BOUND_ARRAYS * zones.num_rows):
         part = queries[span]
-        squared_norm, radius, position = _numbers(part, "squared_norm", "radius", "position")
-        share = rows.dense().take(lead_of_zone, axis=1)
-        rest = np.sqrt(np.maximum(squared_norm[:, None] - share * share, 0))
-        gap = (share - share.clip(min_share, max_share)) ** 2 + (rest - rest.clip(min_rest, max_rest)) ** 2
-        reach = np.sqrt(np.minimum.reduceat(gap, starts, axis=1)) / (radius[:, None] + _SLACK)
+        radius, position = _numbers(part, "radius", "position")
+        least = _least_squared_distances(part, zones, rows.dense().take(lead_of_zone, axis=1))
+        reach = np.sqrt(np.minimum.reduceat(least, starts, axis=1)) / (radius[:, None] + _SLACK)
         query, block = np.nonzero(reach <= max_reach)
         yield _batch(VISITS, part["scope"].take(query), position[query], blocks[block], reach[query, block])
+
+
+def _least_squared_distances(queries: pa.Table, zones: pa.Table, share: np.ndarray) -> np.ndarray:
+    """How near a member of each zone can be to each query, which has ``share`` of the zone's leading feature."""
+    squared_norm, largest = (column[:, None] for column in _numbers(queries, "squared_norm", "lead_share"))
+    min_share, max_share, min_rest, max_rest = _numbers(zones, "min_share", "max_share", "min_rest", "max_rest")
+
+    # Two mixes differ at least by their shares of that feature and by the lengths of all the rest.
+    rest = np.sqrt(np.maximum(squared_norm - share * share, 0))
+    by_length = (share - share.clip(min_share, max_share)) ** 2 + (rest - rest.clip(min_rest, max_rest)) ** 2
+
+    # If another feature leads the query, a member has no more of that one than of its own leading feature.
+    best = ((share + largest) / 2).clip(min_share, max_share)
+    by_order = (best - share) ** 2 + np.maximum(largest - best, 0) ** 2
+    return np.maximum(by_length, by_order * (share < largest))

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from staymix.session import task_count
 from staymix.sources.schemas import TABLES
 
+_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -16,11 +20,13 @@ class Feed:
 
     ``feed_dir`` defaults to the table's own place in the data folder. With ``every_seconds`` a job looks for new files
     at that interval until it is stopped; without, it catches up and ends, which suits a scheduler.
+    ``state_partitions`` is fixed by the first run, so choose it for the size that the state will reach.
     """
 
     feed_dir: str | None = None
     files_per_batch: int | None = None
     every_seconds: int | None = None
+    state_partitions: int | None = None
 
     def read(self, spark: SparkSession, data_dir: str, table: str) -> DataFrame:
         """The stream of a table's rows, with its declared schema."""
@@ -37,4 +43,27 @@ class Feed:
         """
         trigger = {"processingTime": f"{self.every_seconds} seconds"} if self.every_seconds else {"availableNow": True}
         writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{root}/checkpoint")
-        writer.foreachBatch(apply_batch).trigger(**trigger).start().awaitTermination()
+        with _state_settings(stream.sparkSession, self.state_partitions):
+            query = writer.foreachBatch(apply_batch).trigger(**trigger).start()
+        query.awaitTermination()
+
+
+@contextmanager
+def _state_settings(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Settings that a stream copies when it starts. State that is never dropped must not live on the heap."""
+    wanted = {
+        "spark.sql.shuffle.partitions": str(partitions or task_count(spark)),
+        "spark.sql.streaming.stateStore.providerClass": _STATE_ON_DISK,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+    earlier = {key: spark.conf.get(key, None) for key in wanted}
+    try:
+        for key, value in wanted.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
