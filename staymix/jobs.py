@@ -1,4 +1,4 @@
-"""The list of jobs: every public function in ``plans`` and ``streaming`` that takes ``(spark, data_dir, ...)``."""
+"""The list of jobs: the public functions of ``plans`` and ``streaming`` that take a session and a folder."""
 
 from __future__ import annotations
 
@@ -14,13 +14,18 @@ from staymix import plans, streaming
 Job = Callable[..., DataFrame]
 
 
+def _is_job(function: Callable) -> bool:
+    parameters = inspect.signature(function).parameters
+    has_folder = "data_dir" in parameters or "output_dir" in parameters
+    return "spark" in parameters and has_folder and not function.__name__.startswith("_")
+
+
 def all_jobs() -> dict[str, Job]:
     """The jobs by name, grouped by module."""
     jobs = {}
     for package in (plans, streaming):
         for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
             for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
-                is_own = function.__module__ == module.name and not name.startswith("_")
-                if is_own and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
+                if function.__module__ == module.name and _is_job(function):
                     jobs[name] = function
     return jobs

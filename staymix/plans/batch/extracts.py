@@ -11,7 +11,7 @@ from staymix.functions.stays import stay_days
 from staymix.operators.ranking import first_per_key
 from staymix.plans.batch.landing import facility_years, of_facility_years, stay_store, store_stays
 from staymix.plans.hospitals.measures import count_stays
-from staymix.sources.csv_lines import extract_records
+from staymix.sources.csv_lines import extract_records, read_extract_files
 from staymix.sources.files import save_parquet, spread_by
 from staymix.sources.schemas import DISCHARGES, FACILITY_YEAR
 from staymix.sources.store import PartitionStore
@@ -80,6 +80,15 @@ def refresh_extracts(discharges: DataFrame, lines: DataFrame, store: PartitionSt
     return status.join(changes, FACILITY_YEAR, "left").fillna(False).fillna(0)
 
 
+def collect_extract_files(spark: SparkSession, files: str, output_dir: str | None = None) -> DataFrame:
+    """Gather CSV files named ``..._<facility>_<year>.csv`` into the input table ``saved_extracts.parquet``.
+
+    ``files`` is a folder or a pattern.
+    """
+    with new_run(spark, output_dir) as folder:
+        return save_parquet(read_extract_files(spark, files), f"{folder}/saved_extracts.parquet")
+
+
 def load_saved_extracts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load saved CSV extracts with differing headers into one typed table.
 

@@ -54,18 +54,22 @@ def write_facility_files(discharges: DataFrame, folder: str) -> DataFrame:
 def payer_summary_lines(discharges: DataFrame) -> DataFrame:
     """The lines of each facility-year's DRG by payer table, which has columns only for its own payers."""
     stays = having(discharges, "facility_id", "apr_drg_code", "source_of_payment_1")
-    keys = [*FACILITY_YEAR, "apr_drg_code", F.col("source_of_payment_1").alias("payer")]
-    counts = materialize(stays.groupBy(*keys).count())
+    counts = stays.groupBy(*FACILITY_YEAR, "apr_drg_code", F.col("source_of_payment_1").alias("payer")).count()
+    file = Window.partitionBy(*FACILITY_YEAR)
+    rows = (
+        deal_by(counts, FACILITY_YEAR)
+        .groupBy("apr_drg_code", *FACILITY_YEAR)
+        .agg(F.map_from_entries(F.collect_list(F.struct("payer", "count"))).alias("by_payer"))
+        .withColumn("line_no", F.row_number().over(file.orderBy("apr_drg_code")))
+    )
     files = counts.groupBy(*FACILITY_YEAR).agg(F.sort_array(F.collect_set("payer")).alias("payers"))
-    by_payer = F.map_from_entries(F.collect_list(F.struct("payer", "count"))).alias("by_payer")
-    rows = counts.groupBy(*FACILITY_YEAR, "apr_drg_code").agg(by_payer).join(files, FACILITY_YEAR)
 
     cells = F.transform("payers", lambda payer: F.coalesce(F.try_element_at("by_payer", payer), F.lit(0)))
-    data = F.concat_ws(",", "apr_drg_code", cells.cast("array<string>"))
-    header = join_fields(F.array_prepend("payers", "apr_drg_code"))
-    in_code_order = F.row_number().over(Window.partitionBy(*FACILITY_YEAR).orderBy("apr_drg_code"))
-    headers = files.select(*FACILITY_YEAR, F.lit(0).alias("line_no"), header.alias("csv_line"))
-    return headers.union(rows.select(*FACILITY_YEAR, in_code_order, data))
+    data = F.struct("line_no", F.concat_ws(",", "apr_drg_code", cells.cast("array<string>")).alias("csv_line"))
+    names = join_fields(F.array_prepend("payers", "apr_drg_code"))
+    header = F.struct(F.lit(0).alias("line_no"), names.alias("csv_line"))
+    lines = F.when(F.col("line_no") == 1, F.array(header, data)).otherwise(F.array(data))
+    return rows.join(files, FACILITY_YEAR).select(*FACILITY_YEAR, F.inline(lines))
 
 
 def align_payer_summaries(lines: DataFrame) -> DataFrame:

@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 from staymix.operators.crosstab import widen_counts
 from staymix.operators.distributions import percentile_of, total_of
-from staymix.operators.joins import lookup_join
-from staymix.plans.batch.landing import facility_years, manifest_key, of_facility_years, stay_store, store_stays
-from staymix.plans.hospitals.preparation import prepare_stays, rejected_facility_years
+from staymix.plans.batch.landing import manifest_key, of_facility_years, stay_store, store_stays
+from staymix.plans.hospitals.preparation import check_facility_years, prepare_stays
 from staymix.sources.files import deal_by, partition_path, save_json, save_parquet, write_csv
 from staymix.sources.schemas import FACILITY_YEAR
 from staymix.sources.tables import only, read_discharges
@@ -43,7 +42,7 @@ def profile_by_drg(prepared: DataFrame) -> DataFrame:
     ``breakdown`` counts the stays of each category that occurs. A facility that was renamed during the year gets the
     label of its first stay.
     """
-    group = [*FACILITY_YEAR, _DRG_LABEL]
+    group = [_DRG_LABEL, *FACILITY_YEAR]
     dimensions = [_DAYS, *BREAKDOWN_PREFIXES]
     # One pass counts every dimension on its own. Each resulting row has a value in at most one of them.
     counts = prepared.groupingSets([[*group, dimension] for dimension in dimensions], *group, *dimensions).agg(
@@ -53,7 +52,7 @@ def profile_by_drg(prepared: DataFrame) -> DataFrame:
     percentiles = percentile_of(_DAYS, [percent / 100 for percent in PERCENTILES])
     name = F.coalesce(*(F.concat(F.lit(prefix), column) for column, prefix in BREAKDOWN_PREFIXES.items()))
     category = F.when(name.isNotNull(), F.struct(name.alias("name"), F.col("rows").alias("stays")))
-    profiles = counts.groupBy(*group).agg(
+    profiles = deal_by(counts, FACILITY_YEAR).groupBy(*group).agg(
         stays.alias("number_of_discharges"),
         deaths.alias("in_hospital_mortality_sum"),
         (deaths / stays).alias("in_hospital_mortality_rate"),
@@ -79,11 +78,10 @@ def run_profiles(discharges: DataFrame, root: str, refresh: bool = False) -> Dat
     """
     spark = discharges.sparkSession
     store = stay_store(spark, root, prepare_stays(discharges).schema)
+    accepted, rejected = check_facility_years(discharges)
     with new_run(spark, f"{root}/runs") as folder:
-        rejected = save_json(rejected_facility_years(discharges), f"{folder}/rejected")
-        if left_out := rejected.count():
-            log.info("Left out %d facility-years; see %s/rejected.", left_out, folder)
-        accepted = materialize(facility_years(discharges).join(rejected, FACILITY_YEAR, "left_anti"))
+        rejected.write.json(f"{folder}/rejected")
+        log.info("Left out %d facility-years; see %s/rejected.", rejected.count(), folder)
         store_stays(store, discharges, accepted, refresh, prepare=prepare_stays)
 
         profiles = profile_by_drg(of_facility_years(store.read(), accepted))
@@ -105,9 +103,9 @@ def facility_drg_profile_table(
 ) -> DataFrame:
     """Give the profiles of some or all facilities as one wide table, a column per category, without storing stays."""
     discharges = only(read_discharges(spark, data_dir, years), "facility_id", facility_ids)
-    rejected = materialize(rejected_facility_years(discharges).select(*FACILITY_YEAR))
-    accepted = lookup_join(discharges, rejected, FACILITY_YEAR, "left_anti")
-    return widen_counts(materialize(profile_by_drg(prepare_stays(accepted))), "breakdown")
+    accepted, _ = check_facility_years(discharges)
+    profiles = profile_by_drg(prepare_stays(of_facility_years(discharges, accepted)))
+    return widen_counts(materialize(profiles), "breakdown")
 
 
 def profile_all_facilities(

@@ -11,10 +11,10 @@ from staymix.functions.arithmetic import sum_or_zero
 from staymix.functions.labels import code_label
 from staymix.functions.stays import died, stay_days
 from staymix.operators.joins import lookup_join, null_safe_join
-from staymix.sources.files import save_parquet
 from staymix.sources.schemas import FACILITY_YEAR
 from staymix.sources.tables import read_discharges
 from staymix.sources.versions import new_run
+from staymix.sources.workspace import materialize
 
 # Each code, with the column that describes it and the number of digits that its label shows.
 _LABELLED_CODES = {
@@ -37,8 +37,8 @@ def _failures() -> dict[str, Column]:
     return dict(sorted(failed.items()))
 
 
-def rejected_facility_years(discharges: DataFrame) -> DataFrame:
-    """The facility-years that hold a stay which cannot be prepared, with the failing columns as ``reasons``.
+def check_facility_years(discharges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The keys of the facility-years whose stays can all be prepared, and a report on the others with ``reasons``.
 
     A facility-year is rejected whole, because rates over only its readable stays would look right and be wrong.
     """
@@ -49,7 +49,9 @@ def rejected_facility_years(discharges: DataFrame) -> DataFrame:
         .groupBy(*FACILITY_YEAR)
         .agg(F.count("*").alias("bad_stays"), reasons.alias("reasons"), F.min("row_id").alias("first_bad_row_id"))
     )
-    return null_safe_join(discharges.groupBy(*FACILITY_YEAR).agg(F.count("*").alias("stays")), bad, FACILITY_YEAR)
+    sizes = discharges.groupBy(*FACILITY_YEAR).agg(F.count("*").alias("stays"))
+    checked, is_good = materialize(null_safe_join(sizes, bad, FACILITY_YEAR, "left")), F.col("bad_stays").isNull()
+    return checked.where(is_good).select(*FACILITY_YEAR), checked.where(~is_good)
 
 
 def column_completeness(discharges: DataFrame) -> DataFrame:
@@ -90,8 +92,9 @@ def quarantine_facility_years(
     Saves the report as ``rejected``, and all stays under ``stays/outcome=accepted`` or ``stays/outcome=quarantined``.
     """
     discharges = read_discharges(spark, data_dir, years)
+    _, rejected = check_facility_years(discharges)
     with new_run(spark, output_dir) as folder:
-        rejected = save_parquet(rejected_facility_years(discharges), f"{folder}/rejected")
+        rejected.write.parquet(f"{folder}/rejected")
         stays = lookup_join(discharges, rejected.select(*FACILITY_YEAR, "reasons"), FACILITY_YEAR, "left")
         outcome = F.when(F.col("reasons").isNull(), "accepted").otherwise("quarantined")
         stays.withColumn("outcome", outcome).write.partitionBy("outcome").parquet(f"{folder}/stays")

@@ -1,4 +1,8 @@
-"""Downloading the catalogued datasets."""
+"""Downloading stays and claims.
+
+``portal`` is a base URL or the folder of a mirror. What is downloaded is saved under the name of its input table, so
+the folder of the new version can serve as the data folder of other jobs.
+"""
 
 from __future__ import annotations
 
@@ -10,8 +14,10 @@ from pyspark.sql import functions as F
 from staymix.functions.stays import died
 from staymix.operators.bounded import distinct_values
 from staymix.operators.joins import lookup_join
-from staymix.sources.portal import PAGE_SIZE, HttpPortal, PortalMirror, scan_datasets
-from staymix.sources.schemas import DISCHARGES
+from staymix.operators.projections import having
+from staymix.sources.files import save_parquet
+from staymix.sources.portal import PAGE_SIZE, open_portal, scan_datasets
+from staymix.sources.schemas import DISCHARGES, PRESCRIPTIONS
 from staymix.sources.tables import only, read_table
 from staymix.sources.versions import new_run
 
@@ -38,16 +44,30 @@ def download_discharges(
 ) -> DataFrame:
     """Download the stays of the catalogued datasets, or of one facility or procedure, and list the pages read.
 
-    ``portal`` is a base URL or the folder of a mirror. The stays are saved as ``discharges.parquet``, with the
-    catalogue's year, so that the new version's folder can serve as the data folder of other jobs.
+    A stay gets the catalogue's year, whatever its record says.
     """
     catalog = only(read_table(spark, data_dir, "dataset_catalog"), "discharge_year", years)
-    source = HttpPortal(portal) if portal.startswith(("http://", "https://")) else PortalMirror(portal)
     where = {"facility_id": facility_id, "ccs_procedure_code": procedure_code}
     where = {field: value for field, value in where.items() if value is not None}
     columns = [name for name in DISCHARGES.names if name not in ("row_id", "discharge_year")]
-    scanned = scan_datasets(spark, source, distinct_values(catalog, "dataset_tag"), columns, page_size, where)
-    stays = lookup_join(scanned.where(F.col("row_id").isNotNull()), catalog, ["dataset_tag"])
+    datasets = distinct_values(catalog, "dataset_tag")
+    scanned = scan_datasets(spark, open_portal(portal), datasets, columns, page_size, where)
+    stays = lookup_join(having(scanned, "row_id"), catalog, ["dataset_tag"])
     with new_run(spark, output_dir) as folder:
         stays.select(*DISCHARGES.names).write.parquet(f"{folder}/discharges.parquet")
     return page_log(scanned)
+
+
+def download_prescriptions(
+    spark: SparkSession,
+    portal: str,
+    dataset_tag: str,
+    output_dir: str | None = None,
+    state: str | None = None,
+    page_size: int = PAGE_SIZE,
+) -> DataFrame:
+    """Download the claim rows of a dataset, or of one of its states however large."""
+    where = None if state is None else {"nppes_provider_state": state}
+    scanned = scan_datasets(spark, open_portal(portal), [dataset_tag], PRESCRIPTIONS.names, page_size, where)
+    with new_run(spark, output_dir) as folder:
+        return save_parquet(having(scanned, "row_id").select(*PRESCRIPTIONS.names), f"{folder}/prescriptions.parquet")

@@ -15,11 +15,13 @@ from pyspark.sql.types import StructType
 from staymix.functions.parsing import matches
 from staymix.operators.joins import lookup_join
 from staymix.operators.projections import evaluate_once
+from staymix.operators.ranking import number_rows
 from staymix.sources.fields import portal_name, typed_field
 from staymix.sources.files import deal_by, read_whole_files
-from staymix.sources.schemas import FACILITY_YEAR
+from staymix.sources.schemas import FACILITY_YEAR, SAVED_EXTRACTS
 from staymix.sources.workspace import materialize
 
+_EXTRACT_NAME = r"_([0-9]{1,18})_([0-9]{4})\.csv$"
 _FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
 _LINE = r'\G((?:[^"\n]++|"[^"]*+")*+)\n'
 
@@ -79,6 +81,29 @@ def extract_records(lines: DataFrame, columns: Sequence[str], max_digits: int |
     return data.select(*FACILITY_YEAR, "line_no", "csv_line", problem.alias("problem"), *typed)
 
 
+def read_extract_files(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of CSV files named ``..._<facility>_<year>.csv``, as a ``saved_extracts`` table.
+
+    Files of any size are read in parallel splits, so a value must not hold a line break.
+    """
+    name = F.col("_metadata.file_name")
+    facility, year = (F.regexp_extract(name, _EXTRACT_NAME, group) for group in (1, 2))
+    lines = spark.read.text(path).where(name.rlike(_EXTRACT_NAME))
+    lines = lines.select(
+        facility.cast("long").alias("facility_id"),
+        year.cast("int").alias("discharge_year"),
+        F.col("value").alias("csv_line"),
+        "_metadata.file_path",
+        "_metadata.file_block_start",
+        F.monotonically_increasing_id().alias("place_in_block"),
+    )
+    numbered = number_rows(lines, ["file_block_start", "place_in_block"], "line_no", ["file_path"])
+    files = numbered.where(F.col("line_no") == 0).groupBy(*FACILITY_YEAR).count()
+    if clash := files.where(F.col("count") > 1).first():
+        raise ValueError(f"Several files hold facility {clash.facility_id} in {clash.discharge_year}; narrow the path.")
+    return numbered.select(*SAVED_EXTRACTS.names)
+
+
 def write_small_files(lines: DataFrame, path: str, file_keys: Sequence[str]) -> None:
     """Write a table of lines as one file per key. One task writes a whole file, so this is for summaries."""
     ordered = deal_by(lines, file_keys).sortWithinPartitions(*file_keys, "line_no")

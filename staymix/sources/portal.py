@@ -147,6 +147,11 @@ class PortalMirror:
         return pages.select(*REQUEST, F.lit(200).alias("http_status"), F.col("value").alias("body"))
 
 
+def open_portal(location: str) -> Portal:
+    """The portal at a base URL, or the mirror in a folder."""
+    return HttpPortal(location) if location.startswith(("http://", "https://")) else PortalMirror(location)
+
+
 def page_requests(spark: SparkSession, counts: Mapping[str, int], page_size: int, row_filter: str) -> DataFrame:
     """The requests for datasets of known size, up to and including the first short page, which may be empty."""
     if page_size < 1:
@@ -168,7 +173,7 @@ def scan_datasets(
     page_size: int = PAGE_SIZE,
     where: Mapping[str, object] | None = None,
 ) -> DataFrame:
-    """Read the stays of whole datasets, or those equal to ``where``, each exactly once.
+    """Read the rows of whole datasets, or those equal to ``where``, each exactly once.
 
     Gives ``dataset_tag``, ``page_offset``, ``row_id`` and the typed ``columns``; an empty page shows as one row with
     a null ``row_id``. The result is stored, so the portal is asked once. Raises :class:`IncompleteDownload` if a
@@ -180,9 +185,9 @@ def scan_datasets(
     pages = parse_text_pages(portal.fetch(page_requests(spark, expected, page_size, row_filter)), columns)
     typed = [typed_field(name, F.col("record")[portal_name(name)]) for name in columns]
     exploded = pages.withColumn("record", F.explode_outer("records"))
-    stays = materialize(exploded.select("dataset_tag", "page_offset", "problem", *typed))
+    records = materialize(exploded.select("dataset_tag", "page_offset", "problem", *typed))
 
-    tally = stays.groupBy("dataset_tag").agg(F.count("problem"), F.count("row_id"), F.count_distinct("row_id"))
+    tally = records.groupBy("dataset_tag").agg(F.count("problem"), F.count("row_id"), F.count_distinct("row_id"))
     found = {dataset: rest for dataset, *rest in collect_bounded(tally, len(expected), "datasets")}
     for dataset, rows in expected.items():
         unusable, read, different = found.get(dataset, (0, 0, 0))
@@ -190,4 +195,4 @@ def scan_datasets(
             raise IncompleteDownload(
                 f"{dataset} has {rows} rows, but {read} were read, with {different} ids and {unusable} unusable pages."
             )
-    return stays.drop("problem")
+    return records.drop("problem")

@@ -79,7 +79,7 @@ def keep_current(aggregate: DataFrame, keys: Sequence[str], output_dir: str | No
     """Keep a streaming aggregate in the table ``current``, and return that when the stream has caught up."""
     spark = aggregate.sparkSession
     root = output_root(spark, output_dir)
-    table = UpsertTable(spark, f"{root}/current", aggregate.schema, keys)
+    table = UpsertTable(spark, f"{root}/current", keys, aggregate.schema)
 
     def apply_batch(rows: DataFrame, batch_id: int) -> None:
         if table.has_batch(batch_id):

@@ -80,9 +80,9 @@ def stream_corrected_drg_profile(
     """
     root = output_root(spark, output_dir)
     opening = opening_entries(read_discharges(spark, data_dir))
-    ledger = UpsertTable(spark, f"{root}/ledger", opening.schema, ["row_id"])
+    ledger = UpsertTable(spark, f"{root}/ledger", ["row_id"], opening.schema)
     schema = opening.select("counted.*").withColumns({name: F.col(name).cast("long") for name in _MEASURES}).schema
-    totals = UpsertTable(spark, f"{root}/totals", schema, _GROUP)
+    totals = UpsertTable(spark, f"{root}/totals", _GROUP, schema)
 
     def book(entries: DataFrame, batch_id: int) -> None:
         totals.upsert(moved_totals(ledger.upsert(entries, batch_id), totals.read()), batch_id)

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staymix.session import task_count
+from staymix.session import task_count, temporary_settings
 from staymix.sources.schemas import TABLES
 
-_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State that is never dropped must not live on the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -43,27 +48,7 @@ class Feed:
         """
         trigger = {"processingTime": f"{self.every_seconds} seconds"} if self.every_seconds else {"availableNow": True}
         writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{root}/checkpoint")
-        with _state_settings(stream.sparkSession, self.state_partitions):
+        partitions = {"spark.sql.shuffle.partitions": str(self.state_partitions or task_count(stream.sparkSession))}
+        with temporary_settings(stream.sparkSession, _STATE_ON_DISK | partitions):
             query = writer.foreachBatch(apply_batch).trigger(**trigger).start()
         query.awaitTermination()
-
-
-@contextmanager
-def _state_settings(spark: SparkSession, partitions: int | None) -> Iterator[None]:
-    """Settings that a stream copies when it starts. State that is never dropped must not live on the heap."""
-    wanted = {
-        "spark.sql.shuffle.partitions": str(partitions or task_count(spark)),
-        "spark.sql.streaming.stateStore.providerClass": _STATE_ON_DISK,
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    }
-    earlier = {key: spark.conf.get(key, None) for key in wanted}
-    try:
-        for key, value in wanted.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

@@ -28,9 +28,9 @@ def stream_portal_ingest(
     """
     root = output_root(spark, output_dir)
     records = page_records(feed.read(spark, data_dir, "portal_pages"), columns)
-    stays = UpsertTable(spark, f"{root}/stays", records.drop("problem").schema, ["row_id"], prefer=newest_first())
+    stays = UpsertTable(spark, f"{root}/stays", ["row_id"], records.drop("problem").schema, prefer=newest_first())
     place = ["response_id", "record_no"]
-    quarantine = UpsertTable(spark, f"{root}/quarantine", rejected_records(records).schema, place)
+    quarantine = UpsertTable(spark, f"{root}/quarantine", place, rejected_records(records).schema)
 
     def land(batch: DataFrame, batch_id: int) -> None:
         batch.persist()

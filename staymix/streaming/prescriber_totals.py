@@ -41,9 +41,9 @@ def stream_prescriber_totals(
     keys = ["npi", "generic_name"]
     rows = having(feed.read(spark, data_dir, "prescriptions"), "npi")
     rows = rows.select(*keys, "total_claim_count", F.lit(1).cast("long").alias("drug_count"))
-    by_generic = UpsertTable(spark, f"{root}/by_generic", rows.schema, keys)
+    by_generic = UpsertTable(spark, f"{root}/by_generic", keys, rows.schema)
     schema = summarise_prescribers(empty_table(spark, rows.schema), registry).schema
-    totals = UpsertTable(spark, f"{root}/totals", schema, ["npi"])
+    totals = UpsertTable(spark, f"{root}/totals", ["npi"], schema)
 
     def add(batch: DataFrame, batch_id: int) -> None:
         so_far = by_generic.read(matching=batch.select("npi").distinct())

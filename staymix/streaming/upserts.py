@@ -26,14 +26,16 @@ class UpsertTable:
     Random keys would touch every file of a table that is rewritten in place. Here each batch adds a version with its
     ``changes``, and readers take the newest row of each key, or the first by ``prefer`` if that is given. Every
     ``compact_every`` batches a version also gets ``all`` rows, so that readers need not look further back.
+
+    A reader can leave out ``schema`` once the table has had its first batch.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         root: str,
-        schema: StructType,
         keys: Sequence[str],
+        schema: StructType | None = None,
         prefer: Sequence[Column] = (),
         compact_every: int = 16,
     ):
@@ -53,7 +55,7 @@ class UpsertTable:
         number = batch_id + 1
         if not self.has_batch(batch_id):
             with self._versions.publish(number) as folder:
-                rows.select(*self._schema.names).write.parquet(f"{folder}/changes")
+                rows.write.parquet(f"{folder}/changes")
                 parts = {**self._parts(), number: f"{folder}/changes"}
                 if len(parts) > self._compact_every:
                     self._merge(parts).write.parquet(f"{folder}/all")
@@ -62,7 +64,11 @@ class UpsertTable:
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows; or only those with the values of some key columns that ``matching`` lists."""
         parts = self._parts()
-        return self._merge(parts, matching) if parts else empty_table(self._spark, self._schema)
+        if parts:
+            return self._merge(parts, matching)
+        if self._schema is None:
+            raise FileNotFoundError(f"No batch has been written to {self._versions.root} yet.")
+        return empty_table(self._spark, self._schema)
 
     def _parts(self) -> dict[int, str]:
         parts = {}
@@ -80,4 +86,5 @@ class UpsertTable:
         return (first_per_key(rows, self._keys, self._order) if len(parts) > 1 else rows).drop("_version")
 
     def _scan(self, path: str) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(path)
+        reader = self._spark.read
+        return (reader if self._schema is None else reader.schema(self._schema)).parquet(path)

@@ -1,11 +1,12 @@
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from staymix.session import build_session
+from staymix.session import build_session, temporary_settings
 from staymix.sources.schemas import TABLES
 from tests.odd_tables import odd_tables
 from tests.support import write_tables
@@ -41,3 +42,10 @@ def empty_dir(tmp_path_factory) -> str:
 def table(spark) -> Callable[[str, list[dict]], DataFrame]:
     """Makes a DataFrame in the schema of an input table from rows that name only some columns."""
     return lambda name, rows: spark.createDataFrame(rows, TABLES[name])
+
+
+@pytest.fixture
+def session_setting(spark) -> Iterator[Callable[[str, str], None]]:
+    """Changes a setting of the session until the test ends."""
+    with ExitStack() as stack:
+        yield lambda key, value: stack.enter_context(temporary_settings(spark, {key: value}))

@@ -6,7 +6,12 @@ from pathlib import Path
 import pytest
 
 from staymix.definitions import sql_definitions
-from staymix.plans.batch.extracts import load_saved_extracts, profile_from_saved_extracts, refresh_saved_extracts
+from staymix.plans.batch.extracts import (
+    collect_extract_files,
+    load_saved_extracts,
+    profile_from_saved_extracts,
+    refresh_saved_extracts,
+)
 from staymix.plans.batch.facility_files import combine_facility_summaries, facility_year_manifest
 from staymix.plans.batch.landing import stay_store, store_facility_years
 from staymix.plans.batch.profiles import facility_drg_profile_table, profile_all_facilities
@@ -115,6 +120,17 @@ def test_each_payer_summary_has_only_its_own_columns(spark, tmp_path):
     ]
 
 
+def test_extract_files_keep_their_line_order_across_splits(spark, tmp_path, session_setting):
+    lines = [":id,gender", *(f"row-{index},F" for index in range(500))]
+    for name in ("stays_12_2014.csv", "stays_7_2013.csv", "notes.csv", "totals_7_2013.csv"):
+        (tmp_path / name).write_text("\r\n".join(lines))
+    session_setting("spark.sql.files.maxPartitionBytes", "1000")
+    with pytest.raises(ValueError, match="facility 7 in 2013"):
+        collect_extract_files(spark, str(tmp_path))
+    expected = [(*file, line_no, line) for file in [(7, 2013), (12, 2014)] for line_no, line in enumerate(lines)]
+    assert rows_of(collect_extract_files(spark, f"{tmp_path}/[sn]*")) == expected
+
+
 def test_every_data_line_is_loaded_or_quarantined(spark, odd_dir, tmp_path):
     place = ["facility_id", "discharge_year", "line_no"]
     loaded = load_saved_extracts(spark, odd_dir, str(tmp_path))

@@ -27,13 +27,6 @@ def largest_partition_share(rows):
     return max(sizes) / sum(sizes)
 
 
-@pytest.fixture
-def no_automatic_broadcast(spark):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-
-
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 @pytest.mark.parametrize("broadcast_bytes", [0, 1000, 10**9])
 def test_lookup_join_gives_the_same_rows_whatever_fits(spark, how, broadcast_bytes):
@@ -44,8 +37,8 @@ def test_lookup_join_gives_the_same_rows_whatever_fits(spark, how, broadcast_byt
     assert rows_of(found) == rows_of(null_safe_join(facts, lookup, ["key"], how))
 
 
-@pytest.mark.usefixtures("no_automatic_broadcast")
-def test_lookup_join_spreads_a_hot_key_when_the_lookup_is_large(spark):
+def test_lookup_join_spreads_a_hot_key_when_the_lookup_is_large(spark, session_setting):
+    session_setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     key = F.when(F.col("id") % 5 > 0, 0).otherwise(F.col("id"))
     facts = spark.range(40_000, numPartitions=8).select(key.alias("id"))
     joined = lookup_join(facts, spark.range(40_000), ["id"], broadcast_bytes=1000)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from staymix.plans.hospitals.volumes import disposition_counts
 from staymix.plans.portal.audit import audit_downloads, compare_fields
-from staymix.plans.portal.download import download_discharges, page_log
+from staymix.plans.portal.download import download_discharges, download_prescriptions, page_log
 from staymix.plans.portal.ingest import ingest_portal_pages, portal_facility_profile
 from staymix.sources.portal import REQUEST, HttpPortal, IncompleteDownload, PortalMirror, scan_datasets
 from staymix.sources.versions import Versions
@@ -71,6 +71,15 @@ def test_a_download_from_a_mirror_feeds_the_analyses(spark, tmp_path):
         download_discharges(spark, data_dir, mirror, facility_id=5)
 
 
+def test_one_states_claims_are_downloaded_typed(spark, tmp_path):
+    request = ("claims", "nppes_provider_state=DC")
+    body = json.dumps([{":id": "a", "npi": "1000000001", "nppes_provider_state": "DC", "total_claim_count": 12.0}])
+    counts = spark.createDataFrame([(*request, 1)], ["dataset_tag", "row_filter", "rows"])
+    PortalMirror(str(tmp_path)).record(spark.createDataFrame([(*request, 5, 0, body)], [*REQUEST, "body"]), counts)
+    claims = download_prescriptions(spark, str(tmp_path), "claims", state="DC", page_size=5)
+    assert rows_of(claims) == [(1000000001, "DC", None, None, None, 12)]
+
+
 def test_the_audit_follows_pages_of_changing_size(table):
     pages, offset = [], 0
     for limit in [1, 2, 1, 3, 3, 3, 2, 1, 2, 2, 1]:

@@ -66,7 +66,7 @@ def test_compaction_keeps_the_rows_and_limits_what_is_read(spark, tmp_path):
     def changes(batch_id):
         return spark.range(batch_id, batch_id + 2, numPartitions=1).withColumn("batch", F.lit(batch_id))
 
-    table = UpsertTable(spark, str(tmp_path), changes(0).schema, ["id"], compact_every=3)
+    table = UpsertTable(spark, str(tmp_path), ["id"], compact_every=3)
     for batch_id in range(8):
         table.upsert(changes(batch_id), batch_id)
         assert len(table.read().inputFiles()) <= 6
