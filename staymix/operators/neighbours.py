@@ -1,51 +1,21 @@
-"""Euclidean searches among mixes: nearest neighbours, close pairs, linked groups and mean distances.
-
-All of them work the same way, and none joins a scope with itself:
-
-1. The mixes of a scope are sorted by their leading feature and its share, and cut into *blocks* of equal size. A
-   scope of any size, or any number of equal mixes, thus turns into even pieces that hold similar mixes.
-2. Each block is described by a few *zones*, from which follows how near any of its members can be to a given mix.
-3. A mix *visits* only the blocks that can hold something within its radius. No true result is lost by that.
-4. A block and a bounded batch of its visitors make a *tile*. One task multiplies the two as matrices and sends on
-   only what is asked for, such as the best ``k`` per visitor.
-"""
+"""Euclidean searches among the mixes of each scope: nearest neighbours, close pairs and linked groups."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from staymix.operators import tiles
+from staymix.operators.blocks import BLOCK_ROWS, Blocks
 from staymix.operators.components import connected_components
 from staymix.operators.joins import lookup_join
-from staymix.operators.projections import having
-from staymix.operators.ranking import number_rows, top_k
-from staymix.session import task_count
+from staymix.operators.ranking import top_k
 from staymix.sources.workspace import materialize
 
-BLOCK_ROWS = 2048
-
-# A tile has about as many visitors as this many blocks have members, and a page holds the zones of this many blocks.
-_VISITING_BLOCKS = 8
-_BLOCKS_PER_PAGE = 4096
-
-# Mixes that spread evenly lie close together whatever leads them, so they are sorted apart from focused ones.
-_FOCUSED_SHARE = 0.25
-
 _CALIBRATION_QUERIES = 1000
-_PANEL_ROWS = 64
-
-_BLOCK = ["block", "scope"]
-_VECTOR = ["scope", "id", "label", "position", "features", "shares", "squared_norm"]
-
-Kernel = Callable[[pa.Table, pa.Table], Iterator[pa.RecordBatch]]
 
 
 def nearest_neighbours(
@@ -59,20 +29,18 @@ def nearest_neighbours(
     The result is exact unless ``recall`` is given. Then a sample of the mixes is searched exactly to learn what
     fraction of the radius finds that share of the true neighbours, and blocks beyond that fraction are skipped.
     """
-    blocks = _Blocks(mixes, max(block_rows, k), skip_repeats=True)
+    blocks = Blocks(mixes, max(block_rows, k), skip_repeats=True)
     kernel = partial(tiles.nearest, k=k)
-    members = blocks.members.select(*_VECTOR, "block")
-    at_home = members.withColumns({"radius": F.lit(math.inf), "reach": F.lit(0.0)})
-    found = _run_tiles(_cast_roles(at_home, query=True, target=True), _BLOCK, kernel, tiles.NEAREST)
+    found = blocks.stay_home({"radius": F.lit(math.inf), "reach": F.lit(0.0)}, kernel, tiles.NEAREST)
     if not blocks.is_split:
         return found.drop("reach")
 
     found = materialize(found)
     radii = found.where(F.col("rank") == k).select("scope", "id", F.col("distance").alias("radius"))
-    queries = members.join(radii, ["id", "scope"], "left").fillna({"radius": math.inf})
+    queries = blocks.members.join(radii, ["id", "scope"], "left").fillna({"radius": math.inf})
 
     def search(chosen: Column, max_reach: float) -> DataFrame:
-        away = blocks.visit(queries.where(chosen), kernel, tiles.NEAREST, F.col("block") != F.col("home"), max_reach)
+        away = blocks.visit_others(queries.where(chosen), max_reach, kernel, tiles.NEAREST)
         order = ["distance", F.asc_nulls_last("neighbour_label"), "neighbour"]
         return top_k(found.where(chosen).unionByName(away), ["id", "scope"], order, k, "rank")
 
@@ -95,7 +63,7 @@ def pairs_within(mixes: DataFrame, radius: float = math.inf, block_rows: int = B
 
     Gives ``scope``, ``id_a`` below ``id_b``, ``distance`` and the number of ``shared`` features.
     """
-    return _Blocks(mixes, block_rows).meet_once(radius, tiles.pairs, tiles.PAIRS)
+    return Blocks(mixes, block_rows).meet_once(radius, tiles.pairs, tiles.PAIRS)
 
 
 def linked_groups(mixes: DataFrame, radius: float, block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -111,7 +79,7 @@ def linked_groups(mixes: DataFrame, radius: float, block_rows: int = BLOCK_ROWS)
             {"node": F.coalesce("node", "id"), "copies": F.coalesce("copies", F.lit(1))}
         )
     )
-    blocks = _Blocks(members.where(F.col("id") == F.col("node")), block_rows, carried=["copies"])
+    blocks = Blocks(members.where(F.col("id") == F.col("node")), block_rows, carried=["copies"])
     forest = materialize(blocks.meet_once(radius, tiles.links, tiles.LINKS))
     nodes = materialize(
         forest.groupBy("scope", F.col("id").alias("node"))
@@ -124,170 +92,3 @@ def linked_groups(mixes: DataFrame, radius: float, block_rows: int = BLOCK_ROWS)
         F.coalesce("component", "node").alias("group"),
         (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("links"),
     )
-
-
-def mean_label_distances(mixes: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """The number of ``pairs`` and their exact ``mean_distance``, for ``label_a`` not after ``label_b``."""
-    blocks = _Blocks(having(mixes, "label"), block_rows)
-    return _label_means(blocks.meet_once(math.inf, tiles.label_sums, tiles.LABEL_SUMS))
-
-
-def estimate_label_distances(mixes: DataFrame, panel_rows: int = _PANEL_ROWS) -> DataFrame:
-    """An estimate of :func:`mean_label_distances` in linear time, for mixes of one scope. ``pairs`` is exact.
-
-    Each label is dealt at random into a power of two of panels, and each panel meets one panel of every label that
-    has no more panels than its own. Every mix thus takes part equally often, which cancels the error that sampling
-    mixes would bring. Labels too small to be split are compared in full.
-    """
-    dealt = number_rows(having(mixes, "label"), [F.xxhash64("id"), "id"], "position")
-    sizes = materialize(
-        having(mixes, "label")
-        .groupBy("label")
-        .agg(F.count("*").alias("size"))
-        .withColumn("level", F.floor(F.log2(F.greatest(F.col("size") / panel_rows, F.lit(1)))))
-    )
-    meetings = 2 ** (sizes.agg(F.max("level")).first()[0] or 0)
-    panels = F.pow(2, "level").cast("long")
-    seated = (
-        lookup_join(dealt, sizes, ["label"])
-        .withColumn("meeting", F.explode(F.sequence(F.pmod("position", panels), F.lit(meetings - 1), panels)))
-        # A pair counts for the side with the lower position, which has to be the side with more panels.
-        .withColumn("position", F.col("position") - F.shiftleft("level", 48))
-    )
-    seated = _cast_roles(seated, query=F.col("meeting") < panels, target=True).drop("total", "size", "level")
-    means = _label_means(_run_tiles(seated, ["meeting"], tiles.label_sums, tiles.LABEL_SUMS))
-    for side in "ab":
-        means = means.join(sizes.select("label", "size").toDF(f"label_{side}", f"size_{side}"), f"label_{side}")
-    within = F.expr("size_a * (size_a - 1) div 2")
-    pairs = F.when(F.col("label_a") == F.col("label_b"), within).otherwise(F.col("size_a") * F.col("size_b"))
-    return means.select("label_a", "label_b", pairs.alias("pairs"), "mean_distance")
-
-
-def _label_means(sums: DataFrame) -> DataFrame:
-    labels = [F.least("label_a", "label_b").alias("label_a"), F.greatest("label_a", "label_b").alias("label_b")]
-    mean = F.sum("total") / F.sum("pairs")
-    return sums.groupBy(*labels).agg(F.sum("pairs").alias("pairs"), mean.alias("mean_distance"))
-
-
-class _Blocks:
-    """Mixes cut into blocks. Where no scope exceeds one block, nothing is sorted and nobody visits."""
-
-    def __init__(self, mixes: DataFrame, block_rows: int, carried: Sequence[str] = (), skip_repeats: bool = False):
-        self._block_rows = block_rows
-        self._columns = [*_VECTOR, *carried]
-        self.largest_scope = mixes.groupBy("scope").count().agg(F.max("count")).first()[0] or 0
-        self.is_split = self.largest_scope > block_rows
-        if not self.is_split:
-            self.members = mixes.withColumns({"position": F.col("id"), "block": F.lit(0)})
-            return
-
-        lead_share = F.array_max("shares")
-        described = mixes.withColumns(
-            {
-                "focused": lead_share >= _FOCUSED_SHARE,
-                "lead": F.element_at("features", F.array_position("shares", lead_share).cast("int")),
-                "lead_share": lead_share,
-                "fingerprint": F.xxhash64("features", "shares"),
-            }
-        )
-        order = ["focused", "lead", "lead_share", "fingerprint", F.asc_nulls_last("label"), "id"]
-        self.members = number_rows(described, order, "position", ["scope"]).withColumn("block", self._home())
-        zones = _zones(self.members)
-        if skip_repeats:
-            zones = zones.join(_repeated_blocks(self.members), _BLOCK, "left_anti")
-        self._zones = materialize(zones)
-
-    def _home(self, blocks: int = 1) -> Column:
-        return F.expr(f"position div {self._block_rows * blocks}")
-
-    def meet_once(self, radius: float, kernel: Kernel, schema: pa.Schema) -> DataFrame:
-        """Run a kernel over tiles that between them hold every pair within ``radius``, the earlier mix visiting."""
-        queries = self.members.select(*self._columns, "block", F.lit(float(radius)).alias("radius"))
-        if self.is_split:
-            return self.visit(queries, kernel, schema, F.col("block") >= F.col("home"))
-        return _run_tiles(_cast_roles(queries, query=True, target=True), ["scope"], kernel, schema)
-
-    def visit(
-        self, queries: DataFrame, kernel: Kernel, schema: pa.Schema, allowed: Column, max_reach: float = 1.0
-    ) -> DataFrame:
-        """Send each query to the blocks within its ``radius`` that are ``allowed`` for its ``home`` block."""
-        queries = queries.select(*self._columns, "radius")
-        routes = self._route(queries, max_reach).withColumn("home", self._home()).where(allowed).drop("home")
-        routes = materialize(routes)
-
-        # A block that many visit is copied to as many tiles as it takes to keep each one small.
-        batches = F.ceil(F.count("*") / (self._block_rows * _VISITING_BLOCKS)).alias("batches")
-        demand = materialize(routes.groupBy(*_BLOCK).agg(batches))
-        routes = lookup_join(routes, demand, _BLOCK).withColumn("batch", F.pmod(F.xxhash64("position"), "batches"))
-        visitors = queries.join(routes.drop("batches").hint("merge"), ["position", "scope"])
-        hosts = lookup_join(self.members.select(*self._columns, "block"), demand, _BLOCK)
-        hosts = hosts.withColumn("batch", _each_up_to(F.col("batches") - 1)).drop("batches")
-        return _run_tiles(_face(visitors, hosts), [*_BLOCK, "batch"], kernel, schema)
-
-    def _route(self, queries: DataFrame, max_reach: float) -> DataFrame:
-        """Hold every batch of queries against every page of its scope's zones."""
-        extents = materialize(self.members.groupBy("scope").agg(F.max("block").alias("last_block")))
-        queries = (
-            lookup_join(queries.drop("id", "label"), extents, ["scope"])
-            .withColumns({"lead_share": F.array_max("shares"), "batch": self._home(_VISITING_BLOCKS)})
-            .withColumn("page", _each_up_to(F.expr(f"last_block div {_BLOCKS_PER_PAGE}")))
-        )
-        zones = (
-            self._zones.join(extents, "scope")
-            .withColumn("page", F.expr(f"block div {_BLOCKS_PER_PAGE}"))
-            .withColumn("batch", _each_up_to(F.expr(f"last_block div {_VISITING_BLOCKS}")))
-        )
-        rows = _face(queries, zones).drop("last_block")
-        return _run_tiles(rows, ["batch", "scope", "page"], partial(tiles.visits, max_reach=max_reach), tiles.VISITS)
-
-
-def _each_up_to(last: Column) -> Column:
-    return F.explode(F.sequence(F.lit(0), last))
-
-
-def _zones(members: DataFrame) -> DataFrame:
-    """The ranges of the leading share and of the length of the rest, per block and leading feature."""
-    rest = F.sqrt(F.greatest(F.col("squared_norm") - F.col("lead_share") ** 2, F.lit(0.0)))
-    zones = members.groupBy("scope", "block", "focused", "lead").agg(
-        F.min("lead_share").alias("min_share"),
-        F.max("lead_share").alias("max_share"),
-        F.min(rest).alias("min_rest"),
-        F.max(rest).alias("max_rest"),
-    )
-    return zones.drop("focused")
-
-
-def _repeated_blocks(members: DataFrame) -> DataFrame:
-    """The blocks that hold nothing but copies of one mix, and follow another such block.
-
-    Equal mixes are adjacent and in tie order, so the first of these blocks holds all that can be anybody's nearest.
-    """
-    uniform = (
-        members.groupBy("scope", "block")
-        .agg(F.min("fingerprint").alias("fingerprint"), F.max("fingerprint").alias("highest"))
-        .where(F.col("fingerprint") == F.col("highest"))
-    )
-    following = uniform.withColumn("block", F.col("block") + 1)
-    return uniform.join(following, ["scope", "block", "fingerprint"], "left_semi")
-
-
-def _cast_roles(rows: DataFrame, query: Column | bool, target: Column | bool) -> DataFrame:
-    return rows.withColumns({"is_query": F.lit(query), "is_target": F.lit(target)})
-
-
-def _face(queries: DataFrame, targets: DataFrame) -> DataFrame:
-    queries, targets = _cast_roles(queries, query=True, target=False), _cast_roles(targets, query=False, target=True)
-    return queries.unionByName(targets, allowMissingColumns=True)
-
-
-def _run_tiles(rows: DataFrame, tile: Sequence[str], kernel: Kernel, schema: pa.Schema) -> DataFrame:
-    """Call ``kernel`` with the queries and the targets of each tile, streaming its output."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches)
-        queries, targets = (pc.filter(table, table[role]).combine_chunks() for role in ("is_query", "is_target"))
-        if queries.num_rows and targets.num_rows:
-            yield from kernel(queries, targets)
-
-    spread = rows.repartition(task_count(rows.sparkSession), *tile)
-    return spread.groupBy(*tile).applyInArrow(run, from_arrow_schema(schema))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from staymix.operators.joins import lookup_join
+from staymix.operators.joins import lookup_join, with_group_totals
 from staymix.sources.workspace import materialize
 
 Order = Sequence[Column | str]
@@ -27,14 +27,12 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFra
     return top_k(rows, keys, order, 1, "_rank").drop("_rank")
 
 
-def number_rows(
-    rows: DataFrame, order: Order, position: str, within: Sequence[str] = (), group_size: str | None = None
-) -> DataFrame:
+def number_rows(rows: DataFrame, order: Order, position: str, within: Sequence[str] = ()) -> DataFrame:
     """Number all rows, or those of each group, from 0 without gaps, in the column ``position``.
 
     The rows are range-partitioned into slices that are sorted and counted on their own; a row's number is its place
-    in its slice plus the sizes of the slices before. ``group_size`` names a column for the size of the row's group.
-    Rows that are equal in ``order`` share a slice, so ``order`` should end in something unique.
+    in its slice plus the sizes of the slices before. Rows that are equal in ``order`` share a slice, so ``order``
+    should end in something unique.
     """
     order = [*within, *order]
     # Range boundaries come from a sample, so the slices are stored to have both uses below see the same ones.
@@ -43,14 +41,22 @@ def number_rows(
         .sortWithinPartitions(*order)
         .withColumns({"_table": F.lit(0), "_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
     )
-    group = Window.partitionBy("_table", *within)
-    shift = F.sum("_rows").over(group.orderBy("_slice")) - F.col("_rows") - F.col("_first")
+    # This window sees one row per slice. The constant ``_table`` stands in for the group where there is none.
+    so_far = Window.partitionBy("_table", *within).orderBy("_slice")
+    shift = F.sum("_rows").over(so_far) - F.col("_rows") - F.col("_first")
     slices = materialize(
         sliced.groupBy("_table", *within, "_slice")
         .agg(F.count("*").alias("_rows"), F.min("_row").alias("_first"))
-        .select(*within, "_slice", shift.alias("_shift"), F.sum("_rows").over(group).alias("_size"))
+        .select(*within, "_slice", shift.alias("_shift"))
     )
-    added = [(F.col("_row") + F.col("_shift")).alias(position)]
-    if group_size:
-        added.append(F.col("_size").alias(group_size))
-    return lookup_join(sliced, slices, [*within, "_slice"]).select(*rows.columns, *added)
+    number = (F.col("_row") + F.col("_shift")).alias(position)
+    return lookup_join(sliced, slices, [*within, "_slice"]).select(*rows.columns, number)
+
+
+def rank_descending(rows: DataFrame, value: str, rank: str, within: Sequence[str], unique: str) -> DataFrame:
+    """1 plus the number of rows of the group with a higher ``value``, so that ties share a rank.
+
+    ``unique`` tells the rows of a group apart, which lets a large tie spread over several slices.
+    """
+    numbered = number_rows(rows, [F.desc(value), unique], "_position", within)
+    return with_group_totals(numbered, [*within, value], (F.min("_position") + 1).alias(rank)).drop("_position")

@@ -15,7 +15,7 @@ from staymix.functions.labels import code_label
 from staymix.functions.stays import stay_days
 from staymix.operators.joins import with_group_totals
 from staymix.operators.projections import having
-from staymix.operators.ranking import number_rows
+from staymix.operators.ranking import number_rows, rank_descending
 from staymix.plans.hospitals.measures import count_stays, death_rate
 from staymix.sources.tables import only, read_discharges
 
@@ -65,7 +65,7 @@ def compare_with_peers(discharges: DataFrame, min_stays: int = 10) -> DataFrame:
     totals = [F.sum("stays").alias("all_stays"), F.sum("deaths").alias("all_deaths")]
     peer_stays, peer_deaths = F.col("all_stays") - F.col("stays"), F.col("all_deaths") - F.col("deaths")
     peer_rate = F.try_divide(peer_deaths, peer_stays)
-    return (
+    compared = (
         with_group_totals(count_stays(having(discharges, *keys), keys), ["apr_drg_code"], *totals)
         .where(F.col("stays") >= min_stays)
         .select(
@@ -78,8 +78,8 @@ def compare_with_peers(discharges: DataFrame, min_stays: int = 10) -> DataFrame:
             peer_rate.alias("peer_rate"),
             F.try_divide(death_rate(), peer_rate).alias("rate_ratio"),
         )
-        .withColumn("rate_rank", F.rank().over(Window.partitionBy("apr_drg_code").orderBy(F.desc("rate"))).cast("long"))
     )
+    return rank_descending(compared, "rate", "rate_rank", ["apr_drg_code"], "facility_id")
 
 
 def facility_mortality_ranking(

@@ -29,6 +29,7 @@ RISK_INPUTS = ["age_group", "gender", "apr_drg_code", "apr_severity_of_illness_c
 STAY_INPUTS = [*RISK_INPUTS, "ccs_procedure_code"]
 
 _FEATURE_SLOTS = 1 << 14
+_CELLS_PER_TASK = 50_000
 _LEAST_RISK = 1e-6
 
 # Ridge penalties on the summed loss. They hold rare categories near the average and fade as stays accumulate.
@@ -82,10 +83,10 @@ def _fit(
     prior = cells.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(prior_labels)).alias("label"))
     known = cells.select(*inputs, "label", "rows")
     training = materialize(known.unionByName(prior.withColumn("rows", F.lit(1)), allowMissingColumns=True))
-    stays = training.agg(F.sum("rows")).first()[0]
+    stays, cell_count = training.agg(F.sum("rows"), F.count("*")).first()
     regression.setParams(weightCol="rows", regParam=penalty / stays, standardization=False, maxIter=40, tol=1e-5)
     encoder = FeatureHasher(inputCols=inputs, categoricalCols=inputs, numFeatures=_FEATURE_SLOTS, outputCol="features")
-    return Pipeline(stages=[encoder, regression]).fit(training)
+    return Pipeline(stages=[encoder, regression]).fit(training.coalesce(1 + cell_count // _CELLS_PER_TASK))
 
 
 def _split_at_latest_year(

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staymix.operators.distributions import box_stats, histogram
+from staymix.operators.label_distances import estimate_label_distances, mean_label_distances
 from staymix.operators.mixes import distances_to_anchors, mean_mixes, nearest_anchors
-from staymix.operators.neighbours import estimate_label_distances, mean_label_distances, nearest_others
+from staymix.operators.neighbours import nearest_others
 from staymix.operators.projections import having
 from staymix.operators.ranking import top_k
 from staymix.plans.prescribers.claims import (

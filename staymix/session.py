@@ -41,12 +41,12 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
 
 
 def task_count(spark: SparkSession) -> int:
-    """Number of tasks for a stage that does much work per byte.
+    """Number of tasks for a stage that does much work per byte: one per core, or the shuffle partitions if set higher.
 
     Adaptive execution sizes tasks by bytes, and would fold such a stage into too few of them.
     """
-    cores = spark.sparkContext.defaultParallelism
-    return max(cores, min(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * cores))
+    chosen = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)
+    return max(spark.sparkContext.defaultParallelism, chosen)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:

@@ -14,6 +14,7 @@ One job at a time may write to a root.
 
 from __future__ import annotations
 
+import logging
 import re
 import uuid
 from collections.abc import Iterator
@@ -27,6 +28,8 @@ from staymix.sources.workspace import scratch_folder
 
 _VERSION_NAME = re.compile(r"v(\d+)-[0-9a-f]+")
 
+log = logging.getLogger(__name__)
+
 
 class Versions:
     """The numbered versions under one root folder."""
@@ -53,6 +56,7 @@ class Versions:
     def commit(self, folder: str) -> None:
         """Make a folder from :meth:`begin` visible."""
         create_marker(self.spark, f"{self.root}/_complete/{basename(folder)}")
+        log.info("Wrote %s", folder)
 
     @contextmanager
     def publish(self, number: int | None = None) -> Iterator[str]:

@@ -1,7 +1,8 @@
 """Statewide totals per DRG that stay right while stays are corrected and withdrawn.
 
 A running aggregate can only add. To take back what a stay contributed, a *ledger* remembers each stay's current
-contribution. A batch looks up only its own stays there and moves the totals by the difference.
+contribution. A batch picks its own stays out of the ledger and moves the totals by the difference. That takes one scan
+of the narrow ledger, so a few large batches cost less than many small ones.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from staymix.plans.batch.updates import newest_updates
 from staymix.plans.hospitals.measures import death_rate
 from staymix.sources.tables import read_discharges
 from staymix.sources.versions import output_root
+from staymix.sources.workspace import materialize
 from staymix.streaming.feed import Feed
 from staymix.streaming.upserts import BEFORE_FIRST_BATCH, UpsertTable
 
@@ -41,15 +43,12 @@ def new_entries(updates: DataFrame, ledger: UpsertTable) -> DataFrame:
 
     A withdrawal counts nothing but keeps its entry, so that an older update arriving later cannot revive the stay.
     """
-    known = ledger.read(matching=updates.select("row_id").distinct())
-    known = known.select("row_id", F.col("version").alias("known_version"), F.col("counted").alias("taken_back"))
     version, counted = F.struct("updated_at", "update_id"), F.when(~F.col("withdrawn"), _contribution())
-    return (
-        newest_updates(updates)
-        .join(known, "row_id", "left")
-        .where(F.col("known_version").isNull() | (version > F.col("known_version")))
-        .select("row_id", version.alias("version"), counted.alias("counted"), "taken_back")
-    )
+    newest = materialize(newest_updates(updates).select("row_id", version.alias("version"), counted.alias("counted")))
+    known = ledger.read(matching=newest.select("row_id"))
+    known = known.select("row_id", F.col("version").alias("known_version"), F.col("counted").alias("taken_back"))
+    is_newer = F.col("known_version").isNull() | (F.col("version") > F.col("known_version"))
+    return newest.join(known, "row_id", "left").where(is_newer).drop("known_version")
 
 
 def moved_totals(entries: DataFrame, totals: DataFrame) -> DataFrame:

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staymix.functions.arithmetic import sum_or_zero
+from staymix.operators.joins import lookup_join
 from staymix.operators.projections import having
 from staymix.sources.files import empty_table
 from staymix.sources.tables import read_table
 from staymix.sources.versions import output_root
+from staymix.sources.workspace import materialize
 from staymix.streaming.feed import Feed
 from staymix.streaming.upserts import UpsertTable
 
@@ -46,9 +48,10 @@ def stream_prescriber_totals(
     totals = UpsertTable(spark, f"{root}/totals", ["npi"], schema)
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        so_far = by_generic.read(matching=batch.select("npi").distinct())
+        changed = materialize(batch.select("npi").distinct())
+        so_far, records = by_generic.read(matching=changed), lookup_join(registry, changed, ["npi"], "left_semi")
         sums = so_far.unionByName(batch).groupBy(*keys).agg(*(sum_or_zero(name).alias(name) for name in _SUMS))
-        totals.upsert(summarise_prescribers(by_generic.upsert(sums, batch_id), registry), batch_id)
+        totals.upsert(summarise_prescribers(by_generic.upsert(sums, batch_id), records), batch_id)
 
     feed.run(rows, root, add)
     return totals.read()

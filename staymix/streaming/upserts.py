@@ -14,7 +14,6 @@ from staymix.operators.ranking import first_per_key
 from staymix.sources.files import empty_table
 from staymix.sources.filesystem import list_names
 from staymix.sources.versions import Versions
-from staymix.sources.workspace import materialize
 
 # The batch number for rows that a table holds before the stream begins.
 BEFORE_FIRST_BATCH = -1
@@ -62,7 +61,7 @@ class UpsertTable:
         return self._scan(f"{self._versions.complete()[number]}/changes")
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows; or only those with the values of some key columns that ``matching`` lists."""
+        """The current rows, or only those that agree with ``matching``, a stored table of some key columns."""
         parts = self._parts()
         if parts:
             return self._merge(parts, matching)
@@ -82,7 +81,7 @@ class UpsertTable:
         scans = (self._scan(path).withColumn("_version", F.lit(number)) for number, path in parts.items())
         rows = reduce(DataFrame.union, scans)
         if matching is not None:
-            rows = lookup_join(rows, materialize(matching), matching.columns, "left_semi")
+            rows = lookup_join(rows, matching, matching.columns, "left_semi")
         return (first_per_key(rows, self._keys, self._order) if len(parts) > 1 else rows).drop("_version")
 
     def _scan(self, path: str) -> DataFrame:

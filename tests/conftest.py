@@ -18,6 +18,11 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.sql.shuffle.partitions": "4",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.ui.showConsoleProgress": "false",
+        # Thousands of tiny queries run faster without this bookkeeping.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.ui.retainedExecutions": "10",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         # Small tables would otherwise end up in one partition, which hides mistakes at partition boundaries.
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         # No result may depend on the session's time zone.
