@@ -15,7 +15,7 @@ from staymix.sources.csv_lines import extract_records, read_extract_files
 from staymix.sources.files import save_parquet, spread_by
 from staymix.sources.schemas import DISCHARGES, FACILITY_YEAR
 from staymix.sources.store import PartitionStore
-from staymix.sources.tables import read_discharges, read_table
+from staymix.sources.tables import read_discharges, read_saved_extracts
 from staymix.sources.versions import new_run, output_root
 from staymix.sources.workspace import materialize
 
@@ -96,7 +96,7 @@ def load_saved_extracts(spark: SparkSession, data_dir: str, output_dir: str | No
     ``lines/outcome=quarantined``.
     """
     is_good = F.col("problem").isNull()
-    records = extract_records(read_table(spark, data_dir, "saved_extracts"), _LINE_COLUMNS).withColumns(
+    records = extract_records(read_saved_extracts(spark, data_dir), _LINE_COLUMNS).withColumns(
         {"csv_line": F.when(~is_good, F.col("csv_line")), "outcome": F.when(is_good, "loaded").otherwise("quarantined")}
     )
     with new_run(spark, output_dir) as folder:
@@ -110,7 +110,7 @@ def profile_from_saved_extracts(
 ) -> DataFrame:
     """Summarise every facility-year, reusing its saved extract where one exists and fetching only the others."""
     root = output_root(spark, output_dir)
-    lines = read_table(spark, data_dir, "saved_extracts")
+    lines = read_saved_extracts(spark, data_dir)
     summaries = summarise_reusing_extracts(read_discharges(spark, data_dir, years), lines, stay_store(spark, root))
     with new_run(spark, f"{root}/runs") as folder:
         return save_parquet(summaries, f"{folder}/summaries")
@@ -119,7 +119,7 @@ def profile_from_saved_extracts(
 def refresh_saved_extracts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace each saved facility-year with the portal's current stays and report what changed."""
     root = output_root(spark, output_dir)
-    lines = read_table(spark, data_dir, "saved_extracts")
+    lines = read_saved_extracts(spark, data_dir)
     changes = refresh_extracts(read_discharges(spark, data_dir), lines, stay_store(spark, root))
     with new_run(spark, f"{root}/runs") as folder:
         return save_parquet(changes, f"{folder}/changes")

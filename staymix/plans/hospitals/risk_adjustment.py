@@ -19,8 +19,12 @@ from staymix.sources.workspace import materialize
 
 _STRATUM = ["discharge_year", "apr_drg_code", "apr_risk_of_mortality"]
 
-# Where facilities differ no more than chance explains, their true ratios are still allowed to vary by about 1%.
-_LEAST_VARIANCE = 1e-4
+# Where facilities differ no more than chance explains, their true ratios are still allowed to vary by about 5%.
+_LEAST_VARIANCE = 0.05**2
+
+# The spread of true ratios is read off at this quantile, among facilities that expect at least this many deaths.
+_SPREAD_QUANTILE = 0.85
+_INFORMATIVE_DEATHS = 3
 
 
 def expected_deaths(discharges: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -53,20 +57,18 @@ def standardised_ratios(discharges: DataFrame) -> DataFrame:
 def shrunken_rates(discharges: DataFrame, confidence: float = 0.95) -> DataFrame:
     """Risk-standardised death rates from an empirical Bayes Poisson-gamma model, highest first.
 
-    Each facility has a true ratio of observed to expected deaths, drawn from a gamma distribution whose mean and
-    variance are estimated from all facilities by the method of moments. Its posterior mean weighs the facility's own
-    ratio by ``reliability`` and the common mean by the rest, so a few chance deaths cannot put a small hospital on
-    top. Times the overall expected rate, that gives ``standardised_rate``. ``verdict`` says whether its interval lies
-    wholly ``higher`` or ``lower`` than the overall rate, or is ``as_expected``.
+    Each facility has a true ratio of observed to expected deaths, drawn from a gamma distribution that is estimated
+    from all facilities. Its posterior mean weighs the facility's own ratio by ``reliability`` and the common mean by
+    the rest, so a few chance deaths cannot put a small hospital on top. Times the overall expected rate, that gives
+    ``standardised_rate``. ``verdict`` says whether its interval lies wholly ``higher`` or ``lower`` than the overall
+    rate, or is ``as_expected``.
     """
     facilities = materialize(expected_deaths(discharges, ["facility_id"]))
     deaths, expected = F.col("deaths"), F.col("expected_deaths")
-    common_ratio = F.try_divide(F.sum(deaths), F.sum(expected))
-    second_moment = F.try_divide(F.sum(F.try_divide(deaths, expected) * (deaths - 1)), F.sum(expected))
-    moments = facilities.agg(common_ratio, second_moment, F.try_divide(F.sum(expected), F.sum("stays"))).first()
-    mean, square, base_rate = moments[0] or 1.0, moments[1] or 0.0, moments[2] or 0.0
+    overall = facilities.agg(F.try_divide(F.sum(deaths), F.sum(expected)), F.sum(expected) / F.sum("stays")).first()
+    mean, base_rate = overall[0] or 1.0, overall[1] or 0.0
 
-    prior_weight = mean / max(square - mean**2, _LEAST_VARIANCE)
+    prior_weight = mean / _variance_of_true_ratios(facilities)
     shape, weight = deaths + mean * prior_weight, expected + prior_weight
     z = NormalDist().inv_cdf((1 + confidence) / 2)
     low, high = (base_rate * _gamma_quantile(shape, score) / weight for score in (-z, z))
@@ -87,6 +89,22 @@ def shrunken_rates(discharges: DataFrame, confidence: float = 0.95) -> DataFrame
     return ranked.withColumn("rate_rank", F.col("rate_rank") + 1)
 
 
+def _variance_of_true_ratios(facilities: DataFrame) -> float:
+    """How much more the facilities' ratios vary around the typical one than chance explains.
+
+    On the square-root scale a facility's deviation is about normal, with variance 1 from chance plus a part that grows
+    with its size. The estimate makes a quantile of the deviations come out as it should. Matching their mean square
+    instead would let one hospice widen the distribution so far that nobody is shrunk.
+    """
+    deaths, expected = F.col("deaths"), F.col("expected_deaths")
+    informative = facilities.where(expected >= _INFORMATIVE_DEATHS)
+    typical = informative.agg(F.percentile_approx(deaths / expected, 0.5)).first()[0] or 1.0
+    deviation = 2 * (F.sqrt(deaths + 3 / 8) - F.sqrt(typical * expected + 3 / 8))
+    limit = NormalDist().inv_cdf((1 + _SPREAD_QUANTILE) / 2)
+    needed = typical * ((deviation / limit) ** 2 - 1) / expected
+    return max(informative.agg(F.percentile_approx(needed, _SPREAD_QUANTILE)).first()[0] or 0.0, _LEAST_VARIANCE)
+
+
 def _gamma_quantile(shape: Column, z: float) -> Column:
     """The quantile of a unit-scale gamma distribution at the normal score ``z`` (Wilson-Hilferty)."""
     return shape * F.greatest(1 - 1 / (9 * shape) + z / (3 * F.sqrt(shape)), F.lit(0.0)) ** 3

@@ -99,6 +99,16 @@ def test_shrinkage_recovers_true_rates_better_than_crude_ones(spark, tmp_path):
     assert sorted(result.rate_rank) == list(range(1, 152))
 
 
+def test_a_hospice_does_not_stop_the_others_being_shrunk(spark, tmp_path):
+    deaths = {**{site: 4 + site % 5 for site in range(40)}, 99: 190}
+    outcomes = {site: ["Expired"] * count + ["Home"] * (200 - count) for site, count in deaths.items()}
+    stays = [stay("x", facility=site, patient_disposition=outcome) for site in deaths for outcome in outcomes[site]]
+    data_dir = write_tables(tmp_path, discharges=stays)
+    ranked = facility_mortality_shrinkage(spark, data_dir).orderBy("rate_rank").collect()
+    assert (ranked[0].facility_id, ranked[0].verdict) == (99, "higher")
+    assert all(row.reliability < 0.2 for row in ranked[1:])
+
+
 def test_shrinkage_on_odd_rows(spark, odd_dir):
     rows = facility_mortality_shrinkage(spark, odd_dir).collect()
     assert len(rows) == 8 and all(0 <= row.rate_low <= row.standardised_rate <= row.rate_high for row in rows)
