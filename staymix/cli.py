@@ -18,6 +18,21 @@ from staymix.jobs import all_jobs
 from staymix.session import build_session
 from staymix.sources.files import write_csv
 
+_OPTION_HELP = {
+    "data_dir": "folder of the input tables",
+    "output_dir": "folder for the files that the job keeps; scratch space if left out",
+    "years": "discharge years; all if left out",
+    "states": "prescribers' states; all if left out",
+    "hospitals": "facility names; all if left out",
+    "probe_npis": "prescribers to start from; each state's busiest psychiatrist if left out",
+    "refresh": "fetch stays again even if they are stored",
+    "portal": "base URL of the portal, or the folder of a mirror",
+    "feed_dir": "folder in which Parquet files arrive; the table in the data folder if left out",
+    "files_per_batch": "most files to take in at once",
+    "every_seconds": "keep running, and look for new files at this interval",
+    "state_partitions": "number of parts of the stream's state, which the first run fixes",
+}
+
 
 def _options(function: Callable) -> list[tuple[inspect.Parameter, type]]:
     """The parameters that a user sets, each with its type, ``| None`` removed."""
@@ -30,18 +45,18 @@ def _options(function: Callable) -> list[tuple[inspect.Parameter, type]]:
 
 def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:
     for parameter, kind in _options(function):
-        flag = "--" + parameter.name.replace("_", "-")
+        flag, text = "--" + parameter.name.replace("_", "-"), _OPTION_HELP.get(parameter.name)
         if dataclasses.is_dataclass(kind):
             _add_options(parser, kind)
         elif kind is bool:
-            parser.add_argument(flag, action="store_true")
+            parser.add_argument(flag, action="store_true", help=text)
         elif parameter.default is parameter.empty:
-            parser.add_argument(flag, type=kind, required=True)
+            parser.add_argument(flag, type=kind, required=True, help=text)
         else:
             is_list = typing.get_origin(kind) is Sequence
             shape = {"type": typing.get_args(kind)[0], "nargs": "+"} if is_list else {"type": kind}
-            hint = None if parameter.default is None else "default: %(default)s"
-            parser.add_argument(flag, default=parameter.default, help=hint, **shape)
+            text = text if parameter.default is None else "default: %(default)s"
+            parser.add_argument(flag, default=parameter.default, help=text, **shape)
 
 
 def _arguments(function: Callable, given: argparse.Namespace) -> dict:

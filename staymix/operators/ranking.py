@@ -44,13 +44,17 @@ def number_rows(rows: DataFrame, order: Order, position: str, within: Sequence[s
     # This window sees one row per slice. The constant ``_table`` stands in for the group where there is none.
     so_far = Window.partitionBy("_table", *within).orderBy("_slice")
     shift = F.sum("_rows").over(so_far) - F.col("_rows") - F.col("_first")
-    slices = materialize(
+    slices = (
         sliced.groupBy("_table", *within, "_slice")
         .agg(F.count("*").alias("_rows"), F.min("_row").alias("_first"))
         .select(*within, "_slice", shift.alias("_shift"))
     )
-    number = (F.col("_row") + F.col("_shift")).alias(position)
-    return lookup_join(sliced, slices, [*within, "_slice"]).select(*rows.columns, number)
+    if within:
+        shifted = lookup_join(sliced, materialize(slices), [*within, "_slice"])
+    else:
+        # Without groups there are only as many slices as shuffle partitions.
+        shifted = sliced.join(F.broadcast(slices), "_slice")
+    return shifted.select(*rows.columns, (F.col("_row") + F.col("_shift")).alias(position))
 
 
 def rank_descending(rows: DataFrame, value: str, rank: str, within: Sequence[str], unique: str) -> DataFrame:

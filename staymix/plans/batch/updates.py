@@ -71,10 +71,12 @@ def refresh_summaries(store: PartitionStore, discharges: DataFrame, updates: Dat
     """Recompute the stored summaries of the facility-years that an updated stay leaves or enters.
 
     A median cannot be corrected from the changes alone, so a touched facility-year is recomputed from all its stays.
+    ``updates`` are all those made since ``discharges``. A stay may have moved on from where an earlier refresh put it,
+    so what was recomputed before counts as touched too.
     """
     newest = materialize(newest_updates(updates))
     touched = facility_years(_with_update(discharges, newest)).union(facility_years(_reported(newest)))
-    touched = materialize(touched.distinct())
+    touched = materialize(touched.union(facility_years(store.read().where("recomputed"))).distinct())
     in_touched_years = only(discharges, "discharge_year", distinct_values(touched, "discharge_year"))
     kept = _without_update(of_facility_years(in_touched_years, touched), newest)
     store.replace(summarise_by_drg(kept.unionByName(_reported(newest)), recomputed=True), cleared=touched)

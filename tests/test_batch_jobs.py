@@ -176,3 +176,11 @@ def test_a_merge_rewrites_only_affected_years_and_can_be_repeated(spark, moves_d
 def test_emptied_facility_years_lose_their_summary(spark, moves_dir):
     summaries = refresh_changed_profiles(spark, moves_dir).select("discharge_year", "stays", "recomputed")
     assert rows_of(summaries) == [(2009, 1, False), (2012, 2, True), (2014, 1, True)]
+
+
+def test_a_stay_that_moves_again_leaves_the_summary_it_had_entered(spark, tmp_path):
+    updates = [update(1, 1, stay("moves", facility=2)), update(2, 2, stay("moves", facility=3))]
+    for known in (1, 2):
+        data_dir = write_tables(tmp_path / str(known), discharges=[stay("moves")], discharge_updates=updates[:known])
+        summaries = refresh_changed_profiles(spark, data_dir, str(tmp_path / "output"))
+        assert rows_of(summaries.select("facility_id", "stays")) == [(known + 1, 1)]
