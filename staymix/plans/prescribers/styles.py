@@ -1,16 +1,15 @@
-"""Models of prescribing style: clusters, a two-dimensional map, themes, and a classifier of specialties."""
+"""Models of prescribing style: clusters, a two-dimensional map, and themes."""
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import LDA
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staymix.functions.vectors import sparse_vector
-from staymix.operators.bounded import distinct_values, numbered_table
+from staymix.operators.bounded import numbered_table
 from staymix.operators.joins import lookup_join
 from staymix.operators.mix_models import (
     assign_clusters,
@@ -20,15 +19,12 @@ from staymix.operators.mix_models import (
     vocabulary_of,
     weights_table,
 )
-from staymix.operators.mixes import mean_mixes, mix_entries, nearest_anchors
+from staymix.operators.mixes import mix_entries
 from staymix.plans.prescribers.claims import MIX_NAMES, pooled_mixes
 from staymix.sources.tables import read_prescriptions
 from staymix.sources.versions import new_run
 from staymix.sources.workspace import materialize
 
-_TEST_ONE_IN = 5
-_SMOOTHING = 0.5
-
 _THEME_PASSES = 30
 _THEME_BATCH = 1500
 _LEAST_THEME_WEIGHT = 0.05
@@ -52,12 +48,6 @@ def claim_vectors(mixes: DataFrame, vocabulary: list[str]) -> DataFrame:
     )
 
 
-def _split() -> Column:
-    """A prescriber's part in the evaluation, which stays the same from one run to the next."""
-    is_held_out = F.col("id") % _TEST_ONE_IN == 0
-    return F.when(F.col("label").isNull(), "unlabelled").when(is_held_out, "test").otherwise("train")
-
-
 def cluster_mixes(mixes: DataFrame, folder: str) -> DataFrame:
     """Cluster the prescribers, starting from their specialties, and save the ``centres``."""
     model = fit_clusters(mixes)
@@ -81,36 +71,6 @@ def map_mixes(mixes: DataFrame, folder: str, count: int = 2) -> DataFrame:
     return component_scores(mixes, model).withColumnsRenamed(MIX_NAMES).select("npi", "specialty_desc", *scores)
 
 
-def classify_specialties(mixes: DataFrame, folder: str) -> DataFrame:
-    """Predict every prescriber's specialty with multinomial naive Bayes, trained on four fifths of those who have one.
-
-    Saves the ``model``, its ``vocabulary`` and ``specialties``, and a ``report`` of the accuracy on the other fifth
-    beside that of choosing the specialty with the nearest mean mix.
-    """
-    spark, is_training, is_test = mixes.sparkSession, _split() == "train", _split() == "test"
-    specialties, vocabulary = distinct_values(mixes.where(is_training), "label"), vocabulary_of(mixes)
-    numbered_table(spark, "position", generic_name=vocabulary).write.parquet(f"{folder}/vocabulary")
-    numbered_table(spark, "position", specialty_desc=specialties).write.parquet(f"{folder}/specialties")
-
-    predicted = mixes.select("id", "label", F.lit(None).cast("string").alias("predicted"))
-    if specialties:
-        vectors, names = claim_vectors(mixes, vocabulary), F.lit(specialties)
-        training = vectors.where(is_training).withColumn("class", F.array_position(names, F.col("label")) - 1)
-        model = NaiveBayes(labelCol="class", smoothing=_SMOOTHING).fit(training)
-        model.save(f"{folder}/model")
-        name = F.get(names, F.col("prediction").cast("int")).alias("predicted")
-        predicted = materialize(model.transform(vectors).select("id", "label", name))
-
-    baseline = nearest_anchors(mixes.where(is_test), materialize(mean_mixes(mixes.where(is_training))))
-    predicted.where(is_test).join(baseline.select("id", "anchor"), "id", "left").agg(
-        F.count("*").alias("test_prescribers"),
-        F.avg(F.col("label").eqNullSafe(F.col("predicted")).cast("int")).alias("accuracy"),
-        F.avg(F.col("label").eqNullSafe(F.col("anchor")).cast("int")).alias("baseline_accuracy"),
-    ).write.json(f"{folder}/report")
-    named = predicted.withColumn("split", _split()).withColumnsRenamed(MIX_NAMES)
-    return named.select("npi", "split", "specialty_desc", F.col("predicted").alias("predicted_specialty"))
-
-
 def discover_themes(mixes: DataFrame, folder: str, themes: int = 12, seed: int = 0) -> DataFrame:
     """Fit a topic model (LDA) with prescribers as documents and generics as words, and save its ``themes``.
 
@@ -153,12 +113,6 @@ def prescriber_mix_components(spark: SparkSession, data_dir: str, output_dir: st
         return map_mixes(pooled_mixes(read_prescriptions(spark, data_dir)), folder)
 
 
-def specialty_classifier(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Learn to tell a prescriber's specialty from their drugs, and suggest one where it is missing."""
-    with new_run(spark, output_dir) as folder:
-        return classify_specialties(pooled_mixes(read_prescriptions(spark, data_dir)), folder)
-
-
 def prescribing_themes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, themes: int = 12
 ) -> DataFrame:

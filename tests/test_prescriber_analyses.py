@@ -9,6 +9,7 @@ import pytest
 from staymix.operators.mix_models import fit_components
 from staymix.plans.prescribers import drugs, exports, profiles, similarity, specialties, styles
 from staymix.plans.prescribers.claims import pooled_mixes
+from staymix.plans.prescribers.classifier import specialty_classifier
 from staymix.sources.tables import read_prescriptions
 from staymix.sources.versions import Versions
 from tests.brute_force import DenseMixes
@@ -157,7 +158,7 @@ def test_components_without_variance_are_zero(spark, three_dir, tmp_path):
 
 def test_classifier_keeps_up_with_the_nearest_mean(spark, tmp_path, saved):
     dense = DenseMixes.read(sample_dir("sf0.01"))
-    result = styles.specialty_classifier(spark, sample_dir("sf0.01"), str(tmp_path))
+    result = specialty_classifier(spark, sample_dir("sf0.01"), str(tmp_path))
     _, split, labels, predicted = map(np.array, zip(*rows_of(result)))
     known, is_test = sorted(set(labels[split == "train"])), split == "test"
     means = [dense.shares[(split == "train") & (labels == label)].mean(axis=0) for label in known]
@@ -171,12 +172,20 @@ def test_classifier_keeps_up_with_the_nearest_mean(spark, tmp_path, saved):
 
 def test_classifier_never_learns_from_held_out_labels(spark, tmp_path):
     rows = [claim(1, "A", 20, "Known"), claim(5, "B", 20, "Held out"), claim(7, "B", 20, None)]
-    found = rows_of(styles.specialty_classifier(spark, write_tables(tmp_path / "one", prescriptions=rows)))
+    found = rows_of(specialty_classifier(spark, write_tables(tmp_path / "one", prescriptions=rows)))
     assert found == [(1, "train", "Known", "Known"), (5, "test", "Held out", "Known"), (7, "unlabelled", None, "Known")]
-    untrained = styles.specialty_classifier(spark, write_tables(tmp_path / "none", prescriptions=rows[1:]))
+    untrained = specialty_classifier(spark, write_tables(tmp_path / "none", prescriptions=rows[1:]))
     assert [row.predicted_specialty for row in untrained.collect()] == [None, None]
 
 
+def test_specialties_that_differ_only_in_proportions_are_told_apart(spark, tmp_path):
+    kinds = {npi: ("Rare", 70) if npi % 7 == 0 else ("Common", 30) for npi in range(70)}
+    rows = [claim(npi, "A", count, specialty) for npi, (specialty, count) in kinds.items()]
+    rows += [claim(npi, "B", 100 - count, specialty) for npi, (specialty, count) in kinds.items()]
+    found = specialty_classifier(spark, write_tables(tmp_path, prescriptions=rows)).collect()
+    assert len(found) == 70 and all(row.predicted_specialty == row.specialty_desc for row in found)
+
+
 def test_planted_themes_are_found(spark, tmp_path):
     chance = random.Random(0)
     planted = {npi: ["HEART", "MIND", "SKIN"][npi % 3] for npi in range(150)}
@@ -194,5 +203,5 @@ def test_planted_themes_are_found(spark, tmp_path):
 def test_every_odd_prescriber_has_one_main_theme_and_a_specialty(spark, odd_dir):
     everyone = [(npi,) for npi in DenseMixes.read(odd_dir).ids]
     assert rows_of(styles.prescribing_themes(spark, odd_dir).where("is_main").select("npi")) == everyone
-    predicted = styles.specialty_classifier(spark, odd_dir).where("predicted_specialty IS NOT NULL")
+    predicted = specialty_classifier(spark, odd_dir).where("predicted_specialty IS NOT NULL")
     assert rows_of(predicted.select("npi")) == everyone
