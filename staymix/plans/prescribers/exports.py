@@ -27,19 +27,18 @@ from staymix.plans.prescribers.claims import (
 )
 from staymix.session import run_together
 from staymix.sources.files import read_csv, save_parquet, write_csv
-from staymix.sources.tables import read_prescriptions
+from staymix.sources.tables import place_in_file, read_prescriptions
 from staymix.sources.versions import new_run
 
 _EXPORT_ORDER = ["specialty_desc", "npi", "drug_name", "generic_name", "total_claim_count"]
 
 
 def write_sorted_states(prescriptions: DataFrame, path: str) -> DataFrame:
-    """Write a folder of CSV files per state and return their contents.
+    """Write a stored table as a folder of CSV files per state, and return their contents.
 
     Taken in name order, a state's files hold its rows by specialty, prescriber and drug, numbered by ``row_position``.
     """
-    # The last sort key lets a mass of identical rows spread over several tasks.
-    rows = having(prescriptions, STATE).withColumn("copy", F.monotonically_increasing_id())
+    rows = having(prescriptions, STATE).withColumn("copy", place_in_file())
     numbered = number_rows(rows, [*map(F.asc_nulls_last, _EXPORT_ORDER), "copy"], "row_position", [STATE])
     table = numbered.select(STATE, "row_position", *(name for name in prescriptions.columns if name != STATE))
     filed = table.withColumn("state", folder_name(F.col(STATE), "[A-Z]{2}"))

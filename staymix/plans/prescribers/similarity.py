@@ -28,7 +28,7 @@ from staymix.plans.prescribers.claims import (
 from staymix.plans.prescribers.profiles import leading_generics
 from staymix.session import run_together
 from staymix.sources.files import write_csv
-from staymix.sources.tables import only, read_prescriptions
+from staymix.sources.tables import only, place_in_file, read_prescriptions
 from staymix.sources.versions import new_run
 from staymix.sources.workspace import materialize
 
@@ -52,14 +52,14 @@ def choose_probes(mixes: DataFrame, npis: Sequence[int] | None) -> DataFrame:
 
 
 def rows_of_probes(prescriptions: DataFrame, probes: DataFrame) -> DataFrame:
-    """All rows that the probes have in their states."""
-    return lookup_join(prescriptions, probes.withColumnsRenamed(MIX_NAMES).select(*_PROBE), _PROBE, "left_semi")
+    """All rows that the probes have in their states, as a stored table."""
+    who = probes.withColumnsRenamed(MIX_NAMES).select(*_PROBE)
+    return materialize(lookup_join(prescriptions, who, _PROBE, "left_semi"))
 
 
 def largest_first(rows: DataFrame) -> DataFrame:
-    """Each probe's rows in falling order of claims. The last sort key spreads identical rows over tasks."""
-    order = [*_PROBE, F.desc_nulls_last("total_claim_count"), "drug_name", "copy"]
-    return rows.withColumn("copy", F.monotonically_increasing_id()).orderBy(*order).drop("copy")
+    """Each probe's stored rows in falling order of claims."""
+    return rows.orderBy(*_PROBE, F.desc_nulls_last("total_claim_count"), "drug_name", place_in_file())
 
 
 def distances_from_probes(mixes: DataFrame, probes: DataFrame) -> DataFrame:
@@ -115,7 +115,7 @@ def similar_prescribers(
     prescriptions = read_prescriptions(spark, data_dir, states)
     mixes = state_mixes(prescriptions)
     probes = choose_probes(mixes, probe_npis)
-    rows = materialize(rows_of_probes(prescriptions, probes))
+    rows = rows_of_probes(prescriptions, probes)
     with new_run(spark, output_dir) as folder:
         nearest, *_ = run_together(
             spark,

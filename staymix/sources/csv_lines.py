@@ -97,7 +97,7 @@ def read_extract_files(spark: SparkSession, path: str) -> DataFrame:
         "_metadata.file_block_start",
         F.monotonically_increasing_id().alias("place_in_block"),
     )
-    numbered = number_rows(lines, ["file_block_start", "place_in_block"], "line_no", ["file_path"])
+    numbered = number_rows(materialize(lines), ["file_block_start", "place_in_block"], "line_no", ["file_path"])
     files = numbered.where(F.col("line_no") == 0).groupBy(*FACILITY_YEAR).count()
     if clash := files.where(F.col("count") > 1).first():
         raise ValueError(f"Several files hold facility {clash.facility_id} in {clash.discharge_year}; narrow the path.")

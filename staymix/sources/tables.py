@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staymix.sources.schemas import TABLES
@@ -20,6 +20,14 @@ def only(rows: DataFrame, column: str, values: Sequence | None) -> DataFrame:
     return rows if values is None else rows.where(F.col(column).isin(list(values)))
 
 
+def place_in_file() -> Column:
+    """A row's index in the Parquet file that it is read from.
+
+    As a last sort key it spreads a mass of identical rows over tasks, and it is the same when a task is retried.
+    """
+    return F.col("_metadata.row_index")
+
+
 def read_discharges(spark: SparkSession, data_dir: str, years: Sequence[int] | None = None) -> DataFrame:
     """Read the stays of the given years, or of all years."""
     return only(read_table(spark, data_dir, "discharges"), "discharge_year", years)
