@@ -20,8 +20,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from staymix.operators import tiles
 from staymix.operators.joins import lookup_join
+from staymix.operators.partitioning import deal_by
 from staymix.operators.ranking import number_rows
-from staymix.session import task_count
 from staymix.sources.workspace import materialize
 
 BLOCK_ROWS = 2048
@@ -129,8 +129,7 @@ def run_tiles(rows: DataFrame, tile: Sequence[str], kernel: Kernel, schema: pa.S
         if queries.num_rows and targets.num_rows:
             yield from kernel(queries, targets)
 
-    spread = rows.repartition(task_count(rows.sparkSession), *tile)
-    return spread.groupBy(*tile).applyInArrow(run, from_arrow_schema(schema))
+    return deal_by(rows, tile).groupBy(*tile).applyInArrow(run, from_arrow_schema(schema))
 
 
 def _in_block_order(mixes: DataFrame) -> DataFrame:

@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staymix.functions.arithmetic import sum_or_zero, zero_below
+from staymix.operators.partitioning import deal_by
 from staymix.operators.projections import having
-from staymix.session import task_count
 
 WHISKER_REACH = 1.5
 DENSITY_POINTS = 100
@@ -91,7 +91,7 @@ def kernel_density(counts: DataFrame, keys: Sequence[str], value: str, points: i
     deviation = F.sqrt(F.try_divide(F.sum(weight * (observed - F.col("_mean")) ** 2).over(group), size - 1))
     spread = (
         having(counts, value)
-        .repartition(task_count(counts.sparkSession), *keys)
+        .transform(deal_by, keys)
         .withColumns(
             {
                 "_size": F.sum(weight).over(group),

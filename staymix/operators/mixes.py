@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staymix.operators.joins import lookup_join, with_group_totals
+from staymix.operators.partitioning import deal_by
 from staymix.operators.projections import having
 from staymix.operators.tiles import DISTANCE_DECIMALS
 from staymix.sources.workspace import materialize
@@ -49,6 +50,7 @@ def build_mixes(
     vectors = (
         rows.groupBy("id", "scope", "feature")
         .agg(F.sum("weight").alias("weight"))
+        .transform(deal_by, ["id", "scope"])
         .groupBy("id", "scope")
         .agg(
             F.sum("weight").alias("total"),

@@ -17,6 +17,9 @@ from staymix.sources.workspace import materialize
 
 _CALIBRATION_QUERIES = 1000
 
+# Among so few blocks an exact search costs less than calibrating an approximate one.
+_FEW_BLOCKS = 6
+
 
 def nearest_neighbours(
     mixes: DataFrame, k: int, recall: float | None = None, block_rows: int = BLOCK_ROWS
@@ -45,7 +48,7 @@ def nearest_neighbours(
         return top_k(found.where(chosen).unionByName(away), ["id", "scope"], order, k, "rank")
 
     reach = 1.0
-    if recall is not None:
+    if recall is not None and blocks.largest_scope > _FEW_BLOCKS * block_rows:
         one_in = max(1, blocks.largest_scope // _CALIBRATION_QUERIES)
         truth = search(F.pmod(F.xxhash64("id"), F.lit(one_in)) == 0, 1.0)
         reach = truth.agg(F.coalesce(F.percentile_approx("reach", recall), F.lit(1.0))).first()[0]

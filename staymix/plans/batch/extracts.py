@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staymix.functions.stays import stay_days
+from staymix.operators.partitioning import spread_by
 from staymix.operators.ranking import first_per_key
 from staymix.plans.batch.landing import facility_years, of_facility_years, stay_store, store_stays
 from staymix.plans.hospitals.measures import count_stays
 from staymix.sources.csv_lines import extract_records, read_extract_files
-from staymix.sources.files import save_parquet, spread_by
+from staymix.sources.files import save_parquet
 from staymix.sources.schemas import DISCHARGES, FACILITY_YEAR
 from staymix.sources.store import PartitionStore
 from staymix.sources.tables import read_discharges, read_saved_extracts

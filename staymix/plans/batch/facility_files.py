@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from staymix.operators.partitioning import deal_by, spread_by
 from staymix.operators.projections import having
 from staymix.plans.batch.landing import manifest_key
 from staymix.sources.csv_lines import join_fields, read_small_files, with_headers, write_small_files
-from staymix.sources.files import deal_by, partition_path, read_csv, save_json, spread_by, write_csv
+from staymix.sources.files import partition_path, read_csv, save_json, write_csv
 from staymix.sources.schemas import FACILITY_YEAR
 from staymix.sources.tables import read_discharges
 from staymix.sources.versions import new_run

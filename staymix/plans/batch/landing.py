@@ -13,9 +13,10 @@ from staymix.functions.arithmetic import sum_or_zero
 from staymix.functions.stays import stay_days
 from staymix.operators.bounded import distinct_values
 from staymix.operators.joins import lookup_join
+from staymix.operators.partitioning import spread_by
 from staymix.operators.projections import having
 from staymix.plans.hospitals.measures import count_stays
-from staymix.sources.files import save_parquet, spread_by
+from staymix.sources.files import save_parquet
 from staymix.sources.schemas import DISCHARGES, FACILITY_YEAR
 from staymix.sources.store import PartitionStore
 from staymix.sources.tables import only, read_discharges

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from staymix.operators.crosstab import widen_counts
 from staymix.operators.distributions import percentile_of, total_of
+from staymix.operators.partitioning import deal_by
 from staymix.plans.batch.landing import manifest_key, of_facility_years, stay_store, store_stays
 from staymix.plans.hospitals.preparation import check_facility_years, prepare_stays
-from staymix.sources.files import deal_by, partition_path, save_json, save_parquet, write_csv
+from staymix.sources.files import partition_path, save_json, save_parquet, write_csv
 from staymix.sources.schemas import FACILITY_YEAR
 from staymix.sources.tables import only, read_discharges
 from staymix.sources.versions import new_run, output_root

@@ -84,7 +84,7 @@ def _fit(
     known = cells.select(*inputs, "label", "rows")
     training = materialize(known.unionByName(prior.withColumn("rows", F.lit(1)), allowMissingColumns=True))
     stays, cell_count = training.agg(F.sum("rows"), F.count("*")).first()
-    regression.setParams(weightCol="rows", regParam=penalty / stays, standardization=False, maxIter=40, tol=1e-5)
+    regression.setParams(weightCol="rows", regParam=penalty / stays, standardization=False, maxIter=20, tol=1e-5)
     encoder = FeatureHasher(inputCols=inputs, categoricalCols=inputs, numFeatures=_FEATURE_SLOTS, outputCol="features")
     return Pipeline(stages=[encoder, regression]).fit(training.coalesce(1 + cell_count // _CELLS_PER_TASK))
 

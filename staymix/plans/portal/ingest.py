@@ -11,9 +11,10 @@ from staymix.functions.labels import folder_name
 from staymix.functions.stays import stay_days
 from staymix.operators.distributions import mean_of, percentile_of, total_of
 from staymix.operators.joins import lookup_join
+from staymix.operators.partitioning import deal_by
 from staymix.plans.hospitals.cohorts import KIDNEY_TRANSPLANT
 from staymix.plans.hospitals.measures import stay_histogram, stays_and_deaths
-from staymix.sources.files import deal_by, read_csv, save_parquet, write_csv
+from staymix.sources.files import read_csv, save_parquet, write_csv
 from staymix.sources.json_pages import latest_records, page_records, rejected_records
 from staymix.sources.schemas import DISCHARGES, FACILITY_YEAR
 from staymix.sources.tables import only, read_portal_pages, read_table

@@ -15,6 +15,7 @@ from staymix.operators.bounded import distinct_values, numbered_table
 from staymix.operators.joins import lookup_join
 from staymix.operators.mixes import mix_entries
 from staymix.operators.neighbours import pairs_within
+from staymix.operators.partitioning import deal_by
 from staymix.operators.projections import evaluate_once, having
 from staymix.operators.ranking import number_rows
 from staymix.plans.prescribers.claims import (
@@ -62,6 +63,7 @@ def write_drug_pivot(prescriptions: DataFrame, folder: str, name_column: str = "
         lookup_join(rows, columns.drop("column_name"), [name_column])
         .groupBy("npi", "column_position")
         .agg(sum_or_zero("total_claim_count").alias("claims"))
+        .transform(deal_by, ["npi"])
         .groupBy("npi")
         .agg(F.sort_array(F.collect_list(F.struct("column_position", "claims"))).alias("entries"))
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from staymix.functions.arithmetic import sum_or_zero
 from staymix.functions.vectors import dense_counts
 from staymix.operators.joins import lookup_join
+from staymix.operators.partitioning import deal_by
 from staymix.operators.projections import having
 from staymix.operators.ranking import first_per_key, top_k
 from staymix.plans.prescribers.claims import STATE, claim_totals, counted_claims, generic_claims, in_matrix_order
@@ -25,9 +26,9 @@ def profile_prescribers(prescriptions: DataFrame) -> DataFrame:
     drug = F.when(F.col("drug_name").isNotNull(), F.struct("drug_name", "claims"))
     drugs = (
         having(prescriptions, STATE, "npi")
-        .groupBy(STATE, "npi", "drug_name")
+        .groupBy("npi", STATE, "drug_name")
         .agg(sum_or_zero("total_claim_count").alias("claims"))
-        .groupBy(STATE, "npi")
+        .groupBy("npi", STATE)
         .agg(F.sort_array(F.collect_list(drug)).alias("drugs"))
     )
     return claim_totals(prescriptions, [STATE, "npi", "specialty_desc"]).join(drugs, [STATE, "npi"])
@@ -58,9 +59,10 @@ def count_vectors(prescriptions: DataFrame, vocabularies: DataFrame) -> DataFram
     placed = lookup_join(counted_claims(prescriptions), vocabularies, [STATE, "generic_name"])
     vector = dense_counts(F.col("entries.position"), F.col("entries.claims"), F.col("vocabulary_size"))
     return (
-        placed.groupBy(STATE, "npi", "vocabulary_size", "position")
+        placed.groupBy("npi", STATE, "vocabulary_size", "position")
         .agg(F.sum("total_claim_count").alias("claims"))
-        .groupBy(STATE, "npi", "vocabulary_size")
+        .transform(deal_by, ["npi"])
+        .groupBy("npi", STATE, "vocabulary_size")
         .agg(
             F.sum("claims").alias("total_claims"),
             F.count("*").alias("generics"),

@@ -20,6 +20,7 @@ from staymix.operators.mix_models import (
     weights_table,
 )
 from staymix.operators.mixes import mix_entries
+from staymix.operators.partitioning import deal_by
 from staymix.plans.prescribers.claims import MIX_NAMES, pooled_mixes
 from staymix.sources.tables import read_prescriptions
 from staymix.sources.versions import new_run
@@ -44,6 +45,7 @@ def claim_vectors(mixes: DataFrame, vocabulary: list[str]) -> DataFrame:
         lookup_join(mix_entries(mixes, "id", "label", "total"), positions, ["feature"])
         .groupBy("id", "label")
         .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+        .transform(deal_by, ["id"])
         .select("id", "label", vector.alias("features"))
     )
 

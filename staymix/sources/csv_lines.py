@@ -14,10 +14,11 @@ from pyspark.sql.types import StructType
 
 from staymix.functions.parsing import matches
 from staymix.operators.joins import lookup_join
+from staymix.operators.partitioning import deal_by
 from staymix.operators.projections import evaluate_once
 from staymix.operators.ranking import number_rows
 from staymix.sources.fields import portal_name, typed_field
-from staymix.sources.files import deal_by, read_whole_files
+from staymix.sources.files import read_whole_files
 from staymix.sources.schemas import FACILITY_YEAR, SAVED_EXTRACTS
 from staymix.sources.workspace import materialize
 

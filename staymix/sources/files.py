@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from staymix.session import task_count
 from staymix.sources.filesystem import list_names
 
 # Standard CSV: quotes are doubled, outer spaces are kept, null is an empty field and empty text is "".
@@ -30,16 +29,6 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).limit(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
 
 
-def spread_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Arrange rows for a write with a folder per key: few files per folder, and a large folder split over tasks."""
-    return rows.hint("rebalance", *keys)
-
-
-def deal_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Arrange summaries for a write with a folder per key: one file each, with all cores sharing the many files."""
-    return rows.repartition(task_count(rows.sparkSession), *keys)
-
-
 def partition_path(root: Column, keys: Sequence[str]) -> Column:
     """The folder under ``root`` in which a partitioned write puts a row. The keys must be non-null numbers."""
     return F.concat(root, *(F.concat(F.lit(f"/{key}="), F.col(key).cast("string")) for key in keys))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -18,6 +19,9 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A stream copies the session's settings when it starts, so streams in different threads start one at a time.
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -49,6 +53,6 @@ class Feed:
         trigger = {"processingTime": f"{self.every_seconds} seconds"} if self.every_seconds else {"availableNow": True}
         writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{root}/checkpoint")
         partitions = {"spark.sql.shuffle.partitions": str(self.state_partitions or task_count(stream.sparkSession))}
-        with temporary_settings(stream.sparkSession, _STATE_ON_DISK | partitions):
+        with _STARTING, temporary_settings(stream.sparkSession, _STATE_ON_DISK | partitions):
             query = writer.foreachBatch(apply_batch).trigger(**trigger).start()
         query.awaitTermination()

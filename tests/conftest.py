@@ -16,6 +16,8 @@ from tests.support import write_tables
 def spark(tmp_path_factory) -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "4",
+        "spark.default.parallelism": "4",
+        "spark.driver.memory": "4g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.ui.showConsoleProgress": "false",
         # Thousands of tiny queries run faster without this bookkeeping.
@@ -28,7 +30,7 @@ def spark(tmp_path_factory) -> SparkSession:
         # No result may depend on the session's time zone.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
-    session = build_session("staymix-tests", "local[4]", settings)
+    session = build_session("staymix-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
