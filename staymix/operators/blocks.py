@@ -20,8 +20,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from staymix.operators import tiles
 from staymix.operators.joins import lookup_join
-from staymix.operators.partitioning import deal_by
 from staymix.operators.ranking import number_rows
+from staymix.session import task_count
 from staymix.sources.workspace import materialize
 
 BLOCK_ROWS = 2048
@@ -93,7 +93,7 @@ class Blocks:
         hosts = lookup_join(self.members, demand, _BLOCK).withColumn("batch", _each_up_to(F.col("batches") - 1))
         # Routes compress so well that their file size would tempt the planner to broadcast them.
         visitors = queries.join(routes.hint("merge"), ["position", "scope"])
-        return run_tiles(_face(visitors, hosts).drop("batches"), [*_BLOCK, "batch"], kernel, schema)
+        return run_tiles(_face(visitors, hosts).drop("batches"), [*_BLOCK, "batch"], kernel, schema, waves=4)
 
     def _route(self, queries: DataFrame, max_reach: float) -> DataFrame:
         """Hold every batch of queries against every page of its scope's zones."""
@@ -120,8 +120,11 @@ def with_roles(rows: DataFrame, query: Column | bool, target: Column | bool) ->
     return rows.withColumns({"is_query": F.lit(query), "is_target": F.lit(target)})
 
 
-def run_tiles(rows: DataFrame, tile: Sequence[str], kernel: Kernel, schema: pa.Schema) -> DataFrame:
-    """Call ``kernel`` with the queries and the targets of each tile, streaming its output."""
+def run_tiles(rows: DataFrame, tile: Sequence[str], kernel: Kernel, schema: pa.Schema, waves: int = 1) -> DataFrame:
+    """Call ``kernel`` with the queries and the targets of each tile, streaming its output.
+
+    Several ``waves`` of smaller tasks even out tiles that differ much in size.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(batches)
@@ -129,7 +132,8 @@ def run_tiles(rows: DataFrame, tile: Sequence[str], kernel: Kernel, schema: pa.S
         if queries.num_rows and targets.num_rows:
             yield from kernel(queries, targets)
 
-    return deal_by(rows, tile).groupBy(*tile).applyInArrow(run, from_arrow_schema(schema))
+    spread = rows.repartition(waves * task_count(rows.sparkSession), *tile)
+    return spread.groupBy(*tile).applyInArrow(run, from_arrow_schema(schema))
 
 
 def _in_block_order(mixes: DataFrame) -> DataFrame:
