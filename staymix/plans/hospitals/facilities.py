@@ -10,12 +10,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staymix.functions.stays import stay_days
 from staymix.operators.components import connected_components
 from staymix.operators.joins import with_group_totals
 from staymix.operators.mixes import build_mixes
 from staymix.operators.neighbours import nearest_others
 from staymix.operators.projections import having
-from staymix.plans.hospitals.measures import count_stays
+from staymix.plans.hospitals.measures import count_stays, death_rate
+from staymix.sources.schemas import FACILITY_YEAR
 from staymix.sources.tables import read_discharges
 from staymix.sources.workspace import materialize
 
@@ -59,6 +61,24 @@ def resolve_identities(discharges: DataFrame) -> DataFrame:
     return with_group_totals(grouped, ["group_id"], *totals).drop("name", "stays", "component").distinct()
 
 
+def trend_by_identity(discharges: DataFrame) -> DataFrame:
+    """Yearly volume, mortality and mean stay of each resolved identity, with the number of ids it used that year."""
+    identities = materialize(resolve_identities(discharges).select("facility_id", "group_id"))
+    days = stay_days()
+    by_id = count_stays(discharges, FACILITY_YEAR, F.sum(days).alias("days"), F.count(days).alias("known"))
+    return (
+        by_id.join(identities, "facility_id")
+        .groupBy("group_id", "discharge_year")
+        .agg(
+            F.count("*").alias("ids"),
+            F.sum("stays").alias("stays"),
+            F.sum("deaths").alias("deaths"),
+            F.try_divide(F.sum("days"), F.sum("known")).alias("mean_days"),
+        )
+        .withColumn("death_rate", death_rate())
+    )
+
+
 def closest_peers(discharges: DataFrame, peers: int = 5) -> DataFrame:
     """Each facility's nearest other facilities by the shares of its stays in each DRG, with both death rates."""
     keys = ["facility_id", "apr_drg_code"]
@@ -83,6 +103,11 @@ def facility_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolve_identities(read_discharges(spark, data_dir))
 
 
+def facility_identity_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow each facility's volume, mortality and stay across the years, through renamings and renumberings."""
+    return trend_by_identity(read_discharges(spark, data_dir))
+
+
 def similar_facilities(
     spark: SparkSession, data_dir: str, years: Sequence[int] | None = None, peers: int = 5
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from staymix.functions.arithmetic import zero_below
 from staymix.functions.stays import stay_days
 from staymix.operators.distributions import histogram, mean_of, median_of
-from staymix.operators.joins import lookup_join
+from staymix.operators.joins import lookup_join, with_group_totals
 from staymix.operators.projections import having
 from staymix.plans.hospitals.measures import stay_histogram, stays_and_deaths
 from staymix.sources.tables import read_discharges
@@ -78,10 +78,11 @@ def fit_stay_trends(discharges: DataFrame) -> DataFrame:
     return fits.withColumns(reported).drop("residual", "spread")
 
 
-def kruskal_wallis_by_procedure(discharges: DataFrame) -> DataFrame:
-    """The Kruskal-Wallis statistic of days between the facilities of each procedure, corrected for ties.
+def _rank_sums(discharges: DataFrame) -> DataFrame:
+    """Per procedure and facility: ``stays``, and the ``rank_sum`` and ``rank_squares`` of their days.
 
-    No stay is ever ranked on its own: all stays of one length share a rank, which follows from the histogram.
+    Ranks are counted from the middle of the procedure's stays. No stay is ever ranked on its own: all stays of one
+    length share a rank, which follows from the histogram.
     """
     counts = materialize(_known_stays(discharges, "facility_id"))
     procedure = Window.partitionBy(_PROCEDURE)
@@ -90,24 +91,49 @@ def kruskal_wallis_by_procedure(discharges: DataFrame) -> DataFrame:
     from_middle = shorter + (weight - F.sum(weight).over(procedure)) / 2
     lengths = counts.groupBy(_PROCEDURE, "days").agg(F.sum(weight).alias("rows"))
     ranks = materialize(lengths.select(_PROCEDURE, "days", from_middle.alias("rank")))
-    statistic = (F.sum("stays") - 1) * F.try_divide(F.sum("between"), F.sum("total"))
     return (
         lookup_join(counts, ranks, [_PROCEDURE, "days"])
         .groupBy(_PROCEDURE, "facility_id")
         .agg(
             F.sum(weight).alias("stays"),
-            (F.sum(weight * rank) ** 2 / F.sum(weight)).alias("between"),
-            F.sum(weight * rank * rank).alias("total"),
-        )
-        .groupBy(_PROCEDURE)
-        .agg(
-            F.sum("stays").alias("stays"),
-            F.count("*").alias("facilities"),
-            F.when(F.count("*") > 1, zero_below(statistic, 1e-9)).alias("h_statistic"),
+            F.sum(weight * rank).alias("rank_sum"),
+            F.sum(weight * rank * rank).alias("rank_squares"),
         )
     )
 
 
+def kruskal_wallis_by_procedure(discharges: DataFrame) -> DataFrame:
+    """The Kruskal-Wallis statistic of days between the facilities of each procedure, corrected for ties."""
+    between = F.sum(F.col("rank_sum") ** 2 / F.col("stays"))
+    statistic = (F.sum("stays") - 1) * F.try_divide(between, F.sum("rank_squares"))
+    by_procedure = _rank_sums(discharges).groupBy(_PROCEDURE)
+    return by_procedure.agg(
+        F.sum("stays").alias("stays"),
+        F.count("*").alias("facilities"),
+        F.when(F.count("*") > 1, zero_below(statistic, 1e-9)).alias("h_statistic"),
+    )
+
+
+def contrast_programs(discharges: DataFrame) -> DataFrame:
+    """The Mann-Whitney test of each facility's days against those of all others that perform the procedure.
+
+    ``longer_share`` is the chance that a stay there is longer than one elsewhere, a tie counting half, and ``z_score``
+    how many standard errors that lies from 0.5. Both are null for a procedure's only facility.
+    """
+    totals = [F.sum("stays").alias("all_stays"), F.sum("rank_squares").alias("all_squares")]
+    stays, all_stays = F.col("stays"), F.col("all_stays")
+    comparisons = stays.cast("double") * (all_stays - stays)
+    variance = F.try_divide(comparisons * F.col("all_squares") / all_stays, all_stays - 1)
+    return with_group_totals(materialize(_rank_sums(discharges)), [_PROCEDURE], *totals).select(
+        _PROCEDURE,
+        "facility_id",
+        "stays",
+        (all_stays - stays).alias("other_stays"),
+        (0.5 + F.try_divide("rank_sum", comparisons)).alias("longer_share"),
+        F.try_divide("rank_sum", F.sqrt(variance)).alias("z_score"),
+    )
+
+
 def procedure_cohorts_by_facility(spark: SparkSession, data_dir: str, years: Sequence[int] | None = None) -> DataFrame:
     """Compare each facility's share, deaths and stay with the whole cohort's, for every procedure."""
     return compare_with_cohorts(read_discharges(spark, data_dir, years))
@@ -121,3 +147,8 @@ def procedure_stay_trend(spark: SparkSession, data_dir: str, years: Sequence[int
 def procedure_program_differences(spark: SparkSession, data_dir: str, years: Sequence[int] | None = None) -> DataFrame:
     """Quantify for every procedure whether length of stay differs between the facilities that perform it."""
     return kruskal_wallis_by_procedure(read_discharges(spark, data_dir, years))
+
+
+def procedure_program_contrasts(spark: SparkSession, data_dir: str, years: Sequence[int] | None = None) -> DataFrame:
+    """Show for every procedure which facilities keep their patients longer or shorter than the others do."""
+    return contrast_programs(read_discharges(spark, data_dir, years))

@@ -1,12 +1 @@
-WITH RECURSIVE named AS (
-    SELECT facility_id AS id, nullif(facility_name, '') AS name, count(*) AS stays
-    FROM discharges WHERE facility_id IS NOT NULL GROUP BY ALL
-),
-reached(facility_id, id) AS (
-    SELECT DISTINCT id, id FROM named
-    UNION
-    SELECT facility_id, b.id FROM reached JOIN named a USING (id) JOIN named b ON a.name = b.name
-)
-SELECT facility_id, min(id) AS group_id, count(DISTINCT id) AS group_ids, count(DISTINCT name) AS group_names,
-    sum(stays)::BIGINT AS group_stays
-FROM reached JOIN named USING (id) GROUP BY ALL
+SELECT * FROM facility_identity

@@ -20,6 +20,7 @@ from staymix.plans.prescribers.claims import (
     STATE,
     claim_totals,
     generic_claims,
+    in_matrix_order,
     pooled_mixes,
 )
 from staymix.plans.prescribers.profiles import TOP_GENERICS
@@ -91,6 +92,21 @@ def compare_with_usual_mixes(mixes: DataFrame) -> DataFrame:
     )
 
 
+def shrink_distance_matrix(mixes: DataFrame, pixels: int) -> DataFrame:
+    """The distance matrix in specialty order, averaged down to at most ``pixels`` rows and columns.
+
+    Specialties that prescribe alike show as dark squares along the diagonal. The matrix is symmetric, so only the
+    half with ``pixel_row`` not above ``pixel_column`` is given. A prescriber's distance to themselves is left out.
+    """
+    placed = in_matrix_order(mixes.withColumnsRenamed(MIX_NAMES).select("npi", "specialty_desc"))
+    pixel = F.expr(f"matrix_position * {pixels} div {max(pixels, mixes.count())}")
+    relabelled = mixes.drop("label").join(placed.select("npi", pixel.cast("string")).toDF("id", "label"), "id")
+    ends = [F.col(label).cast("int") for label in _PAIR_NAMES]
+    return mean_label_distances(materialize(relabelled)).select(
+        F.least(*ends).alias("pixel_row"), F.greatest(*ends).alias("pixel_column"), "pairs", "mean_distance"
+    )
+
+
 def specialty_drug_count_boxes(
     spark: SparkSession,
     data_dir: str,
@@ -126,6 +142,13 @@ def specialty_distance_heatmap(spark: SparkSession, data_dir: str, state: str =
     return mean_label_distances(mixes).withColumnsRenamed(_PAIR_NAMES)
 
 
+def distance_matrix_picture(
+    spark: SparkSession, data_dir: str, state: str = DEFAULT_STATE, pixels: int = 48
+) -> DataFrame:
+    """Give the pixels of a picture of one state's distance matrix, which shows structure within specialties too."""
+    return shrink_distance_matrix(pooled_mixes(read_prescriptions(spark, data_dir, [state])), pixels)
+
+
 def approx_specialty_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the mean distance for every pair of specialties over the whole country."""
     return estimate_label_distances(pooled_mixes(read_prescriptions(spark, data_dir))).withColumnsRenamed(_PAIR_NAMES)

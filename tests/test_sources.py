@@ -1,6 +1,7 @@
 import csv
 import io
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from hypothesis import given, settings
@@ -12,7 +13,7 @@ from staymix.sources.files import read_csv, write_csv
 from staymix.sources.json_pages import latest_records, page_records
 from staymix.sources.store import PartitionStore
 from staymix.sources.versions import Versions
-from staymix.sources.workspace import materialize
+from staymix.sources.workspace import materialize, shared_root
 from tests.odd_tables import AWKWARD, MULTI_LINE, page
 from tests.support import files_under, rows_of
 
@@ -85,6 +86,12 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(name.startswith(shared) for name in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_cluster_is_never_given_a_local_scratch_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_root(SimpleNamespace(conf={}, sparkContext=context))
+
+
 def test_a_failed_write_leaves_the_earlier_version_current(spark, tmp_path):
     versions = Versions(spark, str(tmp_path))
     assert versions.latest() is None

@@ -1,6 +1,8 @@
 """Streams that are fed out of order, crash between their writes and are restarted must still end up right."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 
 from staymix.definitions import sql_definitions
 from staymix.jobs import all_jobs
+from staymix.streaming.aggregates import stream_facility_mortality
 from staymix.streaming.corrections import stream_corrected_drg_profile
 from staymix.streaming.feed import Feed
 from staymix.streaming.upserts import UpsertTable
@@ -62,6 +65,25 @@ def test_totals_are_current_after_each_delivery(spark, tmp_path):
     assert deliver(update(4, 6, stay("a"))) == [(7, 2, 6)]
 
 
+def test_a_running_stream_can_be_read_while_files_keep_arriving(spark, tmp_path):
+    feed = Feed(str(tmp_path / "feed"), every_seconds=1)
+    current = UpsertTable(spark, str(tmp_path / "current"), ["discharge_year", "facility_id"])
+    (tmp_path / "feed").mkdir()
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream_facility_mortality, spark, str(tmp_path), str(tmp_path), feed)
+        try:
+            for batch_id in range(2):
+                write_rows(tmp_path / "arriving.parquet", "discharges", [stay(str(batch_id))])
+                (tmp_path / "arriving.parquet").rename(tmp_path / "feed" / f"{batch_id}.parquet")
+                deadline = time.monotonic() + 120
+                while not (current.has_batch(batch_id) or running.done()) and time.monotonic() < deadline:
+                    time.sleep(0.2)
+                assert current.read().first().discharge_count == batch_id + 1
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+
+
 def test_compaction_keeps_the_rows_and_limits_what_is_read(spark, tmp_path):
     def changes(batch_id):
         return spark.range(batch_id, batch_id + 2, numPartitions=1).withColumn("batch", F.lit(batch_id))
