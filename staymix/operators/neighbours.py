@@ -20,6 +20,9 @@ _CALIBRATION_QUERIES = 1000
 # Among so few blocks an exact search costs less than calibrating an approximate one.
 _FEW_BLOCKS = 6
 
+# A tile that lists pairs may have to list all of its pairs, so it is kept smaller than one that reduces them.
+_PAIR_BLOCK_ROWS = 640
+
 
 def nearest_neighbours(
     mixes: DataFrame, k: int, recall: float | None = None, block_rows: int = BLOCK_ROWS
@@ -61,7 +64,7 @@ def nearest_others(mixes: DataFrame, k: int, block_rows: int = BLOCK_ROWS) -> Da
     return top_k(others, ["id", "scope"], ["rank"], k, "rank")
 
 
-def pairs_within(mixes: DataFrame, radius: float = math.inf, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def pairs_within(mixes: DataFrame, radius: float = math.inf, block_rows: int = _PAIR_BLOCK_ROWS) -> DataFrame:
     """Every pair of one scope that is at most ``radius`` apart.
 
     Gives ``scope``, ``id_a`` below ``id_b``, ``distance`` and the number of ``shared`` features.
