@@ -8,13 +8,13 @@ import inspect
 import logging
 import types
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
-from staymix.jobs import all_jobs
+from staymix.jobs import Job, all_jobs
 from staymix.session import build_session
 from staymix.sources.files import write_csv
 
@@ -67,11 +67,11 @@ def _arguments(function: Callable, given: argparse.Namespace) -> dict:
     return arguments
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     """A parser with one sub-command per job."""
-    parser = argparse.ArgumentParser(prog="staymix", description="Spark jobs for discharge and prescription data.")
+    parser = argparse.ArgumentParser(prog="staymix", description="Run a Spark job on a folder of tables.")
     commands = parser.add_subparsers(title="jobs", metavar="job", required=True)
-    for name, job in all_jobs().items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job).replace("``", "").replace("%", "%%")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
@@ -91,9 +91,9 @@ def _write_result(result: DataFrame, path: str, file_format: str) -> None:
         result.write.format(file_format).save(path)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run the job that the command line names."""
-    given = build_parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    """Run the job that the command line names, out of ``jobs`` or else the health jobs."""
+    given = build_parser(jobs or all_jobs()).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("staymix").setLevel(logging.INFO)
     spark = build_session(f"staymix {given.job.__name__}", given.master)

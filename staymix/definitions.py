@@ -11,8 +11,9 @@ from pathlib import Path
 _PACKAGE = Path(__file__).parent
 
 
-def sql_definitions(folder: Path = _PACKAGE) -> dict[str, str]:
-    """The statements under ``folder`` by job name, each made complete with the terms that they share."""
+def sql_definitions(*folders: Path) -> dict[str, str]:
+    """The statements of the health jobs, or those under ``folders``, by name and with the terms that they share."""
+    folders = folders or (_PACKAGE / "plans", _PACKAGE / "streaming")
     terms = (_PACKAGE / "shared_terms.sql").read_text(encoding="utf-8")
-    files = sorted(folder.glob("**/sql/*.sql"))
+    files = sorted(file for folder in folders for file in folder.glob("**/sql/*.sql"))
     return {file.stem: f"{terms}SELECT * FROM (\n{file.read_text(encoding='utf-8')})" for file in files}

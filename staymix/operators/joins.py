@@ -44,17 +44,18 @@ def lookup_join(
     shuffled at all. Otherwise only its rows for the most frequent keys are broadcast. ``how`` is as for
     :func:`null_safe_join`.
     """
-    if _bytes_in_memory(lookup) <= broadcast_bytes:
+    if fits_broadcast(lookup, broadcast_bytes):
         return null_safe_join(facts, F.broadcast(lookup), keys, how)
     return _split_join(facts, lookup, keys, how, broadcast_bytes)
 
 
-def _bytes_in_memory(rows: DataFrame) -> int:
+def fits_broadcast(rows: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> bool:
+    """Measure a table, and tell whether it takes at most ``broadcast_bytes`` of memory."""
     size = F.lit(8 * (len(rows.columns) + 2)).cast("long")
     for field in rows.schema:
         if not isinstance(field.dataType, NumericType):
             size += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
-    return rows.agg(F.sum(size)).first()[0] or 0
+    return (rows.agg(F.sum(size)).first()[0] or 0) <= broadcast_bytes
 
 
 def _split_join(
@@ -72,7 +73,7 @@ def _split_join(
         return null_safe_join(facts, lookup, keys, how)
 
     def if_small(rows: DataFrame) -> DataFrame:
-        return F.broadcast(rows) if _bytes_in_memory(rows) <= broadcast_bytes else rows
+        return F.broadcast(rows) if fits_broadcast(rows, broadcast_bytes) else rows
 
     frequent = if_small(frequent)
     their_rows = if_small(materialize(null_safe_join(lookup, frequent, keys, "left_semi")))

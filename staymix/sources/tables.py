@@ -40,15 +40,15 @@ def read_prescriptions(spark: SparkSession, data_dir: str, states: Sequence[str]
 
 def read_portal_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the portal's responses."""
-    return _for_all_cores(read_table(spark, data_dir, "portal_pages"), "response_id")
+    return for_all_cores(read_table(spark, data_dir, "portal_pages"), "response_id")
 
 
 def read_saved_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the lines of the saved CSV files."""
-    return _for_all_cores(read_table(spark, data_dir, "saved_extracts"), "facility_id", "line_no")
+    return for_all_cores(read_table(spark, data_dir, "saved_extracts"), "facility_id", "line_no")
 
 
-def _for_all_cores(unparsed: DataFrame, *keys: str) -> DataFrame:
+def for_all_cores(unparsed: DataFrame, *keys: str) -> DataFrame:
     """Raw text compresses so well that a few file splits can hold a lot of parsing. Those are dealt out first."""
     cores = unparsed.sparkSession.sparkContext.defaultParallelism
     return unparsed.repartition(cores, *keys) if 2 * unparsed.rdd.getNumPartitions() <= cores else unparsed
