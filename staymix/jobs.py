@@ -6,6 +6,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -20,12 +21,16 @@ def _is_job(function: Callable) -> bool:
     return "spark" in parameters and has_folder and not function.__name__.startswith("_")
 
 
+def jobs_of(module: ModuleType) -> dict[str, Job]:
+    """The jobs that a module defines, by name."""
+    functions = inspect.getmembers(module, inspect.isfunction)
+    return {name: job for name, job in functions if job.__module__ == module.__name__ and _is_job(job)}
+
+
 def all_jobs() -> dict[str, Job]:
     """The jobs by name, grouped by module."""
     jobs = {}
     for package in (plans, streaming):
         for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
-                if function.__module__ == module.name and _is_job(function):
-                    jobs[name] = function
+            jobs |= jobs_of(importlib.import_module(module.name))
     return jobs
