@@ -10,8 +10,14 @@ from pyspark.sql import functions as F
 from staymix.llm.decontamination import LeakCriteria, find_leaks
 from staymix.llm.license_templates import BASE_PHRASES
 from staymix.llm.licenses import scan_licenses
-from staymix.llm.tables import read_documents, read_table, tokenizer_file
+from staymix.llm.lm_scoring import score_documents
+from staymix.llm.near_duplicates import Likeness, near_duplicate_classes
+from staymix.llm.quality import MAX_TRAINING_ROWS, score_quality
+from staymix.llm.sentence_pieces import encode_pieces
+from staymix.llm.tables import PIECE_MODEL, read_documents, read_table, tokenizer_file
+from staymix.llm.token_counts import count_tokens
 from staymix.llm.token_records import read_token_records, write_token_records
+from staymix.llm.top_k_search import quantised, search_top_k
 from staymix.llm.url_filter import ALLOW, BLOCK, judge_urls
 from staymix.sources.versions import new_run
 
@@ -85,3 +91,59 @@ def export_token_records(
         (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.crc32("token_ids").alias("ids_crc32"),
     )
+
+
+def document_token_counts(
+    spark: SparkSession, data_dir: str, tokenizer: str = "byte_bpe_50k.json", context_tokens: int = 1024
+) -> DataFrame:
+    """Count the bytes and tokens of each document, and tell whether it exceeds a model's context."""
+    return count_tokens(read_documents(spark, data_dir), tokenizer_file(tokenizer)).select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        "n_tokens",
+        (F.col("n_tokens") > context_tokens).alias("over_limit"),
+    )
+
+
+def language_model_scores(
+    spark: SparkSession, data_dir: str, folds: int = 7, held_out_fold: int = 2, depth: int = 3
+) -> DataFrame:
+    """Score every document by a byte-level language model that is learnt from all but one fold of them.
+
+    A document's fold is the CRC-32 of its id as text, modulo ``folds``.
+    """
+    fold = F.crc32(F.col("doc_id").cast("string")) % folds
+    return score_documents(read_documents(spark, data_dir), fold == held_out_fold, depth)
+
+
+def document_quality(
+    spark: SparkSession, data_dir: str, threshold: float = 0.5, max_training_rows: int = MAX_TRAINING_ROWS
+) -> DataFrame:
+    """Estimate each document's quality from its text and its site, and decide whether to keep it.
+
+    Documents carry no URL, so their source stands for the host and their language for the path on it.
+    """
+    docs, labels = read_documents(spark, data_dir), read_table(spark, data_dir, "labels")
+    return score_quality(docs, labels, F.col("source"), F.col("lang"), threshold, max_training_rows)
+
+
+def nearest_embeddings(
+    spark: SparkSession, data_dir: str, k: int = 10, query_every: int = 100, scale: int = 1024
+) -> DataFrame:
+    """Find the embeddings with the highest inner product for each one whose id is divisible by ``query_every``.
+
+    Components are multiplied by ``scale`` and rounded down, which makes the scores exact integers.
+    """
+    vectors = quantised(read_table(spark, data_dir, "embeddings"), scale)
+    return search_top_k(vectors, vectors.where(F.col("vec_id") % query_every == 0), k)
+
+
+def document_pieces(spark: SparkSession, data_dir: str, model: str = PIECE_MODEL) -> DataFrame:
+    """Encode each document as SentencePiece ids, and tell whether they decode to its text again."""
+    encoded = encode_pieces(read_documents(spark, data_dir), tokenizer_file(model))
+    return encoded.select("doc_id", F.size("piece_ids").alias("n_pieces"), "round_trip", "piece_ids")
+
+
+def duplicate_classes(spark: SparkSession, data_dir: str, likeness: Likeness = Likeness()) -> DataFrame:
+    """Group the documents into classes of copies and near copies, and choose one of each to keep."""
+    return near_duplicate_classes(read_documents(spark, data_dir), likeness)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staymix.sources.tables import for_all_cores
 
+PIECE_MODEL = "piece_bpe_32k.model"
 SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
     "labels": "doc_id long, quality int, toxic int",

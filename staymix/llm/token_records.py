@@ -45,7 +45,7 @@ from staymix.sources.workspace import materialize
 
 _LENGTH_BYTES, _CHECKSUM_BYTES = 8, 4
 _MASK_DELTA = 0xA282EAD8
-_WORDS_PER_CALL = 4096
+_WORDS_PER_CALL = 64
 _SPACING_PROBE = " One  two's\t3.\n\n(four) \r\n"
 _PLACES = pa.schema(
     {
@@ -104,10 +104,10 @@ class _Encoder:
     def _ids(self, texts: list[str]) -> list[list[int]]:
         return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _encode_words(self, words: list[bytes]) -> Iterator[bytes]:
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            for ids in self._ids([word.decode() for word in words[start : start + _WORDS_PER_CALL]]):
-                yield array("i", ids).tobytes()
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        texts = as_list(words.cast(pa.large_string()))
+        calls = (self._ids(texts[start : start + _WORDS_PER_CALL]) for start in range(0, len(texts), _WORDS_PER_CALL))
+        return pa.array((array("i", ids).tobytes() for call in calls for ids in call), pa.large_binary())
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         if self._cache:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from staymix.llm.bloom import MAX_BLOCKS, BloomFilter
 from staymix.llm.windows import lower_ascii
 from staymix.operators.joins import lookup_join
+from staymix.operators.projections import evaluate_once
 from staymix.sources.workspace import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -57,10 +58,15 @@ def _longest_rule(host: Column, path: Column, rules: Mapping[str, str]) -> Colum
     return F.coalesce(*fitting, F.lit(None).cast("string"))
 
 
+def _with_canonical_url(rows: DataFrame) -> DataFrame:
+    return evaluate_once(rows, "canonical_url", canonical_url(F.col("url")))
+
+
 def _mark_listed(rows: DataFrame, blocklist: DataFrame, max_filter_blocks: int) -> DataFrame:
     """Add ``listed``. Rows that the Bloom filter rules out stay where they are; only the others meet the list."""
-    listed = materialize(blocklist.select(canonical_url(F.col("url")).alias("canonical_url")).distinct()).dropna()
-    probed = BloomFilter.of(listed, "canonical_url", max_blocks=max_filter_blocks).probe(rows, "canonical_url", "listed")
+    listed = materialize(_with_canonical_url(blocklist.select("url")).select("canonical_url").distinct().dropna())
+    screen = BloomFilter.of(listed, "canonical_url", max_blocks=max_filter_blocks)
+    probed = screen.probe(rows, "canonical_url", "listed")
     possible = probed.where("listed").drop("listed")
     confirmed = possible.select("canonical_url").distinct().join(listed.hint("shuffle_hash"), "canonical_url")
     checked = lookup_join(possible, materialize(confirmed.withColumn("listed", F.lit(True))), ["canonical_url"], "left")
@@ -81,14 +87,9 @@ def judge_urls(
     """
     if not set(rules.values()) <= {ALLOW, BLOCK}:
         raise ValueError(f"A rule's verdict must be {ALLOW} or {BLOCK}.")
-    url = F.col("url")
-    rows = pages.drop(*_RESULT).select(
-        F.struct("*").alias("page"),
-        lower_ascii(_part(url, 1)).alias("host"),
-        _part(url, 2).alias("path"),
-        canonical_url(url).alias("canonical_url"),
-    )
-    rows = _mark_listed(rows, blocklist, max_filter_blocks)
+    rows = pages.drop(*_RESULT).select(F.struct("*").alias("page"), "url")
+    rows = _mark_listed(_with_canonical_url(rows), blocklist, max_filter_blocks)
+    rows = rows.withColumns({"host": lower_ascii(_part(F.col("url"), 1)), "path": _part(F.col("url"), 2)})
     rows = rows.withColumn("rule", _longest_rule(F.col("host"), F.col("path"), rules))
     blocking = [rule for rule, verdict in rules.items() if verdict == BLOCK]
     is_blocked = F.when(F.col("rule").isNull(), F.col("listed")).otherwise(F.col("rule").isin(blocking))

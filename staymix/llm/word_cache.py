@@ -2,46 +2,41 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 
-from staymix.llm.batches import as_list, flat_bytes
+from staymix.llm.batches import flat_bytes
 
-# Larger slices repeat more of their words.
+# Every slice hashes the known words anew, so slices should hold about as many words as the cache.
 WORD_SLICE_BYTES = 4 << 20
-_ENTRY_BYTES = 120
 
 
 class WordCache:
-    """Remembers the token ids of words within about ``max_bytes``.
+    """Remembers the token ids of the most used words, within ``max_bytes``.
 
-    ``encode_words`` gets different words in sorted order, and gives the ids of each as packed 32-bit integers.
+    ``encode_words`` gets different words, and gives the ids of each as a binary of 32-bit integers.
     """
 
-    def __init__(self, encode_words: Callable[[list[bytes]], Iterable[bytes]], max_bytes: int = 96 << 20):
+    def __init__(self, encode_words: Callable[[pa.Array], pa.Array], max_bytes: int = 32 << 20):
         self._encode_words = encode_words
         self._max_bytes = max_bytes
-        self._known: dict[bytes, bytes] = {}
-        self._bytes = 0
+        self._words = self._ids = pa.array([], pa.large_binary())
+        self._uses = np.empty(0, np.int64)
 
     def encode(self, words: pa.Array, text_offsets: np.ndarray) -> pa.ListArray:
         """The ids of each text, given the words of all texts and where those of each begin."""
-        coded = words.dictionary_encode()
-        different = as_list(coded.dictionary)
-        new = sorted(word for word in different if word not in self._known)
-        for word, ids in zip(new, self._encode_words(new), strict=True):
-            self._known[word] = ids
-            self._bytes += _ENTRY_BYTES + len(word) + len(ids)
-        packed = pa.array([self._known[word] for word in different], pa.large_binary())
+        known = len(self._words)
+        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
+        slots, self._words = coded.indices[known:], coded.dictionary
+        self._ids = pa.concat_arrays([self._ids, self._encode_words(self._words[known:])])
+        self._uses = np.bincount(slots, minlength=len(self._words)) + np.pad(self._uses, (0, len(self._words) - known))
+        ids, offsets = flat_bytes(self._ids.take(slots))
         self._make_room()
-        ids, offsets = flat_bytes(packed.take(coded.indices))
         return pa.ListArray.from_arrays(pa.array(offsets[text_offsets] // 4, pa.int32()), ids.view(np.int32))
 
     def _make_room(self) -> None:
-        """Frequent words turn up early, so the latest arrivals are the ones to forget."""
-        if self._bytes > self._max_bytes:
-            while self._bytes > 0.75 * self._max_bytes:
-                word, ids = self._known.popitem()
-                self._bytes -= _ENTRY_BYTES + len(word) + len(ids)
+        while len(self._words) and self._words.nbytes + self._ids.nbytes > self._max_bytes:
+            kept = np.sort(np.argsort(-self._uses)[: len(self._uses) * 3 // 4])
+            self._words, self._ids, self._uses = self._words.take(kept), self._ids.take(kept), self._uses[kept]
