@@ -62,7 +62,7 @@ def _ancestors(nodes: np.ndarray, depth: int) -> np.ndarray:
 
 
 class _Subtrees:
-    """The levels from the leaves up to depth 1 for some grams, which include all that share their last context bytes."""
+    """The levels from the leaves up to depth 1 for all the grams of some subtrees."""
 
     def __init__(self, grams: np.ndarray, counts: np.ndarray, depth: int):
         shifts = np.arange(7, -1, -1)

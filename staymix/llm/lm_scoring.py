@@ -120,7 +120,7 @@ def _count_block(pages: list[pa.RecordBatch], depth: int) -> Iterator[dict[str,
 
 
 def _score_block(packed: pa.Table, model: pa.Table, depth: int) -> pa.Table:
-    """``model`` has a ``key`` and ``value`` per row: a gram and its log probability, or a negated slot and its count."""
+    """A ``key`` and ``value`` of ``model`` are a gram and its log probability, or an inverted slot and its count."""
     pages = [_unpack(page) for page in packed.sort_by("slot")["page"]]
     keys, values = model["key"].to_numpy(), model["value"].to_numpy()
     word_counts = np.empty(np.count_nonzero(keys < 0))
@@ -188,8 +188,8 @@ def score_documents(docs: DataFrame, held_out: Column, depth: int = 3, block_byt
     def score(packed: pa.Table, model: pa.Table) -> pa.Table:
         return _score_block(packed, model, depth)
 
-    scores = pages.groupBy("page_block").cogroup(shares.groupBy("block")).applyInArrow(score, from_arrow_schema(_SCORES))
-    return scores.select(
+    by_block = pages.groupBy("page_block").cogroup(shares.groupBy("block"))
+    return by_block.applyInArrow(score, from_arrow_schema(_SCORES)).select(
         "doc_id",
         "held_out",
         "n_tokens",

@@ -35,7 +35,7 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def shingles_of(words: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every run of ``width`` words, and their offsets. A shorter text, even an empty one, is one shingle."""
+    """The hash of every run of ``width`` words, and their offsets. A shorter text, even if empty, is one shingle."""
     missing = np.maximum(width - np.diff(offsets), 0)
     padded = np.insert(words.astype(np.uint64), np.repeat(offsets[1:], missing), 0)
     offsets = offsets + offsets_of(missing)

@@ -1,6 +1,6 @@
 """Exact top-k search by inner product with block-at-a-time pruning.
 
-The method is that of Mallia, Suel and Tonellotto, "Faster Learned Sparse Retrieval with Block-Max Pruning" (SIGIR 2024).
+The method is from Mallia, Suel and Tonellotto, "Faster Learned Sparse Retrieval with Block-Max Pruning" (2024).
 Vectors with neighbouring ids form blocks. Each dimension gives two terms, one per sign, and a block knows the maximum
 of each. Summed with a query's weights, these bound the score of every vector of the block. A query takes the blocks in
 descending order of their bounds, scores each through its forward index, and stops when a bound falls below its kth
@@ -15,6 +15,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -91,7 +92,7 @@ class BlockIndex:
 
 
 def _search_tile(shard: pa.Table, batch: pa.Table, k: int, block_rows: int) -> pa.Table:
-    dimensions = max(side["vector"].combine_chunks().value_lengths().to_numpy().max(initial=0) for side in (shard, batch))
+    dimensions = max(pc.max(pc.list_value_length(side["vector"])).as_py() for side in (shard, batch))
     index = BlockIndex(shard["vec_id"].to_numpy(), _matrix(shard["vector"], dimensions), block_rows)
     queries = zip(_matrix(batch["vector"], dimensions), batch["query_id"].to_numpy())
     ids, scores = zip(*(index.search(query, k, query_id) for query, query_id in queries))
