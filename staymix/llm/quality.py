@@ -87,6 +87,14 @@ def _logistic(logit: Column) -> Column:
     return (1 + F.tanh(logit / 2)) / 2
 
 
+def _training_sample(labelled: DataFrame, max_rows: int) -> pa.Table:
+    """The different rows with the smallest hashes. Those that cannot be among them never leave their task."""
+    different = labelled.dropDuplicates(list(ROW_KEY))
+    draw = F.shiftrightunsigned(F.xxhash64(*ROW_KEY), 1) / 2.0**63
+    candidates = different.where(draw * different.count() <= 2 * max_rows + 100)
+    return candidates.orderBy(draw).limit(max_rows).select("features", "label").toArrow()
+
+
 def _with_evidence(docs: DataFrame, labels: DataFrame, sites: Sequence[Column], max_training_rows: int) -> DataFrame:
     """A stored row per document, with its ``evidence`` and its ``outcome``: the label, or else the predicted one."""
     features = map_texts(text_features, "array<double>").alias("features")
@@ -96,8 +104,7 @@ def _with_evidence(docs: DataFrame, labels: DataFrame, sites: Sequence[Column],
     measured = lookup_join(measured, materialize(verdicts.withColumn("label", F.round("label"))), ["doc_id"], "left")
     measured = materialize(measured)
 
-    labelled = measured.where("has_words").dropna(subset="label")
-    sample = labelled.orderBy(F.xxhash64(*ROW_KEY)).limit(max_training_rows).select("features", "label").toArrow()
+    sample = _training_sample(measured.where("has_words").dropna(subset="label"), max_training_rows)
     is_good = sample["label"].to_numpy() > 0
     prior_logit = math.log((is_good.sum() + 1) / ((~is_good).sum() + 1))
     classifier = _Classifier.fit(_matrix(sample["features"].combine_chunks()), is_good, prior_logit)
