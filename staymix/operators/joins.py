@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from staymix.session import task_count
+from staymix.session import tasks_for
 from staymix.sources.workspace import materialize
 
 BROADCAST_BYTES = 64 * 1024 * 1024
@@ -49,6 +49,11 @@ def lookup_join(
     return _split_join(facts, lookup, keys, how, broadcast_bytes)
 
 
+def broadcast_if_small(rows: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Mark a stored table for broadcast if it fits. That is all a join needs where no key can be frequent."""
+    return F.broadcast(rows) if fits_broadcast(rows, broadcast_bytes) else rows
+
+
 def fits_broadcast(rows: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> bool:
     """Measure a table, and tell whether it takes at most ``broadcast_bytes`` of memory."""
     size = F.lit(8 * (len(rows.columns) + 2)).cast("long")
@@ -66,17 +71,14 @@ def _split_join(
     A sample finds the frequent keys. It decides only how a row is joined, never whether.
     """
     seen = materialize(facts.select(*keys).sample(_KEY_SAMPLE_FRACTION, seed=0).groupBy(*keys).count())
-    fair_share = (seen.agg(F.sum("count")).first()[0] or 0) / task_count(facts.sparkSession)
+    fair_share = (seen.agg(F.sum("count")).first()[0] or 0) / tasks_for(facts)
     frequent = seen.where(F.col("count") > max(2, fair_share / 4)).orderBy(F.desc("count")).limit(_MAX_FREQUENT_KEYS)
     frequent = materialize(frequent.drop("count"))
     if frequent.isEmpty():
         return null_safe_join(facts, lookup, keys, how)
 
-    def if_small(rows: DataFrame) -> DataFrame:
-        return F.broadcast(rows) if fits_broadcast(rows, broadcast_bytes) else rows
-
-    frequent = if_small(frequent)
-    their_rows = if_small(materialize(null_safe_join(lookup, frequent, keys, "left_semi")))
+    frequent = broadcast_if_small(frequent, broadcast_bytes)
+    their_rows = broadcast_if_small(materialize(null_safe_join(lookup, frequent, keys, "left_semi")), broadcast_bytes)
     in_place = null_safe_join(null_safe_join(facts, frequent, keys, "left_semi"), their_rows, keys, how)
     shuffled = null_safe_join(null_safe_join(facts, frequent, keys, "left_anti"), lookup, keys, how)
     return in_place.unionByName(shuffled)

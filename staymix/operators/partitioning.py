@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from staymix.session import task_count
+from staymix.session import tasks_for
 
 
 def spread_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -16,4 +16,4 @@ def spread_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def deal_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Give each key to one task, and use all cores however few the bytes. For small groups that take much work."""
-    return rows.repartition(task_count(rows.sparkSession), *keys)
+    return rows.repartition(tasks_for(rows), *keys)

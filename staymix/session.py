@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+INPUT_BYTES_PER_TASK = 64 * 1024 * 1024
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -40,13 +42,21 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
                 spark.conf.set(key, value)
 
 
-def task_count(spark: SparkSession) -> int:
-    """Number of tasks for a stage that does much work per byte: one per core, or the shuffle partitions if set higher.
+def task_count(spark: SparkSession, input_bytes: int = 0) -> int:
+    """Number of tasks for a stage that does much work per byte, which adaptive execution would fold into too few.
 
-    Adaptive execution sizes tasks by bytes, and would fold such a stage into too few of them.
+    That is one per core, or more if the shuffle partitions were set higher or the input is too large for so few.
     """
     chosen = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)
-    return max(spark.sparkContext.defaultParallelism, chosen)
+    return max(spark.sparkContext.defaultParallelism, chosen, math.ceil(input_bytes / INPUT_BYTES_PER_TASK))
+
+
+def tasks_for(rows: DataFrame) -> int:
+    """:func:`task_count` for the size of the files that ``rows`` are computed from. This starts no job."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sources = (leaves.apply(index) for index in range(leaves.size()))
+    sizes = {source.relation().sizeInBytes() for source in sources if source.nodeName() == "LogicalRelation"}
+    return task_count(rows.sparkSession, sum(sizes))
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
