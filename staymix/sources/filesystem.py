@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -28,3 +31,15 @@ def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, which appears at once or not at all. Fails if the file exists."""
     files, location = _resolve(spark, path)
     files.create(location, False).close()
+
+
+def settle_text(spark: SparkSession, path: str, text: str) -> str:
+    """Give the contents of a small file, which is first created with ``text``, all at once, if it does not exist."""
+    files, location = _resolve(spark, path)
+    if not files.exists(location):
+        draft = location.suffix(f".{uuid.uuid4().hex}")
+        with closing(files.create(draft, False)) as stream:
+            stream.write(text.encode())
+        files.rename(draft, location)
+    with closing(files.open(location)) as stream:
+        return stream.readAllBytes().decode()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from functools import reduce
 from posixpath import basename
@@ -13,9 +14,14 @@ from pyspark.sql.types import StructType
 from staymix.operators.bounded import collect_bounded
 from staymix.operators.joins import lookup_join
 from staymix.sources.files import empty_table, partition_path
+from staymix.sources.filesystem import settle_text
 from staymix.sources.versions import Versions
 
 
+class IncompatibleStore(ValueError):
+    """A folder holds a store with other columns or keys than the job needs."""
+
+
 class PartitionStore:
     """Rows grouped into partitions by non-null ``keys``, the first of which has few values, such as a year.
 
@@ -24,7 +30,7 @@ class PartitionStore:
     read. Spark's dynamic partition overwrite cannot promise that, and cannot remove a partition either.
 
     ``folder_keys`` are the keys that get folders, by default all. Name fewer when partitions are small, so that
-    many share a file.
+    many share a file. Columns and keys are recorded when a store is first opened, and must be the same from then on.
     """
 
     def __init__(
@@ -42,6 +48,9 @@ class PartitionStore:
         self._versions = Versions(spark, root)
         self._index_schema = StructType([schema[key] for key in keys]).add("rows", "long").add("version", "string")
         self._scans: dict[str, DataFrame] = {}
+        layout = json.dumps({"columns": schema.simpleString(), "keys": self.keys, "folder_keys": self._folder_keys})
+        if (found := settle_text(spark, f"{root}/_layout.json", layout)) != layout:
+            raise IncompatibleStore(f"{root} holds {found}, but {layout} is needed. Choose another folder.")
 
     def exists(self) -> bool:
         """Whether anything was ever committed."""

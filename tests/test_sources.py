@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from staymix.sources.csv_lines import extract_records, join_fields, split_fields
 from staymix.sources.files import read_csv, write_csv
 from staymix.sources.json_pages import latest_records, page_records
-from staymix.sources.store import PartitionStore
+from staymix.sources.store import IncompatibleStore, PartitionStore
 from staymix.sources.versions import Versions
 from staymix.sources.workspace import materialize, shared_root
 from tests.odd_tables import AWKWARD, MULTI_LINE, page
@@ -123,3 +123,11 @@ def test_a_store_replaces_keeps_and_removes_whole_partitions(spark, tmp_path, fo
     assert rows_of(store.missing(rows((1, 2, "x"), (2, 1, "x")))) == [(2, 1, "x")]
     assert earlier.count() == 4
     assert untouched.items() <= files_under(tmp_path).items()
+
+
+def test_a_store_refuses_other_columns_or_keys(spark, tmp_path):
+    schema = spark.createDataFrame([], "year int, site long").schema
+    PartitionStore(spark, str(tmp_path), schema, ["year"])
+    for other in [(schema[:1], ["year"]), (schema, ["year", "site"])]:
+        with pytest.raises(IncompatibleStore):
+            PartitionStore(spark, str(tmp_path), *other)
