@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from staymix.functions.arithmetic import sum_or_zero
 from staymix.functions.stays import stay_days
@@ -29,9 +28,9 @@ YEARS_PER_COMMIT = 3
 log = logging.getLogger(__name__)
 
 
-def stay_store(spark: SparkSession, root: str, schema: StructType = DISCHARGES) -> PartitionStore:
+def stay_store(spark: SparkSession, root: str) -> PartitionStore:
     """The stays kept under a job's folder, with a folder per facility-year."""
-    return PartitionStore(spark, f"{root}/stays", schema, FACILITY_YEAR)
+    return PartitionStore(spark, f"{root}/stays", DISCHARGES, FACILITY_YEAR)
 
 
 def facility_years(stays: DataFrame) -> DataFrame:
@@ -50,23 +49,15 @@ def manifest_key() -> Column:
 
 
 def store_stays(
-    store: PartitionStore,
-    stays: DataFrame,
-    wanted: DataFrame,
-    refresh: bool = False,
-    years_per_commit: int = YEARS_PER_COMMIT,
-    prepare: Callable[[DataFrame], DataFrame] = lambda stays: stays,
+    store: PartitionStore, stays: DataFrame, wanted: DataFrame, years_per_commit: int = YEARS_PER_COMMIT
 ) -> DataFrame:
-    """Copy the ``wanted`` facility-years that the store lacks, or with ``refresh`` all of them, and list these.
-
-    ``prepare`` may add columns. It is applied after the shuffle, so that these need not travel.
-    """
-    pending = materialize(wanted if refresh else store.missing(wanted))
+    """Copy the ``wanted`` facility-years that the store lacks, and list these."""
+    pending = materialize(store.missing(wanted))
     years = distinct_values(pending, "discharge_year")
     for start in range(0, len(years), years_per_commit):
         step = years[start : start + years_per_commit]
         fetched = of_facility_years(only(stays, "discharge_year", step), pending)
-        store.replace(prepare(spread_by(fetched, FACILITY_YEAR)))
+        store.replace(spread_by(fetched, FACILITY_YEAR))
         log.info("Stored the stays of %s.", step)
     return pending
 

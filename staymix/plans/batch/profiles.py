@@ -8,13 +8,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staymix.operators.bounded import distinct_values
 from staymix.operators.crosstab import widen_counts
 from staymix.operators.distributions import percentile_of, total_of
-from staymix.operators.partitioning import deal_by
-from staymix.plans.batch.landing import manifest_key, of_facility_years, stay_store, store_stays
+from staymix.operators.joins import broadcast_if_small, lookup_join
+from staymix.operators.partitioning import deal_by, spread_by
+from staymix.plans.batch.landing import manifest_key, of_facility_years
 from staymix.plans.hospitals.preparation import check_facility_years, prepare_stays
-from staymix.sources.files import partition_path, save_json, save_parquet, write_csv
+from staymix.session import run_together
+from staymix.sources.files import partition_path, write_csv
 from staymix.sources.schemas import FACILITY_YEAR
+from staymix.sources.store import PartitionStore
 from staymix.sources.tables import only, read_discharges
 from staymix.sources.versions import new_run, output_root
 from staymix.sources.workspace import materialize
@@ -34,26 +38,29 @@ _FACILITY_LABEL = "facility_id_with_description"
 _DRG_LABEL = "apr_drg_code_with_description"
 _DAYS = "length_of_stay_number"
 
-log = logging.getLogger(__name__)
+# Folders of CSV files are named by copies of the keys, so that the files keep these columns too.
+_FOLDER_KEYS = dict(zip(["year", "facility"], FACILITY_YEAR))
 
+log = logging.getLogger(__name__)
 
-def profile_by_drg(prepared: DataFrame) -> DataFrame:
-    """Volume, deaths, stay percentiles and case mix per facility, year and DRG, from prepared stays that have days.
 
-    ``breakdown`` counts the stays of each category that occurs. A facility that was renamed during the year gets the
-    label of its first stay.
-    """
-    group = [_DRG_LABEL, *FACILITY_YEAR]
-    dimensions = [_DAYS, *BREAKDOWN_PREFIXES]
-    # One pass counts every dimension on its own. Each resulting row has a value in at most one of them.
-    counts = prepared.groupingSets([[*group, dimension] for dimension in dimensions], *group, *dimensions).agg(
-        F.count("*").alias("rows"), F.count_if("in_hospital_mortality").alias("deaths")
+def _measures_by_drg(prepared: DataFrame) -> DataFrame:
+    """The profiles from one scan, each with all the ``facility_labels`` that its stays have."""
+    group = ["drg_key", *FACILITY_YEAR]
+    dimensions, labels = [_DAYS, *BREAKDOWN_PREFIXES], [_FACILITY_LABEL, _DRG_LABEL]
+    # Every dimension is counted on its own, under a short key. The long labels are just one more such dimension.
+    counts = (
+        prepared.withColumn("drg_key", F.xxhash64(_DRG_LABEL))
+        .groupingSets([[*group, *labels], *([*group, name] for name in dimensions)], *group, *labels, *dimensions)
+        .agg(F.count("*").alias("rows"), F.count_if("in_hospital_mortality").alias("deaths"))
     )
     stays, deaths = (F.sum(F.when(F.col(_DAYS).isNotNull(), F.col(name))) for name in ("rows", "deaths"))
     percentiles = percentile_of(_DAYS, [percent / 100 for percent in PERCENTILES])
     name = F.coalesce(*(F.concat(F.lit(prefix), column) for column, prefix in BREAKDOWN_PREFIXES.items()))
     category = F.when(name.isNotNull(), F.struct(name.alias("name"), F.col("rows").alias("stays")))
     profiles = deal_by(counts, FACILITY_YEAR).groupBy(*group).agg(
+        F.collect_set(_FACILITY_LABEL).alias("facility_labels"),
+        F.max(_DRG_LABEL).alias(_DRG_LABEL),
         stays.alias("number_of_discharges"),
         deaths.alias("in_hospital_mortality_sum"),
         (deaths / stays).alias("in_hospital_mortality_rate"),
@@ -62,41 +69,78 @@ def profile_by_drg(prepared: DataFrame) -> DataFrame:
         *(percentiles[index].alias(f"{_DAYS}_percentile_{percent:02d}th") for index, percent in enumerate(PERCENTILES)),
         F.sort_array(F.collect_list(category)).alias("breakdown"),
     )
-    labels = prepared.groupBy(*FACILITY_YEAR).agg(F.min_by(_FACILITY_LABEL, "row_id").alias(_FACILITY_LABEL))
-    return labels.join(profiles, FACILITY_YEAR)
+    return profiles.drop("drg_key")
 
 
-def run_profiles(discharges: DataFrame, root: str, refresh: bool = False) -> DataFrame:
-    """Profile all usable facility-years of ``discharges``, and return the profiles.
+def profile_by_drg(prepared: DataFrame) -> DataFrame:
+    """Volume, deaths, stay percentiles and case mix per facility, year and DRG, from prepared stays that have days.
+
+    ``breakdown`` counts the stays of each category that occurs. A facility that was renamed during the year gets the
+    label of its first stay; only the stays of such facility-years are read a second time. The result is stored.
+    """
+    profiles = materialize(_measures_by_drg(prepared))
+    seen = profiles.select(*FACILITY_YEAR, F.explode("facility_labels").alias("label"))
+    seen = materialize(seen.groupBy(*FACILITY_YEAR).agg(F.collect_set("label").alias("labels")))
+    labels = seen.where(F.size("labels") == 1).select(*FACILITY_YEAR, F.col("labels")[0].alias(_FACILITY_LABEL))
+    if not (renamed := seen.where(F.size("labels") > 1)).isEmpty():
+        stays = prepared.join(broadcast_if_small(renamed), FACILITY_YEAR, "left_semi")
+        labels = materialize(labels.union(stays.groupBy(*FACILITY_YEAR).agg(F.min_by(_FACILITY_LABEL, "row_id"))))
+    return labels.join(profiles.drop("facility_labels"), FACILITY_YEAR)
+
 
-    Prepared stays are kept under ``root/stays`` and reused by later runs unless ``refresh`` is set. Everything else is
-    computed anew, into a new version under ``root/runs``:
+def publish_profiles(store: PartitionStore, wanted: DataFrame, folder: str) -> DataFrame:
+    """Profile the ``wanted`` facility-years of a store of prepared stays, and write under ``folder``:
 
-    ``rejected``   JSON report of the facility-years that were left out, and why
-    ``summaries``  the profiles, a folder per facility-year
+    ``summaries``  a CSV table per facility-year, with a row per DRG and a count column per category
     ``manifest``   JSON with the places of each facility-year's stays and summary
-    ``combined``   all profiles as one CSV table, with a column per category
+    ``combined``   the summaries of the manifest as one CSV table
+    """
+    profiles = profile_by_drg(lookup_join(store.read(), wanted, store.keys, "left_semi"))
+    wide = widen_counts(profiles, "breakdown")
+    copies = {copy: F.col(key) for copy, key in _FOLDER_KEYS.items()}
+    filed = deal_by(wide, FACILITY_YEAR).withColumns(copies)
+    entries = store.partitions().join(wanted, store.keys, "left_semi").withColumns(copies).select(
+        manifest_key(),
+        *FACILITY_YEAR,
+        F.col("path").alias("detail_path"),
+        partition_path(F.lit(f"{folder}/summaries"), list(_FOLDER_KEYS)).alias("summary_path"),
+    )
+    run_together(
+        store.spark,
+        lambda: write_csv(filed, f"{folder}/summaries", list(_FOLDER_KEYS)),
+        lambda: write_csv(wide, f"{folder}/combined"),
+        lambda: entries.write.json(f"{folder}/manifest"),
+    )
+    return profiles
+
+
+def run_profiles(discharges: DataFrame, root: str, refresh: bool = False) -> DataFrame:
+    """Profile all usable facility-years of ``discharges``, and return the profiles.
+
+    Prepared stays are kept under ``root/prepared_stays``. Unless ``refresh`` is set, a stored facility-year is reused
+    as it is, whatever its rows in the source have become. A new version under ``root/runs`` gets the files of
+    :func:`publish_profiles`, and ``rejected``, a JSON report of the facility-years that were left out, and why.
     """
     spark = discharges.sparkSession
-    store = stay_store(spark, root, prepare_stays(discharges).schema)
+    store = PartitionStore(spark, f"{root}/prepared_stays", prepare_stays(discharges).schema, FACILITY_YEAR)
+    reused = None
+    if store.exists() and not refresh:
+        listed = materialize(discharges.select(*FACILITY_YEAR).distinct())
+        reused = listed.join(store.partitions(), FACILITY_YEAR, "left_semi")
+        unfinished_years = distinct_values(store.missing(listed), "discharge_year")
+        discharges = store.missing(only(discharges, "discharge_year", unfinished_years))
     accepted, rejected = check_facility_years(discharges)
+    if not accepted.isEmpty():
+        # Preparing after the shuffle spares the added columns the journey.
+        store.replace(prepare_stays(spread_by(of_facility_years(discharges, accepted), FACILITY_YEAR)))
     with new_run(spark, f"{root}/runs") as folder:
-        rejected.write.json(f"{folder}/rejected")
-        log.info("Left out %d facility-years; see %s/rejected.", rejected.count(), folder)
-        store_stays(store, discharges, accepted, refresh, prepare=prepare_stays)
-
-        profiles = profile_by_drg(of_facility_years(store.read(), accepted))
-        summaries = save_parquet(deal_by(profiles, FACILITY_YEAR), f"{folder}/summaries", FACILITY_YEAR)
-        places = [
-            F.col("path").alias("detail_path"),
-            partition_path(F.lit(f"{folder}/summaries"), FACILITY_YEAR).alias("summary_path"),
-        ]
-        entries = store.partitions().join(accepted, FACILITY_YEAR).select(manifest_key(), *FACILITY_YEAR, *places)
-        manifest = save_json(entries, f"{folder}/manifest")
-
-        combined = materialize(summaries.join(manifest, FACILITY_YEAR, "left_semi"))
-        write_csv(widen_counts(combined, "breakdown"), f"{folder}/combined")
-    return combined
+        profiles, *_ = run_together(
+            spark,
+            lambda: publish_profiles(store, accepted if reused is None else accepted.union(reused), folder),
+            lambda: rejected.write.json(f"{folder}/rejected"),
+            lambda: log.info("Left out %d facility-years; see %s/rejected.", rejected.count(), folder),
+        )
+    return profiles
 
 
 def facility_drg_profile_table(
@@ -106,7 +150,7 @@ def facility_drg_profile_table(
     discharges = only(read_discharges(spark, data_dir, years), "facility_id", facility_ids)
     accepted, _ = check_facility_years(discharges)
     profiles = profile_by_drg(prepare_stays(of_facility_years(discharges, accepted)))
-    return widen_counts(materialize(profiles), "breakdown")
+    return widen_counts(profiles, "breakdown")
 
 
 def profile_all_facilities(

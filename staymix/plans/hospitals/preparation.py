@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from staymix.functions.arithmetic import sum_or_zero
 from staymix.functions.labels import code_label
 from staymix.functions.stays import died, stay_days
-from staymix.operators.joins import lookup_join, null_safe_join
+from staymix.operators.joins import lookup_join
 from staymix.sources.schemas import FACILITY_YEAR
 from staymix.sources.tables import read_discharges
 from staymix.sources.versions import new_run
@@ -37,21 +37,24 @@ def _failures() -> dict[str, Column]:
     return dict(sorted(failed.items()))
 
 
-def check_facility_years(discharges: DataFrame) -> tuple[DataFrame, DataFrame]:
+def check_facility_years(discharges: DataFrame, keys: Sequence[str] = FACILITY_YEAR) -> tuple[DataFrame, DataFrame]:
     """The keys of the facility-years whose stays can all be prepared, and a report on the others with ``reasons``.
 
     A facility-year is rejected whole, because rates over only its readable stays would look right and be wrong.
     """
     failures = _failures()
-    reasons = F.array_compact(F.array(*(F.when(F.bool_or(failed), name) for name, failed in failures.items())))
-    bad = (
-        discharges.where(F.greatest(*failures.values()))
-        .groupBy(*FACILITY_YEAR)
-        .agg(F.count("*").alias("bad_stays"), reasons.alias("reasons"), F.min("row_id").alias("first_bad_row_id"))
+    flags = {name: f"bad_{name}" for name in failures}
+    # The minimum of a text makes Spark sort its input, so the good stays are first counted into one row.
+    bad_row_id = F.when(F.greatest(*failures.values()), F.col("row_id")).alias("row_id")
+    counts = discharges.groupBy(*keys, bad_row_id, *(failures[name].alias(flags[name]) for name in flags)).count()
+    checked = counts.groupBy(*keys).agg(
+        F.sum("count").alias("stays"),
+        F.sum(F.when(F.greatest(*flags.values()), F.col("count"))).alias("bad_stays"),
+        F.array_compact(F.array(*(F.when(F.bool_or(flags[name]), name) for name in flags))).alias("reasons"),
+        F.min("row_id").alias("first_bad_row_id"),
     )
-    sizes = discharges.groupBy(*FACILITY_YEAR).agg(F.count("*").alias("stays"))
-    checked, is_good = materialize(null_safe_join(sizes, bad, FACILITY_YEAR, "left")), F.col("bad_stays").isNull()
-    return checked.where(is_good).select(*FACILITY_YEAR), checked.where(~is_good)
+    checked, is_good = materialize(checked), F.col("bad_stays").isNull()
+    return checked.where(is_good).select(*keys), checked.where(~is_good)
 
 
 def column_completeness(discharges: DataFrame) -> DataFrame:
