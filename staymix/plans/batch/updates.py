@@ -1,6 +1,6 @@
 """Applying corrections, late reports and withdrawals to stored stays and to their stored summaries.
 
-An update carries the whole new row. Of a stay's updates only the newest counts, and it is newer than the stored row.
+An update carries the whole new row. Of a stay's updates only the newest counts, and any is newer than the first load.
 """
 
 from __future__ import annotations
@@ -11,17 +11,19 @@ from pyspark.sql.types import StructType
 
 from staymix.operators.bounded import distinct_values
 from staymix.operators.distributions import median_of
-from staymix.operators.joins import lookup_join
+from staymix.operators.joins import broadcast_if_small
 from staymix.operators.projections import having
 from staymix.operators.ranking import first_per_key
 from staymix.plans.batch.landing import facility_years, of_facility_years
 from staymix.plans.hospitals.measures import stay_histogram, stays_and_deaths
-from staymix.sources.schemas import DISCHARGES, FACILITY_YEAR
+from staymix.sources.schemas import DISCHARGE_UPDATES, DISCHARGES, FACILITY_YEAR
 from staymix.sources.store import PartitionStore
 from staymix.sources.tables import only, read_discharges, read_table
 from staymix.sources.versions import output_root
 from staymix.sources.workspace import materialize
 
+_PARTITION = ["discharge_year", "withdrawn"]
+
 
 def newest_updates(updates: DataFrame) -> DataFrame:
     """The last update made to each stay, whenever it arrived. Of two made at once the higher id is the later."""
@@ -29,11 +31,11 @@ def newest_updates(updates: DataFrame) -> DataFrame:
 
 
 def _with_update(stays: DataFrame, newest: DataFrame) -> DataFrame:
-    return lookup_join(stays, newest.select("row_id"), ["row_id"], "left_semi")
+    return stays.join(broadcast_if_small(newest.select("row_id")), "row_id", "left_semi")
 
 
 def _without_update(stays: DataFrame, newest: DataFrame) -> DataFrame:
-    return lookup_join(stays, newest.select("row_id"), ["row_id"], "left_anti")
+    return stays.join(broadcast_if_small(newest.select("row_id")), "row_id", "left_anti")
 
 
 def _reported(newest: DataFrame) -> DataFrame:
@@ -41,23 +43,35 @@ def _reported(newest: DataFrame) -> DataFrame:
 
 
 def yearly_store(spark: SparkSession, root: str) -> PartitionStore:
-    """Stays by year, each with its ``origin``: ``unchanged``, ``replaced`` or ``added`` since the first load."""
-    schema = StructType(list(DISCHARGES)).add("origin", "string")
-    return PartitionStore(spark, f"{root}/stays", schema, ["discharge_year"])
+    """Stays by year, each with its ``origin``: ``unchanged``, ``replaced`` or ``added`` since the first load.
+
+    A row remembers the update that made it, and ``withdrawn`` stays are kept in partitions of their own, so that an
+    older update which arrives later can neither undo a newer one nor revive a stay.
+    """
+    schema = StructType([field for field in DISCHARGE_UPDATES if field.name != "received_at"]).add("origin", "string")
+    return PartitionStore(spark, f"{root}/merged_stays", schema, _PARTITION)
+
+
+def load_stays(store: PartitionStore, discharges: DataFrame) -> None:
+    """Fill a :func:`yearly_store` with stays that no update has touched."""
+    no_update = {name: F.lit(None).cast(store.schema[name].dataType) for name in ("updated_at", "update_id")}
+    store.replace(discharges.withColumns({**no_update, "withdrawn": F.lit(False), "origin": F.lit("unchanged")}))
 
 
 def merge_updates(store: PartitionStore, updates: DataFrame) -> None:
-    """Apply updates to a :func:`yearly_store`, rewriting only the years that lose or gain a row."""
+    """Apply the updates that are newer than a :func:`yearly_store`, rewriting only the partitions that they change."""
     newest, stored = materialize(newest_updates(updates)), store.read()
-    superseded = materialize(_with_update(stored.select("row_id", "discharge_year", "origin"), newest))
-    affected = superseded.select("discharge_year").union(_reported(newest).select("discharge_year")).distinct()
-    years = distinct_values(affected, "discharge_year")
-    if not years:
-        return
-    origin = F.when(F.col("origin").isin("unchanged", "replaced"), "replaced").otherwise("added")
-    incoming = _reported(newest).join(superseded.drop("discharge_year"), "row_id", "left").withColumn("origin", origin)
-    kept = _without_update(only(stored, "discharge_year", years), superseded)
-    store.replace(kept.unionByName(incoming), cleared=affected)
+    known = _with_update(stored, newest)
+    known = known.select("row_id", F.struct("updated_at", "update_id", "origin", *_PARTITION).alias("known"))
+    is_newer = F.struct("updated_at", "update_id") > F.struct("known.updated_at", "known.update_id")
+    origin = F.when(F.col("known.origin").isin("unchanged", "replaced"), "replaced").otherwise("added")
+    incoming = materialize(newest.join(known, "row_id", "left").where(is_newer).withColumn("origin", origin))
+
+    left = having(incoming, "known").select(*(f"known.{key}" for key in _PARTITION))
+    affected = materialize(incoming.select(*_PARTITION).union(left).distinct())
+    if years := distinct_values(affected, "discharge_year"):
+        rewritten = only(stored, "discharge_year", years).join(affected, _PARTITION, "left_semi")
+        store.replace(_without_update(rewritten, incoming).unionByName(incoming.select(*stored.columns)), affected)
 
 
 def summarise_by_drg(stays: DataFrame, recomputed: bool) -> DataFrame:
@@ -83,12 +97,15 @@ def refresh_summaries(store: PartitionStore, discharges: DataFrame, updates: Dat
 
 
 def merge_discharge_updates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge corrections, late reports and withdrawals into the stored stays, which a first run loads."""
+    """Merge corrections, late reports and withdrawals into the stored stays, which a first run loads.
+
+    Batches of updates may be merged in any order, and more than once.
+    """
     store = yearly_store(spark, output_root(spark, output_dir))
     if not store.exists():
-        store.replace(read_discharges(spark, data_dir).withColumn("origin", F.lit("unchanged")))
+        load_stays(store, read_discharges(spark, data_dir))
     merge_updates(store, read_table(spark, data_dir, "discharge_updates"))
-    return store.read()
+    return store.read().where(~F.col("withdrawn")).select(*DISCHARGES.names, "origin")
 
 
 def refresh_changed_profiles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
