@@ -39,6 +39,11 @@ def split_fields(line: Column) -> Column:
     return F.when(~line.contains('"'), F.split(line, ",")).when(matches(terminated, rf"(?:(?:{_FIELD}),)++"), quoted)
 
 
+def split_lines(text: Column) -> Column:
+    """The lines of a whole file. A line break within quotes does not end a line."""
+    return F.regexp_extract_all(text, F.lit(_LINE), 1)
+
+
 def join_fields(fields: Column) -> Column:
     """A line made of an array of non-null texts, quoting those that need it."""
 
@@ -82,14 +87,39 @@ def extract_records(lines: DataFrame, columns: Sequence[str], max_digits: int |
     return data.select(*FACILITY_YEAR, "line_no", "csv_line", problem.alias("problem"), *typed)
 
 
-def read_extract_files(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of CSV files named ``..._<facility>_<year>.csv``, as a ``saved_extracts`` table.
+def _without_return(line: Column) -> Column:
+    return F.regexp_replace(line, r"\r\z", "")
+
+
+def _rejoin_quoted_breaks(lines: DataFrame, max_breaks: int) -> DataFrame:
+    """Put together the records that span lines. Their first and last lines have an odd number of quotes."""
+    uneven = lines.where(F.regexp_count("csv_line", F.lit('"')) % 2 == 1).select(*FACILITY_YEAR, "line_no")
+    turns = number_rows(uneven, ["line_no"], "turn", FACILITY_YEAR).groupBy(*FACILITY_YEAR, F.expr("turn div 2"))
+    spans = turns.agg(F.min("line_no").alias("first"), F.max("line_no").alias("last"))
+    spans = spans.where((F.col("last") - F.col("first")).between(1, max_breaks))
+    parts = materialize(spans.select(*FACILITY_YEAR, "first", F.explode(F.sequence("first", "last")).alias("line_no")))
+    if parts.isEmpty():
+        return lines
+
+    place, in_order = [*FACILITY_YEAR, "line_no"], F.sort_array(F.collect_list(F.struct("line_no", "csv_line")))
+    joined = lines.join(parts, place).groupBy(*FACILITY_YEAR, "first").agg(in_order.alias("parts"))
+    text = F.array_join("parts.csv_line", "\n")
+    whole = F.array(F.struct(F.col("first").alias("line_no"), text.alias("csv_line")))
+    whole_if_valid = F.when(split_fields(_without_return(text)).isNull(), F.col("parts")).otherwise(whole)
+    records = joined.select(*FACILITY_YEAR, F.inline(whole_if_valid))
+    records = lines.join(parts, place, "left_anti").unionByName(records).withColumnRenamed("line_no", "first")
+    return number_rows(records, ["first"], "line_no", FACILITY_YEAR)
+
+
+def read_extract_files(spark: SparkSession, path: str, max_breaks: int = 1000) -> DataFrame:
+    """The records of CSV files named ``..._<facility>_<year>.csv``, as a ``saved_extracts`` table.
 
-    Files of any size are read in parallel splits, so a value must not hold a line break.
+    Files of any size are read in parallel splits. A record may hold up to ``max_breaks`` line breaks within quotes.
+    A quote that stays open for longer is taken to be damage, and its lines are kept one by one.
     """
     name = F.col("_metadata.file_name")
     facility, year = (F.regexp_extract(name, _EXTRACT_NAME, group) for group in (1, 2))
-    lines = spark.read.text(path).where(name.rlike(_EXTRACT_NAME))
+    lines = spark.read.text(path, lineSep="\n").where(name.rlike(_EXTRACT_NAME))
     lines = lines.select(
         facility.cast("long").alias("facility_id"),
         year.cast("int").alias("discharge_year"),
@@ -102,7 +132,8 @@ def read_extract_files(spark: SparkSession, path: str) -> DataFrame:
     files = numbered.where(F.col("line_no") == 0).groupBy(*FACILITY_YEAR).count()
     if clash := files.where(F.col("count") > 1).first():
         raise ValueError(f"Several files hold facility {clash.facility_id} in {clash.discharge_year}; narrow the path.")
-    return numbered.select(*SAVED_EXTRACTS.names)
+    records = _rejoin_quoted_breaks(numbered.select(*SAVED_EXTRACTS.names), max_breaks)
+    return records.withColumn("csv_line", _without_return(F.col("csv_line"))).select(*SAVED_EXTRACTS.names)
 
 
 def write_small_files(lines: DataFrame, path: str, file_keys: Sequence[str]) -> None:
@@ -112,6 +143,6 @@ def write_small_files(lines: DataFrame, path: str, file_keys: Sequence[str]) ->
 
 
 def read_small_files(spark: SparkSession, path: str, file_keys: StructType) -> DataFrame:
-    """Read what :func:`write_small_files` wrote. A line break within quotes does not end a line."""
-    lines = F.posexplode(F.regexp_extract_all("value", F.lit(_LINE), 1))
+    """Read what :func:`write_small_files` wrote."""
+    lines = F.posexplode(split_lines(F.col("value")))
     return read_whole_files(spark, path, file_keys).select(*file_keys.names, lines.alias("line_no", "csv_line"))

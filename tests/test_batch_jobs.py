@@ -4,6 +4,7 @@ import csv
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from staymix.definitions import sql_definitions
 from staymix.plans.batch.extracts import (
@@ -15,13 +16,19 @@ from staymix.plans.batch.extracts import (
 from staymix.plans.batch.facility_files import combine_facility_summaries, facility_year_manifest
 from staymix.plans.batch.landing import stay_store, store_facility_years
 from staymix.plans.batch.profiles import facility_drg_profile_table, profile_all_facilities
-from staymix.plans.batch.updates import merge_discharge_updates, refresh_changed_profiles, yearly_store
+from staymix.plans.batch.updates import (
+    load_stays,
+    merge_discharge_updates,
+    merge_updates,
+    refresh_changed_profiles,
+    yearly_store,
+)
 from staymix.plans.hospitals.preparation import quarantine_facility_years
 from staymix.sources.store import PartitionStore
 from staymix.sources.tables import read_discharges, read_table
 from staymix.sources.versions import Versions
-from tests.odd_tables import stay, update
-from tests.support import assert_same_rows, csv_rows, rows_of, run_sql, write_tables
+from tests.odd_tables import START, stay, update
+from tests.support import assert_matches_sql, assert_same_rows, csv_rows, rows_of, run_sql, write_tables
 
 
 def latest(spark, folder):
@@ -38,6 +45,18 @@ def test_profiles_reuse_stored_stays_until_refreshed(spark, tmp_path):
     assert volumes("first", later[:1]) == [(2014, 1, 1)]
     assert volumes("second", later) == [(2013, 1, 1), (2014, 1, 1), (2014, 2, 1)]
     assert volumes("third", later, years=[2014], refresh=True) == [(2014, 1, 2), (2014, 2, 1)]
+    spoilt = [*later, stay("e", length_of_stay="n/a")]
+    assert volumes("fourth", spoilt) == [(2013, 1, 1), (2014, 1, 2), (2014, 2, 1)]
+    assert volumes("fifth", spoilt, refresh=True) == [(2013, 1, 1), (2014, 2, 1)]
+
+
+@pytest.mark.parametrize("direction", [1, -1])
+def test_jobs_that_keep_stores_can_share_a_folder(spark, moves_dir, tmp_path, direction):
+    jobs = [store_facility_years, profile_all_facilities, merge_discharge_updates, refresh_changed_profiles]
+    for job in [*jobs, profile_from_saved_extracts, refresh_saved_extracts][::direction]:
+        found = job(spark, moves_dir, str(tmp_path)).drop("action")
+        expected = run_sql(sql_definitions()[job.__name__], moves_dir).select(found.columns)
+        assert_same_rows(rows_of(found), rows_of(expected))
 
 
 def test_profile_run_leaves_a_report_a_manifest_and_a_combined_table(spark, tmp_path):
@@ -51,7 +70,8 @@ def test_profile_run_leaves_a_report_a_manifest_and_a_combined_table(spark, tmp_
     manifest = spark.read.json(f"{folder}/manifest").orderBy("manifest_key").collect()
     assert [entry.manifest_key for entry in manifest] == ["1_2014", "2_2014"]
     assert rows_of(spark.read.parquet(manifest[1].detail_path).select("row_id", "length_of_stay_number")) == [("b", 3)]
-    assert spark.read.parquet(manifest[1].summary_path).first().facility_id_with_description == "0002 - Hospital 2"
+    (summary,) = csv_rows(manifest[1].summary_path)
+    assert (summary["facility_id_with_description"], summary["APR severity: 1 - nan"]) == ("0002 - Hospital 2", "1")
     columns = ["facility_id", "ins: Unknown", "mortality risk: Unknown", "APR severity: 1 - nan"]
     combined = sorted([row[name] for name in columns] for row in csv_rows(f"{folder}/combined"))
     assert combined == [["1", "1", "1", "1"], ["2", "0", "0", "1"]]
@@ -131,6 +151,14 @@ def test_extract_files_keep_their_line_order_across_splits(spark, tmp_path, sess
     assert rows_of(collect_extract_files(spark, f"{tmp_path}/[sn]*")) == expected
 
 
+def test_quoted_line_breaks_stay_within_their_record(spark, tmp_path, session_setting):
+    # The last line is cut off on purpose.
+    records = [":id,note", 'a,"two\nlines"'.rjust(1500, "a"), "b,plain", 'c,"x\r\n\n""y""\nz"', 'd,"cut']
+    (tmp_path / "stays_1_2014.csv").write_bytes("\r\n".join(records).encode())
+    session_setting("spark.sql.files.maxPartitionBytes", "1000")
+    assert rows_of(collect_extract_files(spark, str(tmp_path))) == [(1, 2014, *line) for line in enumerate(records)]
+
+
 def test_every_data_line_is_loaded_or_quarantined(spark, odd_dir, tmp_path):
     place = ["facility_id", "discharge_year", "line_no"]
     loaded = load_saved_extracts(spark, odd_dir, str(tmp_path))
@@ -169,8 +197,29 @@ def test_a_merge_rewrites_only_affected_years_and_can_be_repeated(spark, moves_d
     for _ in range(2):
         merged = merge_discharge_updates(spark, moves_dir, str(tmp_path))
         assert rows_of(merged.select("row_id", "discharge_year", "origin")) == [*expected, ("new", 2014, "added")]
-    partitions = yearly_store(spark, str(tmp_path)).partitions().collect()
-    assert {row.discharge_year: int(row.version[1:9]) for row in partitions} == {2009: 1, 2012: 3, 2014: 3}
+    partitions = yearly_store(spark, str(tmp_path)).partitions().where("NOT withdrawn").collect()
+    assert {row.discharge_year: int(row.version[1:9]) for row in partitions} == {2009: 1, 2012: 2, 2014: 2}
+
+
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0), (1, 2, 0)])
+def test_batches_of_updates_merge_alike_in_any_order(spark, odd_dir, tmp_path, order):
+    updates, store = read_table(spark, odd_dir, "discharge_updates"), yearly_store(spark, str(tmp_path))
+    batch = F.floor((F.unix_seconds("updated_at") - START.timestamp()) / (22 * 3600))
+    load_stays(store, read_discharges(spark, odd_dir))
+    for number in order:
+        merge_updates(store, updates.where(batch == number))
+    merged = store.read().where("NOT withdrawn").drop("update_id", "updated_at", "withdrawn")
+    assert_matches_sql(merged, sql_definitions()["merge_discharge_updates"], odd_dir)
+
+
+def test_a_late_update_does_not_revive_a_withdrawn_stay(spark, tmp_path):
+    def merge(change):
+        data_dir = write_tables(tmp_path / str(change["update_id"]), discharges=[stay("a")], discharge_updates=[change])
+        return rows_of(merge_discharge_updates(spark, data_dir, str(tmp_path)).select("length_of_stay", "origin"))
+
+    assert merge(update(2, 5, stay("a"), withdrawn=True)) == []
+    assert merge(update(1, 4, stay("a", length_of_stay="4"))) == []
+    assert merge(update(3, 6, stay("a", length_of_stay="9"))) == [("9", "replaced")]
 
 
 def test_emptied_facility_years_lose_their_summary(spark, moves_dir):
