@@ -16,7 +16,7 @@ from staymix.operators.bounded import distinct_values
 from staymix.operators.joins import lookup_join
 from staymix.operators.projections import having
 from staymix.sources.files import save_parquet
-from staymix.sources.portal import PAGE_SIZE, open_portal, scan_datasets
+from staymix.sources.portal import PAGE_SIZE, open_portal, parse_conditions, scan_datasets
 from staymix.sources.schemas import DISCHARGES, PRESCRIPTIONS
 from staymix.sources.tables import only, read_table
 from staymix.sources.versions import new_run
@@ -38,20 +38,18 @@ def download_discharges(
     portal: str,
     output_dir: str | None = None,
     years: Sequence[int] | None = None,
-    facility_id: int | None = None,
-    procedure_code: int | None = None,
+    where: Sequence[str] = (),
     page_size: int = PAGE_SIZE,
 ) -> DataFrame:
-    """Download the stays of the catalogued datasets, or of one facility or procedure, and list the pages read.
+    """Download the stays of the catalogued datasets, or those that meet all conditions, and list the pages read.
 
+    A condition names any field, as in ``facility_id=4`` or ``facility_name=General Hospital``.
     A stay gets the catalogue's year, whatever its record says.
     """
     catalog = only(read_table(spark, data_dir, "dataset_catalog"), "discharge_year", years)
-    where = {"facility_id": facility_id, "ccs_procedure_code": procedure_code}
-    where = {field: value for field, value in where.items() if value is not None}
     columns = [name for name in DISCHARGES.names if name not in ("row_id", "discharge_year")]
     datasets = distinct_values(catalog, "dataset_tag")
-    scanned = scan_datasets(spark, open_portal(portal), datasets, columns, page_size, where)
+    scanned = scan_datasets(spark, open_portal(portal), datasets, columns, page_size, parse_conditions(where))
     stays = lookup_join(having(scanned, "row_id"), catalog, ["dataset_tag"])
     with new_run(spark, output_dir) as folder:
         stays.select(*DISCHARGES.names).write.parquet(f"{folder}/discharges.parquet")

@@ -12,10 +12,11 @@ from staymix.functions.stays import stay_days
 from staymix.operators.distributions import mean_of, percentile_of, total_of
 from staymix.operators.joins import lookup_join
 from staymix.operators.partitioning import deal_by
+from staymix.operators.ranking import first_per_key
 from staymix.plans.hospitals.cohorts import KIDNEY_TRANSPLANT
 from staymix.plans.hospitals.measures import stay_histogram, stays_and_deaths
 from staymix.sources.files import read_csv, save_parquet, write_csv
-from staymix.sources.json_pages import latest_records, page_records, rejected_records
+from staymix.sources.json_pages import latest_records, newest_first, page_records, rejected_records
 from staymix.sources.schemas import DISCHARGES, FACILITY_YEAR
 from staymix.sources.tables import only, read_portal_pages, read_table
 from staymix.sources.versions import new_run
@@ -60,15 +61,18 @@ def profile_pages(pages: DataFrame, catalog: DataFrame, folder: str) -> DataFram
     fields = ["facility_id", "apr_drg_code", "length_of_stay", "patient_disposition"]
     records = page_records(lookup_join(pages, catalog, ["dataset_tag"], "left"), fields, carried=["discharge_year"])
     unknown = F.when(F.col("discharge_year").isNull(), "unknown_dataset")
-    records = materialize(records.withColumn("problem", F.coalesce("problem", unknown)))
+    records = records.withColumn("problem", F.coalesce("problem", unknown))
 
     unreadable = (
         F.when(F.col("facility_id").isNull(), "bad_facility_id")
         .when(F.col("apr_drg_code").isNull(), "bad_apr_drg_code")
         .when(stay_days().isNull(), "bad_length_of_stay")
     )
-    stays = materialize(latest_records(records).withColumn("problem", unreadable))
-    rejected_records(records).union(rejected_records(stays)).write.parquet(f"{folder}/set_aside")
+    # A record with a problem competes with no other, so one pass finds the latest records and keeps the rejects.
+    records = records.withColumn("place", F.when(F.col("problem").isNotNull(), F.struct("response_id", "record_no")))
+    latest = first_per_key(records, ["row_id", "place"], newest_first())
+    stays = materialize(latest.withColumn("problem", F.coalesce("problem", unreadable)).drop("row_id", "place"))
+    rejected_records(stays).write.parquet(f"{folder}/set_aside")
 
     keys = [*FACILITY_YEAR, "apr_drg_code"]
     percentiles = percentile_of("days", [percent / 100 for percent in _PERCENTILES])

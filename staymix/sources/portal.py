@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from staymix.operators.bounded import collect_bounded
 from staymix.operators.joins import lookup_join
@@ -33,9 +34,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 PAGE_SIZE = 10_000
 REQUEST = ["dataset_tag", "row_filter", "page_limit", "page_offset"]
-_REQUEST_SCHEMA = "dataset_tag string, row_filter string, page_limit int, page_offset long"
 _NO_FILTER = "all"
-_WORTH_RETRYING = {None, 429, 500, 502, 503, 504}
+_ORDER_FIELD = portal_name("row_id")
+_WORTH_RETRYING = {None, 200, 429, 500, 502, 503, 504}
 
 
 class IncompleteDownload(RuntimeError):
@@ -57,6 +58,13 @@ def filter_key(where: Mapping[str, object] | None) -> str:
     return urllib.parse.urlencode(sorted(where.items())) if where else _NO_FILTER
 
 
+def parse_conditions(conditions: Sequence[str]) -> dict[str, str]:
+    """Equality conditions from texts such as ``facility_name=General Hospital``."""
+    if not all("=" in condition for condition in conditions):
+        raise ValueError(f"Each of {list(conditions)} must have the form field=value.")
+    return dict(condition.split("=", 1) for condition in conditions)
+
+
 def http_get(url: str) -> tuple[int | None, str | None]:
     """Status and body of a GET request; both None if no whole answer comes."""
     try:
@@ -68,12 +76,20 @@ def http_get(url: str) -> tuple[int | None, str | None]:
         return None, None
 
 
+def _is_whole_page(body: str | None) -> bool:
+    try:
+        records = json.loads(body or "")
+    except ValueError:
+        return False
+    return isinstance(records, list) and all(isinstance(record, dict) for record in records)
+
+
 @dataclass(frozen=True)
 class HttpPortal:
     """A portal that takes ``$select``, ``$order``, ``$offset`` and ``$limit`` as URL parameters.
 
-    At most ``connections`` requests are open at a time. One that times out or is throttled is tried again after a
-    pause that doubles each time.
+    At most ``connections`` requests are open at a time. One that times out, is throttled, or is answered with an error
+    object or a cut-off page is tried again after a pause that doubles each time.
     """
 
     base_url: str
@@ -83,20 +99,22 @@ class HttpPortal:
     get: Callable[[str], tuple[int | None, str | None]] = http_get
 
     def count(self, spark: SparkSession, datasets: Sequence[str], row_filter: str) -> dict[str, int]:
-        counts = {}
-        for dataset in datasets:
-            status, body = self._request(dataset, row_filter, {"$select": "count(*)"})
-            if status != 200:
-                raise IncompleteDownload(f"Counting {dataset} failed with status {status}.")
-            counts[dataset] = int(json.loads(body)[0]["count"])
-        return counts
+        return {tag: int(self._records(tag, row_filter, {"$select": "count(*)"})[0]["count"]) for tag in datasets}
+
+    def count_by(self, dataset: str, field: str) -> list[tuple[str | None, int]]:
+        """Each value of a field that has few, such as the facility, with its number of rows."""
+        query = {"$select": f"{field},count(*)", "$group": field, "$order": field, "$limit": PAGE_SIZE}
+        groups = []
+        while page := self._records(dataset, _NO_FILTER, query | {"$offset": len(groups)}):
+            groups += page
+        return [(None if group.get(field) is None else str(group[field]), int(group["count"])) for group in groups]
 
     def fetch(self, requests: DataFrame) -> DataFrame:
         def download(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for index, page in enumerate(batch.to_pylist()):
                     paging = {
-                        "$order": portal_name("row_id"),
+                        "$order": _ORDER_FIELD,
                         "$offset": page["page_offset"],
                         "$limit": page["page_limit"],
                         "$$exclude_system_fields": "false",
@@ -105,8 +123,14 @@ class HttpPortal:
                     answered = batch.slice(index, 1).append_column("http_status", pa.array([status], pa.int32()))
                     yield answered.append_column("body", pa.array([body], pa.string()))
 
-        dealt = requests.select(*REQUEST).repartition(self.connections, "dataset_tag", "page_offset")
-        return dealt.mapInArrow(download, f"{_REQUEST_SCHEMA}, http_status int, body string")
+        schema = StructType(list(requests.schema)).add("http_status", "integer").add("body", "string")
+        return requests.repartition(self.connections, *REQUEST).mapInArrow(download, schema)
+
+    def _records(self, dataset: str, row_filter: str, parameters: dict) -> list[dict]:
+        status, body = self._request(dataset, row_filter, parameters)
+        if status != 200 or not _is_whole_page(body):
+            raise IncompleteDownload(f"Counting {dataset} failed; the last answer had status {status}.")
+        return json.loads(body)
 
     def _request(self, dataset: str, row_filter: str, parameters: dict) -> tuple[int | None, str | None]:
         query = urllib.parse.urlencode(parameters, safe="$:*()")
@@ -115,7 +139,7 @@ class HttpPortal:
         url = f"{self.base_url.rstrip('/')}/{urllib.parse.quote(dataset)}.json?{query}"
         status, body = self.get(url)
         for retry in range(self.attempts - 1):
-            if status not in _WORTH_RETRYING:
+            if status not in _WORTH_RETRYING or status == 200 and _is_whole_page(body):
                 break
             time.sleep(self.first_pause_seconds * 2**retry)
             status, body = self.get(url)

@@ -1,17 +1,23 @@
 import json
+import subprocess
+import sys
 from urllib.parse import parse_qsl, urlsplit
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from staymix.plans.hospitals.volumes import disposition_counts
 from staymix.plans.portal.audit import audit_downloads, compare_fields
+from staymix.plans.portal.batch import run_portal_batch
 from staymix.plans.portal.download import download_discharges, download_prescriptions, page_log
 from staymix.plans.portal.ingest import ingest_portal_pages, portal_facility_profile
+from staymix.plans.portal.search import search_yearly_datasets
+from staymix.sources.facility_pages import LivePages, RecordedPages
 from staymix.sources.portal import REQUEST, HttpPortal, IncompleteDownload, PortalMirror, scan_datasets
 from staymix.sources.versions import Versions
 from tests.odd_tables import page
-from tests.support import rows_of, write_tables
+from tests.support import csv_rows, rows_of, write_tables
 
 
 def fake_portal(size, claimed_extra=0, failures_per_request=0):
@@ -22,7 +28,7 @@ def fake_portal(size, claimed_extra=0, failures_per_request=0):
     def get(url):
         tries[url] = tries.get(url, 0) + 1
         if tries[url] <= failures_per_request and "offset" in url:
-            return 429, None
+            return [(429, None), (200, '[{":id": "cut'), (200, '{"error": true}')][(tries[url] + len(url)) % 3]
         query = dict(parse_qsl(urlsplit(url).query))
         chosen = [record for record in records if query.get("gender", record["gender"]) == record["gender"]]
         if "$select" in query:
@@ -41,7 +47,7 @@ def test_a_scan_ends_with_the_first_short_page(spark, size, page_sizes):
     assert rows_of(scanned.select("row_id").dropna()) == [(f"row-{index}",) for index in range(size)]
 
 
-def test_a_filter_goes_to_the_portal_and_throttled_requests_are_retried(spark):
+def test_a_filter_goes_to_the_portal_and_failed_requests_are_retried(spark):
     scanned = scan_datasets(spark, fake_portal(7, failures_per_request=2), ["set-a"], [], 2, {"gender": "M"})
     assert rows_of(scanned.select("page_offset", "row_id")) == [(0, "row-1"), (0, "row-3"), (2, "row-5")]
 
@@ -52,6 +58,86 @@ def test_a_scan_that_does_not_add_up_fails(spark, fault):
         scan_datasets(spark, fake_portal(5, **fault), ["set-a"], [], page_size=2)
 
 
+def test_fetching_needs_no_copy_of_the_package_on_executors(spark, tmp_path, monkeypatch):
+    requests = spark.createDataFrame([("set-a", "all", 2, 0)], REQUEST)
+    monkeypatch.setattr(type(requests), "mapInArrow", lambda _, task, schema: task)
+    task = cloudpickle.dumps((fake_portal(1).fetch(requests), requests.toArrow().to_batches()))
+    worker = "import pickle, sys; sys.modules['staymix'] = None; task, rows = pickle.load(sys.stdin.buffer)"
+    worker += "; print(*task(rows))"
+    done = subprocess.run([sys.executable, "-c", worker], input=task, cwd=tmp_path, capture_output=True, check=True)
+    assert b"row-0" in done.stdout
+
+
+def record(row_id, **fields):
+    codes = {"apr_drg_code": "7.0", "apr_mdc_code": 1, "apr_severity_of_illness_code": "1"}
+    return {":id": row_id, "length_of_stay": 3, "gender": "F", **codes, **fields}
+
+
+def test_the_batch_resumes_broken_downloads_and_asks_for_no_stored_one(spark, table, tmp_path):
+    catalog, asked = table("dataset_catalog", [{"dataset_tag": "set-a", "discharge_year": 2014}]), []
+
+    class WatchedPages(RecordedPages):
+        def responses(self, requests):
+            asked.append(rows_of(requests.select("facility_id", "start")))
+            return super().responses(requests)
+
+    def run(pages, refresh=False):
+        result = run_portal_batch(WatchedPages(table("portal_pages", pages)), catalog, str(tmp_path), refresh)
+        return rows_of(result.select("facility_id", "status", "resume_offset", "stays"))
+
+    pages = [
+        page(1, "[{"),
+        page(2, [record("a")]),
+        page(3, [record("b"), record("c")], facility_id=2),
+        page(4, None, 2, facility_id=2, http_status=503),
+        page(5, [record("d", length_of_stay="n/a")], facility_id=3),
+    ]
+    others = [(1, "profiled", None, 1), (3, "rejected", None, None)]
+    assert run(pages) == sorted([*others, (2, "incomplete", 2, None)])
+    pages.append(page(6, [record("e", gender="M")], 2, facility_id=2))
+    assert run(pages) == run(pages) == run(pages, refresh=True) == sorted([*others, (2, "profiled", None, 3)])
+    everything = [(1, 0), (2, 0), (3, 0)]
+    assert asked == [everything, [(2, 2), (3, 0)], [(3, 0)], everything]
+
+    folder = Versions(spark, str(tmp_path / "runs")).latest()
+    manifest = spark.read.json(f"{folder}/manifest").orderBy("manifest_key").collect()
+    summaries = [row for entry in manifest for row in csv_rows(entry.summary_path)]
+    assert [(row["gender: F"], row["gender: M"]) for row in summaries] == [("1", "0"), ("2", "1")]
+    assert sorted(csv_rows(f"{folder}/combined"), key=lambda row: row["facility_id"]) == summaries
+
+
+def test_the_batch_runs_against_a_portal_that_cuts_off_every_first_answer(spark, table, tmp_path):
+    stays, tried = {"4": [record(name) for name in "abc"], "5": [record("d"), record("e")]}, set()
+
+    def get(url):
+        query = dict(parse_qsl(urlsplit(url).query))
+        groups = [{"facility_id": key, "count": str(len(own))} for key, own in stays.items()] + [{"count": "9"}]
+        rows = groups if "$group" in query else stays[query["facility_id"]]
+        body, is_first = json.dumps(rows[int(query["$offset"]) :][: int(query["$limit"])]), url not in tried
+        tried.add(url)
+        return 200, body[:-1] if is_first else body
+
+    source = LivePages(HttpPortal("https://portal.invalid", connections=2, first_pause_seconds=0, get=get), page_size=2)
+    catalog = table("dataset_catalog", [{"dataset_tag": "set-a", "discharge_year": 2014}])
+    result = run_portal_batch(source, catalog, str(tmp_path))
+    assert rows_of(result.select("facility_id", "status", "stays")) == [(4, "profiled", 3), (5, "profiled", 2)]
+
+
+def test_each_search_is_saved_with_every_field(spark, tmp_path):
+    pages = [
+        page(1, [{":id": "a", "ward.name": "East = 1", "discharge_year": 1999}, {":id": "b", "ward.name": "West"}]),
+        page(2, [{":id": "c", "ward.name": "East = 1", "urgent": True}], dataset_tag="set-b"),
+    ]
+    catalog = [{"dataset_tag": tag, "discharge_year": year} for year, tag in enumerate(["set-a", "set-b"], 2013)]
+    data_dir = write_tables(tmp_path / "data", portal_pages=pages, dataset_catalog=catalog)
+    searches = ["east:ward.name=East = 1", "none:ward.name=West", "none:urgent=true"]
+    found = search_yearly_datasets(spark, data_dir, str(tmp_path), searches, shown_fields=["urgent"])
+    assert rows_of(found) == [("east", "a", 2013, None), ("east", "c", 2014, "true")]
+    saved = sorted(csv_rows(f"{Versions(spark, str(tmp_path)).latest()}/search=east"), key=lambda row: row[":id"])
+    assert list(saved[0]) == ["discharge_year", ":id", "discharge_year (2)", "urgent", "ward.name"]
+    assert list(saved[0].values()) == ["2013", "a", "1999", "", "East = 1"]
+
+
 def test_a_download_from_a_mirror_feeds_the_analyses(spark, tmp_path):
     data_dir = write_tables(tmp_path / "data", dataset_catalog=[{"dataset_tag": "set-a", "discharge_year": 2013}])
     mirror, output = str(tmp_path / "mirror"), str(tmp_path / "output")
@@ -64,11 +150,11 @@ def test_a_download_from_a_mirror_feeds_the_analyses(spark, tmp_path):
     counts = spark.createDataFrame([("set-a", "facility_id=4", 2)], ["dataset_tag", "row_filter", "rows"])
     PortalMirror(mirror).record(spark.createDataFrame(pages, [*REQUEST, "body"]), counts)
 
-    log = download_discharges(spark, data_dir, mirror, output, facility_id=4, page_size=2)
+    log = download_discharges(spark, data_dir, mirror, output, where=["facility_id=4"], page_size=2)
     assert rows_of(log) == [("set-a", 0, 2, "a", "b", 0), ("set-a", 2, 0, None, None, 0)]
     assert rows_of(disposition_counts(spark, Versions(spark, output).latest())) == [(2013, "Home", 2, 2, 1.0)]
     with pytest.raises(IncompleteDownload, match="has not recorded"):
-        download_discharges(spark, data_dir, mirror, facility_id=5)
+        download_discharges(spark, data_dir, mirror, where=["facility_name=General Hospital"])
 
 
 def test_one_states_claims_are_downloaded_typed(spark, tmp_path):
