@@ -3,31 +3,36 @@
 1. The mixes of a scope are sorted by their leading feature and its share, and cut into *blocks* of equal size. A
    scope of any size, or any number of equal mixes, thus turns into even pieces that hold similar mixes.
 2. Each block is described by a few *zones*, from which follows how near any of its members can be to a given mix.
-3. A mix *visits* only the blocks that can hold something within its radius. No true result is lost by that.
-4. A block and a bounded batch of its visitors make a *tile*. One task compares the two with a *kernel* from
-   :mod:`staymix.operators.tiles`, which sends on only what is asked for, such as the best ``k`` per visitor.
+3. Consecutive blocks form a *region*. A block is routed, as a whole, to the regions that can hold something within
+   the radius of one of its mixes. A region and a bounded batch of such blocks make a *tile*.
+4. Within a tile, a mix *visits* only the blocks that its own radius reaches. No true result is lost by that. They are
+   compared by a *kernel* from :mod:`staymix.operators.tiles`, which sends on only what is asked for.
+
+Features travel as 64-bit hashes rather than names.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+import math
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from staymix.operators import tiles
 from staymix.operators.joins import lookup_join
 from staymix.operators.ranking import number_rows
-from staymix.session import task_count
+from staymix.operators.tiles import Kernel
+from staymix.session import task_count, tasks_for
 from staymix.sources.workspace import materialize
 
 BLOCK_ROWS = 2048
 
-# A batch of visitors is about as large as this many blocks.
-_BLOCKS_PER_BATCH = 8
+# The size of a region, and the most that a batch of visitors has. Square tiles copy each mix the fewest times.
+_BLOCKS_PER_REGION = 16
 
 # One task is given the zones of at most this many blocks.
 _BLOCKS_PER_PAGE = 4096
@@ -36,10 +41,9 @@ _BLOCKS_PER_PAGE = 4096
 _FOCUSED_SHARE = 0.25
 
 _BLOCK = ["block", "scope"]
+_REGION = ["region", "scope"]
 _VECTOR = ["scope", "id", "label", "position", "features", "shares", "squared_norm"]
 
-Kernel = Callable[[pa.Table, pa.Table], Iterator[pa.RecordBatch]]
-
 
 class Blocks:
     """Mixes cut into blocks. Where no scope exceeds one block, nothing is sorted and there is nothing to visit.
@@ -50,6 +54,7 @@ class Blocks:
 
     def __init__(self, mixes: DataFrame, block_rows: int, carried: Sequence[str] = (), skip_repeats: bool = False):
         self._block_rows = block_rows
+        mixes = mixes.withColumn("features", F.transform("features", lambda feature: F.xxhash64(feature)))
         self._sizes = materialize(mixes.groupBy("scope").agg(F.count("*").alias("size")))
         self.largest_scope = self._sizes.agg(F.max("size")).first()[0] or 0
         self.is_split = self.largest_scope > block_rows
@@ -61,7 +66,7 @@ class Blocks:
             self._zones = materialize(zones)
         else:
             placed = mixes.withColumns({"position": F.col("id"), "block": F.lit(0)})
-        self.members = placed.select(*_VECTOR, *carried, "block")
+        self.members = placed.select(*_VECTOR, *carried, "block", F.array_max("shares").alias("lead_share"))
 
     def stay_home(self, added: dict[str, Column], kernel: Kernel, schema: pa.Schema) -> DataFrame:
         """Compare every block with itself. ``added`` are the columns that the kernel needs of its queries."""
@@ -73,42 +78,43 @@ class Blocks:
         added = {"radius": F.lit(float(radius))}
         if not self.is_split:
             return self.stay_home(added, kernel, schema)
-        return self._visit(self.members.withColumns(added), F.col("block") >= F.col("home"), 1.0, kernel, schema)
+        return self._visit(self.members.withColumns(added), kernel, schema, max_reach=1.0, onward=True)
 
     def visit_others(self, queries: DataFrame, max_reach: float, kernel: Kernel, schema: pa.Schema) -> DataFrame:
         """Send members to the other blocks that come within ``max_reach`` times their ``radius``."""
-        return self._visit(queries, F.col("block") != F.col("home"), max_reach, kernel, schema)
+        return self._visit(queries, kernel, schema, max_reach, onward=False)
 
     def _visit(
-        self, queries: DataFrame, allowed: Column, max_reach: float, kernel: Kernel, schema: pa.Schema
+        self, queries: DataFrame, kernel: Kernel, schema: pa.Schema, max_reach: float, onward: bool
     ) -> DataFrame:
-        queries = queries.drop("block")
-        routes = self._route(queries, max_reach).withColumn("home", self._block_of("position"))
-        routes = materialize(routes.where(allowed).drop("home"))
-
-        # A block that many visit is copied to as many tiles as it takes to keep each one small.
-        batches = F.ceil(F.count("*") / (self._block_rows * _BLOCKS_PER_BATCH)).alias("batches")
-        demand = materialize(routes.groupBy(*_BLOCK).agg(batches))
-        routes = lookup_join(routes, demand, _BLOCK).withColumn("batch", F.pmod(F.xxhash64("position"), "batches"))
-        hosts = lookup_join(self.members, demand, _BLOCK).withColumn("batch", _each_up_to(F.col("batches") - 1))
-        # Routes compress so well that their file size would tempt the planner to broadcast them.
-        visitors = queries.join(routes.hint("merge"), ["position", "scope"])
-        return run_tiles(_face(visitors, hosts).drop("batches"), [*_BLOCK, "batch"], kernel, schema, waves=4)
-
-    def _route(self, queries: DataFrame, max_reach: float) -> DataFrame:
+        routes = materialize(self._route(queries, max_reach, onward).distinct())
+        # Where there are few routes, smaller batches give every core a tile.
+        route_count = routes.count() + 1
+        batch_blocks = min(_BLOCKS_PER_REGION, math.ceil(route_count / task_count(routes.sparkSession)))
+        demand = routes.groupBy(*_REGION).agg(F.ceil(F.count("*") / batch_blocks).alias("batches"))
+        place = F.row_number().over(Window.partitionBy(*_REGION).orderBy("block"))
+        routes = routes.join(demand, _REGION).withColumn("batch", place % F.col("batches"))
+
+        hosts = self.members.unionByName(self._zones, allowMissingColumns=True)
+        hosts = lookup_join(hosts.withColumn("region", F.expr(f"block div {_BLOCKS_PER_REGION}")), demand, _REGION)
+        tile_rows = _face(queries.join(routes, _BLOCK), hosts.withColumn("batch", _each_up_to(F.col("batches") - 1)))
+        visit = partial(tiles.visit_blocks, kernel=kernel, max_reach=max_reach, onward=onward)
+        return run_tiles(tile_rows.drop("batches"), [*_REGION, "batch"], visit, schema, route_count // batch_blocks)
+
+    def _route(self, queries: DataFrame, max_reach: float, onward: bool) -> DataFrame:
         """Hold every batch of queries against every page of its scope's zones."""
         queries = (
             lookup_join(queries.drop("id", "label"), self._sizes, ["scope"])
-            .withColumns({"lead_share": F.array_max("shares"), "batch": self._block_of("position", _BLOCKS_PER_BATCH)})
+            .withColumn("batch", self._block_of("position", _BLOCKS_PER_REGION))
             .withColumn("page", _each_up_to(self._block_of("size - 1", _BLOCKS_PER_PAGE)))
         )
         zones = (
             self._zones.join(self._sizes, "scope")
             .withColumn("page", F.expr(f"block div {_BLOCKS_PER_PAGE}"))
-            .withColumn("batch", _each_up_to(self._block_of("size - 1", _BLOCKS_PER_BATCH)))
+            .withColumn("batch", _each_up_to(self._block_of("size - 1", _BLOCKS_PER_REGION)))
         )
-        kernel = partial(tiles.visits, max_reach=max_reach)
-        return run_tiles(_face(queries, zones).drop("size"), ["batch", "scope", "page"], kernel, tiles.VISITS)
+        kernel = partial(tiles.routes, region_blocks=_BLOCKS_PER_REGION, max_reach=max_reach, onward=onward)
+        return run_tiles(_face(queries, zones).drop("size"), ["batch", "scope", "page"], kernel, tiles.ROUTES)
 
     def _block_of(self, position: str, blocks: int = 1) -> Column:
         """The number of the block, or of the run of several ``blocks``, that a position falls into."""
@@ -120,10 +126,12 @@ def with_roles(rows: DataFrame, query: Column | bool, target: Column | bool) ->
     return rows.withColumns({"is_query": F.lit(query), "is_target": F.lit(target)})
 
 
-def run_tiles(rows: DataFrame, tile: Sequence[str], kernel: Kernel, schema: pa.Schema, waves: int = 1) -> DataFrame:
+def run_tiles(
+    rows: DataFrame, tile: Sequence[str], kernel: Kernel, schema: pa.Schema, heavy_tiles: int = 0
+) -> DataFrame:
     """Call ``kernel`` with the queries and the targets of each tile, streaming its output.
 
-    Several ``waves`` of smaller tasks even out tiles that differ much in size.
+    Given the number of ``heavy_tiles``, there are enough tasks that few of these have to share one.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,7 +140,7 @@ def run_tiles(rows: DataFrame, tile: Sequence[str], kernel: Kernel, schema: pa.S
         if queries.num_rows and targets.num_rows:
             yield from kernel(queries, targets)
 
-    spread = rows.repartition(waves * task_count(rows.sparkSession), *tile)
+    spread = rows.repartition(max(tasks_for(rows), 2 * heavy_tiles), *tile)
     return spread.groupBy(*tile).applyInArrow(run, from_arrow_schema(schema))
 
 

@@ -48,24 +48,24 @@ def build_mixes(
         weight.alias("weight"),
     )
     vectors = (
-        rows.groupBy("id", "scope", "feature")
+        rows.groupBy("id", "scope", "feature", "label")
         .agg(F.sum("weight").alias("weight"))
         .transform(deal_by, ["id", "scope"])
+        .groupBy("id", "scope", "feature")
+        .agg(F.sum("weight").alias("weight"), F.min("label").alias("label"))
         .groupBy("id", "scope")
         .agg(
+            F.min("label").alias("label"),
             F.sum("weight").alias("total"),
             F.sum(F.col("weight").cast("double") * F.col("weight")).alias("squares"),
             F.sort_array(F.collect_list(F.struct("feature", "weight"))).alias("entries"),
         )
     )
-    # Taking the minimum of text makes Spark sort its input, so that is done on the few distinct rows only.
-    labels = rows.select("scope", "id", "label").distinct().groupBy("id", "scope").agg(F.min("label").alias("label"))
-    labelled = vectors.join(labels, ["id", "scope"]) if label else vectors.withColumn("label", F.lit(None))
     return materialize(
-        labelled.select(
+        vectors.select(
             "scope",
             "id",
-            F.col("label").cast("string"),
+            "label",
             "total",
             F.col("entries.feature").cast("array<string>").alias("features"),
             F.transform("entries.weight", lambda weight: weight / F.col("total")).alias("shares"),

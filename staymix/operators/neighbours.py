@@ -15,25 +15,26 @@ from staymix.operators.joins import lookup_join
 from staymix.operators.ranking import top_k
 from staymix.sources.workspace import materialize
 
-_CALIBRATION_QUERIES = 1000
-
-# Among so few blocks an exact search costs less than calibrating an approximate one.
-_FEW_BLOCKS = 6
+CALIBRATION_QUERIES = 1000
 
 # A tile that lists pairs may have to list all of its pairs, so it is kept smaller than one that reduces them.
 _PAIR_BLOCK_ROWS = 640
 
 
 def nearest_neighbours(
-    mixes: DataFrame, k: int, recall: float | None = None, block_rows: int = BLOCK_ROWS
+    mixes: DataFrame,
+    k: int,
+    recall: float | None = None,
+    block_rows: int = BLOCK_ROWS,
+    calibration_queries: int = CALIBRATION_QUERIES,
 ) -> DataFrame:
     """The ``k`` nearest mixes of the same scope for every mix, itself included.
 
     Gives ``scope``, ``id``, ``rank``, ``neighbour``, ``neighbour_label`` and ``distance``. Ties go by label, null
     last, then by id. A mix first searches its own block; the k-th distance found there is its radius.
 
-    The result is exact unless ``recall`` is given. Then a sample of the mixes is searched exactly to learn what
-    fraction of the radius finds that share of the true neighbours, and blocks beyond that fraction are skipped.
+    The result is exact unless ``recall`` is given. Then about ``calibration_queries`` mixes are searched exactly to
+    learn what fraction of the radius finds that share of the true neighbours, and blocks beyond it are skipped.
     """
     blocks = Blocks(mixes, max(block_rows, k), skip_repeats=True)
     kernel = partial(tiles.nearest, k=k)
@@ -51,8 +52,8 @@ def nearest_neighbours(
         return top_k(found.where(chosen).unionByName(away), ["id", "scope"], order, k, "rank")
 
     reach = 1.0
-    if recall is not None and blocks.largest_scope > _FEW_BLOCKS * block_rows:
-        one_in = max(1, blocks.largest_scope // _CALIBRATION_QUERIES)
+    if recall is not None:
+        one_in = max(1, blocks.largest_scope // calibration_queries)
         truth = search(F.pmod(F.xxhash64("id"), F.lit(one_in)) == 0, 1.0)
         reach = truth.agg(F.coalesce(F.percentile_approx("reach", recall), F.lit(1.0))).first()[0]
     return search(F.lit(True), reach).drop("reach")
@@ -64,12 +65,15 @@ def nearest_others(mixes: DataFrame, k: int, block_rows: int = BLOCK_ROWS) -> Da
     return top_k(others, ["id", "scope"], ["rank"], k, "rank")
 
 
-def pairs_within(mixes: DataFrame, radius: float = math.inf, block_rows: int = _PAIR_BLOCK_ROWS) -> DataFrame:
+def pairs_within(
+    mixes: DataFrame, radius: float = math.inf, block_rows: int = _PAIR_BLOCK_ROWS, count_shared: bool = True
+) -> DataFrame:
     """Every pair of one scope that is at most ``radius`` apart.
 
-    Gives ``scope``, ``id_a`` below ``id_b``, ``distance`` and the number of ``shared`` features.
+    Gives ``scope``, ``id_a`` below ``id_b``, ``distance`` and, with ``count_shared``, their ``shared`` features.
     """
-    return Blocks(mixes, block_rows).meet_once(radius, tiles.pairs, tiles.PAIRS)
+    found = Blocks(mixes, block_rows).meet_once(radius, partial(tiles.pairs, count_shared=count_shared), tiles.PAIRS)
+    return found if count_shared else found.drop("shared")
 
 
 def linked_groups(mixes: DataFrame, radius: float, block_rows: int = BLOCK_ROWS) -> DataFrame:

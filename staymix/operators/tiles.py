@@ -6,7 +6,7 @@ Distances exist only here, as a matrix. Each function reduces them to the few ro
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -41,9 +41,10 @@ PAIRS = pa.schema(
 )
 LINKS = pa.schema({"scope": pa.string(), "id": pa.int64(), "linked_to": pa.int64(), "links": pa.int64()})
 LABEL_SUMS = pa.schema({"label_a": pa.string(), "label_b": pa.string(), "pairs": pa.int64(), "total": pa.float64()})
-VISITS = pa.schema({"scope": pa.string(), "position": pa.int64(), "block": pa.int64(), "reach": pa.float64()})
+ROUTES = pa.schema({"scope": pa.string(), "block": pa.int64(), "region": pa.int64()})
 
 Batches = Iterator[pa.RecordBatch]
+Kernel = Callable[[pa.Table, pa.Table], Batches]
 
 
 def _numbers(table: pa.Table, *columns: str) -> list[np.ndarray]:
@@ -104,12 +105,14 @@ def nearest(queries: pa.Table, targets: pa.Table, k: int) -> Batches:
         yield _batch(NEAREST, scope, query_id, rank + 1, neighbour, label, distance[row, rank], reach)
 
 
-def pairs(queries: pa.Table, targets: pa.Table) -> Batches:
-    """The pairs within the radius, lower id first, with the number of features that they share."""
+def pairs(queries: pa.Table, targets: pa.Table, count_shared: bool) -> Batches:
+    """The pairs within the radius, lower id first, if wanted with the number of features that they share."""
     for part, query, target, distance in _close_pairs(queries, targets):
         ids = np.sort([part["id"].to_numpy()[query], targets["id"].to_numpy()[target]], axis=0)
-        (left, left_row), (right, right_row) = (np.unique(side, return_inverse=True) for side in (query, target))
-        shared = _shared_features(part.take(left), targets.take(right))[left_row, right_row]
+        shared = pa.nulls(len(query), pa.int64())
+        if count_shared:
+            (left, left_row), (right, right_row) = (np.unique(side, return_inverse=True) for side in (query, target))
+            shared = _shared_features(part.take(left), targets.take(right))[left_row, right_row]
         yield _batch(PAIRS, part["scope"].take(query), *ids, distance, shared)
 
 
@@ -146,10 +149,10 @@ def label_sums(queries: pa.Table, targets: pa.Table) -> Batches:
         yield _batch(LABEL_SUMS, own_labels.take(a), labels.take(b), count[a, b], total[a, b])
 
 
-def visits(queries: pa.Table, zones: pa.Table, max_reach: float) -> Batches:
-    """The blocks that can hold something within ``max_reach`` times each query's radius.
+def _reaches(queries: pa.Table, zones: pa.Table, onward: bool) -> Iterator[tuple[slice, np.ndarray]]:
+    """For some queries at a time, the least distance to each block in order, as a fraction of their radius.
 
-    ``reach`` is the least distance that any zone of the block allows, as a fraction of the radius.
+    It is infinite for a query's own block, or if the search goes only ``onward``, for the blocks before that one.
     """
     zones = zones.sort_by("block")
     blocks, starts = np.unique(zones["block"].to_numpy(), return_index=True)
@@ -157,11 +160,30 @@ def visits(queries: pa.Table, zones: pa.Table, max_reach: float) -> Batches:
     lead_of_zone = np.asarray(pc.index_in(zones["lead"], leads))
     for span, rows in SparseRows.of(queries, leads).steps(_BOUND_ARRAYS * zones.num_rows):
         part = queries[span]
-        radius, position = _numbers(part, "radius", "position")
+        radius, home = (column[:, None] for column in _numbers(part, "radius", "block"))
         least = _least_squared_distances(part, zones, rows.dense().take(lead_of_zone, axis=1))
-        reach = np.sqrt(np.minimum.reduceat(least, starts, axis=1)) / (radius[:, None] + _SLACK)
-        query, block = np.nonzero(reach <= max_reach)
-        yield _batch(VISITS, part["scope"].take(query), position[query], blocks[block], reach[query, block])
+        reach = np.sqrt(np.minimum.reduceat(least, starts, axis=1)) / (radius + _SLACK)
+        yield span, np.where(blocks >= home if onward else blocks != home, reach, np.inf)
+
+
+def routes(queries: pa.Table, zones: pa.Table, region_blocks: int, max_reach: float, onward: bool) -> Batches:
+    """For the queries' blocks, the regions that can hold something within ``max_reach`` times a query's radius."""
+    regions = np.unique(zones["block"].to_numpy()) // region_blocks
+    for span, reach in _reaches(queries, zones, onward):
+        homes = queries["block"][span].to_numpy()
+        for home in np.unique(homes):
+            wanted = np.unique(regions[(reach[homes == home] <= max_reach).any(axis=0)])
+            yield _batch(ROUTES, pa.repeat(queries["scope"][0], len(wanted)), np.full(len(wanted), home), wanted)
+
+
+def visit_blocks(queries: pa.Table, region: pa.Table, kernel: Kernel, max_reach: float, onward: bool) -> Batches:
+    """Run ``kernel`` on each block of a region, given as its mixes and its zones, with the queries that reach it."""
+    zones, members = region.filter(region["lead"].is_valid()), region.filter(region["lead"].is_null())
+    reaches = np.vstack([reach for _, reach in _reaches(queries, zones, onward)])
+    for block, reach in zip(np.unique(zones["block"].to_numpy()), reaches.T):
+        if (visits := reach <= max_reach).any():
+            visitors = queries.filter(visits).append_column("reach", [reach[visits]])
+            yield from kernel(visitors, members.filter(pc.equal(members["block"], block)))
 
 
 def _least_squared_distances(queries: pa.Table, zones: pa.Table, share: np.ndarray) -> np.ndarray:

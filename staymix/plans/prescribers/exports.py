@@ -76,17 +76,17 @@ def total_pivot_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Total each drug column of the table that :func:`write_drug_pivot` wrote."""
     table, columns = spark.read.orc(f"{folder}/table"), spark.read.parquet(f"{folder}/columns")
     cells = F.expr(f"array({', '.join(table.columns[1:])})").cast("array<long>")
+    nonzero = F.array_compact(F.transform(cells, lambda cell, place: F.when(cell != 0, F.struct(place, cell))))
     totals = (
-        table.select(F.posexplode(cells).alias("column_position", "cell"))
+        table.select(F.inline(nonzero).alias("column_position", "cell"))
         .groupBy("column_position")
-        .agg(
-            F.count("*").alias("table_rows"),
-            F.count_if(F.col("cell") != 0).alias("nonzero_cells"),
-            F.sum("cell").alias("total_claims"),
-            F.max("cell").alias("largest_cell"),
-        )
+        .agg(F.count("*").alias("nonzero_cells"), F.sum("cell").alias("total_claims"), F.max("cell").alias("largest"))
     )
-    return totals.join(columns, "column_position").select(columns.columns[-1], *totals.columns)
+    size = F.lit(table.count()).cast("long")
+    largest = F.greatest("largest", F.when(F.col("nonzero_cells") < size, 0))
+    measures = [size.alias("table_rows"), "nonzero_cells", "total_claims", largest.alias("largest_cell")]
+    totals = columns.join(totals, "column_position", "left").fillna(0)
+    return totals.select(columns.columns[-1], "column_position", *measures)
 
 
 def write_matrix_bundle(prescriptions: DataFrame, folder: str) -> None:
@@ -99,7 +99,7 @@ def write_matrix_bundle(prescriptions: DataFrame, folder: str) -> None:
     cells = mix_entries(mixes, F.col("id").alias("npi")).withColumnRenamed("feature", "generic_name")
     prescribers = mixes.withColumnsRenamed(MIX_NAMES).select("npi", "specialty_desc")
     names = cells.select("generic_name").distinct()
-    pair_names = {"id_a": "npi_a", "id_b": "npi_b"}
+    pair_columns = ["npi_a", "npi_b", "distance"]
 
     def save(rows: DataFrame, name: str) -> DataFrame:
         return save_parquet(rows, f"{folder}/{name}")
@@ -108,7 +108,7 @@ def write_matrix_bundle(prescriptions: DataFrame, folder: str) -> None:
         spark,
         lambda: save(in_matrix_order(prescribers), "identifiers"),
         lambda: save(number_rows(names, ["generic_name"], "generic_position"), "generic_names"),
-        lambda: save(pairs_within(mixes).drop("scope", "shared").withColumnsRenamed(pair_names), "distances"),
+        lambda: save(pairs_within(mixes, count_shared=False).drop("scope").toDF(*pair_columns), "distances"),
     )
 
     def matrix(values: DataFrame, value: str) -> DataFrame:

@@ -11,9 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staymix.operators.blocks import BLOCK_ROWS
 from staymix.operators.joins import lookup_join
 from staymix.operators.mixes import distances_to_anchors, mix_entries
-from staymix.operators.neighbours import linked_groups, nearest_neighbours, pairs_within
+from staymix.operators.neighbours import CALIBRATION_QUERIES, linked_groups, nearest_neighbours, pairs_within
+from staymix.operators.projections import having
 from staymix.operators.ranking import first_per_key, number_rows, top_k
 from staymix.plans.prescribers.claims import (
     DEFAULT_STATE,
@@ -41,20 +43,22 @@ MIN_GENERICS = 5
 _PROBE = [STATE, "npi"]
 
 
-def busiest(mixes: DataFrame, specialty: str) -> DataFrame:
-    """The mix of the specialty's prescriber with the most claims, in each scope that has one."""
-    return first_per_key(mixes.where(F.col("label") == specialty), ["scope"], [F.desc("total"), "id"])
+def busiest_psychiatrists(prescribers: DataFrame) -> DataFrame:
+    """Of rows with ``scope``, ``id``, ``label`` and ``total``, each scope's psychiatrist with the most claims."""
+    psychiatrists = prescribers.where(F.col("label") == PSYCHIATRY)
+    return materialize(first_per_key(psychiatrists, ["scope"], [F.desc("total"), "id"]))
 
 
-def choose_probes(mixes: DataFrame, npis: Sequence[int] | None) -> DataFrame:
-    """The mixes of the given prescribers, or else of each scope's busiest psychiatrist."""
-    return materialize(busiest(mixes, PSYCHIATRY) if npis is None else only(mixes, "id", npis))
-
-
-def rows_of_probes(prescriptions: DataFrame, probes: DataFrame) -> DataFrame:
-    """All rows that the probes have in their states, as a stored table."""
-    who = probes.withColumnsRenamed(MIX_NAMES).select(*_PROBE)
-    return materialize(lookup_join(prescriptions, who, _PROBE, "left_semi"))
+def rows_of_probes(prescriptions: DataFrame, npis: Sequence[int] | None) -> DataFrame:
+    """All rows of the given prescribers, or else of each state's busiest psychiatrist, as a stored table."""
+    rows = having(only(prescriptions, "npi", npis), STATE)
+    if npis is None:
+        claims = F.sum("total_claim_count").alias("claims")
+        by_specialty = counted_claims(rows).groupBy(*_PROBE, "specialty_desc").agg(claims)
+        totals = by_specialty.groupBy(*_PROBE).agg(F.min("specialty_desc"), F.sum("claims"))
+        probes = busiest_psychiatrists(totals.toDF("scope", "id", "label", "total"))
+        rows = lookup_join(rows, probes.select("scope", "id").toDF(*_PROBE), _PROBE, "left_semi")
+    return materialize(rows)
 
 
 def largest_first(rows: DataFrame) -> DataFrame:
@@ -113,13 +117,13 @@ def similar_prescribers(
     ``probe_rows``, its own rows with the largest claim count first.
     """
     prescriptions = read_prescriptions(spark, data_dir, states)
-    mixes = state_mixes(prescriptions)
-    probes = choose_probes(mixes, probe_npis)
-    rows = rows_of_probes(prescriptions, probes)
+    mixes, rows = run_together(
+        spark, lambda: state_mixes(prescriptions), lambda: rows_of_probes(prescriptions, probe_npis)
+    )
     with new_run(spark, output_dir) as folder:
         nearest, *_ = run_together(
             spark,
-            lambda: probe_neighbours(mixes, probes, neighbours),
+            lambda: probe_neighbours(mixes, state_mixes(rows), neighbours),
             lambda: write_csv(leading_generics(rows, _PROBE), f"{folder}/probe_generics"),
             lambda: write_csv(largest_first(rows), f"{folder}/probe_rows"),
         )
@@ -130,17 +134,14 @@ def probe_top_generics(
     spark: SparkSession, data_dir: str, states: Sequence[str] | None = None, probe_npis: Sequence[int] | None = None
 ) -> DataFrame:
     """List the most-claimed generics of each probe, which show what its neighbours have in common with it."""
-    prescriptions = read_prescriptions(spark, data_dir, states)
-    probes = choose_probes(state_mixes(prescriptions), probe_npis)
-    return leading_generics(rows_of_probes(prescriptions, probes), _PROBE)
+    return leading_generics(rows_of_probes(read_prescriptions(spark, data_dir, states), probe_npis), _PROBE)
 
 
 def probe_claim_rows(
     spark: SparkSession, data_dir: str, states: Sequence[str] | None = None, probe_npis: Sequence[int] | None = None
 ) -> DataFrame:
     """List each probe's own rows, largest claim count first, to see the products behind its generics."""
-    prescriptions = read_prescriptions(spark, data_dir, states)
-    return largest_first(rows_of_probes(prescriptions, choose_probes(state_mixes(prescriptions), probe_npis)))
+    return largest_first(rows_of_probes(read_prescriptions(spark, data_dir, states), probe_npis))
 
 
 def probe_distance_profile(
@@ -149,7 +150,7 @@ def probe_distance_profile(
     """Give the distances from one probe, by default a state's busiest psychiatrist, to every prescriber anywhere."""
     mixes = pooled_mixes(read_prescriptions(spark, data_dir))
     local = counted_claims(read_prescriptions(spark, data_dir, [state])).select(F.col("npi").alias("id")).distinct()
-    probe = choose_probes(mixes.join(local, "id"), None) if probe_npi is None else choose_probes(mixes, [probe_npi])
+    probe = busiest_psychiatrists(mixes.join(local, "id")) if probe_npi is None else only(mixes, "id", [probe_npi])
     return distance_profile(mixes, probe)
 
 
@@ -162,12 +163,21 @@ def nearest_prescribers_in_state(
 
 
 def approx_nearest_prescribers(
-    spark: SparkSession, data_dir: str, neighbours: int = NEIGHBOURS, recall: float = 0.95
+    spark: SparkSession,
+    data_dir: str,
+    neighbours: int = NEIGHBOURS,
+    recall: float = 0.95,
+    block_rows: int = BLOCK_ROWS,
+    calibration_queries: int = CALIBRATION_QUERIES,
 ) -> DataFrame:
-    """Find every prescriber's nearest peers in the whole country; about ``recall`` of them are the true nearest."""
+    """Find every prescriber's nearest peers in the whole country; about ``recall`` of them are the true nearest.
+
+    Blocks of ``block_rows`` similar prescribers are skipped if they lie too far away. How far that is, is learnt by
+    searching exactly for about ``calibration_queries`` prescribers.
+    """
     unlabelled = pooled_mixes(read_prescriptions(spark, data_dir)).withColumn("label", F.lit(None).cast("string"))
-    nearest = nearest_neighbours(unlabelled, neighbours, recall).drop("scope", "neighbour_label")
-    return nearest.toDF("npi", "neighbour_rank", "neighbour_npi", "distance")
+    nearest = nearest_neighbours(unlabelled, neighbours, recall, block_rows, calibration_queries)
+    return nearest.drop("scope", "neighbour_label").toDF("npi", "neighbour_rank", "neighbour_npi", "distance")
 
 
 def close_prescriber_pairs(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staymix.operators.distributions import box_stats, histogram
-from staymix.operators.label_distances import estimate_label_distances, mean_label_distances
+from staymix.operators.label_distances import PANEL_ROWS, estimate_label_distances, mean_label_distances
 from staymix.operators.mixes import distances_to_anchors, mean_mixes, nearest_anchors
 from staymix.operators.neighbours import nearest_others
 from staymix.operators.projections import having
@@ -92,7 +92,7 @@ def compare_with_usual_mixes(mixes: DataFrame) -> DataFrame:
     )
 
 
-def shrink_distance_matrix(mixes: DataFrame, pixels: int) -> DataFrame:
+def shrink_distance_matrix(mixes: DataFrame, pixels: int, panel_rows: int = PANEL_ROWS) -> DataFrame:
     """The distance matrix in specialty order, averaged down to at most ``pixels`` rows and columns.
 
     Specialties that prescribe alike show as dark squares along the diagonal. The matrix is symmetric, so only the
@@ -102,7 +102,7 @@ def shrink_distance_matrix(mixes: DataFrame, pixels: int) -> DataFrame:
     pixel = F.expr(f"matrix_position * {pixels} div {max(pixels, mixes.count())}")
     relabelled = mixes.drop("label").join(placed.select("npi", pixel.cast("string")).toDF("id", "label"), "id")
     ends = [F.col(label).cast("int") for label in _PAIR_NAMES]
-    return mean_label_distances(materialize(relabelled)).select(
+    return estimate_label_distances(materialize(relabelled), panel_rows).select(
         F.least(*ends).alias("pixel_row"), F.greatest(*ends).alias("pixel_column"), "pairs", "mean_distance"
     )
 
@@ -143,12 +143,20 @@ def specialty_distance_heatmap(spark: SparkSession, data_dir: str, state: str =
 
 
 def distance_matrix_picture(
-    spark: SparkSession, data_dir: str, state: str = DEFAULT_STATE, pixels: int = 48
+    spark: SparkSession, data_dir: str, state: str = DEFAULT_STATE, pixels: int = 48, panel_rows: int = PANEL_ROWS
 ) -> DataFrame:
-    """Give the pixels of a picture of one state's distance matrix, which shows structure within specialties too."""
-    return shrink_distance_matrix(pooled_mixes(read_prescriptions(spark, data_dir, [state])), pixels)
+    """Give the pixels of a picture of one state's distance matrix, which shows structure within specialties too.
+
+    Each prescriber is compared with a panel of at least ``panel_rows`` of every pixel, so the work is linear.
+    """
+    return shrink_distance_matrix(pooled_mixes(read_prescriptions(spark, data_dir, [state])), pixels, panel_rows)
 
 
-def approx_specialty_distances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the mean distance for every pair of specialties over the whole country."""
-    return estimate_label_distances(pooled_mixes(read_prescriptions(spark, data_dir))).withColumnsRenamed(_PAIR_NAMES)
+def approx_specialty_distances(spark: SparkSession, data_dir: str, panel_rows: int = PANEL_ROWS) -> DataFrame:
+    """Estimate the mean distance for every pair of specialties over the whole country.
+
+    Each prescriber is compared with a panel of ``panel_rows`` to twice as many members of every specialty, or with all
+    if it has no more. Larger panels cost more and are more precise.
+    """
+    mixes = pooled_mixes(read_prescriptions(spark, data_dir))
+    return estimate_label_distances(mixes, panel_rows).withColumnsRenamed(_PAIR_NAMES)

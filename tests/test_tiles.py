@@ -35,9 +35,10 @@ def test_a_block_is_visited_whenever_a_member_lies_within_the_radius(query, memb
         for lead in set(leads)
     ]
     radius = round(np.linalg.norm(members - query, axis=1).min(), 6)
-    visitor = {"scope": "", "position": 0, "radius": radius, "squared_norm": query @ query, "lead_share": query.max()}
+    visitor = {"scope": "", "block": 1, "radius": radius, "squared_norm": query @ query, "lead_share": query.max()}
     queries = pa.Table.from_pylist([as_table([query]).to_pylist()[0] | visitor])
-    assert sum(batch.num_rows for batch in tiles.visits(queries, pa.Table.from_pylist(zones), max_reach=1.0)) == 1
+    (routes,) = tiles.routes(queries, pa.Table.from_pylist(zones), region_blocks=1, max_reach=1.0, onward=False)
+    assert routes.to_pylist() == [{"scope": "", "block": 1, "region": 0}]
 
 
 def test_dot_products_over_common_and_rare_columns():
