@@ -14,8 +14,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staymix.functions.arithmetic import sum_or_zero, zero_below
+from staymix.operators.joins import lookup_join
 from staymix.operators.partitioning import deal_by
 from staymix.operators.projections import having
+from staymix.sources.workspace import materialize
 
 WHISKER_REACH = 1.5
 DENSITY_POINTS = 100
@@ -52,6 +54,22 @@ def median_of(value: str) -> Column:
     return percentile_of(value, 0.5)
 
 
+def _fences(q1: Column, q3: Column) -> tuple[Column, Column]:
+    return q1 - WHISKER_REACH * (q3 - q1), q3 + WHISKER_REACH * (q3 - q1)
+
+
+def outlier_points(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """The rows that :func:`box_stats` counts as outliers, with the ``side``, low or high, and the ``fence`` passed."""
+    quartiles = percentile_of(value, [0.25, 0.75])
+    fences = F.array(*_fences(quartiles[0], quartiles[1])).alias("_fences")
+    boxes = materialize(histogram(rows, keys, value).groupBy(*keys).agg(fences))
+    lower, upper = F.col("_fences")[0], F.col("_fences")[1]
+    is_low = F.col(value) < lower
+    side, fence = F.when(is_low, "low").otherwise("high"), F.when(is_low, lower).otherwise(upper)
+    outside = lookup_join(rows, boxes, keys).where(~F.col(value).between(lower, upper))
+    return outside.select(*rows.columns, side.alias("side"), fence.alias("fence"))
+
+
 def box_stats(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """The numbers behind a box plot of each group of a histogram.
 
@@ -60,7 +78,7 @@ def box_stats(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """
     quartiles = percentile_of(value, [0.25, 0.5, 0.75]).over(Window.partitionBy(*keys))
     q1, median, q3 = (F.col("_quartiles")[index] for index in range(3))
-    lower_fence, upper_fence = q1 - WHISKER_REACH * (q3 - q1), q3 + WHISKER_REACH * (q3 - q1)
+    lower_fence, upper_fence = _fences(q1, q3)
     observed = F.col(value).cast("double")
     return (
         having(counts, value)

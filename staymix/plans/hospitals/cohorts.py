@@ -55,12 +55,16 @@ def blank_long_stays(cohort: DataFrame, max_days: int = 40) -> DataFrame:
     return mask_rows(cohort.select(*shown, stay_days().alias("days")), F.col("days") <= max_days)
 
 
+def stay_ranges(cohort: DataFrame, short_stay: int = 20) -> DataFrame:
+    """The stays of known ``length`` under the ``stay_range`` of all, and again if they last at most ``short_stay``."""
+    ranges = {"all": {"length": F.col("days")}, f"up_to_{short_stay}": {"length": _up_to(short_stay, F.col("days"))}}
+    return stack_sections(cohort.withColumn("days", known_days()), "stay_range", ranges)
+
+
 def yearly_boxes(cohort: DataFrame, short_stay: int = 20) -> DataFrame:
     """Box-plot numbers of stay per year, once for all stays and once for those of at most ``short_stay`` days."""
-    ranges = {"all": {"length": F.col("days")}, f"up_to_{short_stay}": {"length": _up_to(short_stay, F.col("days"))}}
     keys = ["discharge_year", "stay_range"]
-    stays = stack_sections(cohort.withColumn("days", known_days()), "stay_range", ranges)
-    boxes = box_stats(histogram(stays, keys, "length"), keys, "length")
+    boxes = box_stats(histogram(stay_ranges(cohort, short_stay), keys, "length"), keys, "length")
     return boxes.withColumnRenamed("rows", "stays").drop("upper_fence")
 
 
