@@ -1,12 +1,12 @@
 """K-means and principal components of mixes.
 
 Every pass over the mixes adds up one matrix whose size depends on the vocabulary, never on the number of mixes.
-MLlib is not used here because its k-means cannot start from given centres and its PCA does not centre the scores.
+Of MLlib's k-means only the RDD form can start from given centres, and it stops by how far they move rather than by how
+many rows still change cluster. Its PCA does not centre the scores.
 """
 
 from __future__ import annotations
 
-import logging
 import math
 import sys
 from collections.abc import Callable, Iterator
@@ -19,19 +19,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staymix.operators.bounded import TooManyRows, collect_bounded, distinct_values
+from staymix.operators.convergence import NotConverged
 from staymix.operators.mixes import mix_entries
 from staymix.operators.sparse_rows import SparseRows
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MAX_MODEL_CELLS = 1 << 22
+MAX_PASSES = 300
 _MAX_FEATURES = 100_000
 _FAN_IN = 16
-_MAX_PASSES = 300
 _NO_VARIANCE = 1e-15
 
-log = logging.getLogger(__name__)
-
 # Takes some mixes, and their shares as a dense matrix over the vocabulary.
 MatrixFunction = Callable[[pa.RecordBatch, np.ndarray], np.ndarray]
 
@@ -58,7 +57,7 @@ def vocabulary_of(mixes: DataFrame) -> list[str]:
     return distinct_values(mix_entries(mixes), "feature", _MAX_FEATURES)
 
 
-def fit_clusters(mixes: DataFrame, tolerance: float = 0.01) -> Clustering:
+def fit_clusters(mixes: DataFrame, tolerance: float = 0.01, max_passes: int = MAX_PASSES) -> Clustering:
     """Lloyd's k-means, starting from one cluster per label, null included.
 
     No pass makes the clusters less tight, so they end at least as tight as the labels. It stops when no more than
@@ -88,13 +87,12 @@ def fit_clusters(mixes: DataFrame, tolerance: float = 0.01) -> Clustering:
 
     by_label, _ = regroup(None)
     current, _ = regroup(by_label.centres)
-    for _ in range(_MAX_PASSES):
+    for _ in range(max_passes):
         following, moving = regroup(current.centres, current.seeds)
         if moving <= tolerance:
             return current
         current = following
-    log.warning("Clusters were still changing after %d passes.", _MAX_PASSES)
-    return current
+    raise NotConverged(f"Clusters were still changing after {max_passes} passes.")
 
 
 def assign_clusters(mixes: DataFrame, model: Clustering) -> DataFrame:
@@ -109,7 +107,9 @@ def assign_clusters(mixes: DataFrame, model: Clustering) -> DataFrame:
     return placed.select("id", "label", cluster.alias("cluster"), distance.alias("distance"))
 
 
-def fit_components(mixes: DataFrame, count: int, max_cells: int = MAX_MODEL_CELLS) -> Components:
+def fit_components(
+    mixes: DataFrame, count: int, max_cells: int = MAX_MODEL_CELLS, max_passes: int = MAX_PASSES
+) -> Components:
     """The first ``count`` principal components, by subspace iteration. Those without variance get an axis of zeros.
 
     Each pass multiplies the covariance with a basis of as many directions as ``max_cells`` allows. For a vocabulary
@@ -120,7 +120,7 @@ def fit_components(mixes: DataFrame, count: int, max_cells: int = MAX_MODEL_CELL
     width = min(features, max(2 * count, max_cells // max(1, features) - 1))
     basis = None if width == features else np.linalg.qr(np.random.default_rng(0).normal(size=(features, width)))[0]
 
-    for _ in range(_MAX_PASSES):
+    for _ in range(max_passes):
 
         def moments(_: pa.RecordBatch, shares: np.ndarray, basis: np.ndarray | None = basis) -> np.ndarray:
             return np.column_stack([shares.sum(axis=0), shares.T @ (shares if basis is None else shares @ basis)])
@@ -135,7 +135,7 @@ def fit_components(mixes: DataFrame, count: int, max_cells: int = MAX_MODEL_CELL
             break
         basis = np.linalg.qr(image)[0]
     else:
-        log.warning("Components were still changing after %d passes.", _MAX_PASSES)
+        raise NotConverged(f"Components were still changing after {max_passes} passes.")
 
     result = Components(vocabulary, mean, np.zeros((count, features)), np.zeros(count))
     for index in np.flatnonzero(variances > _NO_VARIANCE):

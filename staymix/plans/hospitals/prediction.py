@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staymix.functions.stays import LONGEST_REPORTED_STAY, died, stay_days
+from staymix.operators.convergence import NotConverged
 from staymix.operators.distributions import histogram, median_of
 from staymix.operators.joins import lookup_join, null_safe_join
 from staymix.operators.projections import having
@@ -28,6 +29,8 @@ from staymix.sources.workspace import materialize
 RISK_INPUTS = ["age_group", "gender", "apr_drg_code", "apr_severity_of_illness_code", "apr_risk_of_mortality"]
 STAY_INPUTS = [*RISK_INPUTS, "ccs_procedure_code"]
 
+MAX_ITERATIONS = 1000
+_TOLERANCE = 1e-5
 _FEATURE_SLOTS = 1 << 14
 _CELLS_PER_TASK = 50_000
 _LEAST_RISK = 1e-6
@@ -37,10 +40,11 @@ _RISK_PENALTY = 4.0
 _STAY_PENALTY = 8.0
 
 
-def fit_risk_model(cells: DataFrame) -> PipelineModel:
+def fit_risk_model(cells: DataFrame, max_iterations: int = MAX_ITERATIONS) -> PipelineModel:
     """Logistic regression on a histogram of ``died`` by ``RISK_INPUTS``."""
     labelled = cells.withColumn("label", F.col("died").cast("double"))
-    return _fit(labelled, RISK_INPUTS, LogisticRegression(), _RISK_PENALTY, prior_labels=[0.0, 1.0])
+    regression = LogisticRegression(maxIter=max_iterations)
+    return _fit(labelled, RISK_INPUTS, regression, _RISK_PENALTY, prior_labels=[0.0, 1.0])
 
 
 def predict_risk(model: PipelineModel, cells: DataFrame) -> DataFrame:
@@ -49,7 +53,7 @@ def predict_risk(model: PipelineModel, cells: DataFrame) -> DataFrame:
     return model.transform(cells.select(*RISK_INPUTS).distinct()).select(*RISK_INPUTS, risk.alias("predicted_risk"))
 
 
-def fit_stay_model(cells: DataFrame) -> PipelineModel:
+def fit_stay_model(cells: DataFrame, max_iterations: int = MAX_ITERATIONS) -> PipelineModel:
     """Linear regression of the logarithm of days, on a histogram of ``days`` by ``STAY_INPUTS``.
 
     Lengths of stay have a long tail. On the log scale the fit aims near their median, which is the usual stay.
@@ -58,7 +62,7 @@ def fit_stay_model(cells: DataFrame) -> PipelineModel:
     log_days = F.log1p(F.least("days", F.lit(LONGEST_REPORTED_STAY)))
     means = [(F.sum(rows * log_days) / F.sum(rows)).alias("label"), F.sum(rows).alias("rows")]
     labelled = having(cells, "days").groupBy(*STAY_INPUTS).agg(*means)
-    regression = LinearRegression(solver="l-bfgs")
+    regression = LinearRegression(solver="l-bfgs", maxIter=max_iterations)
     return _fit(labelled, STAY_INPUTS, regression, _STAY_PENALTY, prior_labels=[1.0, 2.0])
 
 
@@ -75,7 +79,7 @@ def _clamp(value: Column, low: float, high: float) -> Column:
 def _fit(
     cells: DataFrame, inputs: Sequence[str], regression: Estimator, penalty: float, prior_labels: list[float]
 ) -> PipelineModel:
-    """Fit ``label``, weighted by ``rows``.
+    """Fit ``label``, weighted by ``rows``, until the loss stops falling.
 
     One stay without inputs is assumed for each of ``prior_labels``. This smoothing keeps the fit defined when there is
     no history, or when all of it has the same outcome.
@@ -84,9 +88,16 @@ def _fit(
     known = cells.select(*inputs, "label", "rows")
     training = materialize(known.unionByName(prior.withColumn("rows", F.lit(1)), allowMissingColumns=True))
     stays, cell_count = training.agg(F.sum("rows"), F.count("*")).first()
-    regression.setParams(weightCol="rows", regParam=penalty / stays, standardization=False, maxIter=20, tol=1e-5)
+    regression.setParams(weightCol="rows", regParam=penalty / stays, standardization=False, tol=_TOLERANCE)
     encoder = FeatureHasher(inputCols=inputs, categoricalCols=inputs, numFeatures=_FEATURE_SLOTS, outputCol="features")
-    return Pipeline(stages=[encoder, regression]).fit(training.coalesce(1 + cell_count // _CELLS_PER_TASK))
+    model = Pipeline(stages=[encoder, regression]).fit(training.coalesce(1 + cell_count // _CELLS_PER_TASK))
+    if _iterations(model) >= regression.getMaxIter():
+        raise NotConverged(f"The loss was still falling after {regression.getMaxIter()} iterations.")
+    return model
+
+
+def _iterations(model: PipelineModel) -> int:
+    return model.stages[-1].summary.totalIterations
 
 
 def _split_at_latest_year(
@@ -102,7 +113,9 @@ def _mean_per_stay(loss: Column) -> Column:
     return F.sum(F.col("rows") * loss) / F.sum("rows")
 
 
-def mortality_risk_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def mortality_risk_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_iterations: int = MAX_ITERATIONS
+) -> DataFrame:
     """Learn the risk of death from earlier years and score each stay of the latest year.
 
     Saves the ``model``, and a ``report`` of its log loss beside that of the death rate per risk class.
@@ -116,10 +129,12 @@ def mortality_risk_model(spark: SparkSession, data_dir: str, output_dir: str | N
     class_rate = (F.sum(F.col("rows") * F.col("died").cast("int")) + 1) / (F.sum("rows") + 2)
     baseline = earlier.groupBy("apr_risk_of_mortality").agg(class_rate.alias("class_rate"))
     with new_run(spark, output_dir) as folder:
-        fit_risk_model(earlier).save(f"{folder}/model")
+        model = fit_risk_model(earlier, max_iterations)
+        model.save(f"{folder}/model")
         risks = materialize(predict_risk(PipelineModel.load(f"{folder}/model"), latest))
         compared = null_safe_join(latest, baseline, ["apr_risk_of_mortality"], "left")
         null_safe_join(compared, risks, RISK_INPUTS).agg(
+            F.lit(_iterations(model)).alias("iterations"),
             F.sum("rows").alias("stays"),
             log_loss(F.col("predicted_risk")).alias("log_loss"),
             log_loss(F.coalesce("class_rate", F.lit(0.5))).alias("baseline_log_loss"),
@@ -127,7 +142,9 @@ def mortality_risk_model(spark: SparkSession, data_dir: str, output_dir: str | N
     return lookup_join(scored, risks, RISK_INPUTS).select("row_id", "facility_id", "died", "predicted_risk")
 
 
-def stay_length_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stay_length_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_iterations: int = MAX_ITERATIONS
+) -> DataFrame:
     """Learn the usual length of stay from earlier years and predict it for each stay of the latest year.
 
     Saves the ``model``, and a ``report`` of its mean absolute error beside that of the overall median.
@@ -136,9 +153,11 @@ def stay_length_model(spark: SparkSession, data_dir: str, output_dir: str | None
     earlier, latest, scored = _split_at_latest_year(stays, STAY_INPUTS, "days")
     median = F.lit(earlier.agg(median_of("days")).first()[0]).cast("double")
     with new_run(spark, output_dir) as folder:
-        fit_stay_model(earlier).save(f"{folder}/model")
+        model = fit_stay_model(earlier, max_iterations)
+        model.save(f"{folder}/model")
         lengths = materialize(predict_days(PipelineModel.load(f"{folder}/model"), latest))
         null_safe_join(having(latest, "days"), lengths, STAY_INPUTS).agg(
+            F.lit(_iterations(model)).alias("iterations"),
             F.sum("rows").alias("stays"),
             _mean_per_stay(F.abs(F.col("days") - F.col("predicted_days"))).alias("mean_absolute_error"),
             _mean_per_stay(F.abs(F.col("days") - median)).alias("baseline_mean_absolute_error"),

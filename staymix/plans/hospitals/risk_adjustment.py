@@ -19,12 +19,13 @@ from staymix.sources.workspace import materialize
 
 _STRATUM = ["discharge_year", "apr_drg_code", "apr_risk_of_mortality"]
 
-# Where facilities differ no more than chance explains, their true ratios are still allowed to vary by about 5%.
-_LEAST_VARIANCE = 0.05**2
+# Where facilities differ no more than chance explains, their true ratios are still allowed to vary by this much.
+LEAST_SPREAD = 0.05
 
-# The spread of true ratios is read off at this quantile, among facilities that expect at least this many deaths.
+# The spread of true ratios is read off at this quantile. A facility's weight in it rises with its expected deaths, and
+# has reached a quarter of the full weight at the number given here.
 _SPREAD_QUANTILE = 0.85
-_INFORMATIVE_DEATHS = 3
+_QUARTER_WEIGHT_DEATHS = 3
 
 
 def expected_deaths(discharges: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -32,7 +33,7 @@ def expected_deaths(discharges: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     A stay's risk is the death rate of all stays with its year, DRG and risk class (indirect standardisation).
     """
-    cells = count_stays(discharges, [*_STRATUM, "facility_id"])
+    cells = materialize(count_stays(discharges, [*_STRATUM, "facility_id"]))
     cells = with_group_totals(cells, _STRATUM, (F.sum("deaths") / F.sum("stays")).alias("risk"))
     stays, risk = F.col("stays"), F.col("risk")
     return (
@@ -54,7 +55,7 @@ def standardised_ratios(discharges: DataFrame) -> DataFrame:
     return expected_deaths(discharges, FACILITY_YEAR).withColumns(added).drop("variance")
 
 
-def shrunken_rates(discharges: DataFrame, confidence: float = 0.95) -> DataFrame:
+def shrunken_rates(discharges: DataFrame, confidence: float = 0.95, least_spread: float = LEAST_SPREAD) -> DataFrame:
     """Risk-standardised death rates from an empirical Bayes Poisson-gamma model, highest first.
 
     Each facility has a true ratio of observed to expected deaths, drawn from a gamma distribution that is estimated
@@ -68,7 +69,7 @@ def shrunken_rates(discharges: DataFrame, confidence: float = 0.95) -> DataFrame
     overall = facilities.agg(F.try_divide(F.sum(deaths), F.sum(expected)), F.sum(expected) / F.sum("stays")).first()
     mean, base_rate = overall[0] or 1.0, overall[1] or 0.0
 
-    prior_weight = mean / _variance_of_true_ratios(facilities)
+    prior_weight = mean / max(_variance_of_true_ratios(facilities), least_spread**2)
     shape, weight = deaths + mean * prior_weight, expected + prior_weight
     z = NormalDist().inv_cdf((1 + confidence) / 2)
     low, high = (base_rate * _gamma_quantile(shape, score) / weight for score in (-z, z))
@@ -97,12 +98,16 @@ def _variance_of_true_ratios(facilities: DataFrame) -> float:
     instead would let one hospice widen the distribution so far that nobody is shrunk.
     """
     deaths, expected = F.col("deaths"), F.col("expected_deaths")
-    informative = facilities.where(expected >= _INFORMATIVE_DEATHS)
-    typical = informative.agg(F.percentile_approx(deaths / expected, 0.5)).first()[0] or 1.0
+    weight = F.ceil(1e6 * (expected / (expected + _QUARTER_WEIGHT_DEATHS)) ** 2)
+
+    def weighted_quantile(value: Column, fraction: float) -> float | None:
+        # Rounding on a logarithmic scale bounds the number of different values that the aggregate has to hold.
+        return facilities.agg(F.sinh(F.percentile(F.round(F.asinh(value), 4), fraction, weight))).first()[0]
+
+    typical = weighted_quantile(F.try_divide(deaths, expected), 0.5) or 1.0
     deviation = 2 * (F.sqrt(deaths + 3 / 8) - F.sqrt(typical * expected + 3 / 8))
     limit = NormalDist().inv_cdf((1 + _SPREAD_QUANTILE) / 2)
-    needed = typical * ((deviation / limit) ** 2 - 1) / expected
-    return max(informative.agg(F.percentile_approx(needed, _SPREAD_QUANTILE)).first()[0] or 0.0, _LEAST_VARIANCE)
+    return weighted_quantile(F.try_divide(typical * ((deviation / limit) ** 2 - 1), expected), _SPREAD_QUANTILE) or 0.0
 
 
 def _gamma_quantile(shape: Column, z: float) -> Column:
@@ -116,7 +121,11 @@ def risk_adjusted_mortality(spark: SparkSession, data_dir: str, years: Sequence[
 
 
 def facility_mortality_shrinkage(
-    spark: SparkSession, data_dir: str, years: Sequence[int] | None = None, confidence: float = 0.95
+    spark: SparkSession,
+    data_dir: str,
+    years: Sequence[int] | None = None,
+    confidence: float = 0.95,
+    least_spread: float = LEAST_SPREAD,
 ) -> DataFrame:
     """Estimate risk-standardised death rates with intervals, pulling small facilities towards the average."""
-    return shrunken_rates(read_discharges(spark, data_dir, years), confidence)
+    return shrunken_rates(read_discharges(spark, data_dir, years), confidence, least_spread)

@@ -12,6 +12,7 @@ from staymix.functions.vectors import sparse_vector
 from staymix.operators.bounded import numbered_table
 from staymix.operators.joins import lookup_join
 from staymix.operators.mix_models import (
+    MAX_PASSES,
     assign_clusters,
     component_scores,
     fit_clusters,
@@ -26,9 +27,7 @@ from staymix.sources.tables import read_prescriptions
 from staymix.sources.versions import new_run
 from staymix.sources.workspace import materialize
 
-_THEME_PASSES = 30
-_THEME_BATCH = 1500
-_LEAST_THEME_WEIGHT = 0.05
+THEME_PASSES = 30
 _GENERICS_NAMING_A_THEME = 3
 _THEME_SCHEMA = "npi long, specialty_desc string, theme int, theme_generics string, weight double, is_main boolean"
 
@@ -50,9 +49,9 @@ def claim_vectors(mixes: DataFrame, vocabulary: list[str]) -> DataFrame:
     )
 
 
-def cluster_mixes(mixes: DataFrame, folder: str) -> DataFrame:
+def cluster_mixes(mixes: DataFrame, folder: str, max_passes: int = MAX_PASSES) -> DataFrame:
     """Cluster the prescribers, starting from their specialties, and save the ``centres``."""
-    model = fit_clusters(mixes)
+    model = fit_clusters(mixes, max_passes=max_passes)
     members = materialize(assign_clusters(mixes, model))
     names = materialize(members.groupBy("cluster").agg(F.min("id").alias("cluster_npi")))
     centres = weights_table(mixes.sparkSession, model.centres, model.vocabulary)
@@ -62,9 +61,9 @@ def cluster_mixes(mixes: DataFrame, folder: str) -> DataFrame:
     return named.select("npi", "specialty_desc", "cluster_npi", "centre_distance")
 
 
-def map_mixes(mixes: DataFrame, folder: str, count: int = 2) -> DataFrame:
+def map_mixes(mixes: DataFrame, folder: str, count: int = 2, max_passes: int = MAX_PASSES) -> DataFrame:
     """Score the prescribers on the first principal components, and save these as ``weights`` and ``variances``."""
-    spark, model = mixes.sparkSession, fit_components(mixes, count)
+    spark, model = mixes.sparkSession, fit_components(mixes, count, max_passes=max_passes)
     weights = weights_table(spark, model.axes, model.vocabulary).withColumn("row", F.col("row") + 1)
     weights.toDF("component", "generic_name", "weight").write.parquet(f"{folder}/weights")
     variances = spark.createDataFrame(list(enumerate(model.variances.tolist(), 1)), "component long, variance double")
@@ -73,18 +72,19 @@ def map_mixes(mixes: DataFrame, folder: str, count: int = 2) -> DataFrame:
     return component_scores(mixes, model).withColumnsRenamed(MIX_NAMES).select("npi", "specialty_desc", *scores)
 
 
-def discover_themes(mixes: DataFrame, folder: str, themes: int = 12, seed: int = 0) -> DataFrame:
+def discover_themes(
+    mixes: DataFrame, folder: str, themes: int = 12, passes: int = THEME_PASSES, seed: int = 0
+) -> DataFrame:
     """Fit a topic model (LDA) with prescribers as documents and generics as words, and save its ``themes``.
 
-    Gives one row for each theme that makes up at least 5% of a prescriber, and always one for the main theme.
-    ``theme_generics`` names a theme by its leading generics.
+    Each of the ``passes`` is as large as the whole table. Gives a row per prescriber and theme, with weights that add
+    up to 1. ``theme_generics`` names a theme by its leading generics.
     """
     spark, vocabulary = mixes.sparkSession, vocabulary_of(mixes)
     if not vocabulary:
         return spark.createDataFrame([], _THEME_SCHEMA)
     vectors = claim_vectors(mixes, vocabulary)
-    batch_share = min(1.0, max(2 / _THEME_PASSES, _THEME_BATCH / vectors.count()))
-    learner = LDA(k=themes, maxIter=_THEME_PASSES, subsamplingRate=batch_share, learningOffset=1.0, seed=seed)
+    learner = LDA(k=themes, maxIter=passes, subsamplingRate=1.0, learningOffset=1.0, seed=seed)
     model = learner.setParams(learningDecay=0.51, optimizeDocConcentration=False).fit(vectors)
 
     weights = model.topicsMatrix().toArray().T
@@ -93,31 +93,34 @@ def discover_themes(mixes: DataFrame, folder: str, themes: int = 12, seed: int =
     names = [" / ".join(vocabulary[i] for i in np.argsort(-row)[:_GENERICS_NAMING_A_THEME]) for row in weights]
 
     blend = vector_to_array("topicDistribution").alias("blend")
-    blends = materialize(model.transform(vectors).select("id", "label", blend))
+    blends = model.transform(vectors).select("id", "label", blend)
     is_main = F.col("theme") + 1 == F.array_position("blend", F.array_max("blend"))
     return (
         blends.select("*", F.posexplode("blend").alias("theme", "weight"))
-        .where(is_main | (F.col("weight") >= _LEAST_THEME_WEIGHT))
         .select("id", "label", "theme", F.get(F.lit(names), "theme"), "weight", is_main)
         .toDF("npi", "specialty_desc", "theme", "theme_generics", "weight", "is_main")
     )
 
 
-def prescriber_clusters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def prescriber_clusters(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_passes: int = MAX_PASSES
+) -> DataFrame:
     """Cluster all prescribers by generic mix, to set prescribing styles against declared specialties."""
     with new_run(spark, output_dir) as folder:
-        return cluster_mixes(pooled_mixes(read_prescriptions(spark, data_dir)), folder)
+        return cluster_mixes(pooled_mixes(read_prescriptions(spark, data_dir)), folder, max_passes=max_passes)
 
 
-def prescriber_mix_components(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def prescriber_mix_components(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_passes: int = MAX_PASSES
+) -> DataFrame:
     """Place every prescriber on a two-dimensional map of drug mixes."""
     with new_run(spark, output_dir) as folder:
-        return map_mixes(pooled_mixes(read_prescriptions(spark, data_dir)), folder)
+        return map_mixes(pooled_mixes(read_prescriptions(spark, data_dir)), folder, max_passes=max_passes)
 
 
 def prescribing_themes(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, themes: int = 12
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, themes: int = 12, passes: int = THEME_PASSES
 ) -> DataFrame:
     """Discover themes of generics that are prescribed together, and describe each prescriber as a blend of them."""
     with new_run(spark, output_dir) as folder:
-        return discover_themes(pooled_mixes(read_prescriptions(spark, data_dir)), folder, themes)
+        return discover_themes(pooled_mixes(read_prescriptions(spark, data_dir)), folder, themes, passes)

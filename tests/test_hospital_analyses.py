@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from staymix.functions.stays import died, stay_days
+from staymix.operators.convergence import NotConverged
 from staymix.plans.hospitals import cohorts
 from staymix.plans.hospitals.mortality import facility_mortality_ranking, hospital_drg_mortality
 from staymix.plans.hospitals.prediction import RISK_INPUTS, mortality_risk_model, stay_length_model
@@ -119,7 +120,13 @@ def test_risk_model_is_no_worse_than_risk_classes(spark, tmp_path):
     loss = np.mean([-math.log(row.predicted_risk if row.died else 1 - row.predicted_risk) for row in scored])
     report = report_of(spark, tmp_path)
     assert loss == pytest.approx(report.log_loss)
-    assert loss <= 1.02 * report.baseline_log_loss
+    assert loss <= 1.02 * report.baseline_log_loss and report.iterations > 2
+
+
+@pytest.mark.parametrize("job", [mortality_risk_model, stay_length_model])
+def test_a_model_that_does_not_settle_fails(spark, odd_dir, job):
+    with pytest.raises(NotConverged):
+        job(spark, odd_dir, max_iterations=2)
 
 
 def test_stay_model_beats_the_median(spark, tmp_path):

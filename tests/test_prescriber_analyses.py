@@ -6,15 +6,18 @@ from bisect import bisect_left, bisect_right
 import numpy as np
 import pytest
 
-from staymix.operators.mix_models import fit_components
+from staymix.definitions import sql_definitions
+from staymix.operators.convergence import NotConverged
+from staymix.operators.mix_models import fit_clusters, fit_components
 from staymix.plans.prescribers import drugs, exports, profiles, similarity, specialties, styles
 from staymix.plans.prescribers.claims import pooled_mixes
 from staymix.plans.prescribers.classifier import specialty_classifier
+from staymix.plans.prescribers.wide_tables import export_prescriber_tables
 from staymix.sources.tables import read_prescriptions
 from staymix.sources.versions import Versions
 from tests.brute_force import DenseMixes
 from tests.odd_tables import claim
-from tests.support import csv_rows, rows_of, run_sql, sample_dir, write_tables
+from tests.support import assert_matches_sql, csv_rows, rows_of, run_sql, sample_dir, write_tables
 
 
 @pytest.fixture(params=["sample", "odd"])
@@ -102,13 +105,45 @@ def test_estimated_prescriber_counts_are_close(spark, data_dir):
     assert [row[3] for row in found] == pytest.approx([row[3] for row in exact], rel=0.05, abs=1)
 
 
-def test_national_neighbours_are_ordered_by_distance_then_id(spark, data_dir):
+def test_national_neighbours_skip_blocks_and_are_still_mostly_right(spark):
+    dense = DenseMixes.read(sample_dir("sf0.01"))
+    found = np.array(rows_of(similarity.approx_nearest_prescribers(spark, sample_dir("sf0.01"), block_rows=40)))
+    own, other = (np.searchsorted(dense.ids, found[:, column]) for column in (0, 2))
+    distances = dense.distances()
+    assert found[:, 1].tolist() == list(range(1, 41)) * len(dense.ids)
+    assert found[:, 3] == pytest.approx(distances[own, other], abs=1e-9)
+    assert np.lexsort((other, found[:, 3], own)).tolist() == list(range(len(found)))
+    assert 0.9 <= np.mean(found[:, 3] <= np.sort(distances)[own, 39] + 1e-9) < 1
+
+
+def test_national_neighbours_are_exact_at_full_recall(spark, data_dir):
     dense = DenseMixes.read(data_dir)
     expected = dense.ids[np.argsort(dense.distances(), kind="stable")[:, :40]]
-    found = rows_of(similarity.approx_nearest_prescribers(spark, data_dir))
+    found = rows_of(similarity.approx_nearest_prescribers(spark, data_dir, recall=1.0, block_rows=40))
     assert [row[2] for row in found] == expected.ravel().tolist()
 
 
+def test_wide_tables_are_ordered_across_their_files(spark, three_dir, odd_dir, tmp_path, saved):
+    export_prescriber_tables(spark, three_dir, str(tmp_path), rows_per_file=2)
+    rows = csv_rows(saved("tables/state=DC/basis=generic"))
+    assert [list(rows[0]), *(list(row.values()) for row in rows)] == [
+        ["npi", "specialty_desc", "total_claim_count", "drug_count", "A", "B", "C"],
+        ["3", "Allergy", "15", "1", "0", "0", "15"],
+        ["1", "Cardiology", "120", "2", "30", "90", "0"],
+        ["2", "Cardiology", "240", "2", "60", "180", "0"],
+    ]
+    in_small_files = export_prescriber_tables(spark, odd_dir, rows_per_file=7)
+    assert_matches_sql(in_small_files, sql_definitions()["export_prescriber_tables"], odd_dir)
+
+
+def test_fits_that_do_not_settle_fail(spark, odd_dir):
+    mixes = pooled_mixes(read_prescriptions(spark, odd_dir))
+    with pytest.raises(NotConverged):
+        fit_clusters(mixes, tolerance=0, max_passes=1)
+    with pytest.raises(NotConverged):
+        fit_components(mixes, 2, max_cells=1, max_passes=1)
+
+
 def test_national_heatmap_counts_every_pair(spark, data_dir):
     labelled = sum(label is not None for label in DenseMixes.read(data_dir).labels)
     rows = specialties.approx_specialty_distances(spark, data_dir).collect()
@@ -197,11 +232,14 @@ def test_planted_themes_are_found(spark, tmp_path):
         return "+".join({generic.split()[0] for generic in row.theme_generics.split(" / ")})
 
     assert {row.npi: named(row) for row in blends if row.weight > 0.9} == planted
-    assert {named(row): round(row.weight, 1) for row in blends if row.npi == 999} == {"HEART": 0.5, "MIND": 0.5}
+    mixed = {named(row): round(row.weight, 1) for row in blends if row.npi == 999}
+    assert mixed == {"HEART": 0.5, "MIND": 0.5, "SKIN": 0}
 
 
 def test_every_odd_prescriber_has_one_main_theme_and_a_specialty(spark, odd_dir):
     everyone = [(npi,) for npi in DenseMixes.read(odd_dir).ids]
-    assert rows_of(styles.prescribing_themes(spark, odd_dir).where("is_main").select("npi")) == everyone
+    blends = styles.prescribing_themes(spark, odd_dir)
+    assert rows_of(blends.where("is_main").select("npi")) == everyone
+    assert all(total == pytest.approx(1) for _, total in blends.groupBy("npi").sum("weight").collect())
     predicted = specialty_classifier(spark, odd_dir).where("predicted_specialty IS NOT NULL")
     assert rows_of(predicted.select("npi")) == everyone
