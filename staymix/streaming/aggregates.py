@@ -80,15 +80,7 @@ def keep_current(aggregate: DataFrame, keys: Sequence[str], output_dir: str | No
     spark = aggregate.sparkSession
     root = output_root(spark, output_dir)
     table = UpsertTable(spark, f"{root}/current", keys, aggregate.schema)
-
-    def apply_batch(rows: DataFrame, batch_id: int) -> None:
-        if table.has_batch(batch_id):
-            # Spark saves the state of a batch only while computing its rows, so even a replay has to compute them.
-            rows.write.format("noop").mode("append").save()
-        else:
-            table.upsert(rows, batch_id)
-
-    feed.run(aggregate, root, apply_batch)
+    feed.run_stateful(aggregate, root, table, table.upsert)
     return table.read()
 
 

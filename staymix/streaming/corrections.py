@@ -1,66 +1,97 @@
 """Statewide totals per DRG that stay right while stays are corrected and withdrawn.
 
-A running aggregate can only add. To take back what a stay contributed, a *ledger* remembers each stay's current
-contribution. A batch picks its own stays out of the ledger and moves the totals by the difference. That takes one scan
-of the narrow ledger, so a few large batches cost less than many small ones.
+A running aggregate can only add. To take back what a stay contributed, a *ledger* in Spark's state store remembers each
+stay's current entry. It is cut into pages of a few hundred stays by a hash of their ids, which keeps both the number of
+state keys and the cost of a single change small. A batch opens only the pages of its own stays.
 """
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Iterator
+
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from staymix.functions.stays import died, stay_days
-from staymix.plans.batch.updates import newest_updates
 from staymix.plans.hospitals.measures import death_rate
+from staymix.sources.filesystem import settle_text
 from staymix.sources.tables import read_discharges
 from staymix.sources.versions import output_root
-from staymix.sources.workspace import materialize
 from staymix.streaming.feed import Feed
 from staymix.streaming.upserts import BEFORE_FIRST_BATCH, UpsertTable
 
 _GROUP = ["discharge_year", "apr_drg_code"]
 _MEASURES = ["stays", "deaths", "total_days"]
+_STAYS_PER_PAGE = 500
+_BEFORE_ANY_UPDATE = -(2**63)
 
 
 def _contribution() -> Column:
-    values = [F.lit(1), died().cast("int"), F.coalesce(stay_days(), F.lit(0))]
-    return F.struct(*_GROUP, *(value.alias(name) for name, value in zip(_MEASURES, values)))
+    """What a stay counts for, as non-null numbers: year, whether it has a DRG, the DRG, and the three measures."""
+    drg = F.col("apr_drg_code")
+    values = [F.col("discharge_year"), drg.isNotNull(), drg, F.lit(1), died(), stay_days()]
+    return F.array(*(F.coalesce(value.cast("long"), F.lit(0)) for value in values))
 
 
-def opening_entries(discharges: DataFrame) -> DataFrame:
-    """Ledger entries for the stays as first loaded: no ``version``, and nothing ``taken_back``."""
-    return discharges.select(
-        "row_id",
-        F.lit(None).cast("struct<updated_at: timestamp, update_id: long>").alias("version"),
-        _contribution().alias("counted"),
-        F.when(F.lit(False), _contribution()).alias("taken_back"),
-    )
+def _as_totals(counted: Column, times: Column) -> list[Column]:
+    group = [counted[0], F.when(counted[1] == 1, counted[2])]
+    measures = [(times * counted[place]).alias(name) for place, name in enumerate(_MEASURES, 3)]
+    return [*(key.cast("int").alias(name) for key, name in zip(group, _GROUP)), *measures]
 
 
-def new_entries(updates: DataFrame, ledger: UpsertTable) -> DataFrame:
-    """Ledger entries for the updates that are newer than what the ledger holds.
+def ledger_entries(discharges: DataFrame, updates: DataFrame) -> DataFrame:
+    """``row_id`` and ``entry``: the time and id of the update, then its contribution, which a withdrawal lacks.
 
-    A withdrawal counts nothing but keeps its entry, so that an older update arriving later cannot revive the stay.
+    Updates that lie close together are cut to each stay's newest where they are read, so no stay can flood a task.
     """
-    version, counted = F.struct("updated_at", "update_id"), F.when(~F.col("withdrawn"), _contribution())
-    newest = materialize(newest_updates(updates).select("row_id", version.alias("version"), counted.alias("counted")))
-    known = ledger.read(matching=newest.select("row_id"))
-    known = known.select("row_id", F.col("version").alias("known_version"), F.col("counted").alias("taken_back"))
-    is_newer = F.col("known_version").isNull() | (F.col("version") > F.col("known_version"))
-    return newest.join(known, "row_id", "left").where(is_newer).drop("known_version")
-
 
-def moved_totals(entries: DataFrame, totals: DataFrame) -> DataFrame:
-    """The new totals of the groups that ledger entries add to or take from."""
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.sort_by([("updated_at", "descending"), ("update_id", "descending")])
+            yield batch.filter(~batch["row_id"].to_pandas().duplicated().to_numpy()).select(["row_id", "entry"])
+
+    version = F.array(F.unix_micros("updated_at"), "update_id")
+    entry = F.when(F.col("withdrawn"), version).otherwise(F.concat(version, _contribution())).alias("entry")
+    newest = updates.select("row_id", "updated_at", "update_id", entry)
+    newest = newest.mapInArrow(thin, "row_id string, entry array<long>")
+    return newest.union(discharges.select("row_id", F.concat(F.lit([_BEFORE_ANY_UPDATE] * 2), _contribution())))
+
+
+def ledger_changes(entries: DataFrame, pages: int) -> DataFrame:
+    """Book a stream of entries and give the changes to the totals. Those from first loads are ``is_opening``."""
+
+    def book(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        ledger, changes = dict(zip(*state.get)) if state.exists else {}, Counter()
+        arrived = ((entry.tolist(), row_id) for chunk in chunks for entry, row_id in zip(chunk.entry, chunk.row_id))
+        for entry, row_id in sorted(arrived):
+            known = ledger.get(row_id, [])
+            if entry[:2] > known[:2]:
+                ledger[row_id] = entry
+                changes[entry[0] == _BEFORE_ANY_UPDATE, tuple(entry[2:])] += 1
+                changes[False, tuple(known[2:])] -= 1
+        state.update((list(ledger), list(ledger.values())))
+        rows = [(is_opening, list(counted), times) for (is_opening, counted), times in changes.items() if counted]
+        yield pd.DataFrame(rows, columns=["is_opening", "counted", "times"])
+
+    by_page = entries.withColumn("page", F.pmod(F.xxhash64("row_id"), F.lit(pages))).groupBy("page")
+    changes = by_page.applyInPandasWithState(
+        book,
+        "is_opening boolean, counted array<long>, times long",
+        "row_ids array<string>, entries array<array<long>>",
+        "update",
+        GroupStateTimeout.NoTimeout,
+    )
+    return changes.select("is_opening", *_as_totals(F.col("counted"), F.col("times")))
 
-    def side(column: str, sign: int) -> DataFrame:
-        rows = entries.where(F.col(column).isNotNull()).select(f"{column}.*")
-        return rows.withColumns({name: sign * F.col(name) for name in _MEASURES}).withColumn("moved", F.lit(True))
 
+def moved_totals(changes: DataFrame, totals: DataFrame) -> DataFrame:
+    """The new totals of the groups that have changes."""
     return (
-        side("counted", 1)
-        .unionByName(side("taken_back", -1))
+        changes.withColumn("moved", F.lit(True))
         .unionByName(totals, allowMissingColumns=True)
         .groupBy(*_GROUP)
         .agg(*(F.sum(name).alias(name) for name in _MEASURES), F.bool_or("moved").alias("moved"))
@@ -70,25 +101,32 @@ def moved_totals(entries: DataFrame, totals: DataFrame) -> DataFrame:
 
 
 def stream_corrected_drg_profile(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, feed: Feed = Feed()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    feed: Feed = Feed(),
+    expected_stays: int | None = None,
 ) -> DataFrame:
     """Keep statewide totals per diagnosis group right as corrections stream in.
 
-    Keeps the tables ``ledger`` and ``totals``, which a first run fills from the stored stays. The totals are always
-    derived from entries already in the ledger, so a stop between the two writes loses nothing.
+    A first run fills the table ``totals`` from the stored stays, and sizes the ledger for ``expected_stays``, by
+    default as many as there are then. A withdrawal keeps its entry, so that an older update cannot revive the stay.
     """
-    root = output_root(spark, output_dir)
-    opening = opening_entries(read_discharges(spark, data_dir))
-    ledger = UpsertTable(spark, f"{root}/ledger", ["row_id"], opening.schema)
-    schema = opening.select("counted.*").withColumns({name: F.col(name).cast("long") for name in _MEASURES}).schema
-    totals = UpsertTable(spark, f"{root}/totals", _GROUP, schema)
-
-    def book(entries: DataFrame, batch_id: int) -> None:
-        totals.upsert(moved_totals(ledger.upsert(entries, batch_id), totals.read()), batch_id)
-
+    root, discharges = output_root(spark, output_dir), read_discharges(spark, data_dir)
+    opening = discharges.withColumn("counted", _contribution()).select(_as_totals(F.col("counted"), F.lit(1)))
+    totals = UpsertTable(spark, f"{root}/totals", _GROUP, opening.schema)
     if not totals.has_batch(BEFORE_FIRST_BATCH):
-        book(opening, BEFORE_FIRST_BATCH)
-    updates = feed.read(spark, data_dir, "discharge_updates")
-    feed.run(updates, root, lambda batch, batch_id: book(new_entries(batch, ledger), batch_id))
+        totals.upsert(moved_totals(opening, totals.read()), BEFORE_FIRST_BATCH)
+    pages = (expected_stays or discharges.count()) // _STAYS_PER_PAGE + 1
+    pages = int(settle_text(spark, f"{root}/_ledger_pages", str(pages)))
+
+    def move(changes: DataFrame, batch_id: int) -> None:
+        # The first batch also brings the stored stays into the ledger, and the totals hold those already.
+        changes = changes.where(~F.col("is_opening")) if batch_id == 0 else changes
+        totals.upsert(moved_totals(changes, totals.read()), batch_id)
+
+    first_loads = Feed().read(spark, data_dir, "discharges")
+    entries = ledger_entries(first_loads, feed.read(spark, data_dir, "discharge_updates"))
+    feed.run_stateful(ledger_changes(entries, pages), root, totals, move)
     remaining = totals.read().where(F.col("stays") > 0)
     return remaining.select(*_GROUP, "stays", "deaths", death_rate().alias("death_rate"), "total_days")

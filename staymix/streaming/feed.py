@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staymix.session import task_count, temporary_settings
 from staymix.sources.schemas import TABLES
+from staymix.streaming.upserts import UpsertTable
 
 # State that is never dropped must not live on the heap.
 _STATE_ON_DISK = {
@@ -29,7 +30,8 @@ class Feed:
 
     ``feed_dir`` defaults to the table's own place in the data folder. With ``every_seconds`` a job looks for new files
     at that interval until it is stopped; without, it catches up and ends, which suits a scheduler.
-    ``state_partitions`` is fixed by the first run, so choose it for the size that the state will reach.
+    ``state_partitions`` is fixed by the first run, so choose it for the size that the state will reach. It defaults to
+    the session's shuffle partitions, and to no fewer than its cores.
     """
 
     feed_dir: str | None = None
@@ -52,7 +54,22 @@ class Feed:
         """
         trigger = {"processingTime": f"{self.every_seconds} seconds"} if self.every_seconds else {"availableNow": True}
         writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{root}/checkpoint")
-        partitions = {"spark.sql.shuffle.partitions": str(self.state_partitions or task_count(stream.sparkSession))}
-        with _STARTING, temporary_settings(stream.sparkSession, _STATE_ON_DISK | partitions):
+        spark, setting = stream.sparkSession, "spark.sql.shuffle.partitions"
+        partitions = self.state_partitions or max(task_count(spark), int(spark.conf.get(setting)))
+        with _STARTING, temporary_settings(spark, _STATE_ON_DISK | {setting: str(partitions)}):
             query = writer.foreachBatch(apply_batch).trigger(**trigger).start()
         query.awaitTermination()
+
+    def run_stateful(
+        self, stream: DataFrame, root: str, table: UpsertTable, apply_batch: Callable[[DataFrame, int], object]
+    ) -> None:
+        """:meth:`run` for a stream with state, where ``apply_batch`` reads all its rows and writes to ``table``."""
+
+        def apply_once(rows: DataFrame, batch_id: int) -> None:
+            if table.has_batch(batch_id):
+                # Spark saves the state of a batch only while computing its rows, so even a replay has to compute them.
+                rows.write.format("noop").mode("append").save()
+            else:
+                apply_batch(rows, batch_id)
+
+        self.run(stream, root, apply_once)

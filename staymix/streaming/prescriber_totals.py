@@ -2,31 +2,57 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Iterator
+
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from staymix.functions.arithmetic import sum_or_zero
-from staymix.operators.joins import lookup_join
 from staymix.operators.projections import having
-from staymix.sources.files import empty_table
 from staymix.sources.tables import read_table
 from staymix.sources.versions import output_root
-from staymix.sources.workspace import materialize
 from staymix.streaming.feed import Feed
 from staymix.streaming.upserts import UpsertTable
 
-_SUMS = ["total_claim_count", "drug_count"]
+_TOTALS = {"npi": "long", "total_claim_count": "long", "drug_count": "long", "top_generic": "string"}
+
+
+def running_totals(prescriptions: DataFrame) -> DataFrame:
+    """The new totals and leading generic of each prescriber that a batch of the stream touches.
+
+    Any generic may take the lead later, so Spark's state store keeps a prescriber's sums for all of them. Rows are
+    summed where they are read, so that one prescriber cannot flood a task.
+    """
+
+    def presum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(["npi", "generic_name"], use_threads=False)
+            sums = groups.aggregate([("claims", "sum"), ("claims", "count")])
+            yield from sums.select(["npi", "generic_name", "claims_sum", "claims_count"]).to_batches()
 
+    def add(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        names, sums, rows = state.get if state.exists else ([], [], 0)
+        claims = Counter(dict(zip(names, sums)))
+        for chunk in chunks:
+            rows += int(chunk.claims_count.sum())
+            for name, count in zip(chunk.generic_name, chunk.claims_sum.tolist()):
+                claims[name if isinstance(name, str) else None] += count
+        state.update((list(claims), list(claims.values()), rows))
+        leading = min(claims.keys() - {None}, key=lambda name: (-claims[name], name), default=None)
+        yield pd.DataFrame([(key[0], claims.total(), rows, leading)], columns=list(_TOTALS))
 
-def summarise_prescribers(by_generic: DataFrame, registry: DataFrame) -> DataFrame:
-    """Totals, leading generic and registration of each prescriber, from the sums for all their generics."""
-    candidate = F.when(F.col("generic_name").isNotNull(), F.struct(-F.col("total_claim_count"), "generic_name"))
-    registered = registry.select("npi").distinct().withColumn("is_registered", F.lit(True))
-    return (
-        by_generic.groupBy("npi")
-        .agg(*(F.sum(name).alias(name) for name in _SUMS), F.min(candidate)["generic_name"].alias("top_generic"))
-        .join(registered, "npi", "left")
-        .fillna({"is_registered": False})
+    claims = F.coalesce("total_claim_count", F.lit(0)).alias("claims")
+    sums = having(prescriptions, "npi").select("npi", "generic_name", claims)
+    sums = sums.mapInArrow(presum, "npi long, generic_name string, claims_sum long, claims_count long")
+    return sums.groupBy("npi").applyInPandasWithState(
+        add,
+        ", ".join(map(" ".join, _TOTALS.items())),
+        "names array<string>, sums array<long>, rows long",
+        "update",
+        GroupStateTimeout.NoTimeout,
     )
 
 
@@ -35,23 +61,15 @@ def stream_prescriber_totals(
 ) -> DataFrame:
     """Keep each prescriber's claim totals and leading generic current, checked against the registry.
 
-    Any generic may take the lead later, so the table ``by_generic`` keeps the sums for all. Each batch adds to those
-    of its own prescribers and rewrites just their rows in ``totals``.
+    Each batch rewrites just its own prescribers' rows in the table ``totals``.
     """
     root = output_root(spark, output_dir)
-    registry = read_table(spark, data_dir, "provider_registry")
-    keys = ["npi", "generic_name"]
-    rows = having(feed.read(spark, data_dir, "prescriptions"), "npi")
-    rows = rows.select(*keys, "total_claim_count", F.lit(1).cast("long").alias("drug_count"))
-    by_generic = UpsertTable(spark, f"{root}/by_generic", keys, rows.schema)
-    schema = summarise_prescribers(empty_table(spark, rows.schema), registry).schema
-    totals = UpsertTable(spark, f"{root}/totals", ["npi"], schema)
-
-    def add(batch: DataFrame, batch_id: int) -> None:
-        changed = materialize(batch.select("npi").distinct())
-        so_far, records = by_generic.read(matching=changed), lookup_join(registry, changed, ["npi"], "left_semi")
-        sums = so_far.unionByName(batch).groupBy(*keys).agg(*(sum_or_zero(name).alias(name) for name in _SUMS))
-        totals.upsert(summarise_prescribers(by_generic.upsert(sums, batch_id), records), batch_id)
-
-    feed.run(rows, root, add)
+    registered = read_table(spark, data_dir, "provider_registry").select("npi", F.lit(True).alias("is_registered"))
+
+    def with_registration(prescribers: DataFrame) -> DataFrame:
+        return prescribers.join(registered.distinct(), "npi", "left").fillna({"is_registered": False})
+
+    changed = running_totals(feed.read(spark, data_dir, "prescriptions"))
+    totals = UpsertTable(spark, f"{root}/totals", ["npi"], with_registration(changed).schema)
+    feed.run_stateful(changed, root, totals, lambda rows, batch_id: totals.upsert(with_registration(rows), batch_id))
     return totals.read()

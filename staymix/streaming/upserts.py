@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from staymix.operators.joins import lookup_join
 from staymix.operators.ranking import first_per_key
 from staymix.sources.files import empty_table
 from staymix.sources.filesystem import list_names
@@ -49,8 +48,8 @@ class UpsertTable:
         """Whether a batch has been applied."""
         return batch_id + 1 <= max(self._versions.complete(), default=-1)
 
-    def upsert(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Apply a batch's rows, at most one per key, and return them as stored. A replayed batch changes nothing."""
+    def upsert(self, rows: DataFrame, batch_id: int) -> None:
+        """Apply a batch's rows, at most one per key. A replayed batch changes nothing."""
         number = batch_id + 1
         if not self.has_batch(batch_id):
             with self._versions.publish(number) as folder:
@@ -58,13 +57,12 @@ class UpsertTable:
                 parts = {**self._parts(), number: f"{folder}/changes"}
                 if len(parts) > self._compact_every:
                     self._merge(parts).write.parquet(f"{folder}/all")
-        return self._scan(f"{self._versions.complete()[number]}/changes")
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that agree with ``matching``, a stored table of some key columns."""
+    def read(self) -> DataFrame:
+        """The current rows."""
         parts = self._parts()
         if parts:
-            return self._merge(parts, matching)
+            return self._merge(parts)
         if self._schema is None:
             raise FileNotFoundError(f"No batch has been written to {self._versions.root} yet.")
         return empty_table(self._spark, self._schema)
@@ -77,11 +75,9 @@ class UpsertTable:
             parts[number] = f"{folder}/changes"
         return parts
 
-    def _merge(self, parts: dict[int, str], matching: DataFrame | None = None) -> DataFrame:
+    def _merge(self, parts: dict[int, str]) -> DataFrame:
         scans = (self._scan(path).withColumn("_version", F.lit(number)) for number, path in parts.items())
         rows = reduce(DataFrame.union, scans)
-        if matching is not None:
-            rows = lookup_join(rows, matching, matching.columns, "left_semi")
         return (first_per_key(rows, self._keys, self._order) if len(parts) > 1 else rows).drop("_version")
 
     def _scan(self, path: str) -> DataFrame:

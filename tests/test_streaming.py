@@ -94,4 +94,3 @@ def test_compaction_keeps_the_rows_and_limits_what_is_read(spark, tmp_path):
         assert len(table.read().inputFiles()) <= 6
     table.upsert(changes(0), 7)
     assert rows_of(table.read()) == [(key, min(key, 7)) for key in range(9)]
-    assert rows_of(table.read(matching=spark.range(6, 8))) == [(6, 6), (7, 7)]
