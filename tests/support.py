@@ -11,6 +11,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -18,7 +19,9 @@ from staymix.sources.schemas import TABLES
 
 
 def sample_dir(name: str) -> str:
-    """One of the sample folders under ``TEST_DATA_DIR``."""
+    """One of the sample folders under ``TEST_DATA_DIR``. Without that variable the test is skipped."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 

@@ -3,20 +3,35 @@
 import re
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
+from staymix import session
 from staymix.jobs import all_jobs
-from tests.support import sample_dir
+from staymix.sources.workspace import materialize
+from tests.plan_checks import faults_in, recorded_plans
 
 
 @pytest.fixture
-def plan_of(spark, capsys):
+def plan_of(spark, odd_dir, capsys):
     def explain(name, **options):
-        all_jobs()[name](spark, sample_dir("sf0.001"), **options).explain("formatted")
+        all_jobs()[name](spark, odd_dir, **options).explain("formatted")
         return capsys.readouterr().out
 
     return explain
 
 
+@pytest.fixture
+def steps_of(spark, odd_dir):
+    def run(name, **options):
+        with recorded_plans(spark) as recorder:
+            recorder.name_case(name)
+            all_jobs()[name](spark, odd_dir, **options).collect()
+        return recorder.plans[name]
+
+    return run
+
+
 def test_filters_and_column_choice_reach_the_scan(plan_of):
     plan = plan_of("transplant_stay_boxes", years=[2013, 2014])
     pushed = re.search("PushedFilters: (.*)", plan)[1]
@@ -34,9 +49,33 @@ def test_groups_are_cut_to_their_best_rows_before_the_shuffle(plan_of, name):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(name))
 
 
+@pytest.mark.parametrize("name", ["probe_distance_profile", "atypical_prescribers", "profile_all_facilities"])
+def test_no_step_of_these_jobs_runs_python(steps_of, name):
+    assert not re.search("Python|Arrow|Pandas", "".join(steps_of(name)))
+
+
+def test_named_probes_are_filtered_in_the_scan_and_need_no_vectors(steps_of):
+    steps = "".join(steps_of("probe_top_generics", probe_npis=[7, 8]))
+    assert "In(npi, [7,8])" in steps and "collect_list" not in steps
+
+
 @pytest.mark.parametrize(
-    "name",
-    ["facility_mortality_ranking", "prescriber_positions", "probe_distance_profile", "atypical_prescribers"],
+    "planted",
+    [
+        lambda rows: rows.crossJoin(rows.toDF("other")),
+        lambda rows: rows.withColumn("place", F.row_number().over(Window.orderBy("id"))),
+        lambda rows: rows.withColumn("text", F.udf(str, useArrow=False)("id")),
+    ],
 )
-def test_rankings_and_distances_need_no_single_task_cross_join_or_python(plan_of, name):
-    assert not re.search("SinglePartition|Cartesian|NestedLoop|Python", plan_of(name))
+def test_a_fault_before_a_stored_step_is_noticed(spark, planted):
+    with recorded_plans(spark) as recorder:
+        recorder.name_case("planted")
+        materialize(planted(spark.range(5))).agg(F.sum("id")).collect()
+    first, last = recorder.plans["planted"]
+    assert faults_in([first]) and not faults_in([last])
+
+
+def test_tasks_grow_with_the_input(spark, monkeypatch):
+    small, large = (materialize(spark.range(size).select(F.xxhash64("id").alias("key"))) for size in (10, 100_000))
+    monkeypatch.setattr(session, "INPUT_BYTES_PER_TASK", 8000)
+    assert session.tasks_for(small) == 4 and session.tasks_for(large.join(small, "key", "left")) > 100
