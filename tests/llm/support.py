@@ -62,7 +62,8 @@ def in_order(rows) -> list[tuple]:
 
 def sample_rows(name: str = "sf0.001", table: str = "documents") -> list[tuple]:
     """The first two columns of a sample table."""
-    return list(zip(*(column.to_pylist() for column in pq.read_table(f"{sample_dir(name)}/{table}.parquet").columns[:2])))
+    columns = pq.read_table(f"{sample_dir(name)}/{table}.parquet").columns
+    return list(zip(columns[0].to_pylist(), columns[1].to_pylist()))
 
 
 def public_tokenizer(name: str) -> str:

@@ -34,11 +34,12 @@ def test_copies_and_consistent_variants_are_leaks(spark, benchmark, broadcast_by
     }
     found = find_leaks(documents(spark, list(enumerate(texts.values()))), benchmark, broadcast_bytes=broadcast_bytes)
     leaks = dict(zip(texts, (row.leaks for row in found.orderBy("doc_id").collect())))
+    size = len(ORIGINAL.split())
     assert {name: [(leak.item_id, leak.start, leak.end) for leak in own] for name, own in leaks.items() if own} == {
-        "verbatim": [(1, 3, 31)],
-        "shouted": [(1, 0, 28), (None, 28, 33)],
-        "other values": [(1, 0, 28)],
-        "a word put in": [(1, 0, 29)],
+        "verbatim": [(1, 3, 3 + size)],
+        "shouted": [(1, 0, size), (None, size, size + 5)],
+        "other values": [(1, 0, size)],
+        "a word put in": [(1, 0, size + 1)],
     }
     changed = {"2.5": "1,200", "3": "TWELVE", "ANNA": "ZOË", "BEN": "KIM", "MILES": "KM"}
     assert dict(leaks["other values"][0].substitutions) == changed and leaks["verbatim"][0].substitutions == []

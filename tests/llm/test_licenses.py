@@ -22,7 +22,8 @@ def test_base_phrases_match_their_sql(spark):
 
 
 def test_every_place_of_a_phrase_counts_and_nothing_less(spark):
-    texts = ["MIT-License mit\nlicense", "x CC BY-SA", "gnu general x general public license", "ｍit license ÉMIT license", "mit"]
+    texts = ["MIT-License mit\nlicense", "x CC BY-SA", "gnu general x general public license"]
+    texts += ["ｍit license ÉMIT license", "mit"]
     assert spans_of(spark, texts) == [
         [(0, 2, "mit", 1), (2, 4, "mit", 1)],
         [(1, 3, "cc-by", 1), (1, 4, "cc-by-sa", 1)],
@@ -49,16 +50,17 @@ def test_neighbouring_diagonals_of_an_edited_notice_make_one_span(spark):
 
 
 def test_own_templates_may_overlap_or_be_one_word(spark):
-    templates = [Template("echo", "echo", "la la la", True), Template("word", "word", "WTFPL"), Template("none", "-", "!")]
-    assert spans_of(spark, ["la la la la wtfpl"], templates) == [[(0, 3, "echo", 1), (1, 4, "echo", 1), (4, 5, "word", 1)]]
+    templates = [Template("echo", "echo", "la la la", True), Template("word", "word", "WTFPL")]
+    (spans,) = spans_of(spark, ["la la la la wtfpl"], [*templates, Template("no words", "none", "!")])
+    assert spans == [(0, 3, "echo", 1), (1, 4, "echo", 1), (4, 5, "word", 1)]
     with pytest.raises(ValueError, match="Templates"):
         spans_of(spark, [], [])
 
 
 def test_odd_rows_and_no_rows(spark):
-    rows = [(doc_id, f"{text} mit license" if text and len(text) > 5 else text) for doc_id, text in odd_rows()]
+    rows = odd_rows() + [(doc_id, f"{text} mit license") for doc_id, text in odd_rows()]
     found = scan_licenses(documents(spark, rows)).collect()
-    assert len(found) == len(rows)
-    assert all([span.end for span in row.spans] == [row.n_words] * (row.n_words > 2) for row in found)
+    words_after_spans = sorted([row.n_words - span.end for span in row.spans] for row in found)
+    assert words_after_spans == [[]] * len(odd_rows()) + [[0]] * len(odd_rows())
     assert max(row.n_words for row in found) == 200_002
     assert scan_licenses(documents(spark, [])).collect() == []

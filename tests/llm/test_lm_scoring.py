@@ -52,7 +52,8 @@ def test_scores_equal_textbook_context_tree_weighting(spark, monkeypatch, depth,
     training = ["The cat sat on the mat.", "the cat ate the rat", "abababababab", "", "Ça va\n", "the cat ate the rat"]
     texts = [*training, "the rat sat", "zebra 日本", None]
     scored = score_documents(documents(spark, list(enumerate(texts))), F.col("doc_id") >= 6, depth, block_bytes)
-    assert [row.score for row in scored.orderBy("doc_id").collect()] == pytest.approx(textbook_scores(training, texts, depth))
+    scores = [row.score for row in scored.orderBy("doc_id").collect()]
+    assert scores == pytest.approx(textbook_scores(training, texts, depth))
 
 
 def test_the_word_model_matches_its_sql_and_held_out_texts_compress(spark):

@@ -9,9 +9,7 @@ from staymix.llm.quality import drop_low_quality, score_quality
 from staymix.llm.tables import read_documents, read_table
 from staymix.llm.text_features import FEATURES, text_features
 from tests.llm.support import ODD_TEXTS, documents, odd_rows, prose
-from tests.support import rows_of, sample_dir
-
-NO_SITE = {"host": "CAST(NULL AS STRING)", "path": "label"}
+from tests.support import sample_dir
 
 
 def labels_of(spark, rows):
@@ -19,7 +17,7 @@ def labels_of(spark, rows):
 
 
 def no_site():
-    return {level: F.expr(value) for level, value in NO_SITE.items()}
+    return {"host": F.lit(None).cast("string"), "path": F.col("label")}
 
 
 def test_accuracy_on_held_out_labels(spark):
@@ -57,7 +55,8 @@ def test_odd_rows_and_labels(spark):
     chance = random.Random(0)
     good = [(1000 + n, " ".join(prose(chance, 30))) for n in range(30)]
     bad = [(2000 + n, "$$$ | ".join(prose(chance, 30))) for n in range(30)]
-    labels = [(key, 1) for key, _ in good] + [(key, 0) for key, _ in bad[1:]] + [(None, 1), (1, None), (1000, 0), (7777, 1)]
+    labels = [(key, 1) for key, _ in good] + [(key, 0) for key, _ in bad[1:]]
+    labels += [(None, 1), (1, None), (1000, 0), (7777, 1)]
     docs = documents(spark, good + bad + odd_rows())
     kept = drop_low_quality(docs, labels_of(spark, labels), **no_site())
     texts = [row.text for row in kept.collect()]

@@ -32,7 +32,8 @@ def unigram_path(tmp_path_factory):
     def field(number, content):
         return bytes([number << 3 | 2, len(content)]) + content
 
-    scores = {"▁": -2, "a": -3, "b": -3.25, "c": -4, "▁a": -4.5, "ab": -4.125, "bc": -3.5, "aa": -6, "▁abc": -9, "é語": -5}
+    scores = {"▁": -2, "a": -3, "b": -3.25, "c": -4, "▁a": -4.5, "ab": -4.125}
+    scores |= {"bc": -3.5, "aa": -6, "▁abc": -9, "é語": -5}
     pieces = [field(1, b"<unk>") + b"\x18\x02"]
     pieces += [field(1, piece.encode()) + b"\x15" + struct.pack("<f", score) for piece, score in scores.items()]
     file = tmp_path_factory.mktemp("model") / "unigram.model"

@@ -69,7 +69,8 @@ def test_the_job_on_the_sample(spark, true_count):
 
 def test_odd_rows_and_no_rows(spark, path, true_count):
     counted = count_tokens(documents(spark, odd_rows()).withColumnRenamed("count", "n_tokens"), path)
-    assert rows_of(counted.select("doc_id", "n_tokens")) == in_order((key, true_count(text)) for key, text in odd_rows())
+    expected = in_order((doc_id, true_count(text)) for doc_id, text in odd_rows())
+    assert rows_of(counted.select("doc_id", "n_tokens")) == expected
     assert count_tokens(documents(spark, []), path).collect() == []
 
 

@@ -9,8 +9,8 @@ from tests.support import rows_of, sample_dir
 
 
 def vectors_of(spark, rows):
-    table = spark.createDataFrame([(*row, "extra") for row in rows], "vec_id long, embedding array<float>, vector string")
-    return quantised(table, 1)
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    return quantised(table.withColumn("vector", table.vec_id), 1)
 
 
 def by_sorting(rows, queries, k):
@@ -20,7 +20,8 @@ def by_sorting(rows, queries, k):
 
 
 def test_the_job_matches_its_sql(spark):
-    found, expected = nearest_embeddings(spark, sample_dir("sf0.01")), run_definition("nearest_embeddings", sample_dir("sf0.01"))
+    found = nearest_embeddings(spark, sample_dir("sf0.01"))
+    expected = run_definition("nearest_embeddings", sample_dir("sf0.01"))
     assert found.columns == expected.column_names and rows_of(found) == rows_of(expected)
 
 
@@ -36,7 +37,8 @@ def test_blocks_of_alike_vectors_are_skipped():
     vectors = np.repeat(chance.integers(-100, 100, (100, 16)), 80, axis=0) + chance.integers(-5, 5, (8000, 16))
     index = BlockIndex(np.arange(8000), vectors, 16)
     ids, scores = index.search(vectors[123], 10, 123)
-    assert list(zip(ids, scores)) == [row[2:] for row in by_sorting(list(enumerate(vectors)), [(123, vectors[123])], 10)]
+    expected = by_sorting(list(enumerate(vectors)), [(123, vectors[123])], 10)
+    assert list(zip(ids, scores)) == [row[2:] for row in expected]
     assert index.blocks_scored < 50
 
 

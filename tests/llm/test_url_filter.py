@@ -18,7 +18,8 @@ def urls(spark, values):
 
 def test_spellings_of_a_url(spark):
     expected = {
-        "HTTP://user:pw@WWW.Site.Test.:80/a//b/./c/../%7Ed%2Fe/?z=1&utm_source=x&a=%41+b#top": "site.test/a/b/~d%2Fe?a=A+b&z=1",
+        "HTTP://user@WWW.Site.Test.:80/a//b/./c/../%7Ed%2Fe/": "site.test/a/b/~d%2Fe",
+        "https://site.test/?z=1&utm_source=x&a=%41+b#top": "site.test?a=A+b&z=1",
         "https://site.test": "site.test",
         "https://site.test:8080/../%zz%?": "site.test:8080/%zz%",
         "https://Ünï.test/Path\n": "Ünï.test/Path\n",
@@ -44,7 +45,8 @@ def test_the_longest_rule_decides_and_the_list_only_where_none_fits(spark):
         (None, "", "", None, "allow"),
         ("x://a.net" + "/y" * 5000, "a.net", "/y" * 5000, None, "allow"),
     ]
-    pages = urls(spark, [row[0] for row in expected]).withColumns({name: F.lit(1) for name in ("page", "listed", "_block")})
+    pages = urls(spark, [row[0] for row in expected])
+    pages = pages.withColumns({name: F.lit(1) for name in ("page", "listed", "_block")})
     blocklist = urls(spark, ["http://example.org/listed", "http://a.net/listed", "http://a.net/listed", "", None])
     judged = judge_urls(pages, blocklist, RULES)
     assert rows_of(judged.select("url", "host", "path", "rule", "verdict")) == in_order(expected)
@@ -59,8 +61,8 @@ def test_the_exact_join_removes_the_false_positives_of_a_full_filter(spark):
 
 def test_the_bloom_filter_misses_nothing_and_passes_little_else(spark):
     probed = BloomFilter.of(spark.range(5000), "id").probe(spark.range(105_000), "id", "possible")
-    listed, others = probed.where("possible").agg(F.count_if(F.col("id") < 5000), F.count_if(F.col("id") >= 5000)).first()
-    assert listed == 5000 and others < 300
+    passed = [row.id for row in probed.where("possible").collect()]
+    assert set(range(5000)) <= set(passed) and len(passed) < 5300
 
 
 def test_empty_tables_and_unknown_verdicts(spark):
