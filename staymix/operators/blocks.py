@@ -24,9 +24,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from staymix.operators import tiles
 from staymix.operators.joins import lookup_join
+from staymix.operators.partitioning import deal_by
 from staymix.operators.ranking import number_rows
 from staymix.operators.tiles import Kernel
-from staymix.session import task_count, tasks_for
+from staymix.session import task_count
 from staymix.sources.workspace import materialize
 
 BLOCK_ROWS = 2048
@@ -88,9 +89,9 @@ class Blocks:
         self, queries: DataFrame, kernel: Kernel, schema: pa.Schema, max_reach: float, onward: bool
     ) -> DataFrame:
         routes = materialize(self._route(queries, max_reach, onward).distinct())
-        # Where there are few routes, smaller batches give every core a tile.
+        # Where there are few routes, smaller batches give every core two tiles.
         route_count = routes.count() + 1
-        batch_blocks = min(_BLOCKS_PER_REGION, math.ceil(route_count / task_count(routes.sparkSession)))
+        batch_blocks = min(_BLOCKS_PER_REGION, math.ceil(route_count / (2 * task_count(routes.sparkSession))))
         demand = routes.groupBy(*_REGION).agg(F.ceil(F.count("*") / batch_blocks).alias("batches"))
         place = F.row_number().over(Window.partitionBy(*_REGION).orderBy("block"))
         routes = routes.join(demand, _REGION).withColumn("batch", place % F.col("batches"))
@@ -99,7 +100,11 @@ class Blocks:
         hosts = lookup_join(hosts.withColumn("region", F.expr(f"block div {_BLOCKS_PER_REGION}")), demand, _REGION)
         tile_rows = _face(queries.join(routes, _BLOCK), hosts.withColumn("batch", _each_up_to(F.col("batches") - 1)))
         visit = partial(tiles.visit_blocks, kernel=kernel, max_reach=max_reach, onward=onward)
-        return run_tiles(tile_rows.drop("batches"), [*_REGION, "batch"], visit, schema, route_count // batch_blocks)
+        # These tiles are few and heavy, so they are dealt to tasks in turn; a hash would give some tasks several.
+        tasks = math.ceil(route_count / batch_blocks)
+        task = F.pmod(F.hash("scope") + F.col("region") * F.col("batches") + F.col("batch"), F.lit(tasks))
+        dealt = tile_rows.withColumn("task", task.cast("int")).drop("batches").repartitionById(tasks, "task")
+        return _apply_to_tiles(dealt, ["task", *_REGION, "batch"], visit, schema)
 
     def _route(self, queries: DataFrame, max_reach: float, onward: bool) -> DataFrame:
         """Hold every batch of queries against every page of its scope's zones."""
@@ -126,22 +131,19 @@ def with_roles(rows: DataFrame, query: Column | bool, target: Column | bool) ->
     return rows.withColumns({"is_query": F.lit(query), "is_target": F.lit(target)})
 
 
-def run_tiles(
-    rows: DataFrame, tile: Sequence[str], kernel: Kernel, schema: pa.Schema, heavy_tiles: int = 0
-) -> DataFrame:
-    """Call ``kernel`` with the queries and the targets of each tile, streaming its output.
+def run_tiles(rows: DataFrame, tile: Sequence[str], kernel: Kernel, schema: pa.Schema) -> DataFrame:
+    """Call ``kernel`` with the queries and the targets of each tile, streaming its output."""
+    return _apply_to_tiles(deal_by(rows, tile), tile, kernel, schema)
 
-    Given the number of ``heavy_tiles``, there are enough tasks that few of these have to share one.
-    """
 
+def _apply_to_tiles(dealt: DataFrame, tile: Sequence[str], kernel: Kernel, schema: pa.Schema) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(batches)
         queries, targets = (table.filter(table[role]).combine_chunks() for role in ("is_query", "is_target"))
         if queries.num_rows and targets.num_rows:
             yield from kernel(queries, targets)
 
-    spread = rows.repartition(max(tasks_for(rows), 2 * heavy_tiles), *tile)
-    return spread.groupBy(*tile).applyInArrow(run, from_arrow_schema(schema))
+    return dealt.groupBy(*tile).applyInArrow(run, from_arrow_schema(schema))
 
 
 def _in_block_order(mixes: DataFrame) -> DataFrame:
