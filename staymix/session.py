@@ -51,12 +51,16 @@ def task_count(spark: SparkSession, input_bytes: int = 0) -> int:
     return max(spark.sparkContext.defaultParallelism, chosen, math.ceil(input_bytes / INPUT_BYTES_PER_TASK))
 
 
-def tasks_for(rows: DataFrame) -> int:
-    """:func:`task_count` for the size of the files that ``rows`` are computed from. This starts no job."""
+def source_bytes(rows: DataFrame) -> int:
+    """The size of the files that ``rows`` are computed from. This starts no job."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
     sources = (leaves.apply(index) for index in range(leaves.size()))
-    sizes = {source.relation().sizeInBytes() for source in sources if source.nodeName() == "LogicalRelation"}
-    return task_count(rows.sparkSession, sum(sizes))
+    return sum({source.relation().sizeInBytes() for source in sources if source.nodeName() == "LogicalRelation"})
+
+
+def tasks_for(rows: DataFrame) -> int:
+    """:func:`task_count` for a stage that works on ``rows``."""
+    return task_count(rows.sparkSession, source_bytes(rows))
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:

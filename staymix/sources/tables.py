@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staymix.session import source_bytes
 from staymix.sources.schemas import TABLES
 
+_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema."""
@@ -51,4 +55,5 @@ def read_saved_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
 def for_all_cores(unparsed: DataFrame, *keys: str) -> DataFrame:
     """Raw text compresses so well that a few file splits can hold a lot of parsing. Those are dealt out first."""
     cores = unparsed.sparkSession.sparkContext.defaultParallelism
-    return unparsed.repartition(cores, *keys) if 2 * unparsed.rdd.getNumPartitions() <= cores else unparsed
+    splits = math.ceil(source_bytes(unparsed) / _SMALLEST_SPLIT_BYTES)
+    return unparsed.repartition(cores, *keys) if 2 * splits <= cores else unparsed

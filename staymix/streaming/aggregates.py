@@ -25,13 +25,16 @@ _MICROS_PER_DAY = 86_400 * _MICROS_PER_SECOND
 def _each_update_once(updates: DataFrame) -> DataFrame:
     """Drop repeated deliveries, however far apart.
 
-    A streaming ``dropDuplicates`` sends every copy to the one task that knows its key. Copies that lie close together
-    are dropped where they are read, so that a sender stuck in a retry loop cannot flood that task.
+    A streaming ``dropDuplicates`` sends every copy to the one task that knows its key. Copies that follow one another
+    closely are dropped where they are read, so a sender stuck in a retry loop costs one row per reading task.
     """
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        previous = np.empty(0, np.int64)
         for batch in batches:
-            yield batch.take(np.unique(batch["update_id"], return_index=True)[1])
+            ids, firsts = np.unique(batch["update_id"], return_index=True)
+            yield batch.take(firsts[~np.isin(ids, previous)])
+            previous = ids
 
     return updates.mapInArrow(thin, updates.schema).dropDuplicates(["update_id"])
 

@@ -87,7 +87,7 @@ def files_under(folder: str | Path) -> dict[Path, int]:
 def csv_rows(folder: str | Path) -> list[dict[str, str]]:
     """The rows of the CSV files under a folder, in file order, as Python's own reader sees them."""
     rows = []
-    for path in sorted(Path(folder).rglob("part-*.csv")):
+    for path in sorted(Path(folder).rglob("part-*")):
         with path.open(newline="", encoding="utf-8") as file:
             rows += csv.DictReader(file)
     return rows
