@@ -71,7 +71,8 @@ def _templates(texts: DataFrame, *keys: Column) -> DataFrame:
 
 def _item_windows(benchmark: DataFrame, criteria: LeakCriteria) -> tuple[DataFrame, list[int]]:
     """The windows of all items under their hashes, and the widths that they have."""
-    items = _templates(benchmark.select("item_id", "text").distinct(), "item_id", F.xxhash64("text").alias("item_hash"))
+    different = benchmark.groupBy("text").agg(F.min("item_id").alias("item_id"))
+    items = _templates(different, "item_id", F.xxhash64("text").alias("item_hash"))
     items = items.withColumns(
         {"item_words": F.size("words"), "width": F.least(F.size("words"), F.lit(criteria.window_words))}
     ).where(F.col("item_words") >= criteria.min_item_words)
@@ -172,8 +173,8 @@ def find_leaks(
     and the ``substitutions`` made, in upper case. A benchmark whose windows exceed ``broadcast_bytes`` is joined behind
     a Bloom filter, with the same result.
 
-    Null and empty texts match nothing, on either side. Repeated items count once. Repeated documents and those without
-    an id each get their own result, and other columns are ignored.
+    Null and empty texts match nothing, on either side. Items of the same text count once, under their smallest id.
+    Repeated documents and those without an id each get their own result, and other columns are ignored.
     """
     rows = lookup_join(docs.select(*row_key()), _leaks(docs, benchmark, criteria, broadcast_bytes), ROW_KEY, "left")
     return rows.select("doc_id", F.coalesce("leaks", F.array()).alias("leaks"))

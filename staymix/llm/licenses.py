@@ -9,9 +9,9 @@ The texts are read once and never shuffled. Only hits and one short row per docu
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +25,7 @@ from staymix.sources.workspace import materialize
 MAX_TEMPLATE_CHARACTERS = 2_000_000
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _PHRASE_GRAM_WORDS = 2
+_TEMPLATE_LIST = "array<struct<name: string, label: string, text: string, phrase: boolean>>"
 _TEMPLATE = ("template", "label", "phrase", "template_words", "width")
 
 
@@ -40,7 +41,8 @@ def _template_grams(spark: SparkSession, templates: Sequence[Template], gram_wor
     """Every k-gram of the templates with its ``offset`` there, and the values of k in use."""
     if not 0 < sum(len(template.text) for template in templates) <= MAX_TEMPLATE_CHARACTERS:
         raise ValueError(f"Templates are broadcast, and must hold 1 to {MAX_TEMPLATE_CHARACTERS:,} characters.")
-    rows = spark.createDataFrame(pa.Table.from_pylist([template._asdict() for template in templates]))
+    listed = F.lit(json.dumps([template._asdict() for template in templates]))
+    rows = spark.range(1, numPartitions=1).select(F.inline(F.from_json(listed, _TEMPLATE_LIST)))
     rows = rows.select(F.col("name").alias("template"), "label", "phrase", _words())
     width = F.least(F.size("words"), F.when(F.col("phrase"), _PHRASE_GRAM_WORDS).otherwise(gram_words))
     rows = rows.withColumns({"template_words": F.size("words"), "width": F.greatest(width, F.lit(1))})

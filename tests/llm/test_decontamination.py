@@ -17,7 +17,7 @@ SHORT = "which große moon circles it"
 
 @pytest.fixture
 def benchmark(spark):
-    items = [(1, ORIGINAL), (1, ORIGINAL), (None, SHORT), (3, "the same row"), (4, None), (5, "")]
+    items = [(1, ORIGINAL), (1, ORIGINAL), (2, ORIGINAL), (None, SHORT), (3, "the same row"), (4, None), (5, "")]
     return spark.createDataFrame(items, "item_id long, text string")
 
 
