@@ -19,7 +19,6 @@ import os
 import re
 import uuid
 import zlib
-from array import array
 from collections.abc import Iterable, Iterator
 from itertools import groupby
 from typing import NamedTuple
@@ -34,10 +33,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
-from staymix.llm.batches import as_list, flat_bytes, slices, split_words
+from staymix.llm.batches import flat_bytes, slices
 from staymix.llm.documents import ROW_KEY, row_key, whole_text
 from staymix.llm.shipping import ship
-from staymix.llm.word_cache import WORD_SLICE_BYTES, WordCache
+from staymix.llm.token_encoder import TokenEncoder
+from staymix.llm.word_cache import WORD_SLICE_BYTES
 from staymix.session import task_count
 from staymix.sources.files import save_parquet
 from staymix.sources.filesystem import full_uri, list_names
@@ -45,8 +45,6 @@ from staymix.sources.workspace import materialize
 
 _LENGTH_BYTES, _CHECKSUM_BYTES = 8, 4
 _MASK_DELTA = 0xA282EAD8
-_WORDS_PER_CALL = 64
-_SPACING_PROBE = " One  two's\t3.\n\n(four) \r\n"
 _PLACES = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -90,31 +88,6 @@ def _open_folder(uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
 
 
-class _Encoder:
-    """A tokenizer for a task. One that only splits at white space, and drops it, is asked once per different word."""
-
-    def __init__(self, tokenizer: Tokenizer):
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        self._tokenizer = tokenizer
-        probes = (_SPACING_PROBE, *_SPACING_PROBE.split())
-        whole, *words = (tokenizer.encode(probe, add_special_tokens=False).ids for probe in probes)
-        self._cache = WordCache(self._encode_words) if whole == sum(words, []) else None
-
-    def _ids(self, texts: list[str]) -> list[list[int]]:
-        return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _encode_words(self, words: pa.Array) -> pa.Array:
-        texts = as_list(words.cast(pa.large_string()))
-        calls = (self._ids(texts[start : start + _WORDS_PER_CALL]) for start in range(0, len(texts), _WORDS_PER_CALL))
-        return pa.array((array("i", ids).tobytes() for call in calls for ids in call), pa.large_binary())
-
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        if self._cache:
-            return self._cache.encode(*split_words(texts))
-        return pa.array(self._ids(as_list(texts)), pa.list_(pa.int32()))
-
-
 class _Record(NamedTuple):
     doc_id: int | None
     start: int
@@ -125,7 +98,7 @@ class _Record(NamedTuple):
 
 
 def _records(
-    batches: Iterable[pa.RecordBatch], encoder: _Encoder, end_id: int, id_bytes: int, file_bytes: int
+    batches: Iterable[pa.RecordBatch], encoder: TokenEncoder, end_id: int, id_bytes: int, file_bytes: int
 ) -> Iterator[_Record]:
     """The records of a partition, each with its place among the partition's ids and files."""
     end = end_id.to_bytes(id_bytes, "little")
@@ -161,7 +134,7 @@ def _write_files(records: Iterable[_Record], uri: str, id_bytes: int) -> Iterato
 
 
 def _with_corpus_starts(places: DataFrame) -> DataFrame:
-    """Shift each ``start`` by the ids of the partitions before. The window and the broadcast see a row per partition."""
+    """Shift each ``start`` by the ids of the partitions before. Window and broadcast see a row per partition."""
     totals = places.groupBy("part").agg(F.sum("n_tokens").alias("ids"), F.first("id_bytes").alias("id_bytes"))
     before = F.sum("ids").over(Window.partitionBy("id_bytes").orderBy("part")) - F.col("ids")
     shifted = places.join(F.broadcast(totals.select("part", before.alias("before"))), "part")
@@ -184,7 +157,7 @@ def write_token_records(
         raise FileExistsError(f"{folder} is not empty.")
     tokenizer = Tokenizer.from_file(tokenizer_path)
     id_bytes = 2 if max(end_id, *tokenizer.get_vocab().values()) < 1 << 16 else 4
-    encoder, uri = ship(spark, _Encoder(tokenizer)), full_uri(spark, f"{folder}/records")
+    encoder, uri = ship(spark, TokenEncoder(tokenizer)), full_uri(spark, f"{folder}/records")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A task has one core, and the library would start a thread for every core of the machine.

@@ -2,17 +2,25 @@ import struct
 import zlib
 from itertools import accumulate
 
+import pyarrow as pa
 import pytest
+from hypothesis import example, given, settings
+from hypothesis import strategies as st
 from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
 from staymix.llm.jobs import export_token_records
+from staymix.llm.token_encoder import TokenEncoder
 from staymix.llm.token_records import read_index, read_shuffled, read_token_records, write_token_records
 from tests.llm.support import documents, odd_rows, public_tokenizer, sample_rows
 from tests.support import rows_of, sample_dir
 
+FRAGMENTS = [*"'sStTJW. ,!<=\n\t1İΣ\u0301\u030a\u030c\u0338\u00a0\u2000\x1f", "re", "LL"]
+FRAGMENTS += ["<|endoftext|>", "<|EndOfText|>"]
+TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2), max_size=30).map("".join)
 
-@pytest.fixture
+
+@pytest.fixture(scope="module")
 def path():
     return public_tokenizer("word_bpe_49k.json")
 
@@ -22,6 +30,20 @@ def encoded(path, rows, end_id):
     return [(doc_id, [*tokenizer.encode(text or "", add_special_tokens=False).ids, end_id]) for doc_id, text in rows]
 
 
+@pytest.fixture(scope="module")
+def encoders(path):
+    return TokenEncoder(Tokenizer.from_file(path)), Tokenizer.from_file(path)
+
+
+@settings(max_examples=400, deadline=None, database=None, derandomize=True)
+@example(texts=["J\u030c W\u030a"])
+@given(texts=st.lists(TEXTS, min_size=1, max_size=5))
+def test_encoding_word_by_word_equals_encoding_whole_texts(encoders, texts):
+    by_word, tokenizer = encoders
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert by_word.encode(pa.array(texts)).to_pylist() == expected
+
+
 def test_the_job_reports_what_the_tokenizer_gives(spark, path):
     sequences = encoded(path, sample_rows(), 1)
     starts = accumulate((len(ids) for _, ids in sequences), initial=0)
