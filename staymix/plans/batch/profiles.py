@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from staymix.operators.bounded import distinct_values
 from staymix.operators.crosstab import widen_counts
 from staymix.operators.distributions import percentile_of, total_of
-from staymix.operators.joins import broadcast_if_small, lookup_join
+from staymix.operators.joins import broadcast_if_small
 from staymix.operators.partitioning import deal_by, spread_by
 from staymix.plans.batch.landing import manifest_key, of_facility_years
 from staymix.plans.hospitals.preparation import check_facility_years, prepare_stays
 from staymix.session import run_together
-from staymix.sources.files import partition_path, write_csv
+from staymix.sources.files import empty_table, partition_path, write_csv
 from staymix.sources.schemas import FACILITY_YEAR
 from staymix.sources.store import PartitionStore
 from staymix.sources.tables import only, read_discharges
@@ -88,58 +88,65 @@ def profile_by_drg(prepared: DataFrame) -> DataFrame:
     return labels.join(profiles.drop("facility_labels"), FACILITY_YEAR)
 
 
-def publish_profiles(store: PartitionStore, wanted: DataFrame, folder: str) -> DataFrame:
-    """Profile the ``wanted`` facility-years of a store of prepared stays, and write under ``folder``:
+def _with_folder_keys(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({copy: F.col(key) for copy, key in _FOLDER_KEYS.items()})
 
-    ``summaries``  a CSV table per facility-year, with a row per DRG and a count column per category
-    ``manifest``   JSON with the places of each facility-year's stays and summary
-    ``combined``   the summaries of the manifest as one CSV table
+
+def write_summaries(prepared: DataFrame, folder: str) -> DataFrame:
+    """Return the profiles of some stays, after writing them as CSV with a count column per category.
+
+    ``summaries`` gets a table per facility-year, and ``combined`` all of them in one.
     """
-    profiles = profile_by_drg(lookup_join(store.read(), wanted, store.keys, "left_semi"))
+    profiles = profile_by_drg(prepared)
     wide = widen_counts(profiles, "breakdown")
-    copies = {copy: F.col(key) for copy, key in _FOLDER_KEYS.items()}
-    filed = deal_by(wide, FACILITY_YEAR).withColumns(copies)
-    entries = store.partitions().join(wanted, store.keys, "left_semi").withColumns(copies).select(
-        manifest_key(),
-        *FACILITY_YEAR,
-        F.col("path").alias("detail_path"),
-        partition_path(F.lit(f"{folder}/summaries"), list(_FOLDER_KEYS)).alias("summary_path"),
-    )
+    filed = _with_folder_keys(deal_by(wide, FACILITY_YEAR))
     run_together(
-        store.spark,
+        prepared.sparkSession,
         lambda: write_csv(filed, f"{folder}/summaries", list(_FOLDER_KEYS)),
         lambda: write_csv(wide, f"{folder}/combined"),
-        lambda: entries.write.json(f"{folder}/manifest"),
     )
     return profiles
 
 
+def write_manifest(store: PartitionStore, profiled: DataFrame, folder: str) -> None:
+    """Write the JSON ``manifest``, with the places of the stays and the summary of each ``profiled`` facility-year."""
+    entries = _with_folder_keys(store.partitions().join(profiled, store.keys, "left_semi"))
+    summary_path = partition_path(F.lit(f"{folder}/summaries"), list(_FOLDER_KEYS)).alias("summary_path")
+    places = [F.col("path").alias("detail_path"), summary_path]
+    entries.select(manifest_key(), *FACILITY_YEAR, *places).write.json(f"{folder}/manifest")
+
+
 def run_profiles(discharges: DataFrame, root: str, refresh: bool = False) -> DataFrame:
     """Profile all usable facility-years of ``discharges``, and return the profiles.
 
     Prepared stays are kept under ``root/prepared_stays``. Unless ``refresh`` is set, a stored facility-year is reused
-    as it is, whatever its rows in the source have become. A new version under ``root/runs`` gets the files of
-    :func:`publish_profiles`, and ``rejected``, a JSON report of the facility-years that were left out, and why.
+    as it is, whatever its rows in the source have become. A new version under ``root/runs`` gets ``summaries``,
+    ``combined``, ``manifest`` and ``rejected``, a JSON report of the facility-years that were left out, and why.
     """
     spark = discharges.sparkSession
     store = PartitionStore(spark, f"{root}/prepared_stays", prepare_stays(discharges).schema, FACILITY_YEAR)
-    reused = None
+    reused = reused_stays = empty_table(spark, store.schema)
     if store.exists() and not refresh:
         listed = materialize(discharges.select(*FACILITY_YEAR).distinct())
         reused = listed.join(store.partitions(), FACILITY_YEAR, "left_semi")
+        reused_stays = of_facility_years(store.read(), listed)
         unfinished_years = distinct_values(store.missing(listed), "discharge_year")
         discharges = store.missing(only(discharges, "discharge_year", unfinished_years))
     accepted, rejected = check_facility_years(discharges)
-    if not accepted.isEmpty():
-        # Preparing after the shuffle spares the added columns the journey.
-        store.replace(prepare_stays(spread_by(of_facility_years(discharges, accepted), FACILITY_YEAR)))
+    has_new = not accepted.isEmpty()
+    fetched = of_facility_years(discharges, accepted) if has_new else discharges.limit(0)
+
+    def store_and_report(folder: str) -> None:
+        if has_new:
+            # Preparing after the shuffle spares the added columns the journey.
+            store.replace(prepare_stays(spread_by(fetched, FACILITY_YEAR)), sizes=accepted)
+        write_manifest(store, accepted.select(*FACILITY_YEAR).union(reused.select(*FACILITY_YEAR)), folder)
+        rejected.write.json(f"{folder}/rejected")
+        log.info("Left out %d facility-years; see %s/rejected.", rejected.count(), folder)
+
     with new_run(spark, f"{root}/runs") as folder:
-        profiles, *_ = run_together(
-            spark,
-            lambda: publish_profiles(store, accepted if reused is None else accepted.union(reused), folder),
-            lambda: rejected.write.json(f"{folder}/rejected"),
-            lambda: log.info("Left out %d facility-years; see %s/rejected.", rejected.count(), folder),
-        )
+        stays = prepare_stays(fetched).unionByName(reused_stays)
+        profiles, _ = run_together(spark, lambda: write_summaries(stays, folder), lambda: store_and_report(folder))
     return profiles
 
 

@@ -38,7 +38,7 @@ def _failures() -> dict[str, Column]:
 
 
 def check_facility_years(discharges: DataFrame, keys: Sequence[str] = FACILITY_YEAR) -> tuple[DataFrame, DataFrame]:
-    """The keys of the facility-years whose stays can all be prepared, and a report on the others with ``reasons``.
+    """Keys and ``stays`` of the facility-years that can be prepared, and a report on the others with ``reasons``.
 
     A facility-year is rejected whole, because rates over only its readable stays would look right and be wrong.
     """
@@ -54,7 +54,7 @@ def check_facility_years(discharges: DataFrame, keys: Sequence[str] = FACILITY_Y
         F.min("row_id").alias("first_bad_row_id"),
     )
     checked, is_good = materialize(checked), F.col("bad_stays").isNull()
-    return checked.where(is_good).select(*keys), checked.where(~is_good)
+    return checked.where(is_good).select(*keys, "stays"), checked.where(~is_good)
 
 
 def column_completeness(discharges: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from staymix.operators.joins import lookup_join
 from staymix.operators.partitioning import spread_by
 from staymix.operators.projections import having
 from staymix.operators.ranking import first_per_key
-from staymix.plans.batch.profiles import publish_profiles
+from staymix.plans.batch.profiles import write_manifest, write_summaries
 from staymix.plans.hospitals.measures import stay_histogram, stays_and_deaths
 from staymix.plans.hospitals.preparation import check_facility_years, prepare_stays
 from staymix.sources.facility_pages import LivePages, PageSource, RecordedPages
@@ -82,8 +82,9 @@ def _download(
 
     whole = materialize(_stays(read.where(F.col("resume_offset").isNull())))
     accepted, rejected = check_facility_years(whole, _KEYS)
+    readable = spread_by(lookup_join(whole, accepted, _KEYS, "left_semi"), FACILITY_YEAR)
     # A stop between these two leaves a download with both its stays and old pages, and it is simply finished again.
-    stays.replace(prepare_stays(spread_by(lookup_join(whole, accepted, _KEYS, "left_semi"), FACILITY_YEAR)))
+    stays.replace(prepare_stays(readable), sizes=accepted)
     partial.replace(having(read, "resume_offset"), cleared=progress)
 
     status = (
@@ -111,14 +112,15 @@ def run_portal_batch(source: PageSource, catalog: DataFrame, root: str, refresh:
         earlier = partial.read().join(listed, _KEYS, "left_semi")
     failed = _download(source, pending, earlier, stays, partial)
     profiled = materialize(listed.select(*_KEYS).join(failed, _KEYS, "left_anti"))
+    prepared = lookup_join(stays.read(), profiled, _KEYS, "left_semi")
     with new_run(spark, f"{root}/runs") as folder:
         failed.write.json(f"{folder}/report")
-        publish_profiles(stays, profiled, folder)
+        write_summaries(prepared, folder)
+        write_manifest(stays, profiled, folder)
 
     keys = [*_KEYS, "apr_drg_code"]
     measures = [*stays_and_deaths(), mean_of("days").alias("mean_days"), median_of("days").alias("median_days")]
-    counts = stay_histogram(lookup_join(stays.read(), profiled, _KEYS, "left_semi"), keys)
-    by_drg = counts.groupBy(*keys).agg(*measures).withColumn("status", F.lit("profiled"))
+    by_drg = stay_histogram(prepared, keys).groupBy(*keys).agg(*measures).withColumn("status", F.lit("profiled"))
     others = failed.select("dataset_tag", *FACILITY_YEAR, "status", "resume_offset")
     return others.unionByName(by_drg, allowMissingColumns=True)
 

@@ -89,9 +89,12 @@ class PartitionStore:
             return rows
         return lookup_join(rows, self._index().select(*self.keys), self.keys, "left_anti")
 
-    def replace(self, rows: DataFrame, cleared: DataFrame | None = None) -> DataFrame:
-        """Replace the partitions that ``rows`` fall into and list them. Any others in ``cleared`` are removed."""
-        return self.commit(self.stage(rows), cleared)
+    def replace(self, rows: DataFrame, cleared: DataFrame | None = None, sizes: DataFrame | None = None) -> DataFrame:
+        """Replace the partitions that ``rows`` fall into and list them. Any others in ``cleared`` are removed.
+
+        ``sizes``, the keys and number of rows of exactly those partitions, spares counting the written files.
+        """
+        return self.commit(self.stage(rows), cleared, sizes)
 
     def stage(self, rows: DataFrame) -> str:
         """First half of :meth:`replace`: write the files, which nobody reads yet, and return their folder."""
@@ -99,10 +102,11 @@ class PartitionStore:
         rows.select(*self.schema.names).write.partitionBy(*self._folder_keys).parquet(f"{folder}/data")
         return folder
 
-    def commit(self, folder: str, cleared: DataFrame | None = None) -> DataFrame:
+    def commit(self, folder: str, cleared: DataFrame | None = None, sizes: DataFrame | None = None) -> DataFrame:
         """Second half of :meth:`replace`: point the index at the staged partitions."""
         name = basename(folder)
-        index = self._scan(name).groupBy(*self.keys).agg(F.count("*").alias("rows")).withColumn("version", F.lit(name))
+        sizes = self._scan(name).groupBy(*self.keys).count() if sizes is None else sizes
+        index = sizes.toDF(*self.keys, "rows").withColumn("version", F.lit(name))
         if self.exists():
             kept = self._index().join(index, self.keys, "left_anti")
             index = index.unionByName(kept if cleared is None else kept.join(cleared, self.keys, "left_anti"))

@@ -90,11 +90,11 @@ def test_the_wide_profile_has_a_column_for_every_category(spark, odd_dir):
 def test_a_stopped_batch_resumes_where_it_left_off(spark, odd_dir, tmp_path, monkeypatch):
     commit, committed = PartitionStore.commit, []
 
-    def stop_at_the_third_year(store, folder, cleared=None):
+    def stop_at_the_third_year(store, folder, *others):
         if len(committed) == 2:
             raise KeyboardInterrupt
         committed.append(folder)
-        return commit(store, folder, cleared)
+        return commit(store, folder, *others)
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(PartitionStore, "commit", stop_at_the_third_year)

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from staymix import session
 from staymix.jobs import all_jobs
 from staymix.sources.workspace import materialize
+from tests.odd_tables import stay
 from tests.plan_checks import faults_in, recorded_plans
+from tests.support import write_tables
 
 
 @pytest.fixture
@@ -79,3 +81,16 @@ def test_tasks_grow_with_the_input(spark, monkeypatch):
     small, large = (materialize(spark.range(size).select(F.xxhash64("id").alias("key"))) for size in (10, 100_000))
     monkeypatch.setattr(session, "INPUT_BYTES_PER_TASK", 8000)
     assert session.tasks_for(small) == 4 and session.tasks_for(large.join(small, "key", "left")) > 100
+
+
+def test_a_fully_stored_run_reads_only_the_keys_of_the_source(spark, tmp_path, session_setting):
+    session_setting("spark.sql.maxMetadataStringLength", "2000")
+    data_dir = write_tables(tmp_path / "data", discharges=[stay("a")])
+    with recorded_plans(spark) as recorder:
+        for run in ("first", "second"):
+            recorder.name_case(run)
+            all_jobs()["profile_all_facilities"](spark, data_dir, str(tmp_path)).collect()
+    steps = "".join(recorder.plans["second"])
+    columns_read = re.findall("discharges.parquet.*ReadSchema: (.*)", steps)
+    assert columns_read == ["struct<discharge_year:int,facility_id:bigint>"]
+    assert "min_by" not in steps
