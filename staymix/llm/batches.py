@@ -8,13 +8,15 @@ from typing import TypeVar
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staymix.llm.documents import whole_text
 
+BATCH_BYTES = 4 << 20
 SLICE_BYTES = 1 << 20
 WHITE_SPACE = b" \t\n\v\f\r"
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Rows = TypeVar("Rows", pa.Array, pa.RecordBatch)
 
@@ -29,13 +31,27 @@ def slices(rows: Rows, sizes: pa.Array, limit: int = SLICE_BYTES) -> Iterator[Ro
         start = end
 
 
-def map_texts(function: Callable[[pa.Array], pa.Array], returns: str, slice_bytes: int = SLICE_BYTES) -> Column:
-    """The column that ``function`` computes from slices of whole texts, so that its working memory stays small."""
+def keep_batches_small(spark: SparkSession) -> None:
+    """Have Spark hand rows to Python a few megabytes at a time, unless the session has chosen a size.
+
+    A batch is held several times over, outside the heap and in Python, and the default size allows 10,000 long texts.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
+def map_texts(
+    docs: DataFrame, function: Callable[[pa.Array], pa.Array], returns: str, slice_bytes: int = SLICE_BYTES
+) -> Column:
+    """The column that ``function`` computes from slices of the whole texts, so that its working memory stays small."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             yield from map(function, slices(texts, pc.binary_length(texts), slice_bytes))
+            # Workers outlive their tasks, and would keep the most memory that any of them needed.
+            pa.default_memory_pool().release_unused()
 
+    keep_batches_small(docs.sparkSession)
     return F.arrow_udf(apply, returns)(whole_text())
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from staymix.llm.batches import flat_bytes, offsets_of, run_sums, slices, split_words, surround
+from staymix.llm.batches import flat_bytes, keep_batches_small, offsets_of, run_sums, slices, split_words, surround
 from staymix.llm.context_tree import MAX_DEPTH, MIN_DEPTH, gram_probabilities
 from staymix.llm.documents import whole_text
 from staymix.sources.workspace import materialize
@@ -152,6 +152,7 @@ def _store_blocks(texts: DataFrame, depth: int, block_bytes: int) -> DataFrame:
                 blank = {field.name: pa.nulls(rows, field.type) for field in _BLOCK_ROWS}
                 yield pa.record_batch(blank | columns | {"block": np.full(rows, block)}, _BLOCK_ROWS)
 
+    keep_batches_small(texts.sparkSession)
     return materialize(texts.mapInArrow(count, from_arrow_schema(_BLOCK_ROWS)))
 
 

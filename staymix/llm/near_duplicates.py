@@ -186,7 +186,7 @@ def _components(docs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFr
 
     needed = materialize(texts.join(members, "node", "left_semi").select("node", "first.*"))
     words = lookup_join(docs.select(*row_key(), "text"), needed, ROW_KEY)
-    words = words.select("node", map_texts(_pack_words, "binary").alias("words"))
+    words = words.select("node", map_texts(words, _pack_words, "binary").alias("words"))
     linker = _Linker(materialize(words.distinct()), likeness)
 
     components = connected_components(linker.to_centres(members), "node", "partner")
@@ -202,7 +202,7 @@ def _components(docs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFr
 
 def _classify(docs: DataFrame, likeness: Likeness) -> DataFrame:
     """``ROW_KEY`` of every row, with ``class_id``, ``class_size``, ``keep`` and whether it ``repeats_kept`` row."""
-    sketch = map_texts(lambda texts: _sketch(texts, likeness), _SKETCH)
+    sketch = map_texts(docs, lambda texts: _sketch(texts, likeness), _SKETCH)
     rows = docs.select(*row_key(), sketch.alias("sketch")).select(*ROW_KEY, "sketch.*")
     rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()))
     precedence = F.struct(F.col("doc_id").isNull().alias("has_no_id"), *ROW_KEY, "row")

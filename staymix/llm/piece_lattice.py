@@ -15,7 +15,7 @@ from array import array
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 _UNKNOWN_PENALTY = 10.0
-_MAX_CACHED = 400_000
+_MAX_CACHED = 200_000
 
 
 class PieceLattice:

@@ -97,7 +97,7 @@ def _training_sample(labelled: DataFrame, max_rows: int) -> pa.Table:
 
 def _with_evidence(docs: DataFrame, labels: DataFrame, sites: Sequence[Column], max_training_rows: int) -> DataFrame:
     """A stored row per document, with its ``evidence`` and its ``outcome``: the label, or else the predicted one."""
-    features = map_texts(text_features, "array<double>").alias("features")
+    features = map_texts(docs, text_features, "array<double>").alias("features")
     measured = docs.select(*row_key(), *sites, features, whole_text().rlike(r"\S").alias("has_words"))
     votes = labels.dropna(subset=["doc_id", "quality"]).groupBy("doc_id")
     verdicts = votes.agg(F.avg((F.col("quality") > 0).cast("int")).alias("label")).where(F.col("label") != 0.5)

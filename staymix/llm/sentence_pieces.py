@@ -22,6 +22,7 @@ from staymix.llm.piece_lattice import PieceLattice
 from staymix.llm.shipping import ship
 from staymix.llm.word_cache import WORD_SLICE_BYTES, WordCache
 
+_CACHE_BYTES = 12 << 20
 _MARK = "▁"
 _UNKNOWN_SURFACE = " ⁇ "
 # Field numbers and values of the model file's protocol buffer.
@@ -73,7 +74,7 @@ class PieceModel:
         byte_ids = [number for number, kind in enumerate(kinds) if kind == _BYTE]
         scores = {piece: self._library.get_score(number) for piece, number in ids.items()}
         self._lattice = PieceLattice(ids, scores, algorithm == _BPE, byte_ids or [self._library.unk_id()])
-        self._words = WordCache(self._segment)
+        self._words = WordCache(_CACHE_BYTES)
         self._is_word_break = _word_breaks(ids)
         self._surfaces = pa.array(map(self._surface, pieces, kinds), pa.large_binary())
         self._is_marked = [piece.startswith(" ") for piece in pieces]
@@ -102,7 +103,7 @@ class PieceModel:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each of the non-null texts. A run of unknown characters without byte pieces is one id."""
-        encoded = self._words.encode(*self._marked_words(texts))
+        encoded = self._words.encode(*self._marked_words(texts), self._segment)
         ids, offsets = encoded.values.to_numpy(), encoded.offsets.to_numpy()
         is_unknown = ids == self._library.unk_id()
         if not is_unknown.any():
@@ -149,7 +150,7 @@ def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
         ids = model.value.encode(texts)
         return pa.StructArray.from_arrays([ids, pc.equal(model.value.decode(ids), texts)], ["piece_ids", "round_trip"])
 
-    encoded = map_texts(encode, "struct<piece_ids: array<int>, round_trip: boolean>", WORD_SLICE_BYTES)
+    encoded = map_texts(docs, encode, "struct<piece_ids: array<int>, round_trip: boolean>", WORD_SLICE_BYTES)
     rows = docs.drop("piece_ids", "round_trip").select(F.struct("*").alias("row"), encoded.alias("encoded"))
     return rows.select("row.*", "encoded.*")
 

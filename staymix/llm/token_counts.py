@@ -110,4 +110,4 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     own, all other columns are kept, and an existing ``n_tokens`` is replaced.
     """
     counter = ship(docs.sparkSession, TokenCounter(tokenizer_path))
-    return docs.withColumn("n_tokens", map_texts(lambda texts: counter.value.count(texts), "long"))
+    return docs.withColumn("n_tokens", map_texts(docs, lambda texts: counter.value.count(texts), "long"))

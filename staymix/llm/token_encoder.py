@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 from staymix.llm.batches import as_list, cut_bytes, flat_bytes, is_one_of, offsets_of, split_words
 from staymix.llm.word_cache import WordCache
 
+_CACHE_BYTES = 32 << 20
 _WORDS_PER_CALL = 100
 _SPACING_PROBE = " One  two's\t3.\n\n(four) \r\n"
 
@@ -31,7 +32,7 @@ class TokenEncoder:
         added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         splits_at_spaces = self._same_pieces(_SPACING_PROBE, _SPACING_PROBE.split())
         is_by_word = splits_at_spaces and not re.search(r"\s", "".join(added))
-        self._cache = WordCache(self._encode_words) if is_by_word else None
+        self._cache = WordCache(_CACHE_BYTES) if is_by_word else None
         self._ignores_case = self._same_pieces(string.ascii_uppercase, [string.ascii_lowercase])
         # Added tokens are found, and accents are composed, before the case is folded. Texts with these keep theirs.
         self._needs_its_case = "|".join([*map(re.escape, added), r"\p{M}"])
@@ -74,6 +75,6 @@ class TokenEncoder:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each of the non-null texts."""
         if self._cache:
-            return self._cache.encode(*self._words(texts))
+            return self._cache.encode(*self._words(texts), self._encode_words)
         encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in as_list(texts))
         return pa.array((encoding.ids for encoding in encodings), pa.list_(pa.int32()))

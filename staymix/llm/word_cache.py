@@ -7,30 +7,31 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 
-from staymix.llm.batches import flat_bytes
+from staymix.llm.batches import BATCH_BYTES, flat_bytes
 
-# Every slice hashes the known words anew, so slices should hold about as many words as the cache.
-WORD_SLICE_BYTES = 4 << 20
+# Every slice hashes the known words anew, so a batch should not be cut any further.
+WORD_SLICE_BYTES = BATCH_BYTES * 5 // 4
 
 
 class WordCache:
-    """Remembers the token ids of the most used words, within ``max_bytes``.
+    """Remembers the token ids of the most used words, within ``max_bytes``."""
 
-    ``encode_words`` gets different words, and gives the ids of each as a binary of 32-bit integers.
-    """
-
-    def __init__(self, encode_words: Callable[[pa.Array], pa.Array], max_bytes: int = 32 << 20):
-        self._encode_words = encode_words
+    def __init__(self, max_bytes: int):
         self._max_bytes = max_bytes
         self._words = self._ids = pa.array([], pa.large_binary())
         self._uses = np.empty(0, np.int64)
 
-    def encode(self, words: pa.Array, text_offsets: np.ndarray) -> pa.ListArray:
-        """The ids of each text, given the words of all texts and where those of each begin."""
+    def encode(
+        self, words: pa.Array, text_offsets: np.ndarray, encode_words: Callable[[pa.Array], pa.Array]
+    ) -> pa.ListArray:
+        """The ids of each text, given the words of all texts and where those of each begin.
+
+        ``encode_words`` gets the different words that are new, and gives the ids of each as packed 32-bit integers.
+        """
         known = len(self._words)
         coded = pa.concat_arrays([self._words, words]).dictionary_encode()
         slots, self._words = coded.indices[known:], coded.dictionary
-        self._ids = pa.concat_arrays([self._ids, self._encode_words(self._words[known:])])
+        self._ids = pa.concat_arrays([self._ids, encode_words(self._words[known:])])
         self._uses = np.bincount(slots, minlength=len(self._words)) + np.pad(self._uses, (0, len(self._words) - known))
         ids, offsets = flat_bytes(self._ids.take(slots))
         self._make_room()

@@ -70,9 +70,10 @@ def test_a_full_word_cache_keeps_the_frequent_words():
         asked.extend(words.to_pylist())
         return pa.array([struct.pack("i", len(word)) for word in words.to_pylist()], pa.large_binary())
 
-    cache = WordCache(lengths, max_bytes=100)
+    cache = WordCache(max_bytes=100)
     for size in range(1, 20):
-        assert cache.encode(*split_words(pa.array([f"{'x' * size} the the", ""]))).to_pylist() == [[size, 3, 3], []]
+        words = split_words(pa.array([f"{'x' * size} the the", ""]))
+        assert cache.encode(*words, lengths).to_pylist() == [[size, 3, 3], []]
     assert asked.count(b"the") == 1
 
 
