@@ -216,7 +216,7 @@ def _classify(docs: DataFrame, likeness: Likeness) -> DataFrame:
 
     texts = _with_components(texts.drop("size", "signatures"), _components(docs, texts, likeness))
     classes = texts.groupBy("component").agg(F.min("first").alias("kept"), F.sum("copies").alias("class_size"))
-    duplicated = texts.join(classes.where(F.col("class_size") > 1), "component")
+    duplicated = lookup_join(texts, materialize(classes.where(F.col("class_size") > 1)), ["component"])
     duplicated = materialize(duplicated.select("fingerprint", "kept", "class_size"))
     rows = lookup_join(rows, duplicated, ["fingerprint"], "left")
     kept = F.coalesce("kept", precedence)
