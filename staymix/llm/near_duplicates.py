@@ -90,7 +90,7 @@ class _Linker:
     """Finds links within buckets. *Members* are rows of ``bucket``, ``node``, ``size``, ``reach`` and ``centrality``.
 
     ``size`` is a text's number of shingles, and ``reach`` the most that it can share with a text that it meets first
-    in this bucket.
+    in this bucket. ``centrality`` adds up how many texts have each of its signatures or shingles.
     """
 
     def __init__(self, words: DataFrame, likeness: Likeness):
@@ -143,13 +143,15 @@ class _Linker:
                     buckets = label_occurrences(shingles, offsets).view(np.int64)
                     yield pa.record_batch({"node": rows["node"].take(owners_of(offsets)), "bucket": buckets})
 
-        texts = members.select("node", "size", "centrality").distinct()
+        texts = members.select("node", "size").distinct()
         shingles = self._words.join(texts, "node", "left_semi").mapInArrow(list_shingles, "node long, bucket long")
         shared = _shared(materialize(shingles)).join(texts, "node")
+        own = Window.partitionBy("node")
         # Shingles that no other text has come first in the order of rarity, so counting from the end can omit them.
-        reach = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("members"), "bucket")).cast("long")
+        reach = F.row_number().over(own.orderBy(F.desc("members"), "bucket")).cast("long")
+        ranked = shared.withColumns({"reach": reach, "centrality": F.sum("members").over(own)})
         is_rare = F.col("reach") >= likeness.min_similarity * F.col("size") - _ROUNDING
-        return materialize(shared.withColumn("reach", reach).where(is_rare).select(*_MEMBER))
+        return materialize(ranked.where(is_rare).select(*_MEMBER))
 
 
 def _shared(entries: DataFrame) -> DataFrame:
