@@ -16,14 +16,15 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from staymix.operators.partitioning import deal_by
 from staymix.operators.ranking import number_rows, top_k
+from staymix.session import task_count
 from staymix.sources.workspace import materialize
 
 _BLOCKS_PER_STEP = 32
+_TILES_PER_TASK = 8
 _NO_SCORE = np.iinfo(np.int64).min
 
 
@@ -100,11 +101,13 @@ def _search_tile(shard: pa.Table, batch: pa.Table, k: int, block_rows: int) -> p
     return asked.append_column("vec_id", [np.concatenate(ids)]).append_column("score", [np.concatenate(scores)])
 
 
-def _in_parts(vectors: DataFrame, part_rows: int) -> tuple[DataFrame, int]:
-    """The rows with their ``position`` by id and their ``part``, and the number of parts."""
+def _in_parts(vectors: DataFrame, max_rows: int, min_parts: int = 1) -> tuple[DataFrame, int]:
+    """The rows with their ``position`` by id and their ``part``, and the number of these equally large parts."""
     stored = materialize(vectors.select("vec_id", "vector", F.monotonically_increasing_id().alias("row")))
+    rows = stored.count()
+    parts = min(rows, max(min_parts, math.ceil(rows / max_rows)))
     numbered = number_rows(stored, ["vec_id", "row"], "position").drop("row")
-    return numbered.withColumn("part", F.floor(F.col("position") / part_rows)), math.ceil(stored.count() / part_rows)
+    return numbered.withColumn("part", F.expr(f"position * {parts} div {max(rows, 1)}")), parts
 
 
 def search_top_k(
@@ -121,18 +124,22 @@ def search_top_k(
     smaller id, and a query with fewer candidates gets all of them. Shorter vectors count as ending in zeros. Repeated
     rows are separate candidates and separate queries. If either table is empty, so is the result.
     """
-    vectors, shards = _in_parts(vectors, shard_rows)
+    vectors, shards = _in_parts(vectors, shard_rows, min_parts=task_count(vectors.sparkSession))
     queries, batches = _in_parts(queries, batch_rows)
 
     def each_of(parts: int) -> Column:
         return F.explode(F.slice(F.sequence(F.lit(0).cast("long"), F.lit(parts)), 1, parts))
 
+    def by_tile(side: DataFrame) -> GroupedData:
+        tasks = max(task_count(side.sparkSession), shards * batches // _TILES_PER_TASK)
+        return side.repartition(tasks, "shard", "batch").groupBy("shard", "batch")
+
     def search(shard: pa.Table, batch: pa.Table) -> pa.Table:
         return _search_tile(shard, batch, k, block_rows)
 
     vectors = vectors.select(F.col("part").alias("shard"), each_of(batches).alias("batch"), "vec_id", "vector")
     queries = queries.withColumnsRenamed({"part": "batch", "position": "query", "vec_id": "query_id"})
     queries = queries.withColumn("shard", each_of(shards))
-    vectors, queries = (deal_by(side, ["shard", "batch"]).groupBy("shard", "batch") for side in (vectors, queries))
-    found = vectors.cogroup(queries).applyInArrow(search, "query long, query_id long, vec_id long, score long")
+    tiles = by_tile(vectors).cogroup(by_tile(queries))
+    found = tiles.applyInArrow(search, "query long, query_id long, vec_id long, score long")
     return top_k(found, ["query"], [F.desc("score"), "vec_id"], k, "rank").select("query_id", "rank", "vec_id", "score")
