@@ -15,7 +15,6 @@ index does not name was left by a lost executor and is not part of the output.
 
 from __future__ import annotations
 
-import os
 import re
 import uuid
 import zlib
@@ -160,8 +159,6 @@ def write_token_records(
     encoder, uri = ship(spark, TokenEncoder(tokenizer)), full_uri(spark, f"{folder}/records")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # A task has one core, and the library would start a thread for every core of the machine.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         return _write_files(_records(batches, encoder.value, end_id, id_bytes, file_bytes), uri, id_bytes)
 
     # As the last key, the partition that a row comes from lets a mass of identical rows span several ranges.
