@@ -1,7 +1,8 @@
 """Connected components by alternating star contractions.
 
 The method is from Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014). The number of passes
-grows with the logarithm of the component size, not with the length of its chains, and edges never multiply.
+grows with the logarithm of the component size, not with the length of its chains, and edges never multiply. A large
+component contracts to a hub with a link for each of its nodes, so every join deals a node's links over many tasks.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staymix.operators.joins import salted_join, with_group_totals
 from staymix.sources.workspace import materialize
 
 
@@ -27,21 +29,17 @@ def connected_components(edges: DataFrame, a: str, b: str, within: Sequence[str]
     return links.withColumnsRenamed({"high": "node", "low": "component"})
 
 
-def _lowest_neighbours(links: DataFrame, within: list[str]) -> DataFrame:
-    return links.groupBy(*within, "high").agg(F.min("low").alias("lowest"))
-
-
 def _attach_higher_neighbours(links: DataFrame, within: list[str]) -> DataFrame:
     """Every node hands its higher neighbours over to its lowest neighbour."""
-    lowest = _lowest_neighbours(links, within).withColumnRenamed("high", "low")
-    moved = links.join(lowest, [*within, "low"], "left")
+    lowest = links.groupBy(*within, "high").agg(F.min("low").alias("lowest")).withColumnRenamed("high", "low")
+    moved = salted_join(links, lowest, [*within, "low"], "left", split_by="high")
     return moved.select(*within, "high", F.coalesce("lowest", "low").alias("low")).distinct()
 
 
 def _attach_lower_neighbours(links: DataFrame, within: list[str]) -> DataFrame:
     """Every node links itself and its lower neighbours to the lowest of them."""
     is_lowest = F.col("low") == F.col("lowest")
-    moved = links.join(_lowest_neighbours(links, within), [*within, "high"])
+    moved = with_group_totals(links, [*within, "high"], F.min("low").alias("lowest"), split_by="low")
     high = F.when(is_lowest, F.col("high")).otherwise(F.col("low"))
     return moved.select(*within, high.alias("high"), F.col("lowest").alias("low")).distinct()
 

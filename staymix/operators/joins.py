@@ -14,6 +14,8 @@ from staymix.sources.workspace import materialize
 BROADCAST_BYTES = 64 * 1024 * 1024
 _MAX_FREQUENT_KEYS = 1000
 _KEY_SAMPLE_FRACTION = 0.01
+_SALTS_PER_TASK = 4
+_MAX_SALTS = 4096
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -23,12 +25,35 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
-    """Add aggregates of each row's group to a table of summaries.
+def _salted(rows: DataFrame, split_by: str) -> DataFrame:
+    """Add a ``_salt`` that follows from a value of the row, so that a task that is run again deals its rows alike."""
+    salts = min(_SALTS_PER_TASK * tasks_for(rows), _MAX_SALTS)
+    return rows.withColumn("_salt", F.pmod(F.xxhash64(split_by), F.lit(salts)).cast("int"))
 
-    A window would send each group to one task. Here the totals are combined map-side and joined back.
+
+def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column, split_by: str) -> DataFrame:
+    """Add aggregates of each row's group. The column ``split_by`` tells the rows of a group apart.
+
+    A window would send each group to one task. Here the totals are combined map-side, and a group is dealt over many
+    tasks by ``split_by``, each of which gets a copy of its totals.
+    """
+    rows = _salted(rows, split_by)
+    groups = rows.groupBy(*keys).agg(*totals, F.collect_set("_salt").alias("_salt"))
+    return null_safe_join(rows, groups.withColumn("_salt", F.explode("_salt")), [*keys, "_salt"]).drop("_salt")
+
+
+def salted_join(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", *, split_by: str
+) -> DataFrame:
+    """:func:`null_safe_join` with the facts of each key dealt over many tasks by their column ``split_by``.
+
+    A row of ``lookup`` is copied only to those parts of its key that exist, so the copies never outnumber the joined
+    rows. Nothing is sampled or measured, which suits loops, and a key is split even if it is only much work and not
+    many bytes. ``facts`` is read twice.
     """
-    return null_safe_join(rows, rows.groupBy(*keys).agg(*totals), keys)
+    facts = _salted(facts, split_by)
+    copies = null_safe_join(facts.select(*keys, "_salt").distinct(), lookup, keys)
+    return null_safe_join(facts, copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def lookup_join(

@@ -99,7 +99,8 @@ def distances_to_anchors(mixes: DataFrame, anchors: DataFrame, matching: Sequenc
 
 def nearest_anchors(mixes: DataFrame, anchors: DataFrame) -> DataFrame:
     """The nearest ``anchor`` of each mix in its scope, and its ``distance``. Ties go to the smallest anchor."""
-    norms = with_group_totals(_anchor_norms(anchors, ["scope"]), ["scope"], F.min("anchor_norm").alias("least"))
+    least = F.min("anchor_norm").alias("least")
+    norms = with_group_totals(_anchor_norms(anchors, ["scope"]), ["scope"], least, split_by="anchor")
     # An anchor that shares no feature with a mix can be its nearest only by being the shortest.
     shortest = norms.where(F.col("anchor_norm") <= F.col("least") + _TIE_MARGIN).drop("least")
     return (

@@ -63,4 +63,5 @@ def rank_descending(rows: DataFrame, value: str, rank: str, within: Sequence[str
     ``unique`` tells the rows of a group apart, which lets a large tie spread over several slices.
     """
     numbered = number_rows(rows, [F.desc(value), unique], "_position", within)
-    return with_group_totals(numbered, [*within, value], (F.min("_position") + 1).alias(rank)).drop("_position")
+    first_place = (F.min("_position") + 1).alias(rank)
+    return with_group_totals(numbered, [*within, value], first_place, split_by=unique).drop("_position")

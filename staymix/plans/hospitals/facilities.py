@@ -58,7 +58,8 @@ def resolve_identities(discharges: DataFrame) -> DataFrame:
         F.count_distinct("name").alias("group_names"),
         F.sum("stays").alias("group_stays"),
     ]
-    return with_group_totals(grouped, ["group_id"], *totals).drop("name", "stays", "component").distinct()
+    grouped = with_group_totals(grouped, ["group_id"], *totals, split_by="facility_id")
+    return grouped.drop("name", "stays", "component").distinct()
 
 
 def trend_by_identity(discharges: DataFrame) -> DataFrame:

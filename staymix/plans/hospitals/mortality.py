@@ -65,8 +65,9 @@ def compare_with_peers(discharges: DataFrame, min_stays: int = 10) -> DataFrame:
     totals = [F.sum("stays").alias("all_stays"), F.sum("deaths").alias("all_deaths")]
     peer_stays, peer_deaths = F.col("all_stays") - F.col("stays"), F.col("all_deaths") - F.col("deaths")
     peer_rate = F.try_divide(peer_deaths, peer_stays)
+    counts = count_stays(having(discharges, *keys), keys)
     compared = (
-        with_group_totals(count_stays(having(discharges, *keys), keys), ["apr_drg_code"], *totals)
+        with_group_totals(counts, ["apr_drg_code"], *totals, split_by="facility_id")
         .where(F.col("stays") >= min_stays)
         .select(
             *keys,

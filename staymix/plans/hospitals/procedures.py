@@ -124,7 +124,7 @@ def contrast_programs(discharges: DataFrame) -> DataFrame:
     stays, all_stays = F.col("stays"), F.col("all_stays")
     comparisons = stays.cast("double") * (all_stays - stays)
     variance = F.try_divide(comparisons * F.col("all_squares") / all_stays, all_stays - 1)
-    return with_group_totals(materialize(_rank_sums(discharges)), [_PROCEDURE], *totals).select(
+    return with_group_totals(materialize(_rank_sums(discharges)), [_PROCEDURE], *totals, split_by="facility_id").select(
         _PROCEDURE,
         "facility_id",
         "stays",

@@ -34,7 +34,7 @@ def expected_deaths(discharges: DataFrame, keys: Sequence[str]) -> DataFrame:
     A stay's risk is the death rate of all stays with its year, DRG and risk class (indirect standardisation).
     """
     cells = materialize(count_stays(discharges, [*_STRATUM, "facility_id"]))
-    cells = with_group_totals(cells, _STRATUM, (F.sum("deaths") / F.sum("stays")).alias("risk"))
+    cells = with_group_totals(cells, _STRATUM, (F.sum("deaths") / F.sum("stays")).alias("risk"), split_by="facility_id")
     stays, risk = F.col("stays"), F.col("risk")
     return (
         having(cells, "facility_id")

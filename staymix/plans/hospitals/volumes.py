@@ -25,7 +25,8 @@ _DIAGNOSIS_LEVELS = ["apr_mdc_code", "apr_drg_code", "apr_severity_of_illness_co
 def count_dispositions(discharges: DataFrame) -> DataFrame:
     """Stays per year and disposition, a missing one included, with their share of the year."""
     counts = discharges.groupBy("discharge_year", "patient_disposition").agg(F.count("*").alias("stays"))
-    counts = with_group_totals(counts, ["discharge_year"], F.sum("stays").alias("year_stays"))
+    year_stays = F.sum("stays").alias("year_stays")
+    counts = with_group_totals(counts, ["discharge_year"], year_stays, split_by="patient_disposition")
     return counts.withColumn("share", F.col("stays") / F.col("year_stays"))
 
 

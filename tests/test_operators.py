@@ -12,7 +12,7 @@ from staymix.operators.components import connected_components
 from staymix.operators.cooccurrence import shared_owners
 from staymix.operators.crosstab import widen_counts, with_margins
 from staymix.operators.distributions import box_stats, histogram, kernel_density, mean_of, median_of, percentile_of
-from staymix.operators.joins import lookup_join, null_safe_join
+from staymix.operators.joins import lookup_join, null_safe_join, salted_join, with_group_totals
 from staymix.operators.ranking import number_rows
 from tests.support import rows_of
 
@@ -45,6 +45,34 @@ def test_lookup_join_spreads_a_hot_key_when_the_lookup_is_large(spark, session_s
     assert largest_partition_share(joined) < 0.2
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_changes_no_row_of_a_join(spark, how):
+    key = F.when(F.col("id") % 3 == 0, 7).when(F.col("id") % 3 == 1, F.col("id") % 90)
+    facts = spark.range(600).select(key.alias("key"), F.nullif(F.col("id") % 50, F.lit(0)).alias("member"))
+    lookup = spark.createDataFrame([(None, "null"), (7, "again"), *((n, str(n)) for n in range(50))], ["key", "text"])
+    found = salted_join(facts, lookup, ["key"], how, split_by="member")
+    assert rows_of(found) == rows_of(null_safe_join(facts, lookup, ["key"], how))
+
+
+def test_group_totals_reach_every_row_once(spark):
+    values = [("a", 1), ("a", 1), ("a", None), (None, 2), (None, 3), *(("b", n) for n in range(100))]
+    rows = spark.createDataFrame(values, "name string, value int")
+    found = with_group_totals(rows, ["name"], F.sum("value").alias("total"), split_by="value")
+    totals = {"a": 2, None: 5, "b": 4950}
+    assert Counter(rows_of(found)) == Counter((name, value, totals[name]) for name, value in values)
+
+
+def test_salted_joins_spread_a_hot_key(spark, session_setting):
+    session_setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session_setting("spark.sql.shuffle.partitions", "16")
+    facts = spark.range(40_000).withColumn("key", F.when(F.col("id") % 5 > 0, 0).otherwise(F.col("id")))
+    lookup = spark.range(40_000).toDF("key")
+    counted = with_group_totals(facts, ["key"], F.count("*").alias("members"), split_by="id")
+    assert largest_partition_share(null_safe_join(facts, lookup, ["key"])) > 0.8
+    assert largest_partition_share(salted_join(facts, lookup, ["key"], split_by="id")) < 0.2
+    assert largest_partition_share(counted) < 0.2
+
+
 def test_number_rows_across_partitions(spark):
     values = [(random.Random(n).choice(["big", "big", "big", "small", None]), n * 7919 % 1000) for n in range(1000)]
     rows = spark.createDataFrame(values, "name string, value int")
