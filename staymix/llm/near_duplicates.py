@@ -9,6 +9,8 @@ and any two of them may be linked. Comparing them all would take the square of a
 3. Large unsettled buckets, as a shared passage makes them, are first regrouped by each text's rarest shingles. Linked
    texts must share one of these (the prefix filter of Chaudhuri, Ganti and Kaushik, 2006), so no link is lost, while
    texts with enough content of their own drop out.
+
+The members of a bucket, and the alignments with one centre, are dealt over many tasks.
 """
 
 from __future__ import annotations
@@ -29,7 +31,7 @@ from staymix.llm.batches import as_list, cut_bytes, map_texts, owners_of, slices
 from staymix.llm.documents import ROW_KEY, keyed_rows, row_key, without_rows
 from staymix.llm.order_minhash import label_occurrences, shingles_of, signatures_of, word_hashes
 from staymix.operators.components import connected_components
-from staymix.operators.joins import lookup_join
+from staymix.operators.joins import lookup_join, salted_join, with_group_totals
 from staymix.operators.ranking import first_per_key
 from staymix.sources.workspace import materialize
 
@@ -114,21 +116,21 @@ class _Linker:
                 yield batch.select(["node", "partner"]).filter(pa.array(are_links, pa.bool_()))
 
         # The partner comes last, so that the words of a text with many partners are not shuffled once for each.
-        with_words = self._candidates(pairs).join(self._words, "node")
-        with_words = with_words.join(self._words.toDF("partner", "partner_words"), "partner")
+        with_words = materialize(self._candidates(pairs)).join(self._words, "node")
+        with_words = salted_join(with_words, self._words.toDF("partner", "partner_words"), ["partner"], split_by="node")
         return with_words.mapInArrow(align, "node long, partner long")
 
     def to_centres(self, members: DataFrame) -> DataFrame:
         """The links between each member and the most central one of its bucket."""
-        member = F.struct("centrality", "node", "size", "reach")
-        centres = members.groupBy("bucket").agg(F.max(member).alias("other"))
-        return self._verified(members.select("bucket", member.alias("one")).join(centres, "bucket"))
+        members = members.select("bucket", F.struct("centrality", "node", "size", "reach").alias("one"))
+        return self._verified(with_group_totals(members, ["bucket"], F.max("one").alias("other"), split_by="one.node"))
 
     def across_classes(self, unsettled: DataFrame) -> DataFrame:
         """The links between members of different classes. Those of a bucket's largest never meet one another."""
         member = F.struct("is_in_largest", "component", "node", "size", "reach")
-        pairs = unsettled.where(~F.col("is_in_largest")).select("bucket", member.alias("one"))
-        pairs = pairs.join(unsettled.select("bucket", member.alias("other")), "bucket")
+        outsiders = unsettled.where(~F.col("is_in_largest")).select("bucket", member.alias("one"))
+        others = unsettled.select("bucket", member.alias("other"))
+        pairs = salted_join(others, outsiders, ["bucket"], split_by="other.node")
         is_new = F.col("other.is_in_largest") | (F.col("one.component") < F.col("other.component"))
         return self._verified(pairs.where(is_new))
 
