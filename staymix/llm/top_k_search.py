@@ -1,10 +1,11 @@
 """Exact top-k search by inner product with block-at-a-time pruning.
 
 The method is from Mallia, Suel and Tonellotto, "Faster Learned Sparse Retrieval with Block-Max Pruning" (2024).
-Vectors with neighbouring ids form blocks. Each dimension gives two terms, one per sign, and a block knows the maximum
-of each. Summed with a query's weights, these bound the score of every vector of the block. A query takes the blocks in
-descending order of their bounds, scores each through its forward index, and stops when a bound falls below its kth
-best score. How much that skips depends on how alike neighbouring vectors are; the result never does.
+Vectors are renumbered so that alike ones are neighbours, and ranges of them form blocks. Each dimension gives two
+terms, one per sign, and a block knows the maximum of each. Summed with a query's weights, these bound the score of
+every vector of the block. A query takes the blocks in descending order of their bounds, scores each through its forward
+index, and stops when a bound falls below its kth best score. How much that skips depends on how tightly the vectors
+cluster; the result never does.
 
 The collection is cut into shards and the queries into batches, so that every task holds a bounded part of both.
 """
@@ -25,6 +26,7 @@ from staymix.sources.workspace import materialize
 
 _BLOCKS_PER_STEP = 32
 _TILES_PER_TASK = 8
+_POWER_STEPS = 3
 _NO_SCORE = np.iinfo(np.int64).min
 
 
@@ -52,13 +54,25 @@ def _matrix(vectors: pa.ChunkedArray, dimensions: int) -> np.ndarray:
     return matrix
 
 
+def _alike_together(vectors: np.ndarray, block_rows: int) -> np.ndarray:
+    """An order of the rows, from halving them at block boundaries along the direction in which they spread most."""
+    if len(vectors) <= block_rows:
+        return np.arange(len(vectors))
+    centred = vectors - vectors.mean(axis=0)
+    along = centred @ centred[np.square(centred).sum(axis=1).argmax()]
+    for _ in range(_POWER_STEPS):
+        along = centred @ (along / (np.abs(along).max() or 1) @ centred)
+    halves = np.split(np.argsort(along), [math.ceil(len(vectors) / block_rows) // 2 * block_rows])
+    return np.concatenate([half[_alike_together(vectors[half], block_rows)] for half in halves])
+
+
 class BlockIndex:
     """The blocks of one shard. ``blocks_scored`` counts those that searches could not skip."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, block_rows: int):
         # The last block is filled up with its last vector, which changes no maximum.
         places = np.arange(math.ceil(len(ids) / block_rows) * block_rows).reshape(-1, block_rows)
-        rows = np.argsort(ids, kind="stable")[np.minimum(places, len(ids) - 1)]
+        rows = _alike_together(vectors, block_rows)[np.minimum(places, len(ids) - 1)]
         self._ids, self._forward, self._is_real = ids[rows], vectors[rows], places < len(ids)
         self._term_maxima = np.hstack((self._forward.max(axis=1), -self._forward.min(axis=1))).astype(float)
         self._largest = np.abs(self._term_maxima).max(initial=0)

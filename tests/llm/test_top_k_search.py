@@ -42,6 +42,17 @@ def test_blocks_of_alike_vectors_are_skipped():
     assert index.blocks_scored < 50
 
 
+def test_clusters_are_skipped_though_their_ids_are_scattered():
+    chance = np.random.default_rng(0)
+    vectors = chance.integers(-100, 100, (100, 64))[chance.integers(0, 100, 8000)] + chance.integers(-5, 5, (8000, 64))
+    index = BlockIndex(np.arange(8000), vectors, 16)
+    for query in range(20):
+        ids, _ = index.search(vectors[query], 10, query)
+        expected = np.argsort(-vectors @ vectors[query], kind="stable")
+        assert list(ids) == list(expected[expected != query][:10])
+    assert index.blocks_scored / 20 < 500 / 3
+
+
 def test_odd_vectors(spark):
     usable = [(1, [1.0, 2.0]), (2, [3.0]), (3, []), (4, [-1.0, 0.0, 5.0]), (4, [-1.0, 0.0, 5.0]), (-5, [2.0**31, 1.0])]
     unusable = [(None, [1.0]), (6, None), (7, [1.0, None]), (8, [math.nan]), (9, [-math.inf]), (10, [1e30])]
