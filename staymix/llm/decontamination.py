@@ -3,21 +3,22 @@
 Both sides are reduced to templates: words without case or punctuation, in which numbers, names and units are typed
 placeholders. Windows of the templates are hash-joined, and so are windows of the plain words, since a copy in another
 case hides its names. Matches on neighbouring diagonals form a passage. A passage that differs from the item counts
-only if its slots are filled consistently: where the item repeats a value, so does the passage, and the other way round.
+only if it keeps enough of the item's fixed words, which a table of figures does not, and if its slots are filled
+consistently: where the item repeats a value, so does the passage, and the other way round.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staymix.llm.bloom import BloomFilter
 from staymix.llm.documents import ROW_KEY, row_key, whole_text, without_rows
 from staymix.llm.windows import merge_diagonals, own_window_hash, slide, window_hash, window_of
 from staymix.operators.bounded import distinct_values
-from staymix.operators.joins import BROADCAST_BYTES, fits_broadcast, lookup_join
+from staymix.operators.joins import BROADCAST_BYTES, fits_broadcast, lookup_join, null_safe_join
 from staymix.sources.workspace import materialize
 
 _TOKEN = r"[\p{L}\p{M}]+|[0-9]++(?:[.,][0-9]++)*+"
@@ -33,7 +34,7 @@ _UNITS = """
     second seconds minute minutes hour hours day days week weeks month months year years
     cent cents dollar dollars euro euros yen
 """
-_PAIR = (*ROW_KEY, "item_id", "item_hash", "item_words")
+_PAIR = (*ROW_KEY, "item_id", "item_hash", "item_words", "item_fixed_words")
 
 
 @dataclass(frozen=True)
@@ -43,6 +44,10 @@ class LeakCriteria:
     Matching runs of ``window_words`` must cover ``min_words`` of the item, or all of a shorter one, with no more than
     ``max_shift`` words put in or left out at a time. Items under ``min_item_words`` occur anywhere by chance and
     prove nothing. At least ``min_consistency`` of the different substitutions must be one-to-one.
+
+    A copy with other values must keep ``min_fixed_words`` different fixed words, or all if the item has fewer. These
+    are the words that are no number, unit or name, or the names of an item without such words. An item of nothing but
+    numbers and units has only its values to be known by.
     """
 
     window_words: int = 8
@@ -50,6 +55,7 @@ class LeakCriteria:
     min_item_words: int = 5
     max_shift: int = 4
     min_consistency: float = 0.9
+    min_fixed_words: int = 4
 
 
 def _placeholder_or_word(token: Column, word: Column) -> Column:
@@ -70,31 +76,44 @@ def _templates(texts: DataFrame, *keys: Column) -> DataFrame:
 
 
 def _item_windows(benchmark: DataFrame, criteria: LeakCriteria) -> tuple[DataFrame, list[int]]:
-    """The windows of all items under their hashes, and the widths that they have."""
+    """The windows of all items under their hashes, and the widths that they have.
+
+    A template window without a fixed word ``is_bare``.
+    """
     different = benchmark.groupBy("text").agg(F.min("item_id").alias("item_id"))
     items = _templates(different, "item_id", F.xxhash64("text").alias("item_hash"))
     items = items.withColumns(
         {"item_words": F.size("words"), "width": F.least(F.size("words"), F.lit(criteria.window_words))}
     ).where(F.col("item_words") >= criteria.min_item_words)
     widths = distinct_values(items, "width") or [criteria.window_words]
+    plain = F.array_intersect("words", "template")
+    names = F.array_distinct(F.filter("words", lambda _, place: F.col("template")[place] == "<name>"))
+    items = items.withColumn("names_are_fixed", F.size(plain) == 0)
+    items = items.withColumn("item_fixed_words", F.size(F.when(F.col("names_are_fixed"), names).otherwise(plain)))
     windows = slide(items, ["words", "template"], widths[-1])
     windows = windows.where(F.col("position") + F.col("width") <= F.col("item_words"))
 
     words, template = window_of("words", widths[-1]), window_of("template", widths[-1])
     are_slots = [~word.eqNullSafe(shape) for word, shape in zip(words, template)]
-    # A window that is mostly placeholders would fit any table of figures or list of names.
-    has_template = sum(is_slot.cast("int") for is_slot in are_slots).between(1, F.col("width") / 2)
+    fixed = [
+        F.when((word == shape) | (F.col("names_are_fixed") & (shape == "<name>")), word)
+        for word, shape in zip(words, template)
+    ]
+    has_template = F.array_contains(F.array(*are_slots), True)
     hashes = F.array(own_window_hash("words", widths), F.when(has_template, own_window_hash("template", widths)))
     index = windows.select(
-        F.explode(F.array_compact(hashes)).alias("hash"),
+        F.posexplode(F.array_compact(hashes)).alias("kind", "hash"),
         "item_id",
         "item_hash",
         "item_words",
+        "item_fixed_words",
         F.col("position").alias("offset"),
         F.slice(F.array(*words), 1, F.col("width")).alias("originals"),
         F.array(*are_slots).alias("are_slots"),
+        F.array(*fixed).alias("fixed"),
     )
-    return materialize(index), widths
+    is_bare = (F.col("kind") == 1) & (F.size(F.array_compact("fixed")) == 0)
+    return materialize(index.withColumn("is_bare", is_bare).drop("kind")), widths
 
 
 def _matching_windows(docs: DataFrame, index: DataFrame, widths: list[int], broadcast_bytes: int) -> DataFrame:
@@ -113,6 +132,25 @@ def _matching_windows(docs: DataFrame, index: DataFrame, widths: list[int], broa
     return lookup_join(possible, index, ["hash"], broadcast_bytes=broadcast_bytes)
 
 
+def _matches(docs: DataFrame, index: DataFrame, widths: list[int], broadcast_bytes: int) -> DataFrame:
+    """The matching windows. Bare ones match on the diagonals on which another window of their item does.
+
+    They fit everywhere in a table of figures, so a place in a document is first noted once, and not once per item.
+    """
+    bare = index.where("is_bare")
+    if bare.isEmpty():
+        return _matching_windows(docs, index, widths, broadcast_bytes)
+    shapes = bare.select("hash", "is_bare").distinct()
+    probes = materialize(index.where(~F.col("is_bare")).unionByName(shapes, allowMissingColumns=True))
+    hits = materialize(_matching_windows(docs, probes, widths, broadcast_bytes))
+    anchors, places = hits.where(~F.col("is_bare")), hits.where("is_bare").select(*ROW_KEY, "position", "hash", "found")
+
+    diagonals = anchors.select(*ROW_KEY, "item_hash", (F.col("position") - F.col("offset")).alias("diagonal"))
+    wanted = lookup_join(diagonals.distinct(), bare, ["item_hash"], broadcast_bytes=broadcast_bytes)
+    wanted = wanted.withColumn("position", F.col("diagonal") + F.col("offset")).drop("diagonal")
+    return anchors.unionByName(null_safe_join(places, wanted, [*ROW_KEY, "position", "hash"]))
+
+
 def _passages(matches: DataFrame, max_shift: int) -> DataFrame:
     """A row per band of matches, with the item's words that it covers and the values that fill the item's slots."""
     width = F.size("originals")
@@ -122,39 +160,46 @@ def _passages(matches: DataFrame, max_shift: int) -> DataFrame:
     )
     matches = matches.select(
         *_PAIR,
+        "offset",
         (F.col("position") - F.col("offset")).alias("diagonal"),
         F.col("position").alias("start"),
         (F.col("position") + width).alias("end"),
         offsets.alias("matched"),
         F.when(F.slice("found", 1, width) == F.col("originals"), offsets).alias("verbatim"),
         F.filter(fillings, lambda _, place: F.col("are_slots")[place]).alias("slots"),
+        F.filter("fixed", lambda word, place: word == F.col("found")[place]).alias("kept"),
     ).distinct()
 
+    # A list also fits itself a few words further on, so a window takes its values from the band's best diagonal only.
+    banded = merge_diagonals(matches, _PAIR, F.lit(max_shift))
+    banded = banded.withColumn("support", F.count("*").over(Window.partitionBy(*_PAIR, "diagonal")))
+    best_first = Window.partitionBy(*_PAIR, "band", "offset").orderBy(F.desc("support"), "diagonal")
+    banded = banded.withColumn("slots", F.when(F.rank().over(best_first) == 1, F.col("slots")))
+
     def union_of(arrays: str) -> Column:
         return F.array_distinct(F.flatten(F.collect_set(arrays)))
 
-    return (
-        merge_diagonals(matches, _PAIR, F.lit(max_shift))
-        .groupBy(*_PAIR, "band")
-        .agg(
-            F.min("start").alias("start"),
-            F.max("end").alias("end"),
-            F.size(union_of("matched")).alias("matched_words"),
-            F.size(union_of("verbatim")).alias("verbatim_words"),
-            F.sort_array(union_of("slots")).alias("slots"),
-        )
+    return banded.groupBy(*_PAIR, "band").agg(
+        F.min("start").alias("start"),
+        F.max("end").alias("end"),
+        F.size(union_of("matched")).alias("matched_words"),
+        F.size(union_of("verbatim")).alias("verbatim_words"),
+        F.size(union_of("kept")).alias("fixed_words"),
+        F.sort_array(union_of("slots")).alias("slots"),
     )
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, criteria: LeakCriteria, broadcast_bytes: int) -> DataFrame:
     """``ROW_KEY`` and ``leaks`` of the documents that have any, as a stored table."""
     index, widths = _item_windows(benchmark, criteria)
-    passages = _passages(_matching_windows(docs, index, widths, broadcast_bytes), criteria.max_shift)
+    passages = _passages(_matches(docs, index, widths, broadcast_bytes), criteria.max_shift)
 
     one_to_one = F.least(*(F.size(F.array_distinct(f"slots.{side}")) for side in ("original", "replacement")))
     is_consistent = one_to_one >= criteria.min_consistency * F.size("slots")
     needed = F.least("item_words", F.lit(criteria.min_words))
-    leaked = passages.where((F.col("verbatim_words") >= needed) | (is_consistent & (F.col("matched_words") >= needed)))
+    needed_fixed = F.greatest(F.least("item_fixed_words", F.lit(criteria.min_fixed_words)), F.lit(1))
+    is_variant = is_consistent & (F.col("matched_words") >= needed) & (F.col("fixed_words") >= needed_fixed)
+    leaked = passages.where((F.col("verbatim_words") >= needed) | is_variant)
 
     substitutions = F.filter("slots", lambda slot: slot.original != slot.replacement).alias("substitutions")
     leak = F.struct("start", "end", "item_id", "item_words", "matched_words", substitutions)

@@ -45,6 +45,35 @@ def test_copies_and_consistent_variants_are_leaks(spark, benchmark, broadcast_by
     assert dict(leaks["other values"][0].substitutions) == changed and leaks["verbatim"][0].substitutions == []
 
 
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 0])
+def test_questions_full_of_numbers_are_found_but_tables_of_figures_are_not(spark, broadcast_bytes):
+    def figures(first, count, between=", "):
+        return between.join(map(str, range(first, first + count)))
+
+    copies = {
+        "Tom buys 3 kg for 12 dollars. How much do 7 kg cost?": "Ann buys 5 kg for 20 dollars. How much do 9 kg cost?",
+        "What is the mean of 3, 5, 8, 13, 21, 34 and 55?": "What is the mean of 2, 4, 6, 10, 16, 26 and 42?",
+        f"Which is the largest of {figures(1, 20)}?": f"Which is the largest of {figures(31, 20)}?",
+        f"How much do you get from {figures(1, 9, ' plus ')}?": f"How much do you get from {figures(31, 9, ' plus ')}?",
+        "Calculate 12 + 7 * 3 - 4 / 2": "Calculate 15 + 8 * 2 - 6 / 3",
+    }
+    clean = [
+        "Ann buys 5 kg for 20 dollars. How much do 9 miles cost?",
+        "What is the mean of 2, 2, 2, 2, 2, 2 and 2?",
+        f"Totals {figures(100, 30)}",
+        f"a table of {figures(100, 30)}",
+        figures(100, 12, " plus "),
+    ]
+    items = spark.createDataFrame(list(enumerate([*copies, figures(500, 6)])), "item_id long, text string")
+    texts = [f"{copy} {figures(200, 10)}" for copy in copies.values()] + clean
+    found = find_leaks(documents(spark, list(enumerate(texts))), items, broadcast_bytes=broadcast_bytes)
+    leaks = [row.leaks for row in found.orderBy("doc_id").collect()]
+    expected = [[(item_id, 0, size)] for item_id, size in enumerate([13, 13, 25, 23, 6])] + [[]] * len(clean)
+    assert [[(leak.item_id, leak.start, leak.end) for leak in own] for own in leaks] == expected
+    assert dict(leaks[0][0].substitutions) == {"TOM": "ANN", "3": "5", "12": "20", "7": "9"}
+    assert dict(leaks[2][0].substitutions) == {str(value): str(value + 30) for value in range(1, 21)}
+
+
 def test_the_sample_agrees_with_a_substring_search(spark):
     items = [text.upper() for _, text in sample_rows("sf0.01", "benchmark")]
     expected = [(doc_id, sum(item in text.upper() for item in items)) for doc_id, text in sample_rows("sf0.01")]
