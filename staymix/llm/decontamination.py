@@ -21,7 +21,16 @@ from staymix.operators.bounded import distinct_values
 from staymix.operators.joins import BROADCAST_BYTES, fits_broadcast, lookup_join, null_safe_join
 from staymix.sources.workspace import materialize
 
-_TOKEN = r"[\p{L}\p{M}]+|[0-9]++(?:[.,][0-9]++)*+"
+# In scripts that put no spaces between words, each letter with its marks counts as a word.
+_UNSPACED_SCRIPTS = """
+    Han Hiragana Katakana Bopomofo Yi Thai Lao Khmer Myanmar Tai_Le New_Tai_Lue Tai_Tham Tai_Viet Javanese Balinese
+"""
+# Japanese signs of length, voicing and repetition are letters that Unicode gives to no script.
+_JAPANESE_SIGNS = r"\x{3006}\x{3031}-\x{3035}\x{303C}\x{30FC}\x{FF70}\x{FF9E}\x{FF9F}"
+_UNSPACED = "".join(rf"\p{{Is{script}}}" for script in _UNSPACED_SCRIPTS.split()) + _JAPANESE_SIGNS
+# None of these letters lies below U+0E00, which spares most text the lookup of its script.
+_SPACED_LETTER = r"[[\p{L}\p{M}]&&[\x00-\x{0DFF}[^" + _UNSPACED + "]]]"
+_TOKEN = _SPACED_LETTER + r"+|[0-9]++(?:[.,][0-9]++)*+|\p{L}\p{M}*+"
 # Numbers that are written out, and units of measure, time and money.
 _NUMBER_WORDS = """
     zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen
@@ -216,7 +225,7 @@ def find_leaks(
 
     A leak has ``start`` and ``end`` (words from 0, the end excluded), ``item_id``, ``item_words``, ``matched_words``
     and the ``substitutions`` made, in upper case. A benchmark whose windows exceed ``broadcast_bytes`` is joined behind
-    a Bloom filter, with the same result.
+    a Bloom filter, with the same result. In scripts without spaces, such as Chinese or Thai, each letter is a word.
 
     Null and empty texts match nothing, on either side. Items of the same text count once, under their smallest id.
     Repeated documents and those without an id each get their own result, and other columns are ignored.

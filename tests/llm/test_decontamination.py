@@ -74,6 +74,22 @@ def test_questions_full_of_numbers_are_found_but_tables_of_figures_are_not(spark
     assert dict(leaks[2][0].substitutions) == {str(value): str(value + 30) for value in range(1, 21)}
 
 
+def test_questions_in_scripts_without_spaces_are_found(spark):
+    questions = [
+        "一列火车从甲地开往乙地，途中因大雪停了很久，请问它比原计划晚到多长时间？",
+        "コーヒーを最も多く輸出している国はどこですか",
+        "แม่น้ำสายใดยาวที่สุดในโลก",
+        "小明有3个USB接口，又买了12个，现在共有多少个？",
+    ]
+    texts = [f"请看题{question}谢谢" for question in questions]
+    texts += ["小明有5个usb接口，又买了20个，现在共有多少个？", "你好", "一列火车停在站台上，旅客们正在排队上车。"]
+    items = spark.createDataFrame(list(enumerate([*questions, "你好"])), "item_id long, text string")
+    leaks = [row.leaks for row in find_leaks(documents(spark, list(enumerate(texts))), items).sort("doc_id").collect()]
+    expected = [[(0, 3, 36)], [(1, 3, 25)], [(2, 3, 23)], [(3, 3, 23)], [(3, 0, 20)], [], []]
+    assert [[(leak.item_id, leak.start, leak.end) for leak in own] for own in leaks] == expected
+    assert dict(leaks[4][0].substitutions) == {"3": "5", "12": "20"}
+
+
 def test_the_sample_agrees_with_a_substring_search(spark):
     items = [text.upper() for _, text in sample_rows("sf0.01", "benchmark")]
     expected = [(doc_id, sum(item in text.upper() for item in items)) for doc_id, text in sample_rows("sf0.01")]
