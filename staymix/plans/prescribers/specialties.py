@@ -92,7 +92,7 @@ def compare_with_usual_mixes(mixes: DataFrame) -> DataFrame:
     )
 
 
-def shrink_distance_matrix(mixes: DataFrame, pixels: int, panel_rows: int = PANEL_ROWS) -> DataFrame:
+def shrink_distance_matrix(mixes: DataFrame, pixels: int) -> DataFrame:
     """The distance matrix in specialty order, averaged down to at most ``pixels`` rows and columns.
 
     Specialties that prescribe alike show as dark squares along the diagonal. The matrix is symmetric, so only the
@@ -102,7 +102,7 @@ def shrink_distance_matrix(mixes: DataFrame, pixels: int, panel_rows: int = PANE
     pixel = F.expr(f"matrix_position * {pixels} div {max(pixels, mixes.count())}")
     relabelled = mixes.drop("label").join(placed.select("npi", pixel.cast("string")).toDF("id", "label"), "id")
     ends = [F.col(label).cast("int") for label in _PAIR_NAMES]
-    return estimate_label_distances(materialize(relabelled), panel_rows).select(
+    return mean_label_distances(materialize(relabelled)).select(
         F.least(*ends).alias("pixel_row"), F.greatest(*ends).alias("pixel_column"), "pairs", "mean_distance"
     )
 
@@ -143,13 +143,13 @@ def specialty_distance_heatmap(spark: SparkSession, data_dir: str, state: str =
 
 
 def distance_matrix_picture(
-    spark: SparkSession, data_dir: str, state: str = DEFAULT_STATE, pixels: int = 48, panel_rows: int = PANEL_ROWS
+    spark: SparkSession, data_dir: str, state: str = DEFAULT_STATE, pixels: int = 48
 ) -> DataFrame:
     """Give the pixels of a picture of one state's distance matrix, which shows structure within specialties too.
 
-    Each prescriber is compared with a panel of at least ``panel_rows`` of every pixel, so the work is linear.
+    Each pixel is the exact mean of all its pairs, so the work is quadratic in the state's prescribers.
     """
-    return shrink_distance_matrix(pooled_mixes(read_prescriptions(spark, data_dir, [state])), pixels, panel_rows)
+    return shrink_distance_matrix(pooled_mixes(read_prescriptions(spark, data_dir, [state])), pixels)
 
 
 def approx_specialty_distances(spark: SparkSession, data_dir: str, panel_rows: int = PANEL_ROWS) -> DataFrame:

@@ -1,4 +1,3 @@
--- All pairs, which is what the job compares as long as a pixel holds fewer than two panels of prescribers.
 WITH placed AS (
     SELECT npi,
         ((row_number() OVER (ORDER BY specialty NULLS LAST, npi) - 1) * 48 // greatest(48, count(*) OVER ()))::INT

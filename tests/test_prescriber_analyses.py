@@ -150,6 +150,20 @@ def test_national_heatmap_counts_every_pair(spark, data_dir):
     assert sum(row.pairs for row in rows) == labelled * (labelled - 1) // 2
 
 
+def test_a_picture_with_crowded_pixels_averages_every_pair(spark, tmp_path):
+    counts = np.random.default_rng(0).integers(12, 500, (600, 4))
+    rows = [claim(npi, generic, int(count)) for npi, own in enumerate(counts, 1) for generic, count in zip("ABCD", own)]
+    data_dir = write_tables(tmp_path, prescriptions=rows)
+    first, second = np.triu_indices(len(counts), 1)
+    distances = DenseMixes.read(data_dir).distances()[first, second]
+
+    found = rows_of(specialties.distance_matrix_picture(spark, data_dir, pixels=2))
+    assert [pixel[:2] for pixel in found] == [(0, 0), (0, 1), (1, 1)]
+    for row, column, pairs, mean_distance in found:
+        own = distances[(first // 300 == row) & (second // 300 == column)]
+        assert pairs == len(own) and mean_distance == pytest.approx(own.mean(), rel=1e-9)
+
+
 def test_clusters_are_settled_and_tighter_than_specialties(spark, data_dir, tmp_path, saved):
     dense = DenseMixes.read(data_dir)
     npis, labels, cluster, distance = zip(*rows_of(styles.prescriber_clusters(spark, data_dir, str(tmp_path))))
