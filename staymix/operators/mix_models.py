@@ -186,27 +186,36 @@ def _map_mixes(mixes: DataFrame, vocabulary: list[str], function: MatrixFunction
 def _sum_over_mixes(
     mixes: DataFrame, vocabulary: list[str], function: MatrixFunction, shape: tuple[int, int]
 ) -> np.ndarray:
-    """Add up the matrices that ``function`` gives, first within each task and then in a tree."""
+    """Add up the matrices that ``function`` gives for all mixes."""
     if math.prod(shape) > MAX_MODEL_CELLS:
         raise TooManyRows(f"Expected a model of at most {MAX_MODEL_CELLS:,} weights, not {shape[0]} x {shape[1]}.")
+    needed = mixes.select("label", "features", "shares")
+    return sum_matrices(needed, lambda batches: (matrix for _, matrix in _apply(batches, vocabulary, function)), shape)
+
+
+def sum_matrices(
+    rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]], shape: tuple[int, int]
+) -> np.ndarray:
+    """Add up the matrices that ``function`` makes of a stored table, first within each task and then in a tree."""
 
     def as_batch(matrices: Iterator[np.ndarray]) -> pa.RecordBatch:
         return pa.record_batch({"matrix": [sum(matrices, np.zeros(shape)).tobytes()]})
 
     def add_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield as_batch(matrix for _, matrix in _apply(batches, vocabulary, function))
+        yield as_batch(function(batches))
 
     def add_sums(table: pa.Table) -> pa.Table:
         return pa.table(as_batch(np.frombuffer(cell.as_buffer()).reshape(shape) for cell in table["matrix"]))
 
-    sums = mixes.select("label", "features", "shares").mapInArrow(add_batches, "matrix binary")
+    sums = rows.mapInArrow(add_batches, "matrix binary")
     sums = sums.withColumn("branch", F.spark_partition_id())
-    branches = mixes.rdd.getNumPartitions()
+    branches = rows.rdd.getNumPartitions()
     while branches > _FAN_IN:
         branches = math.ceil(branches / _FAN_IN)
         merged = sums.withColumn("branch", F.pmod("branch", F.lit(branches))).groupBy("branch")
         sums = merged.applyInArrow(
             lambda table: add_sums(table).append_column("branch", table["branch"][:1]), "matrix binary, branch int"
         )
-    parts = collect_bounded(sums, _FAN_IN, "partial sums")
+    # Without an order, Spark would fetch a bounded result from one task first, then from four, then from the rest.
+    parts = collect_bounded(sums.orderBy("branch"), _FAN_IN, "partial sums")
     return sum((np.frombuffer(part.matrix).reshape(shape) for part in parts), np.zeros(shape))

@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.ml.clustering import LDA
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +20,7 @@ from staymix.operators.mix_models import (
 )
 from staymix.operators.mixes import mix_entries
 from staymix.operators.partitioning import deal_by
+from staymix.operators.topics import fit_topics, topic_blends
 from staymix.plans.prescribers.claims import MIX_NAMES, pooled_mixes
 from staymix.sources.tables import read_prescriptions
 from staymix.sources.versions import new_run
@@ -32,23 +31,28 @@ _GENERICS_NAMING_A_THEME = 3
 _THEME_SCHEMA = "npi long, specialty_desc string, theme int, theme_generics string, weight double, is_main boolean"
 
 
-def claim_vectors(mixes: DataFrame, vocabulary: list[str]) -> DataFrame:
-    """``id``, ``label`` and an ML vector of ``features``: the logarithm of the claims for each generic.
+def claim_words(mixes: DataFrame, vocabulary: list[str]) -> DataFrame:
+    """``id``, ``label``, the places of the generics as ``words``, and the logarithms of their claims as ``counts``.
 
     Refills make claim counts overstate the evidence, so that raw counts would let one drug decide everything.
     """
     positions = numbered_table(mixes.sparkSession, "position", feature=vocabulary)
     entry = F.struct("position", F.log1p(F.col("share") * F.col("total")).alias("value"))
-    vector = sparse_vector(F.col("entries.position"), F.col("entries.value"), len(vocabulary))
-    return materialize(
+    return (
         lookup_join(mix_entries(mixes, "id", "label", "total"), positions, ["feature"])
         .groupBy("id", "label")
         .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
         .transform(deal_by, ["id"])
-        .select("id", "label", vector.alias("features"))
+        .select("id", "label", F.col("entries.position").alias("words"), F.col("entries.value").alias("counts"))
     )
 
 
+def claim_vectors(mixes: DataFrame, vocabulary: list[str]) -> DataFrame:
+    """``id``, ``label`` and :func:`claim_words` as an ML vector of ``features``."""
+    vector = sparse_vector(F.col("words"), F.col("counts"), len(vocabulary))
+    return materialize(claim_words(mixes, vocabulary).select("id", "label", vector.alias("features")))
+
+
 def cluster_mixes(mixes: DataFrame, folder: str, max_passes: int = MAX_PASSES) -> DataFrame:
     """Cluster the prescribers, starting from their specialties, and save the ``centres``."""
     model = fit_clusters(mixes, max_passes=max_passes)
@@ -83,17 +87,14 @@ def discover_themes(
     spark, vocabulary = mixes.sparkSession, vocabulary_of(mixes)
     if not vocabulary:
         return spark.createDataFrame([], _THEME_SCHEMA)
-    vectors = claim_vectors(mixes, vocabulary)
-    learner = LDA(k=themes, maxIter=passes, subsamplingRate=1.0, learningOffset=1.0, seed=seed)
-    model = learner.setParams(learningDecay=0.51, optimizeDocConcentration=False).fit(vectors)
+    documents = materialize(claim_words(mixes, vocabulary).sortWithinPartitions(F.size("words"), "id"))
+    model = fit_topics(documents, len(vocabulary), themes, passes, seed)
 
-    weights = model.topicsMatrix().toArray().T
-    weights = weights / weights.sum(axis=1, keepdims=True)
+    weights = model / model.sum(axis=1, keepdims=True)
     weights_table(spark, weights, vocabulary).toDF("theme", "generic_name", "share").write.parquet(f"{folder}/themes")
     names = [" / ".join(vocabulary[i] for i in np.argsort(-row)[:_GENERICS_NAMING_A_THEME]) for row in weights]
 
-    blend = vector_to_array("topicDistribution").alias("blend")
-    blends = model.transform(vectors).select("id", "label", blend)
+    blends = topic_blends(documents, model)
     is_main = F.col("theme") + 1 == F.array_position("blend", F.array_max("blend"))
     return (
         blends.select("*", F.posexplode("blend").alias("theme", "weight"))
