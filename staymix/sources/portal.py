@@ -37,6 +37,7 @@ REQUEST = ["dataset_tag", "row_filter", "page_limit", "page_offset"]
 _NO_FILTER = "all"
 _ORDER_FIELD = portal_name("row_id")
 _WORTH_RETRYING = {None, 200, 429, 500, 502, 503, 504}
+_FAST_GZIP = {"compression": "gzip", "zlib.compress.level": "THREE"}
 
 
 class IncompleteDownload(RuntimeError):
@@ -154,7 +155,7 @@ class PortalMirror:
 
     def record(self, pages: DataFrame, counts: DataFrame) -> None:
         """Save pages (``REQUEST`` columns and ``body``) and counts (``dataset_tag``, ``row_filter``, ``rows``)."""
-        pages.select(*REQUEST, "body").write.partitionBy(*REQUEST).text(f"{self.root}/pages", compression="lz4")
+        pages.select(*REQUEST, "body").write.options(**_FAST_GZIP).partitionBy(*REQUEST).text(f"{self.root}/pages")
         counts.write.json(f"{self.root}/counts")
 
     def count(self, spark: SparkSession, datasets: Sequence[str], row_filter: str) -> dict[str, int]:
