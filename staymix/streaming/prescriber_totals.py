@@ -2,66 +2,83 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from staymix.operators.packing import pack, unpack
 from staymix.operators.projections import having
+from staymix.sources.filesystem import settle_text
 from staymix.sources.tables import read_table
 from staymix.sources.versions import output_root
 from staymix.streaming.feed import Feed
 from staymix.streaming.upserts import UpsertTable
 
 _TOTALS = {"npi": "long", "total_claim_count": "long", "drug_count": "long", "top_generic": "string"}
+_SUMS = pa.schema({"npi": pa.int64(), "generic_name": pa.string(), "claims": pa.int64(), "rows": pa.int64()})
+_PRESCRIBERS_PER_PAGE = 200
+_FEWEST_PAGES = 256
 
 
-def running_totals(prescriptions: DataFrame) -> DataFrame:
+def running_totals(prescriptions: DataFrame, pages: int = _FEWEST_PAGES) -> DataFrame:
     """The new totals and leading generic of each prescriber that a batch of the stream touches.
 
-    Any generic may take the lead later, so Spark's state store keeps a prescriber's sums for all of them. Rows are
-    summed where they are read, so that one prescriber cannot flood a task.
+    Any generic may take the lead later, so Spark's state store keeps a prescriber's sums for all of them. A key of the
+    state costs far more than a row, so prescribers share one of ``pages`` by a hash, and a batch opens only those of
+    its own prescribers. Rows are summed where they are read, so that one prescriber cannot flood a task.
     """
 
+    def summed(table: pa.Table) -> pa.Table:
+        groups = table.group_by(["npi", "generic_name"], use_threads=False)
+        sums = groups.aggregate([("claims", "sum"), ("rows", "sum")])
+        return sums.select(["npi", "generic_name", "claims_sum", "rows_sum"]).rename_columns(_SUMS.names)
+
     def presum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            groups = pa.table(batch).group_by(["npi", "generic_name"], use_threads=False)
-            sums = groups.aggregate([("claims", "sum"), ("claims", "count")])
-            yield from sums.select(["npi", "generic_name", "claims_sum", "claims_count"]).to_batches()
+            yield from summed(pa.table(batch)).to_batches()
 
-    def add(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        names, sums, rows = state.get if state.exists else ([], [], 0)
-        claims = Counter(dict(zip(names, sums)))
+    def add(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        page, touched = unpack(state.get[0]) if state.exists else _SUMS.empty_table(), np.empty(0, np.int64)
         for chunk in chunks:
-            rows += int(chunk.claims_count.sum())
-            for name, count in zip(chunk.generic_name, chunk.claims_sum.tolist()):
-                claims[name if isinstance(name, str) else None] += count
-        state.update((list(claims), list(claims.values()), rows))
-        leading = min(claims.keys() - {None}, key=lambda name: (-claims[name], name), default=None)
-        yield pd.DataFrame([(key[0], claims.total(), rows, leading)], columns=list(_TOTALS))
-
-    claims = F.coalesce("total_claim_count", F.lit(0)).alias("claims")
-    sums = having(prescriptions, "npi").select("npi", "generic_name", claims)
-    sums = sums.mapInArrow(presum, "npi long, generic_name string, claims_sum long, claims_count long")
-    return sums.groupBy("npi").applyInPandasWithState(
-        add,
-        ", ".join(map(" ".join, _TOTALS.items())),
-        "names array<string>, sums array<long>, rows long",
-        "update",
-        GroupStateTimeout.NoTimeout,
+            arrived = pa.table([pa.array(chunk[field.name], field.type) for field in _SUMS], schema=_SUMS)
+            page, touched = summed(pa.concat_tables([page, arrived])), np.union1d(touched, chunk.npi)
+        page = page.sort_by([("npi", "ascending"), ("claims", "descending"), ("generic_name", "ascending")])
+        state.update((pack(page),))
+
+        changed = page.filter(np.isin(page["npi"], touched))
+        starts = np.searchsorted(changed["npi"].to_numpy(), touched)
+        totals = [np.add.reduceat(changed[name].to_numpy(), starts) for name in ("claims", "rows")]
+        named = changed.drop_null()
+        leading = named["generic_name"].take(pc.index_in(touched, named["npi"].combine_chunks()))
+        yield pd.DataFrame(dict(zip(_TOTALS, [touched, *totals, leading.to_numpy()])))
+
+    claims, rows = F.coalesce("total_claim_count", F.lit(0)).alias("claims"), F.lit(1).alias("rows")
+    sums = having(prescriptions, "npi").select("npi", "generic_name", claims, rows)
+    sums = sums.mapInArrow(presum, from_arrow_schema(_SUMS))
+    by_page = sums.withColumn("page", F.pmod(F.xxhash64("npi"), F.lit(pages))).groupBy("page")
+    return by_page.applyInPandasWithState(
+        add, ", ".join(map(" ".join, _TOTALS.items())), "sums binary", "update", GroupStateTimeout.NoTimeout
     )
 
 
 def stream_prescriber_totals(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, feed: Feed = Feed()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    feed: Feed = Feed(),
+    expected_prescribers: int | None = None,
 ) -> DataFrame:
     """Keep each prescriber's claim totals and leading generic current, checked against the registry.
 
-    Each batch rewrites just its own prescribers' rows in the table ``totals``.
+    Each batch rewrites just its own prescribers' rows in the table ``totals``. A first run sizes the state for
+    ``expected_prescribers``, by default as many as the registry has records then.
     """
     root = output_root(spark, output_dir)
     registered = read_table(spark, data_dir, "provider_registry").select("npi", F.lit(True).alias("is_registered"))
@@ -69,7 +86,9 @@ def stream_prescriber_totals(
     def with_registration(prescribers: DataFrame) -> DataFrame:
         return prescribers.join(registered.distinct(), "npi", "left").fillna({"is_registered": False})
 
-    changed = running_totals(feed.read(spark, data_dir, "prescriptions"))
+    pages = max(_FEWEST_PAGES, (expected_prescribers or registered.count()) // _PRESCRIBERS_PER_PAGE)
+    pages = int(settle_text(spark, f"{root}/_state_pages", str(pages)))
+    changed = running_totals(feed.read(spark, data_dir, "prescriptions"), pages)
     totals = UpsertTable(spark, f"{root}/totals", ["npi"], with_registration(changed).schema)
     feed.run_stateful(changed, root, totals, lambda rows, batch_id: totals.upsert(with_registration(rows), batch_id))
     return totals.read()

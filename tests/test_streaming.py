@@ -14,8 +14,9 @@ from staymix.jobs import all_jobs
 from staymix.streaming.aggregates import stream_facility_mortality
 from staymix.streaming.corrections import stream_corrected_drg_profile
 from staymix.streaming.feed import Feed
+from staymix.streaming.prescriber_totals import stream_prescriber_totals
 from staymix.streaming.upserts import UpsertTable
-from tests.odd_tables import stay, update
+from tests.odd_tables import claim, stay, update
 from tests.support import assert_matches_sql, rows_of, write_rows, write_tables
 
 STREAMED_TABLES = {
@@ -94,3 +95,18 @@ def test_compaction_keeps_the_rows_and_limits_what_is_read(spark, tmp_path):
         assert len(table.read().inputFiles()) <= 6
     table.upsert(changes(0), 7)
     assert rows_of(table.read()) == [(key, min(key, 7)) for key in range(9)]
+
+
+def test_prescribers_share_state_pages_and_only_changed_ones_are_written(spark, tmp_path):
+    data_dir, output = write_tables(tmp_path / "data"), tmp_path / "output"
+
+    def deliver(name, rows, **options):
+        write_rows(tmp_path / "feed" / f"{name}.parquet", "prescriptions", rows)
+        return rows_of(stream_prescriber_totals(spark, data_dir, str(output), Feed(str(tmp_path / "feed")), **options))
+
+    deliver("first", [claim(npi, name, count) for npi in range(600) for name, count in [("B", 9), ("A", 5)]])
+    found = deliver("second", [claim(7, "B", -4), claim(7, None, 50), claim(600, None, 1)], expected_prescribers=10**6)
+    expected = {npi: (npi, 14, 2, "B", False) for npi in range(600)}
+    assert set(found) == {*(expected | {7: (7, 60, 4, "A", False), 600: (600, 1, 1, None, False)}).values()}
+    assert int((output / "_state_pages").read_text()) < 600
+    assert sorted(pq.read_table(next(output.glob("totals/v00000002-*/changes")))["npi"].to_pylist()) == [7, 600]
