@@ -16,6 +16,7 @@ _MAX_FREQUENT_KEYS = 1000
 _KEY_SAMPLE_FRACTION = 0.01
 _SALTS_PER_TASK = 4
 _MAX_SALTS = 4096
+_BITMAP_WORDS = 1 << 20
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -79,6 +80,27 @@ def broadcast_if_small(rows: DataFrame, broadcast_bytes: int = BROADCAST_BYTES)
     return F.broadcast(rows) if fits_broadcast(rows, broadcast_bytes) else rows
 
 
+def filter_by_keys(
+    facts: DataFrame, listed: DataFrame, key: str, how: str, broadcast_bytes: int = BROADCAST_BYTES
+) -> DataFrame:
+    """A ``left_semi`` or ``left_anti`` join with a stored table that lists a small part of the facts' keys.
+
+    If the keys are too many to broadcast, a bitmap of their hashes of fixed size is. It rules out most facts where
+    they lie, and only the others are shuffled for the exact join. An anti join then reads ``facts`` twice.
+    """
+    listed = listed.select(key)
+    if fits_broadcast(listed, broadcast_bytes):
+        return facts.join(F.broadcast(listed), key, how)
+
+    word = F.pmod(F.xxhash64(key), F.lit(_BITMAP_WORDS))
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(xxhash64(`{key}`), {at}) & 63))" for at in (40, 46, 52)))
+    bitmap = materialize(listed.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    marked = facts.join(F.broadcast(bitmap), word == F.col("_word"), "left")
+    may_match = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    joined = marked.where(may_match).select(*facts.columns).join(listed, key, how)
+    return joined if how == "left_semi" else joined.unionByName(marked.where(~may_match).select(*facts.columns))
+
+
 def fits_broadcast(rows: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> bool:
     """Measure a table, and tell whether it takes at most ``broadcast_bytes`` of memory."""
     size = F.lit(8 * (len(rows.columns) + 2)).cast("long")

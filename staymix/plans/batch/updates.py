@@ -11,11 +11,12 @@ from pyspark.sql.types import StructType
 
 from staymix.operators.bounded import distinct_values
 from staymix.operators.distributions import median_of
-from staymix.operators.joins import broadcast_if_small
+from staymix.operators.joins import filter_by_keys
 from staymix.operators.projections import having
 from staymix.operators.ranking import first_per_key
 from staymix.plans.batch.landing import facility_years, of_facility_years
 from staymix.plans.hospitals.measures import stay_histogram, stays_and_deaths
+from staymix.sources.files import for_few_folders
 from staymix.sources.schemas import DISCHARGE_UPDATES, DISCHARGES, FACILITY_YEAR
 from staymix.sources.store import PartitionStore
 from staymix.sources.tables import only, read_discharges, read_table
@@ -31,11 +32,11 @@ def newest_updates(updates: DataFrame) -> DataFrame:
 
 
 def _with_update(stays: DataFrame, newest: DataFrame) -> DataFrame:
-    return stays.join(broadcast_if_small(newest.select("row_id")), "row_id", "left_semi")
+    return filter_by_keys(stays, newest, "row_id", "left_semi")
 
 
 def _without_update(stays: DataFrame, newest: DataFrame) -> DataFrame:
-    return stays.join(broadcast_if_small(newest.select("row_id")), "row_id", "left_anti")
+    return filter_by_keys(stays, newest, "row_id", "left_anti")
 
 
 def _reported(newest: DataFrame) -> DataFrame:
@@ -55,7 +56,8 @@ def yearly_store(spark: SparkSession, root: str) -> PartitionStore:
 def load_stays(store: PartitionStore, discharges: DataFrame) -> None:
     """Fill a :func:`yearly_store` with stays that no update has touched."""
     no_update = {name: F.lit(None).cast(store.schema[name].dataType) for name in ("updated_at", "update_id")}
-    store.replace(discharges.withColumns({**no_update, "withdrawn": F.lit(False), "origin": F.lit("unchanged")}))
+    stays = discharges.withColumns({**no_update, "withdrawn": F.lit(False), "origin": F.lit("unchanged")})
+    store.replace(for_few_folders(stays))
 
 
 def merge_updates(store: PartitionStore, updates: DataFrame) -> None:
@@ -71,7 +73,8 @@ def merge_updates(store: PartitionStore, updates: DataFrame) -> None:
     affected = materialize(incoming.select(*_PARTITION).union(left).distinct())
     if years := distinct_values(affected, "discharge_year"):
         rewritten = only(stored, "discharge_year", years).join(affected, _PARTITION, "left_semi")
-        store.replace(_without_update(rewritten, incoming).unionByName(incoming.select(*stored.columns)), affected)
+        merged = _without_update(rewritten, incoming).unionByName(incoming.select(*stored.columns))
+        store.replace(for_few_folders(merged), affected)
 
 
 def summarise_by_drg(stays: DataFrame, recomputed: bool) -> DataFrame:

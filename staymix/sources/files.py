@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from contextlib import suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -23,6 +25,8 @@ _CSV_DIALECT = {
 # Spark's reader turns "" into null too, unless it is told that null is spelt in some other way.
 _UNUSED_NULL_SPELLING = uuid.uuid4().hex
 
+_OPEN_FILES_PER_TASK = 64
+
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table without rows, which the optimizer can see to be empty."""
@@ -34,6 +38,27 @@ def partition_path(root: Column, keys: Sequence[str]) -> Column:
     return F.concat(root, *(F.concat(F.lit(f"/{key}="), F.col(key).cast("string")) for key in keys))
 
 
+def for_few_folders(rows: DataFrame) -> DataFrame:
+    """The same rows, for a partitioned write in which each task keeps a file open per folder.
+
+    Otherwise a task sorts all its rows by folder, and spills many times the bytes that it writes. One that meets too
+    many folders still sorts the rest. The setting for this would break the writes of other threads if it changed
+    under them, so the rows move to a session of their own.
+    """
+    spark, view = rows.sparkSession, f"rows_{uuid.uuid4().hex}"
+    own = spark.newSession()
+    for key, value in spark.conf.getAll.items() - own.conf.getAll.items():
+        # Settings of the whole application cannot be set per session.
+        with suppress(AnalysisException):
+            own.conf.set(key, value)
+    own.conf.set("spark.sql.maxConcurrentOutputFileWriters", _OPEN_FILES_PER_TASK)
+    rows.createGlobalTempView(view)
+    try:
+        return own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def save_parquet(rows: DataFrame, path: str, folder_keys: Sequence[str] = ()) -> DataFrame:
     """Write a new Parquet table and return its contents."""
     rows.write.partitionBy(*folder_keys).parquet(path)

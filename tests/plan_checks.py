@@ -53,3 +53,18 @@ def faults_in(plans: Iterable[str]) -> list[str]:
     """The cross joins, row-wise Python functions and single-task stages of some plans."""
     text = "".join(plans)
     return [found[0] for pattern in (_FORBIDDEN, _UNREDUCED_GATHER) for found in pattern.finditer(text)]
+
+
+@contextmanager
+def sorting_writes(spark: SparkSession) -> Iterator[list[bool]]:
+    """For each partitioned write within the block, whether its tasks sort their rows by folder."""
+    writer, sorts = type(spark.range(0).write), []
+    partition_by = writer.partitionBy
+
+    def recording(self, *keys):
+        sorts.append(self._spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0")
+        return partition_by(self, *keys)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(writer, "partitionBy", recording)
+        yield sorts
