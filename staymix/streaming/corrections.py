@@ -1,22 +1,24 @@
 """Statewide totals per DRG that stay right while stays are corrected and withdrawn.
 
 A running aggregate can only add. To take back what a stay contributed, a *ledger* in Spark's state store remembers each
-stay's current entry. It is cut into pages of a few hundred stays by a hash of their ids, which keeps both the number of
+stay's current entry. It is cut into compressed pages by a hash of the stays' ids, which keeps both the number of
 state keys and the cost of a single change small. A batch opens only the pages of its own stays.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from staymix.functions.stays import died, stay_days
+from staymix.operators.packing import pack, unpack
 from staymix.plans.hospitals.measures import death_rate
 from staymix.sources.filesystem import settle_text
 from staymix.sources.tables import read_discharges
@@ -26,25 +28,28 @@ from staymix.streaming.upserts import BEFORE_FIRST_BATCH, UpsertTable
 
 _GROUP = ["discharge_year", "apr_drg_code"]
 _MEASURES = ["stays", "deaths", "total_days"]
-_STAYS_PER_PAGE = 500
+_COUNTED = ["year", "has_drg", "drg", *_MEASURES]
+_ENTRY = ["updated_at", "update_id", *_COUNTED]
+_LEDGER = pa.schema({"row_id": pa.string()} | dict.fromkeys(_ENTRY, pa.int64()))
+_STAYS_PER_PAGE = 4000
 _BEFORE_ANY_UPDATE = -(2**63)
 
 
-def _contribution() -> Column:
+def _contribution() -> list[Column]:
     """What a stay counts for, as non-null numbers: year, whether it has a DRG, the DRG, and the three measures."""
     drg = F.col("apr_drg_code")
     values = [F.col("discharge_year"), drg.isNotNull(), drg, F.lit(1), died(), stay_days()]
-    return F.array(*(F.coalesce(value.cast("long"), F.lit(0)) for value in values))
+    return [F.coalesce(value.cast("long"), F.lit(0)) for value in values]
 
 
-def _as_totals(counted: Column, times: Column) -> list[Column]:
-    group = [counted[0], F.when(counted[1] == 1, counted[2])]
-    measures = [(times * counted[place]).alias(name) for place, name in enumerate(_MEASURES, 3)]
-    return [*(key.cast("int").alias(name) for key, name in zip(group, _GROUP)), *measures]
+def _as_totals(counted: Sequence[Column]) -> list[Column]:
+    year, has_drg, drg, *measures = counted
+    values = [year.cast("int"), F.when(has_drg == 1, drg).cast("int"), *measures]
+    return [value.alias(name) for value, name in zip(values, [*_GROUP, *_MEASURES])]
 
 
 def ledger_entries(discharges: DataFrame, updates: DataFrame) -> DataFrame:
-    """``row_id`` and ``entry``: the time and id of the update, then its contribution, which a withdrawal lacks.
+    """``row_id``, the time and id of the update, then its contribution, which is all zeros for a withdrawal.
 
     Updates that lie close together are cut to each stay's newest where they are read, so no stay can flood a task.
     """
@@ -52,40 +57,46 @@ def ledger_entries(discharges: DataFrame, updates: DataFrame) -> DataFrame:
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             batch = batch.sort_by([("updated_at", "descending"), ("update_id", "descending")])
-            yield batch.filter(~batch["row_id"].to_pandas().duplicated().to_numpy()).select(["row_id", "entry"])
+            yield batch.filter(~batch["row_id"].to_pandas().duplicated().to_numpy())
 
-    version = F.array(F.unix_micros("updated_at"), "update_id")
-    entry = F.when(F.col("withdrawn"), version).otherwise(F.concat(version, _contribution())).alias("entry")
-    newest = updates.select("row_id", "updated_at", "update_id", entry)
-    newest = newest.mapInArrow(thin, "row_id string, entry array<long>")
-    return newest.union(discharges.select("row_id", F.concat(F.lit([_BEFORE_ANY_UPDATE] * 2), _contribution())))
+    counted = (F.when(F.col("withdrawn"), 0).otherwise(value) for value in _contribution())
+    newest = updates.select("row_id", F.unix_micros("updated_at"), "update_id", *counted).toDF(*_LEDGER.names)
+    first_loads = discharges.select("row_id", *[F.lit(_BEFORE_ANY_UPDATE)] * 2, *_contribution())
+    return newest.mapInArrow(thin, from_arrow_schema(_LEDGER)).union(first_loads)
 
 
 def ledger_changes(entries: DataFrame, pages: int) -> DataFrame:
     """Book a stream of entries and give the changes to the totals. Those from first loads are ``is_opening``."""
 
+    def first_of_each(stay: np.ndarray, order: np.ndarray) -> np.ndarray:
+        marks = np.zeros(len(stay), bool)
+        marks[order[np.diff(stay[order], prepend=-1) != 0]] = True
+        return marks
+
     def book(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        ledger, changes = dict(zip(*state.get)) if state.exists else {}, Counter()
-        arrived = ((entry.tolist(), row_id) for chunk in chunks for entry, row_id in zip(chunk.entry, chunk.row_id))
-        for entry, row_id in sorted(arrived):
-            known = ledger.get(row_id, [])
-            if entry[:2] > known[:2]:
-                ledger[row_id] = entry
-                changes[entry[0] == _BEFORE_ANY_UPDATE, tuple(entry[2:])] += 1
-                changes[False, tuple(known[2:])] -= 1
-        state.update((list(ledger), list(ledger.values())))
-        rows = [(is_opening, list(counted), times) for (is_opening, counted), times in changes.items() if counted]
-        yield pd.DataFrame(rows, columns=["is_opening", "counted", "times"])
+        ledger = unpack(state.get[0]) if state.exists else _LEDGER.empty_table()
+        arrived = ([pa.array(chunk[field.name], field.type) for field in _LEDGER] for chunk in chunks)
+        page = pa.concat_tables([ledger, *(pa.table(columns, schema=_LEDGER) for columns in arrived)])
+        stay = page["row_id"].combine_chunks().dictionary_encode(null_encoding="encode").indices.to_numpy()
+        made, update_id, *counted = (page[name].to_numpy() for name in _ENTRY)
+        is_new = np.arange(len(page)) >= len(ledger)
+
+        # Each stay's entries, newest first. Of equal versions the one that is booked already stays.
+        order = np.lexsort([*reversed(counted), is_new, ~update_id, ~made, stay])
+        current = first_of_each(stay, order)
+        former = first_of_each(stay, order[(~is_new | (made == _BEFORE_ANY_UPDATE))[order]])
+        state.update((pack(page.filter(current)),))
+
+        counts = page["stays"].to_numpy() > 0
+        opened, moved = np.flatnonzero(former & is_new), np.flatnonzero((current != former) & counts)
+        rows, signs = np.r_[opened, moved], np.r_[np.ones_like(opened), np.where(current[moved], 1, -1)]
+        changes = {name: values[rows] * (signs if name in _MEASURES else 1) for name, values in zip(_COUNTED, counted)}
+        yield pd.DataFrame({"is_opening": np.arange(len(rows)) < len(opened), **changes})
 
     by_page = entries.withColumn("page", F.pmod(F.xxhash64("row_id"), F.lit(pages))).groupBy("page")
-    changes = by_page.applyInPandasWithState(
-        book,
-        "is_opening boolean, counted array<long>, times long",
-        "row_ids array<string>, entries array<array<long>>",
-        "update",
-        GroupStateTimeout.NoTimeout,
-    )
-    return changes.select("is_opening", *_as_totals(F.col("counted"), F.col("times")))
+    schema = ", ".join(["is_opening boolean", *(f"{name} long" for name in _COUNTED)])
+    changes = by_page.applyInPandasWithState(book, schema, "entries binary", "update", GroupStateTimeout.NoTimeout)
+    return changes.select("is_opening", *_as_totals([F.col(name) for name in _COUNTED]))
 
 
 def moved_totals(changes: DataFrame, totals: DataFrame) -> DataFrame:
@@ -113,7 +124,7 @@ def stream_corrected_drg_profile(
     default as many as there are then. A withdrawal keeps its entry, so that an older update cannot revive the stay.
     """
     root, discharges = output_root(spark, output_dir), read_discharges(spark, data_dir)
-    opening = discharges.withColumn("counted", _contribution()).select(_as_totals(F.col("counted"), F.lit(1)))
+    opening = discharges.select(_as_totals(_contribution()))
     totals = UpsertTable(spark, f"{root}/totals", _GROUP, opening.schema)
     if not totals.has_batch(BEFORE_FIRST_BATCH):
         totals.upsert(moved_totals(opening, totals.read()), BEFORE_FIRST_BATCH)

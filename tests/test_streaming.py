@@ -110,3 +110,12 @@ def test_prescribers_share_state_pages_and_only_changed_ones_are_written(spark,
     assert set(found) == {*(expected | {7: (7, 60, 4, "A", False), 600: (600, 1, 1, None, False)}).values()}
     assert int((output / "_state_pages").read_text()) < 600
     assert sorted(pq.read_table(next(output.glob("totals/v00000002-*/changes")))["npi"].to_pylist()) == [7, 600]
+
+
+def test_the_ledger_takes_few_bytes_per_stay(spark, tmp_path):
+    stays = [stay(str(number)) for number in range(20_000)]
+    changes = [update(1, 1, stay("5", apr_drg_code=8)), update(2, 1, stay("6"), withdrawn=True)]
+    data_dir = write_tables(tmp_path / "data", discharges=stays, discharge_updates=changes)
+    totals = stream_corrected_drg_profile(spark, data_dir, str(tmp_path / "output"))
+    assert rows_of(totals.select("apr_drg_code", "stays")) == [(7, 19_998), (8, 1)]
+    assert 0 < sum(path.stat().st_size for path in (tmp_path / "output").rglob("*.changelog")) < 7 * len(stays)
