@@ -16,6 +16,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -132,18 +133,29 @@ def with_roles(rows: DataFrame, query: Column | bool, target: Column | bool) ->
 
 
 def run_tiles(rows: DataFrame, tile: Sequence[str], kernel: Kernel, schema: pa.Schema) -> DataFrame:
-    """Call ``kernel`` with the queries and the targets of each tile, streaming its output."""
+    """Call ``kernel`` with the targets of each tile and one batch of its queries at a time, streaming its output."""
     return _apply_to_tiles(deal_by(rows, tile), tile, kernel, schema)
 
 
 def _apply_to_tiles(dealt: DataFrame, tile: Sequence[str], kernel: Kernel, schema: pa.Schema) -> DataFrame:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches)
-        queries, targets = (table.filter(table[role]).combine_chunks() for role in ("is_query", "is_target"))
-        if queries.num_rows and targets.num_rows:
-            yield from kernel(queries, targets)
+    """The targets of a tile come first and are held, without a copy. Its queries only pass through."""
 
-    return dealt.groupBy(*tile).applyInArrow(run, from_arrow_schema(schema))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            held.append(batch)
+            if batch["is_target"].false_count:
+                break
+        targets = pa.Table.from_batches([*held[:-1], held[-1].filter(held[-1]["is_target"])])
+        for number, batch in enumerate(chain(held, batches)):
+            if number >= len(held) and batch["is_target"].true_count:
+                raise RuntimeError("The targets of a tile must come before its queries.")
+            if targets.num_rows and batch["is_query"].true_count:
+                yield from kernel(pa.table(batch.filter(batch["is_query"])), targets)
+            pa.default_memory_pool().release_unused()
+
+    targets_first = dealt.sortWithinPartitions(*tile, F.desc("is_target"))
+    return targets_first.groupBy(*tile).applyInArrow(run, from_arrow_schema(schema))
 
 
 def _in_block_order(mixes: DataFrame) -> DataFrame:

@@ -178,12 +178,13 @@ def routes(queries: pa.Table, zones: pa.Table, region_blocks: int, max_reach: fl
 
 def visit_blocks(queries: pa.Table, region: pa.Table, kernel: Kernel, max_reach: float, onward: bool) -> Batches:
     """Run ``kernel`` on each block of a region, given as its mixes and its zones, with the queries that reach it."""
-    zones, members = region.filter(region["lead"].is_valid()), region.filter(region["lead"].is_null())
+    zones, is_member = region.filter(region["lead"].is_valid()), region["lead"].is_null()
     reaches = np.vstack([reach for _, reach in _reaches(queries, zones, onward)])
     for block, reach in zip(np.unique(zones["block"].to_numpy()), reaches.T):
         if (visits := reach <= max_reach).any():
             visitors = queries.filter(visits).append_column("reach", [reach[visits]])
-            yield from kernel(visitors, members.filter(pc.equal(members["block"], block)))
+            members = region.filter(pc.and_(is_member, pc.equal(region["block"], block)))
+            yield from kernel(visitors, members.combine_chunks())
 
 
 def _least_squared_distances(queries: pa.Table, zones: pa.Table, share: np.ndarray) -> np.ndarray:
