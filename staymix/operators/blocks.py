@@ -14,7 +14,7 @@ Features travel as 64-bit hashes rather than names.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import chain
 
@@ -27,7 +27,7 @@ from staymix.operators import tiles
 from staymix.operators.joins import lookup_join
 from staymix.operators.partitioning import deal_by
 from staymix.operators.ranking import number_rows
-from staymix.operators.tiles import Kernel
+from staymix.operators.tiles import Batches, Kernel, visit_blocks
 from staymix.session import task_count
 from staymix.sources.workspace import materialize
 
@@ -36,6 +36,10 @@ BLOCK_ROWS = 2048
 # The size of a region, and the most that a batch of visitors has. Square tiles copy each mix the fewest times.
 _BLOCKS_PER_REGION = 16
 
+# A search for neighbours sends a block to most regions, so these grow with the scope, up to what a task can hold.
+_REGIONS_PER_SCOPE = 6
+_MOST_BLOCKS_PER_REGION = 256
+
 # One task is given the zones of at most this many blocks.
 _BLOCKS_PER_PAGE = 4096
 
@@ -46,6 +50,8 @@ _BLOCK = ["block", "scope"]
 _REGION = ["region", "scope"]
 _VECTOR = ["scope", "id", "label", "position", "features", "shares", "squared_norm"]
 
+Combiner = Callable[[Batches], Batches]
+
 
 class Blocks:
     """Mixes cut into blocks. Where no scope exceeds one block, nothing is sorted and there is nothing to visit.
@@ -80,34 +86,50 @@ class Blocks:
         added = {"radius": F.lit(float(radius))}
         if not self.is_split:
             return self.stay_home(added, kernel, schema)
-        return self._visit(self.members.withColumns(added), kernel, schema, max_reach=1.0, onward=True)
+        return self._visit(self.members.withColumns(added), kernel, schema, 1.0, _BLOCKS_PER_REGION, onward=True)
 
-    def visit_others(self, queries: DataFrame, max_reach: float, kernel: Kernel, schema: pa.Schema) -> DataFrame:
-        """Send members to the other blocks that come within ``max_reach`` times their ``radius``."""
-        return self._visit(queries, kernel, schema, max_reach, onward=False)
+    def visit_others(
+        self, queries: DataFrame, max_reach: float, kernel: Kernel, schema: pa.Schema, combine: Combiner = iter
+    ) -> DataFrame:
+        """Send members to the other blocks that come within ``max_reach`` times their ``radius``.
+
+        ``combine`` reduces what a batch of them found in all the blocks of a region, before it leaves the task.
+        """
+        wanted = math.ceil(self.largest_scope / (self._block_rows * _REGIONS_PER_SCOPE))
+        region_blocks = min(max(_BLOCKS_PER_REGION, wanted), _MOST_BLOCKS_PER_REGION)
+        return self._visit(queries, kernel, schema, max_reach, region_blocks, onward=False, combine=combine)
 
     def _visit(
-        self, queries: DataFrame, kernel: Kernel, schema: pa.Schema, max_reach: float, onward: bool
+        self,
+        queries: DataFrame,
+        kernel: Kernel,
+        schema: pa.Schema,
+        max_reach: float,
+        region_blocks: int,
+        onward: bool,
+        combine: Combiner = iter,
     ) -> DataFrame:
-        routes = materialize(self._route(queries, max_reach, onward).distinct())
+        def visit(visitors: pa.Table, region: pa.Table) -> Batches:
+            return combine(visit_blocks(visitors, region, kernel, max_reach, onward))
+
+        routes = materialize(self._route(queries, max_reach, region_blocks, onward).distinct())
         # Where there are few routes, smaller batches give every core two tiles.
         route_count = routes.count() + 1
-        batch_blocks = min(_BLOCKS_PER_REGION, math.ceil(route_count / (2 * task_count(routes.sparkSession))))
+        batch_blocks = min(region_blocks, math.ceil(route_count / (2 * task_count(routes.sparkSession))))
         demand = routes.groupBy(*_REGION).agg(F.ceil(F.count("*") / batch_blocks).alias("batches"))
         place = F.row_number().over(Window.partitionBy(*_REGION).orderBy("block"))
         routes = routes.join(demand, _REGION).withColumn("batch", place % F.col("batches"))
 
         hosts = self.members.unionByName(self._zones, allowMissingColumns=True)
-        hosts = lookup_join(hosts.withColumn("region", F.expr(f"block div {_BLOCKS_PER_REGION}")), demand, _REGION)
+        hosts = lookup_join(hosts.withColumn("region", F.expr(f"block div {region_blocks}")), demand, _REGION)
         tile_rows = _face(queries.join(routes, _BLOCK), hosts.withColumn("batch", _each_up_to(F.col("batches") - 1)))
-        visit = partial(tiles.visit_blocks, kernel=kernel, max_reach=max_reach, onward=onward)
         # These tiles are few and heavy, so they are dealt to tasks in turn; a hash would give some tasks several.
         tasks = math.ceil(route_count / batch_blocks)
         task = F.pmod(F.hash("scope") + F.col("region") * F.col("batches") + F.col("batch"), F.lit(tasks))
         dealt = tile_rows.withColumn("task", task.cast("int")).drop("batches").repartitionById(tasks, "task")
         return _apply_to_tiles(dealt, ["task", *_REGION, "batch"], visit, schema)
 
-    def _route(self, queries: DataFrame, max_reach: float, onward: bool) -> DataFrame:
+    def _route(self, queries: DataFrame, max_reach: float, region_blocks: int, onward: bool) -> DataFrame:
         """Hold every batch of queries against every page of its scope's zones."""
         queries = (
             lookup_join(queries.drop("id", "label"), self._sizes, ["scope"])
@@ -119,7 +141,7 @@ class Blocks:
             .withColumn("page", F.expr(f"block div {_BLOCKS_PER_PAGE}"))
             .withColumn("batch", _each_up_to(self._block_of("size - 1", _BLOCKS_PER_REGION)))
         )
-        kernel = partial(tiles.routes, region_blocks=_BLOCKS_PER_REGION, max_reach=max_reach, onward=onward)
+        kernel = partial(tiles.routes, region_blocks=region_blocks, max_reach=max_reach, onward=onward)
         return run_tiles(_face(queries, zones).drop("size"), ["batch", "scope", "page"], kernel, tiles.ROUTES)
 
     def _block_of(self, position: str, blocks: int = 1) -> Column:

@@ -37,7 +37,7 @@ def nearest_neighbours(
     learn what fraction of the radius finds that share of the true neighbours, and blocks beyond it are skipped.
     """
     blocks = Blocks(mixes, max(block_rows, k), skip_repeats=True)
-    kernel = partial(tiles.nearest, k=k)
+    kernel, combine = partial(tiles.nearest, k=k), partial(tiles.keep_nearest, k=k)
     found = blocks.stay_home({"radius": F.lit(math.inf), "reach": F.lit(0.0)}, kernel, tiles.NEAREST)
     if not blocks.is_split:
         return found.drop("reach")
@@ -47,7 +47,7 @@ def nearest_neighbours(
     queries = blocks.members.join(radii, ["id", "scope"], "left").fillna({"radius": math.inf})
 
     def search(chosen: Column, max_reach: float) -> DataFrame:
-        away = blocks.visit_others(queries.where(chosen), max_reach, kernel, tiles.NEAREST)
+        away = blocks.visit_others(queries.where(chosen), max_reach, kernel, tiles.NEAREST, combine)
         order = ["distance", F.asc_nulls_last("neighbour_label"), "neighbour"]
         return top_k(found.where(chosen).unionByName(away), ["id", "scope"], order, k, "rank")
 

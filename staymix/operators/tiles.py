@@ -25,6 +25,8 @@ _SLACK = 1 / _UNITS
 # The number of query by zone matrices alive at once while bounds are computed.
 _BOUND_ARRAYS = 8
 
+_CANDIDATES_AT_ONCE = 500_000
+
 NEAREST = pa.schema(
     {
         "scope": pa.string(),
@@ -105,6 +107,25 @@ def nearest(queries: pa.Table, targets: pa.Table, k: int) -> Batches:
         yield _batch(NEAREST, scope, query_id, rank + 1, neighbour, label, distance[row, rank], reach)
 
 
+def keep_nearest(found: Batches, k: int) -> Batches:
+    """Cut what :func:`nearest` found for some queries of one scope in several blocks to the ``k`` best of each."""
+
+    def best(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        table = pa.Table.from_batches(batches, NEAREST).combine_chunks()
+        keys = [(name, "ascending") for name in ("id", "distance", "neighbour_label", "neighbour")]
+        order = pc.sort_indices(table, keys).to_numpy()
+        ids = table["id"].to_numpy()[order]
+        return table.take(order[np.arange(len(ids)) - np.searchsorted(ids, ids) < k]).to_batches()
+
+    held, added = [], 0
+    for batch in found:
+        held.append(batch)
+        added += batch.num_rows
+        if added >= _CANDIDATES_AT_ONCE:
+            held, added = best(held), 0
+    yield from best(held) if added else held
+
+
 def pairs(queries: pa.Table, targets: pa.Table, count_shared: bool) -> Batches:
     """The pairs within the radius, lower id first, if wanted with the number of features that they share."""
     for part, query, target, distance in _close_pairs(queries, targets):

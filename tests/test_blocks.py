@@ -1,9 +1,12 @@
 """What a task of a distance search holds and sends on must stay bounded."""
 
+from functools import partial
+
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from staymix.operators import blocks
+from staymix.operators import blocks, tiles
+from staymix.operators.mixes import build_mixes
 
 
 def test_queries_pass_through_a_tile_in_batches(spark, session_setting):
@@ -17,3 +20,12 @@ def test_queries_pass_through_a_tile_in_batches(spark, session_setting):
     rows = blocks.with_roles(rows, query=F.col("id") >= 30, target=F.col("id") % 6 == 0)
     queries, targets = zip(*blocks.run_tiles(rows, ["tile"], sizes, schema).collect())
     assert (sum(queries), max(queries), set(targets)) == (270, 20, {50})
+
+
+def test_a_mix_sends_on_a_bounded_number_of_candidates(spark):
+    claims = spark.range(800).selectExpr("id div 2 AS owner", "string(id % 2) AS drug", "1 + id * id % 97 AS claims")
+    cut = blocks.Blocks(build_mixes(claims, "owner", "drug", F.col("claims")), block_rows=2)
+    everywhere = cut.members.where("id < 5").withColumn("radius", F.lit(2.0))
+    kernel, combine = partial(tiles.nearest, k=2), partial(tiles.keep_nearest, k=2)
+    found = cut.visit_others(everywhere, 1.0, kernel, tiles.NEAREST, combine)
+    assert dict(found.groupBy("id").count().collect()) == dict.fromkeys(range(5), 2 * 6)
