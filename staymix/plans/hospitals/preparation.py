@@ -11,6 +11,7 @@ from staymix.functions.arithmetic import sum_or_zero
 from staymix.functions.labels import code_label
 from staymix.functions.stays import died, stay_days
 from staymix.operators.joins import lookup_join
+from staymix.sources.files import for_few_folders
 from staymix.sources.schemas import FACILITY_YEAR
 from staymix.sources.tables import read_discharges
 from staymix.sources.versions import new_run
@@ -100,7 +101,7 @@ def quarantine_facility_years(
         rejected.write.parquet(f"{folder}/rejected")
         stays = lookup_join(discharges, rejected.select(*FACILITY_YEAR, "reasons"), FACILITY_YEAR, "left")
         outcome = F.when(F.col("reasons").isNull(), "accepted").otherwise("quarantined")
-        stays.withColumn("outcome", outcome).write.partitionBy("outcome").parquet(f"{folder}/stays")
+        for_few_folders(stays.withColumn("outcome", outcome)).write.partitionBy("outcome").parquet(f"{folder}/stays")
     return rejected
 
 

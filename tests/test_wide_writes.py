@@ -35,3 +35,9 @@ def test_merging_sorts_no_stays_by_folder(spark, odd_dir):
     with sorting_writes(spark) as sorts:
         all_jobs()["merge_discharge_updates"](spark, odd_dir)
     assert sorts == [False, False]
+
+
+def test_the_quarantine_sorts_no_stays_by_folder(spark, odd_dir):
+    with sorting_writes(spark) as sorts:
+        all_jobs()["quarantine_facility_years"](spark, odd_dir)
+    assert sorts == [False]
