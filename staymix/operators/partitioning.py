@@ -1,12 +1,19 @@
-"""Two ways to place rows on tasks, for when the default of equal bytes per task is not the right one."""
+"""Ways to place rows on tasks, for when the default of equal bytes per task is not the right one."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from staymix.operators.joins import lookup_join
+from staymix.operators.packing import deal_packed
 from staymix.session import tasks_for
+from staymix.sources.workspace import materialize
+
+ROWS_PER_PART = 250_000
 
 
 def spread_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -14,6 +21,18 @@ def spread_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.hint("rebalance", *keys)
 
 
+def spread_packed(rows: DataFrame, keys: Sequence[str], split_by: str, part_rows: int = ROWS_PER_PART) -> DataFrame:
+    """:func:`spread_by` for a stored table of wide rows, which travel packed and take a fraction of the bytes.
+
+    The keys are counted first, and a large one is cut by the column ``split_by`` into parts of about ``part_rows``.
+    """
+    sizes = materialize(rows.groupBy(*keys).agg(F.count("*").alias("_rows")))
+    tasks = max(tasks_for(rows), math.ceil((sizes.agg(F.sum("_rows")).first()[0] or 0) / part_rows))
+    part = F.pmod(F.xxhash64(split_by), F.ceil(F.col("_rows") / part_rows))
+    task = F.pmod(F.hash(*keys) + part, F.lit(tasks))
+    return deal_packed(lookup_join(rows, sizes, keys), task, tasks).drop("_rows")
+
+
 def deal_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Give each key to one task, and use all cores however few the bytes. For small groups that take much work."""
     return rows.repartition(tasks_for(rows), *keys)

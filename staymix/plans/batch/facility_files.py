@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from staymix.operators.partitioning import deal_by, spread_by
+from staymix.operators.partitioning import deal_by, spread_packed
 from staymix.operators.projections import having
 from staymix.plans.batch.landing import manifest_key
 from staymix.sources.csv_lines import join_fields, read_small_files, with_headers, write_small_files
@@ -36,15 +36,16 @@ _FOLDER_KEYS = ["year", "facility"]
 
 def write_facility_files(discharges: DataFrame, folder: str) -> DataFrame:
     """Write ``details`` and ``summaries`` per facility-year, then a ``manifest`` of what was found there afterwards."""
-    stays = having(discharges, "facility_id").withColumns(dict(zip(_FOLDER_KEYS, map(F.col, FACILITY_YEAR))))
-    summaries = stays.groupBy(*FACILITY_YEAR, "apr_drg_code", *_FOLDER_KEYS).agg(F.count("*").alias("stays"))
+    stays, folder_keys = having(discharges, "facility_id"), dict(zip(_FOLDER_KEYS, map(F.col, FACILITY_YEAR)))
+    summaries = stays.groupBy(*FACILITY_YEAR, "apr_drg_code").agg(F.count("*").alias("stays")).withColumns(folder_keys)
 
     def write_and_count(rows: DataFrame, path: str, count: str, place: str) -> DataFrame:
         write_csv(rows, path, _FOLDER_KEYS)
         found = read_csv(rows.sparkSession, path, rows.schema).groupBy(*_FOLDER_KEYS).agg(F.count("*").alias(count))
         return found.withColumn(place, partition_path(F.lit(path), _FOLDER_KEYS))
 
-    details = write_and_count(spread_by(stays, _FOLDER_KEYS), f"{folder}/details", "detail_rows", "facility_csv")
+    details = spread_packed(stays, FACILITY_YEAR, split_by="row_id").withColumns(folder_keys)
+    details = write_and_count(details, f"{folder}/details", "detail_rows", "facility_csv")
     summaries = deal_by(summaries, _FOLDER_KEYS)
     summaries = write_and_count(summaries, f"{folder}/summaries", "summary_rows", "apr_drg_facility_csv")
     entries = details.join(summaries, _FOLDER_KEYS).withColumnsRenamed(dict(zip(_FOLDER_KEYS, FACILITY_YEAR)))

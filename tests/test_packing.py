@@ -1,10 +1,15 @@
 """Packed rows arrive whole, at the right task, and in few bytes."""
 
+import re
+
 import pyarrow as pa
 from pyspark.sql import functions as F
 
 from staymix.operators import packing
+from staymix.operators.partitioning import spread_packed
+from staymix.plans.batch.facility_files import facility_year_manifest
 from staymix.sources.tables import read_discharges
+from tests.plan_checks import recorded_plans
 from tests.support import rows_of
 
 
@@ -20,3 +25,19 @@ def test_each_row_reaches_its_task_unchanged(spark, odd_dir, monkeypatch, sessio
     stays, task = read_discharges(spark, odd_dir), F.pmod(F.hash("row_id"), F.lit(5))
     dealt = packing.deal_packed(stays, task, 5).withColumn("task", F.spark_partition_id())
     assert rows_of(dealt) == rows_of(stays.withColumn("task", task))
+
+
+def test_only_large_keys_are_split_over_tasks(spark):
+    rows = spark.range(1000).withColumn("key", F.when(F.col("id") < 100, F.col("id") % 2))
+    spread = spread_packed(rows, ["key"], split_by="id", part_rows=200)
+    tasks = spread.withColumn("task", F.spark_partition_id()).groupBy("key").agg(F.count_distinct("task"))
+    assert dict(tasks.collect()) == {0: 1, 1: 1, None: 5}
+    assert rows_of(spread) == rows_of(rows)
+
+
+def test_facility_details_are_shuffled_packed(spark, odd_dir):
+    with recorded_plans(spark) as recorder:
+        recorder.name_case("manifest")
+        facility_year_manifest(spark, odd_dir)
+    (details,) = (plan for plan in recorder.plans["manifest"] if "facility_name" in plan)
+    assert re.findall(r"\bExchange .*\n\W*(\w+)", details) == ["MapInArrow"]
